@@ -1,0 +1,59 @@
+"""Looking up every word of a text in a word list, without giving up the order of the words."""
+
+import json
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType
+
+from calltone.operators.balance import join_summary
+from calltone.sources.scratch import materialize
+
+# The most entries that a word list may have to travel with every task: a few megabytes.
+MAX_INLINE_ENTRIES = 200_000
+
+
+class WordLookup:
+    """A word list with a unique ``token`` column, and the ``entry`` to fetch for each token.
+
+    A list of up to ``max_inline`` entries becomes a constant of the query plan, and the texts are
+    never shuffled. A longer one stays distributed and is joined to the words.
+    """
+
+    def __init__(self, word_list: DataFrame, entry: Column, max_inline: int = MAX_INLINE_ENTRIES):
+        self._entries = word_list.select("token", entry.alias("entry"))
+        head = self._entries.withColumn("hash", F.hash("token")).limit(max_inline + 1).toArrow()
+        self.is_inline = head.num_rows <= max_inline
+        if self.is_inline:
+            # Spark searches a map from front to back, so the list is dealt by hash into an array
+            # of maps with about two entries each.
+            self._mask = (1 << (head.num_rows // 3).bit_length()) - 1
+            maps = [{} for _ in range(self._mask + 1)]
+            for token, value, code in zip(*head.to_pydict().values()):
+                maps[code & self._mask][token] = value
+            kind = ArrayType(MapType(StringType(), self._entries.schema["entry"].dataType))
+            self._maps = F.from_json(F.lit(json.dumps(maps, separators=(",", ":"))), kind)
+
+    def attach(self, rows: DataFrame, words: str, output: str) -> DataFrame:
+        """Add an array with the entry of each element of ``words``; null for unlisted words."""
+        if self.is_inline:
+            return rows.withColumn(output, F.transform(words, self._entry_of))
+        return self._attach_by_join(rows, words, output)
+
+    def _entry_of(self, word: Column) -> Column:
+        return self._maps[F.hash(word).bitwiseAND(self._mask)][word]
+
+    def _attach_by_join(self, rows: DataFrame, words: str, output: str) -> DataFrame:
+        # Keying texts by content needs no row id and looks up repeated texts only once.
+        keyed = materialize(rows.withColumn("_text_id", F.sha2(F.to_json(words), 256)))
+        found = (
+            keyed.select("_text_id", words)
+            .dropDuplicates(["_text_id"])
+            .select("_text_id", F.posexplode(words).alias("place", "token"))
+            .join(self._entries, "token", "left")
+            .groupBy("_text_id")
+            .agg(F.sort_array(F.collect_list(F.struct("place", "entry")))["entry"].alias(output))
+        )
+        entries = F.when(F.size(words) == 0, F.array()).otherwise(F.col(output))
+        joined = join_summary(keyed, found, ["_text_id"], "left")
+        return joined.withColumn(output, entries).drop("_text_id")
