@@ -49,8 +49,8 @@ def opposite_signs(first: Column | str, second: Column | str, margin: float = 0.
 
 def top_label(logits: Column, labels: Sequence[str]) -> Column:
     """The label of the highest logit; ties go to the earlier label."""
-    place = F.array_position(logits, F.array_max(logits))
-    return F.element_at(F.lit(list(labels)), place.cast("int"))
+    top = F.array_max(logits)
+    return F.coalesce(*[F.when(logits[place] == top, label) for place, label in enumerate(labels)])
 
 
 def top_probability(logits: Column, classes: int) -> Column:
