@@ -30,5 +30,7 @@ def digest(columns: Sequence[str]) -> Column:
 
     Joining and grouping on it treats nulls as equal, and keeps long texts out of shuffles.
     """
-    values = F.array(*[F.col(name).cast("string") for name in columns])
-    return F.unhex(F.sha2(F.to_json(values), 256))
+    # Colons and backslashes in a value are escaped, so the joined text has only one reading.
+    escaped = [rf"replace(replace(string(`{name}`), r'\', r'\\'), ':', r'\:')" for name in columns]
+    parts = ", ".join(rf"coalesce({value}, r'\N')" for value in escaped)
+    return F.expr(f"unhex(sha2(concat_ws(':', {parts}), 256))")

@@ -2,6 +2,8 @@
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,9 +39,12 @@ def lower_words(text: Column) -> Column:
     ).otherwise(F.regexp_extract_all(lowered, F.lit(f"(?U){NON_SPACE}+"), 0))
 
 
-def strip_boilerplate(text: Column, openers: Sequence[str] = BOILERPLATE_OPENERS) -> Column:
-    """Lower-case the text and blank out each legal notice up to the next line feed."""
-    return F.regexp_replace(F.lower(text), rf"{_any_of(openers)}[^\n]*", " ")
+def strip_boilerplate(lowered: Column, openers: Sequence[str] = BOILERPLATE_OPENERS) -> Column:
+    """Blank out each legal notice in lower-case text, from its opener to the next line feed."""
+    # Few turns have a notice, and looking for one is far cheaper than running the regex.
+    has_notice = reduce(or_, map(lowered.contains, openers), F.lit(False))
+    stripped = F.regexp_replace(lowered, rf"{_any_of(openers)}[^\n]*", " ")
+    return F.when(has_notice, stripped).otherwise(lowered)
 
 
 def keep_letters(lowered: Column) -> Column:

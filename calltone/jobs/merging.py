@@ -11,11 +11,11 @@ from calltone.operators import merge
 from calltone.operators.classifier import TextModel, classify_blocks
 from calltone.sources.filesystem import Location
 from calltone.sources.tables import (
-    COMMIT_ID,
     InputError,
     WrittenTable,
     read_table,
     require_apart,
+    save,
     write_table,
 )
 
@@ -52,11 +52,12 @@ def catch_up_classifier(
     require_apart(spark, table, blocks_source)
     blocks = read_table(spark, blocks_source, schemas.BLOCK)
     done = read_table(spark, table, schemas.CLASSIFIER_SCORED)
-    stored = Location(spark, table)
-    if stored.is_file() or stored.glob(f"{COMMIT_ID}=*"):
+    if not Location(spark, table).count("*.parquet"):
         raise InputError(f"Cannot append to {table}: it is not a plain folder of Parquet files")
     labelled = classify_blocks(merge.unmatched_blocks(blocks, done), model)
-    return write_table(labelled.withColumn("appended", F.lit(True)), table, "append").rows
+    appended = save(labelled.withColumn("appended", F.lit(True)), table, "parquet", "append")
+    log.info("Appended %d rows to %s", appended, table)
+    return appended
 
 
 def read_caught_up(spark: SparkSession, table: str) -> DataFrame:

@@ -40,6 +40,7 @@ ROLES = Lesson(
     (MANAGEMENT, ANALYST, OPERATOR),
     ("predicted AS predicted_role", "coalesce(known, predicted) AS final_role"),
 )
+LESSONS = {"tone": TONE, "roles": ROLES}
 
 
 @dataclass(frozen=True)

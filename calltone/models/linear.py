@@ -1,30 +1,27 @@
 """A bag-of-words linear classifier whose weights are a table."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calltone.functions.text import lower_words
-from calltone.operators.word_lookup import WordLookup
+from calltone.operators.word_lists import MAX_BROADCAST_WORDS, WordBatch, WordList, column_at
 from calltone.sources.tables import InputError, require_columns
 
 BIAS_TOKEN = "<bias>"
 # How many words of a block the supplied classifier was built to see.
 INPUT_WORDS = 256
-# The most words that a model may have to be broadcast: a few tens of megabytes.
-MAX_BROADCAST_WORDS = 500_000
 
 
 class LinearModel:
     """Weights in a table of ``token`` and one column ``w_<label>`` per label.
 
     A logit is the weight in the row '<bias>' plus the weights of the text's lower-cased words.
-    The model sees the first ``max_words`` of them, or all if that is None. A table of up to
-    ``max_broadcast`` rows is broadcast and applied to Arrow batches; a larger one is joined.
+    The model sees the first ``max_words`` of them, or all if that is None.
     """
 
     def __init__(
@@ -38,59 +35,38 @@ class LinearModel:
         self._max_words = max_words
         columns = [f"w_{label}" for label in labels]
         require_columns(weights.columns, ["token", *columns], "The weight table")
-        head = weights.select("token", *columns).limit(max_broadcast + 1).toArrow()
-        self.is_broadcast = head.num_rows <= max_broadcast
-        if self.is_broadcast:
-            is_bias = pc.field("token") == BIAS_TOKEN
-            biases = head.filter(is_bias).to_pylist()
-            words = head.filter(~is_bias).combine_chunks()
-            self._table = weights.sparkSession.sparkContext.broadcast(words)
-        else:
-            is_bias = F.col("token") == BIAS_TOKEN
-            biases = weights.where(is_bias).take(1)
-            self._lookup = WordLookup(weights.where(~is_bias), F.array(*columns), max_inline=0)
-        if not biases:
+        is_bias = F.col("token") == BIAS_TOKEN
+        bias = weights.where(is_bias).select(*columns).first()
+        if bias is None:
             raise InputError(f"The weight table lacks the row {BIAS_TOKEN}")
-        self._bias = [float(biases[0][name]) for name in columns]
+        self._bias = bias.asDict()
+        self._weights = WordList(weights.where(~is_bias).select("token", *columns), max_broadcast)
 
     def with_logits(self, rows: DataFrame, text: Column, output: str) -> DataFrame:
-        if self.is_broadcast:
-            return rows.withColumn(output, self._broadcast_logits(text))
+        if self._weights.is_broadcast:
+            kernel = partial(_logits_batch, bias=self._bias, max_words=self._max_words)
+            return rows.withColumn(output, self._weights.apply(kernel, F.lower(text), "array<double>"))
         words = lower_words(text)
         seen = words if self._max_words is None else F.slice(words, 1, self._max_words)
-        logits = F.aggregate(
-            F.array_compact("_weights"),
-            F.lit(self._bias),
-            lambda sums, weights: F.zip_with(sums, weights, lambda a, b: a + b),
-        )
+        logits = [
+            F.aggregate(F.array_compact(f"_weights.{name}"), F.lit(start), lambda a, b: a + b)
+            for name, start in self._bias.items()
+        ]
         return (
-            self._lookup.attach(rows.withColumn("_words", seen), "_words", "_weights")
-            .withColumn(output, F.when(text.isNotNull(), logits))
+            self._weights.join(rows.withColumn("_words", seen), "_words", "_weights")
+            .withColumn(output, F.when(text.isNotNull(), F.array(*logits)))
             .drop("_words", "_weights")
         )
 
-    def _broadcast_logits(self, text: Column) -> Column:
-        table, bias, max_words = self._table, self._bias, self._max_words
-
-        @F.arrow_udf("array<double>")
-        def linear_logits(texts: pa.Array) -> pa.Array:
-            return _batch_logits(texts, table.value, bias, max_words)
-
-        # This stops Spark from running the model a second time for a filter on its result.
-        return linear_logits.asNondeterministic()(F.lower(text))
-
 
-def _batch_logits(
-    texts: pa.Array, weights: pa.Table, bias: Sequence[float], max_words: int | None
+def _logits_batch(
+    texts: pa.Array, weights: pa.Table, bias: dict[str, float], max_words: int | None
 ) -> pa.Array:
-    words = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts.fill_null("")))
-    owner = pc.list_parent_indices(words).to_numpy()
-    entry = pc.index_in(words.flatten(), weights["token"]).fill_null(-1).to_numpy()
-    counts = entry >= 0
+    seen = WordBatch.split(texts)
     if max_words is not None:
-        counts &= np.arange(len(owner)) - words.offsets.to_numpy()[owner] < max_words
-    owner, entry = owner[counts], entry[counts]
-    sums = [np.bincount(owner, w.to_numpy()[entry], len(texts)) for w in weights.columns[1:]]
-    logits = np.column_stack(sums) + bias
+        seen = seen.keep(seen.places() < max_words)
+    rows = seen.find(weights)
+    sums = [seen.sum_per_text(column_at(weights, name, rows, 0.0)) for name in bias]
+    logits = np.column_stack(sums) + list(bias.values())
     offsets = np.arange(0, logits.size + 1, len(bias), dtype=np.int32)
     return pa.ListArray.from_arrays(offsets, logits.ravel(), mask=texts.is_null())

@@ -1,79 +1,81 @@
 """Normalising spoken text into lemmas, and turns into speaker blocks."""
 
 from collections.abc import Sequence
+from functools import partial
 from typing import Protocol
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calltone.functions.text import or_empty, strip_boilerplate, tokenize
 from calltone.operators.roles import keyword_role
 from calltone.operators.turns import extract_turns
-from calltone.operators.word_lookup import MAX_INLINE_ENTRIES, WordLookup
+from calltone.operators.word_lists import MAX_BROADCAST_WORDS, WordBatch, WordList, column_at
 from calltone.vocabulary import BOILERPLATE_OPENERS, SPEAKER_KEYWORDS, RoleKeywords
 
 MIN_TOKEN_LETTERS = 3
 MIN_BLOCK_WORDS = 30
 
-# Articles and possessives, after which a participle serves as a noun or an adjective.
-DETERMINERS = ("a", "an", "the", "my", "our", "your", "his", "its", "their", "every")
-
-_DROPPED = ""
+_PARTICIPLE = "(?:ing|ed)$"
 
 
 class Lemmatizer(Protocol):
     """Turns lower-case text into the lemmas of the words worth keeping."""
 
-    def with_lemmas(self, rows: DataFrame, text: Column, output: str) -> DataFrame:
-        """Add the array ``output``, in spoken order, without stop words and short tokens."""
+    def lemmatize(self, rows: DataFrame, text: Column) -> DataFrame:
+        """Add ``clean_text`` and ``block_length``, leaving out stop words and short tokens."""
 
 
 class TableLemmatizer:
     """Lemmas and stop words from a table of ``token``, ``lemma`` and ``is_stop``.
 
     Tokens are judged as spoken and replaced once, so a lemma may itself be short or a stop word.
-    An unlisted token is its own lemma.
-    """
-
-    def __init__(self, word_forms: DataFrame, max_inline: int = MAX_INLINE_ENTRIES):
-        changes = word_forms.where(F.col("is_stop") | (F.col("lemma") != F.col("token")))
-        replacement = F.when(F.col("is_stop"), _DROPPED).otherwise(F.col("lemma"))
-        self._forms = WordLookup(changes, replacement, max_inline)
-
-    def with_lemmas(self, rows: DataFrame, text: Column, output: str) -> DataFrame:
-        tokens = rows.withColumn("_tokens", self._tokens(text))
-        lemmas = F.array_remove(self._replace(F.col("_tokens"), F.col("_forms")), _DROPPED)
-        listed = self._forms.attach(tokens, "_tokens", "_forms")
-        return listed.withColumn(output, lemmas).drop("_tokens", "_forms")
-
-    def _tokens(self, text: Column) -> Column:
-        return tokenize(text, MIN_TOKEN_LETTERS)
-
-    def _replace(self, tokens: Column, forms: Column) -> Column:
-        return F.zip_with(forms, tokens, lambda form, token: F.coalesce(form, token))
-
-
-class ContextLemmatizer(TableLemmatizer):
-    """A table lemmatizer that tells a verb from a noun or adjective by the word before it.
-
-    'We are meeting' gives 'meet', while 'the meeting' and 'our adjusted margin' keep their forms.
+    An unlisted token is its own lemma. A participle that follows one of ``determiners`` serves as
+    a noun or adjective and keeps its form: 'we are meeting' gives 'meet', 'the meeting' does not.
     """
 
-    def _tokens(self, text: Column) -> Column:
-        return tokenize(text)
-
-    def _replace(self, tokens: Column, forms: Column) -> Column:
-        def lemma(form: Column, place: Column) -> Column:
-            token = tokens[place]
-            is_participle = token.endswith("ing") | token.endswith("ed")
+    def __init__(
+        self,
+        word_forms: DataFrame,
+        determiners: Sequence[str] = (),
+        max_broadcast: int = MAX_BROADCAST_WORDS,
+    ):
+        self._forms = WordList(word_forms.select("token", "lemma", "is_stop"), max_broadcast)
+        self._determiners = list(determiners)
+
+    def lemmatize(self, rows: DataFrame, text: Column) -> DataFrame:
+        if not self._forms.is_broadcast:
+            return self._lemmatize_by_join(rows, text)
+        kernel = partial(_lemmatize_batch, determiners=self._determiners)
+        cleaned = self._forms.apply(kernel, text, "struct<clean_text:string,block_length:int>")
+        return rows.withColumn("_cleaned", cleaned).select(*rows.columns, "_cleaned.*")
+
+    def _lemmatize_by_join(self, rows: DataFrame, text: Column) -> DataFrame:
+        def lemma(token: Column, place: Column) -> Column:
+            form = F.col("_forms")[place]
+            is_dropped = (F.length(token) < MIN_TOKEN_LETTERS) | form["is_stop"]
+            is_determined = F.get("_tokens", place - 1).isin(self._determiners)
             return (
-                F.when((F.length(token) < MIN_TOKEN_LETTERS) | (form == _DROPPED), _DROPPED)
-                .when(form.isNull(), token)
-                .when(is_participle & F.get(tokens, place - 1).isin(*DETERMINERS), token)
-                .otherwise(form)
+                F.when(is_dropped, None)
+                .when(is_determined & token.rlike(_PARTICIPLE), token)
+                .otherwise(F.coalesce(form["lemma"], token))
             )
 
-        return F.transform(forms, lemma)
+        listed = self._forms.join(rows.withColumn("_tokens", tokenize(text)), "_tokens", "_forms")
+        lemmas = F.array_compact(F.transform("_tokens", lemma))
+        return with_clean_text(listed, lemmas).drop("_tokens", "_forms")
+
+
+def with_clean_text(rows: DataFrame, lemmas: Column) -> DataFrame:
+    """Add ``clean_text``, the lemmas joined by spaces, and their number ``block_length``."""
+    # Filters cannot move below a generator. Below a plain projection, a filter on the length
+    # would find the lemmas a second time.
+    listed = rows.withColumn("_lemmas", F.explode(F.array(lemmas)))
+    cleaned = {"clean_text": F.array_join("_lemmas", " "), "block_length": F.size("_lemmas")}
+    return listed.withColumns(cleaned).drop("_lemmas")
 
 
 def clean_turns(
@@ -82,15 +84,10 @@ def clean_turns(
     text: str = "text",
     boilerplate: Sequence[str] = BOILERPLATE_OPENERS,
 ) -> DataFrame:
-    """Add ``clean_text``, the lemmas joined by spaces, and their number ``block_length``."""
-    spoken = strip_boilerplate(or_empty(F.col(text)), boilerplate)
-    cleaned = F.struct(
-        F.array_join("_lemmas", " ").alias("clean_text"), F.size("_lemmas").alias("block_length")
-    )
-    # Filters cannot move below a generator. Below a plain projection, a filter on the length
-    # would clean every text a second time.
-    lemmatized = lemmatizer.with_lemmas(turns, spoken, "_lemmas")
-    return lemmatized.select("*", F.inline(F.array(cleaned))).drop("_lemmas")
+    """Add the text as ``clean_text``: lemmas without legal notices, stop words or short tokens."""
+    spoken = strip_boilerplate(F.col("_lowered"), boilerplate)
+    lowered = turns.withColumn("_lowered", F.lower(or_empty(F.col(text))))
+    return lemmatizer.lemmatize(lowered, spoken).drop("_lowered")
 
 
 def speaker_blocks(
@@ -117,12 +114,12 @@ def cleaning_loss(
     transcripts: DataFrame, lemmatizer: Lemmatizer, min_words: int = MIN_BLOCK_WORDS
 ) -> DataFrame:
     """Per transcript, where its tokens end up: boilerplate, stop words, short turns or blocks."""
-    text, length = F.col("text"), F.col("block_length")
-    counted = clean_turns(extract_turns(transcripts), lemmatizer).select(
-        "transcript_id",
-        "block_length",
-        F.size(tokenize(F.lower(text))).alias("raw"),
-        F.size(tokenize(strip_boilerplate(text))).alias("spoken"),
+    text, spoken, length = F.col("text"), F.col("spoken"), F.col("block_length")
+    counted = (
+        clean_turns(extract_turns(transcripts), lemmatizer)
+        .withColumn("text", F.lower(text))
+        .withColumns({"raw": F.size(tokenize(text)), "spoken": strip_boilerplate(text)})
+        .withColumn("spoken", F.when(spoken == text, F.col("raw")).otherwise(F.size(tokenize(spoken))))
     )
     is_kept = length >= min_words
     losses = counted.groupBy("transcript_id").agg(
@@ -135,3 +132,19 @@ def cleaning_loss(
         F.sum(F.when(is_kept, length)).alias("kept_tokens"),
     )
     return transcripts.select("transcript_id").join(losses, "transcript_id", "left").fillna(0)
+
+
+def _lemmatize_batch(texts: pa.Array, forms: pa.Table, determiners: list[str]) -> pa.Array:
+    tokens = WordBatch.letter_runs(texts)
+    rows = tokens.find(forms)
+    is_kept = (tokens.lengths() >= MIN_TOKEN_LETTERS) & ~column_at(forms, "is_stop", rows, False)
+    if determiners:
+        is_determiner = np.asarray(pc.is_in(tokens.words, pa.array(determiners)))
+        is_nominal = np.roll(is_determiner, 1) & (tokens.places() > 0)
+        is_nominal[is_nominal] = pc.match_substring_regex(tokens.keep(is_nominal).words, _PARTICIPLE)
+        rows = pc.if_else(is_nominal, None, rows)
+    kept = tokens.keep(is_kept)
+    listed = forms["lemma"].combine_chunks().take(rows.filter(is_kept))
+    lemmas = kept.list_per_text(pc.coalesce(listed, kept.words).cast(pa.string()))
+    cleaned = [pc.binary_join(lemmas, " "), pc.list_value_length(lemmas)]
+    return pa.StructArray.from_arrays(cleaned, ["clean_text", "block_length"])

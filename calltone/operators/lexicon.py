@@ -4,11 +4,16 @@ The rules are those of Hutto and Gilbert (ICWSM 2014) that can fire on cleaned t
 neither capitals nor punctuation.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calltone.functions.text import lower_words, or_empty
-from calltone.operators.word_lookup import MAX_INLINE_ENTRIES, WordLookup
+from calltone.operators.word_lists import MAX_BROADCAST_WORDS, WordBatch, WordList, column_at
+
+WORD, BOOSTER, NEGATOR = KINDS = ("word", "booster", "negator")
 
 # How much of a booster reaches a rated word one, two and three places later.
 BOOSTER_REACH = (1.0, 0.95, 0.9)
@@ -20,54 +25,92 @@ _NOISE = 1e-9
 
 
 class Lexicon:
-    """A table of ``token``, ``kind`` ('word', 'booster' or 'negator') and ``valence``."""
+    """A table of ``token``, ``kind`` ('word', 'booster' or 'negator') and ``valence``.
+
+    A rated word starts at its valence. The three words before it then act, nearest first: a booster
+    moves the value away from zero by its own valence, and a negator multiplies it by its own.
+    """
 
-    def __init__(self, entries: DataFrame, max_inline: int = MAX_INLINE_ENTRIES):
-        self._lookup = WordLookup(entries, F.struct("kind", "valence"), max_inline)
+    def __init__(self, entries: DataFrame, max_broadcast: int = MAX_BROADCAST_WORDS):
+        self._entries = WordList(entries.select("token", "kind", "valence"), max_broadcast)
 
     def score(self, blocks: DataFrame, text: str = "clean_text") -> DataFrame:
         """Add ``sentiment_vader``, from -1 to 1. Null text becomes '' and scores 0."""
-        valued = self._with_values(blocks.withColumn(text, or_empty(F.col(text))), text)
-        summed = F.aggregate(
-            "_values", F.lit(0.0), lambda so_far, value: F.coalesce(value + so_far, so_far)
-        )
+        if self._entries.is_broadcast:
+            summed = self._entries.apply(_sum_batch, F.lower(text), "double")
+        else:
+            blocks = self._join_rated(blocks, text)
+            summed = F.aggregate("_rated.value", F.lit(0.0), lambda so_far, value: so_far + value)
         total = F.col("_total")
         compound = F.round(total / F.sqrt(total * total + NORMALISATION), SCORE_DECIMALS)
         return (
-            valued.withColumn("_total", summed)
-            .withColumn("sentiment_vader", compound)
-            .drop("_words", "_values", "_total")
+            blocks.withColumn("_total", summed)
+            .withColumns({text: or_empty(F.col(text)), "sentiment_vader": compound})
+            .drop("_rated", "_total")
         )
 
     def rated_words(self, blocks: DataFrame, text: str = "clean_text") -> DataFrame:
         """One row per occurrence of a rated word, adding its ``token`` and ``value`` in context."""
-        pairs = F.arrays_zip(F.col("_words").alias("token"), F.col("_values").alias("value"))
-        rated = F.filter(pairs, lambda pair: pair["value"].isNotNull())
-        return self._with_values(blocks, text).select(*blocks.columns, F.inline(rated))
-
-    def _with_values(self, blocks: DataFrame, text: str) -> DataFrame:
-        """Add the arrays ``_words`` and ``_values``; a value is null where a word is unrated."""
+        if self._entries.is_broadcast:
+            result_type = "array<struct<token:string,value:double>>"
+            rated = self._entries.apply(_list_batch, F.lower(text), result_type)
+            listed = blocks.withColumn("_rated", rated)
+        else:
+            listed = self._join_rated(blocks, text)
+        return listed.select(*blocks.columns, F.inline("_rated"))
+
+    def _join_rated(self, blocks: DataFrame, text: str) -> DataFrame:
         worded = blocks.withColumn("_words", lower_words(F.col(text)))
-        listed = self._lookup.attach(worded, "_words", "_entries")
-        return listed.withColumn("_values", _values_in_context(F.col("_entries"))).drop("_entries")
+        listed = self._entries.join(worded, "_words", "_entries")
+        rated = _rate_entries(F.col("_entries"))
+        return listed.withColumn("_rated", rated).drop("_words", "_entries")
 
 
-def _values_in_context(entries: Column) -> Column:
+def _rate_entries(entries: Column) -> Column:
+    """The rated words of one text with their values, from the entries of all its words."""
     distances = F.lit(list(range(1, len(BOOSTER_REACH) + 1)))
     reach = F.lit(list(BOOSTER_REACH))
 
-    def value_at(entry: Column, place: Column) -> Column:
+    def rate(entry: Column, place: Column) -> Column:
         def modify(value: Column, distance: Column) -> Column:
             before = F.get(entries, place - distance)
             boost = before["valence"] * F.element_at(reach, distance)
             boosted = F.when(value < -_NOISE, value - boost).otherwise(value + boost)
             return (
-                F.when(before.isNull(), value)
-                .when(before["kind"] == "booster", boosted)
-                .when(before["kind"] == "negator", value * before["valence"])
+                F.when(before["kind"] == BOOSTER, boosted)
+                .when(before["kind"] == NEGATOR, value * before["valence"])
                 .otherwise(value)
             )
 
-        return F.when(entry["kind"] == "word", F.aggregate(distances, entry["valence"], modify))
+        value = F.aggregate(distances, entry["valence"], modify).alias("value")
+        return F.when(entry["kind"] == WORD, F.struct(entry["token"].alias("token"), value))
+
+    return F.array_compact(F.transform(entries, rate))
+
+
+def _rate_batch(texts: pa.Array, lexicon: pa.Table) -> tuple[WordBatch, np.ndarray]:
+    """The rated words of a batch of texts, and their values."""
+    batch = WordBatch.split(texts)
+    rows = batch.find(lexicon)
+    kinds = pa.table({kind: pc.equal(lexicon["kind"], kind) for kind in KINDS})
+    is_word, is_booster, is_negator = (column_at(kinds, kind, rows, False) for kind in KINDS)
+    valence = column_at(lexicon, "valence", rows, 0.0)
+    rated = np.flatnonzero(is_word)
+    values, places = valence[rated], batch.places()[rated]
+    for distance, reach in enumerate(BOOSTER_REACH, start=1):
+        # Too near the start of its text, a word looks at itself, which changes nothing.
+        before = np.where(places >= distance, rated - distance, rated)
+        boost = np.where(values < -_NOISE, -reach, reach) * valence[before]
+        outcomes = [values + boost, values * valence[before]]
+        values = np.select([is_booster[before], is_negator[before]], outcomes, values)
+    return batch.keep(is_word), values
+
+
+def _sum_batch(texts: pa.Array, lexicon: pa.Table) -> pa.Array:
+    rated, values = _rate_batch(texts, lexicon)
+    return pa.array(rated.sum_per_text(values))
+
 
-    return F.transform(entries, value_at)
+def _list_batch(texts: pa.Array, lexicon: pa.Table) -> pa.Array:
+    rated, values = _rate_batch(texts, lexicon)
+    return rated.list_per_text(pa.StructArray.from_arrays([rated.words, values], ["token", "value"]))

@@ -10,6 +10,7 @@ from calltone.sources.archive import load, table_path
 from calltone.sources.scratch import scratch_folder
 from calltone.streaming.runner import Target
 from calltone.streaming.stages import extract_blocks
+from calltone.vocabulary import DETERMINERS
 
 _CLEANED = ("transcript_id", "block_idx", "clean_text", "block_length")
 
@@ -45,7 +46,7 @@ def clean_turn_text(spark: SparkSession, archive: str) -> DataFrame:
 def lemmatize_in_context(spark: SparkSession, archive: str) -> DataFrame:
     """Each turn of the feed as lemmas that depend on whether a word serves as a verb."""
     spoken = turns.extract_turns(inputs.text_table(spark, archive, "transcript_feed"))
-    lemmatizer = cleaning.ContextLemmatizer(load(spark, archive, "word_forms"))
+    lemmatizer = cleaning.TableLemmatizer(load(spark, archive, "word_forms"), DETERMINERS)
     return cleaning.clean_turns(spoken, lemmatizer).select(*_CLEANED)
 
 

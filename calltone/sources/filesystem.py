@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -33,9 +35,13 @@ class Location:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths, relative to this folder, that match the pattern."""
-        matches = self._files.globStatus(self._path.suffix(f"/{pattern}")) or []
         depth = pattern.count("/") + 1
-        return sorted("/".join(m.getPath().toString().split("/")[-depth:]) for m in matches)
+        paths = (match.getPath().toString() for match in self._matches(pattern))
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+
+    def count(self, pattern: str) -> int:
+        """The number of paths below this folder that match the pattern."""
+        return len(self._matches(pattern))
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
@@ -50,3 +56,6 @@ class Location:
     def touch(self) -> None:
         """Create an empty marker file, and its parent folders, unless it exists."""
         self._files.createNewFile(self._path)
+
+    def _matches(self, pattern: str) -> Sequence:
+        return self._files.globStatus(self._path.suffix(f"/{pattern}")) or []

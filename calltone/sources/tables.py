@@ -98,10 +98,14 @@ def stream_table(
     return _conform(spark.readStream.load(path, kind, stored, **options), schema)
 
 
-def write_table(rows: DataFrame, path: str, mode: str = "overwrite") -> WrittenTable:
-    """Write Parquet, creating the folder. In append mode the count covers the new rows only."""
-    count = save(rows, path, "parquet", mode)
-    return _report(path, count, rows.sparkSession.read.schema(rows.schema).parquet(path))
+def write_table(rows: DataFrame, path: str) -> WrittenTable:
+    """Write a table in the format that its name implies, replacing an earlier one."""
+    kind = _format_of(path)
+    if kind == "csv":
+        return write_csv(rows, path)
+    # JSON would otherwise lose a column that happens to be null throughout.
+    count = save(rows, path, kind, "overwrite", ignoreNullFields=False)
+    return _report(path, count, rows.sparkSession.read.load(path, kind, rows.schema))
 
 
 def write_csv(rows: DataFrame, path: str, keep_empty_text: bool = True) -> WrittenTable:
@@ -135,14 +139,18 @@ def _report(path: str, rows: int, data: DataFrame) -> WrittenTable:
     return table
 
 
+def _format_of(path: str) -> str:
+    return _FORMATS.get(path.rstrip("/").rpartition(".")[2].lower(), "parquet")
+
+
 def _inspect(spark: SparkSession, path: str, schema: StructType) -> tuple[str, StructType]:
     """Check a table against ``schema``; return its format and the schema to scan it with."""
     table = Location(spark, path)
     if table.entry_count() == 0:
         raise InputError(f"The input {path} is missing")
-    if len(table.glob(f"{COMMIT_ID}=*")) > len(table.glob(f"{COMMIT_ID}=*/{COMPLETE}")):
+    if table.count(f"{COMMIT_ID}=*") > table.count(f"{COMMIT_ID}=*/{COMPLETE}"):
         raise InputError(f"The input {path} has an unfinished commit; finish its stage first")
-    kind = _FORMATS.get(path.rstrip("/").rpartition(".")[2].lower(), "parquet")
+    kind = _format_of(path)
     stored = spark.read.load(path, kind, **_READ_OPTIONS.get(kind, {})).schema
     require_columns(stored.names, schema.names, path)
     # Nested columns are scanned as declared, which matches their inner fields by name and fills
