@@ -7,8 +7,10 @@
     <folder>/progress        saved progress of the resumable stages
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from calltone import schemas
@@ -20,7 +22,7 @@ from calltone.operators.cleaning import Lemmatizer, speaker_blocks
 from calltone.operators.lexicon import Lexicon
 from calltone.operators.metrics import FACT_COLUMNS, block_facts
 from calltone.sources.filesystem import Location
-from calltone.sources.scratch import materialize
+from calltone.sources.scratch import scratch_folder
 from calltone.sources.tables import (
     WrittenTable,
     read_table,
@@ -58,10 +60,18 @@ def process_transcripts(
     if stale:
         scored = read_table(spark, score_stage.output, schemas.SCORED_BLOCK)
         # All tables start from the same narrow facts, so the text is read and labelled once.
-        facts = materialize(block_facts(scored).select(*FACT_COLUMNS))
-        for name in stale:
+        narrow = block_facts(scored).select(*FACT_COLUMNS)
+        facts = write_table(narrow, f"{scratch_folder(spark, 'exports')}/facts").data
+
+        def publish(name: str) -> None:
             publish_metrics(facts, exports[name].uri, name)
             (exports[name] / up_to_date).touch()
+
+        with ThreadPoolExecutor() as pool:
+            # Wrapping once per table gives each thread its own copy of the job properties.
+            runs = [pool.submit(inheritable_thread_target(spark)(publish), name) for name in stale]
+        for run in runs:
+            run.result()
     return {
         name: read_written_csv(spark, export.uri, METRIC_TABLES[name].schema)
         for name, export in exports.items()

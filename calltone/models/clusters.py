@@ -4,13 +4,13 @@ MLlib's k-means starts from a sample, so its answer changes with the partitionin
 the quantile groups of one feature makes reruns agree, and can only improve on those groups.
 """
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calltone.functions.scores import COMPARED_DECIMALS, settled
+from calltone.functions.values import computed_once, constant
 from calltone.operators.ranking import standings, with_standing
 from calltone.reports.tallies import roll_up
 from calltone.sources.scratch import materialize
@@ -62,12 +62,12 @@ def _distances(point: Column, centres: Centres) -> Column:
         steps = F.zip_with(point, centre, lambda a, b: a - b)
         return F.aggregate(steps, F.lit(0.0), lambda total, step: total + step * step)
 
-    return F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), squared)
+    return F.transform(constant(centres, "array<array<double>>"), squared)
 
 
 def _nearest(point: Column, centres: Centres) -> Column:
-    distances = _distances(point, centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    place = computed_once(_distances(point, centres), lambda d: F.array_position(d, F.array_min(d)))
+    return (place - 1).cast("int")
 
 
 def _group_means(points: DataFrame, group: Column, previous: Column) -> tuple[Centres, float]:

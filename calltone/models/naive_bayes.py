@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from calltone.functions.text import lower_words
 from calltone.models.linear import BIAS_TOKEN
+from calltone.operators.word_counts import word_counts
 from calltone.sources.scratch import materialize
 
 # The bias of a label without examples, low enough that it is never predicted.
@@ -27,11 +27,12 @@ def train_weights(
     together; unlike a fixed pseudo-count, it treats small and large labels alike.
     """
     counts = materialize(
-        examples.where(F.col(target).isin(*labels))
-        .select(target, F.explode(lower_words(F.col(text))).alias("token"))
-        .where(F.col("token") != BIAS_TOKEN)
-        .groupBy("token")
-        .agg(*[F.count_if(F.col(target) == label).alias(label) for label in labels])
+        word_counts(examples.where(F.col(target).isin(*labels)), [target], text)
+        .where(F.col("word") != BIAS_TOKEN)
+        .groupBy(F.col("word").alias("token"))
+        .pivot(target, list(labels))
+        .sum("occurrences")
+        .fillna(0)
     )
     totals = counts.agg(*[F.sum(label).alias(label) for label in labels]).first().asDict()
     pooled = sum(map(F.col, labels)) / max(1, sum(total or 0 for total in totals.values()))

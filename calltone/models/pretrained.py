@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from calltone.functions.text import keep_letters
-from calltone.operators.cleaning import MIN_TOKEN_LETTERS
+from calltone.operators.cleaning import MIN_TOKEN_LETTERS, with_clean_text
 
 # A batch is padded to its longest text, so small batches waste the least work on a CPU.
 BATCH_SIZE = 16
@@ -83,7 +83,7 @@ class LanguageModelLemmatizer:
 
     load: Callable[[], Any]
 
-    def with_lemmas(self, rows: DataFrame, text: Column, output: str) -> DataFrame:
+    def lemmatize(self, rows: DataFrame, text: Column) -> DataFrame:
         @F.pandas_udf("array<struct<token:string,lemma:string,is_stop:boolean>>")
         def annotate(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             language = self.load()
@@ -94,7 +94,8 @@ class LanguageModelLemmatizer:
         def is_kept(word: Column) -> Column:
             return ~word["is_stop"] & word["token"].rlike(f"[a-z]{{{MIN_TOKEN_LETTERS}}}")
 
-        return rows.withColumn(output, F.filter(annotate(keep_letters(text)), is_kept)["lemma"])
+        annotated = rows.withColumn("_words", annotate(keep_letters(text)))
+        return with_clean_text(annotated, F.filter("_words", is_kept)["lemma"]).drop("_words")
 
 
 def spacy_lemmatizer(name: str) -> LanguageModelLemmatizer:

@@ -13,8 +13,6 @@ from calltone.operators.metrics import SCORES
 from calltone.schemas import QUARTER
 from calltone.sources.scratch import materialize
 
-# A word in more than this share of the blocks belongs to no theme in particular.
-_MAX_BLOCK_SHARE = 0.5
 # The blocks that one training step should see at least.
 _MIN_STEP_BLOCKS = 1000
 
@@ -24,22 +22,22 @@ def narrative_topics(
     by: Sequence[str] = QUARTER,
     topics: int = 10,
     vocabulary_size: int = 20_000,
-    steps: int = 20,
+    max_block_share: float = 0.15,
+    steps: int = 15,
     shown_words: int = 8,
     seed: int = 0,
 ) -> DataFrame:
     """Per group and topic: its ``top_words``, its ``share`` of the talk, and the tone around it.
 
+    A word in more than ``max_block_share`` of the blocks belongs to no theme and is left out.
     Training takes ``steps`` mini-batches that together amount to at least one pass over the
     blocks. Every block is then split among the topics, and counts for each by its part:
     ``block_weight`` sums the parts. Blocks without a word of the vocabulary count for none.
     """
     words = lower_words(F.col("clean_text")).alias("words")
     texts = facts.where(has_words(F.col("clean_text"))).select(*by, *SCORES.values(), words)
-    vectorizer = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=vocabulary_size, maxDF=_MAX_BLOCK_SHARE
-    )
-    counter = vectorizer.setMinDF(0.0).fit(texts)
+    vectorizer = CountVectorizer(minDF=0.0, maxDF=max_block_share, vocabSize=vocabulary_size)
+    counter = vectorizer.setInputCol("words").setOutputCol("features").fit(texts)
     vocabulary = counter.vocabulary
     if vocabulary:
         corpus = materialize(counter.transform(texts).drop("words"))

@@ -9,16 +9,16 @@ import json
 import math
 import warnings
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from calltone.schemas import struct
+from calltone.functions.values import computed_once
 from calltone.vocabulary import CONTAINER_KEYS
 
 _LIST_PATHS = {"list": "$", **{key: f"$.{key}" for key in CONTAINER_KEYS}}
 _ELEMENTS = "array<struct<speaker:variant,name:variant,text:variant,content:variant>>"
+_JSON_CONSTANT = r"[\[:,]\s*+(?:null|true|false)\s*+[,\]}]"
 _READERS = {"json": json.loads, "python": ast.literal_eval}
 _READER_ERRORS = (ValueError, SyntaxError, TypeError, OverflowError, MemoryError, RecursionError)
 
@@ -26,31 +26,27 @@ _READER_ERRORS = (ValueError, SyntaxError, TypeError, OverflowError, MemoryError
 def decode_payloads(transcripts: DataFrame, column: str = "structured_content") -> DataFrame:
     """Add ``payload`` (Variant, null if there is none) and its ``encoding``.
 
-    The encoding is 'json', 'python' (a Python literal), 'missing' or 'unreadable'. Spark reads
-    JSON itself; only what it rejects goes to a Python worker to be rewritten as JSON.
+    The encoding is 'json', 'python' (a Python literal), 'missing' or 'unreadable'. Spark itself
+    reads JSON, and literals that differ from JSON only in their quotes. Just the rest goes to a
+    Python worker, to be rewritten as JSON.
     """
     text = F.col(column)
-    # Spark's parser stops after the first value and would accept '[...] junk'. Reading the text
-    # as the first element of a list that must end in the text's own hash rules that out.
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(
-        F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    )
-    is_json = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    rejected = F.when(F.col("_direct").isNull(), text)
+    is_rejected = F.isnull("_json") & F.isnull("_literal")
     encoding = (
         F.when(text.isNull() | (text == ""), "missing")
-        .when(F.col("payload").isNull(), "unreadable")
-        .otherwise(F.coalesce("_rewritten.encoding", F.lit("json")))
+        .when(F.isnull("payload"), "unreadable")
+        .when(F.isnotnull("_json"), "json")
+        .when(F.isnotnull("_literal"), "python")
+        .otherwise(F.col("_rewritten.encoding"))
     )
-    rewrite = F.pandas_udf(_rewrite_batch, struct(encoding=StringType(), json=StringType()))
+    rewrite = F.arrow_udf(_rewrite_batch, "struct<encoding:string,json:string>")
     return (
-        transcripts.withColumn("_sealed", sealed)
-        .withColumn("_direct", F.when(is_json, F.try_variant_get("_sealed", "$[0]", "variant")))
-        .withColumn("_rewritten", rewrite(rejected))
-        .withColumn("payload", F.coalesce("_direct", F.try_parse_json("_rewritten.json")))
+        transcripts.withColumn("_json", _parse_whole(text, single_quotes=False))
+        .withColumn("_literal", F.when(F.isnull("_json"), _parse_plain_literal(text)))
+        .withColumn("_rewritten", rewrite(F.when(is_rejected, text)))
+        .withColumn("payload", F.coalesce("_json", "_literal", F.try_parse_json("_rewritten.json")))
         .withColumn("encoding", encoding)
-        .drop("_sealed", "_direct", "_rewritten")
+        .drop("_json", "_literal", "_rewritten")
     )
 
 
@@ -83,9 +79,33 @@ def if_filled(value: Column) -> Column:
     return F.when(~is_empty, value)
 
 
-def _rewrite_batch(texts: pd.Series) -> pd.DataFrame:
+def _parse_whole(text: Column, single_quotes: bool) -> Column:
+    """The text as a Variant, or null unless all of it is one JSON value."""
+    # Spark's parser stops after the first value and would accept '[...] junk'. Reading the text
+    # as the first element of a list that must go on with the text's own hash rules that out.
+    seal = F.xxhash64(text).cast("string")
+    options = {"allowSingleQuotes": single_quotes, "allowNonNumericNumbers": False}
+    listed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    parsed = F.from_json(listed, "array<variant>", options)
+
+    def if_sealed(values: Column) -> Column:
+        return F.when(F.get(values, 1).try_cast("string") == seal, F.get(values, 0))
+
+    return computed_once(parsed, if_sealed)
+
+
+def _parse_plain_literal(text: Column) -> Column:
+    """The value of a Python literal, if the JSON parser is sure to read it as Python would."""
+    is_bracketed = F.left(text, F.lit(1)).isin("[", "{") & (text.endswith("]") | text.endswith("}"))
+    has_word = text.contains("null") | text.contains("true") | text.contains("false")
+    is_json_only = text.contains("\\/") | (has_word & text.rlike(_JSON_CONSTANT))
+    return F.when(is_bracketed & ~is_json_only, _parse_whole(text, single_quotes=True))
+
+
+def _rewrite_batch(texts: pa.Array) -> pa.Array:
     with warnings.catch_warnings(action="ignore", category=SyntaxWarning):
-        return pd.DataFrame(map(_rewrite, texts), columns=["encoding", "json"])
+        rewritten = [_rewrite(text) for text in texts.to_pylist()]
+    return pa.array(rewritten, pa.struct({"encoding": pa.string(), "json": pa.string()}))
 
 
 def _rewrite(text: str | None) -> tuple[str | None, str | None]:

@@ -26,6 +26,16 @@ def role_gap_diagnostics(spark: SparkSession, archive: str) -> DataFrame:
     return selections.role_gap_diagnostics(tallies(spark, archive), _saved_filters(spark, archive))
 
 
+def baseline_diagnostics(spark: SparkSession, archive: str) -> DataFrame:
+    """For each saved filter, the label mix and net tone against the companies' own norm."""
+    return selections.baseline_diagnostics(tallies(spark, archive), _saved_filters(spark, archive))
+
+
+def selection_extremes(spark: SparkSession, archive: str) -> DataFrame:
+    """The best and the worst call that pass each saved filter."""
+    return selections.selected_extremes(tallies(spark, archive), _saved_filters(spark, archive))
+
+
 def slicer_totals(spark: SparkSession, archive: str) -> DataFrame:
     """The headline figures for every setting of company, year, quarter and section."""
     output = f"{scratch_folder(spark, 'export')}/slicer_totals"

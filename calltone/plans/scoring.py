@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from calltone.jobs import landing, merging
+from calltone.operators.csv_deliveries import quarantine, read_records
 from calltone.operators.merge import reconcile
 from calltone.plans import inputs
 from calltone.sources.archive import load, table_path
@@ -49,6 +50,11 @@ def import_scored_csv(spark: SparkSession, archive: str) -> DataFrame:
     return imported.blocks.data
 
 
+def rejected_score_records(spark: SparkSession, archive: str) -> DataFrame:
+    """The delivered files and records that an import sets aside, each with its reason."""
+    return quarantine(read_records(inputs.text_table(spark, archive, "scored_csv_files")))
+
+
 def validate_scored_files(spark: SparkSession, archive: str) -> DataFrame:
     """Per delivered score file: missing columns, broken records and unreadable scores."""
     return landing.validate_scored_files(spark, table_path(archive, "scored_csv_files"))

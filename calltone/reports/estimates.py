@@ -1,12 +1,12 @@
 """Figures from fixed-size sketches, for archives where the exact ones cost too much."""
 
-import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calltone.functions.scores import settled
+from calltone.functions.values import computed_once, constant
 from calltone.operators.metrics import SCORES
 from calltone.reports.gaps import gaps_per_call
 from calltone.schemas import CALL_FIELDS, QUARTER
@@ -59,7 +59,7 @@ def gap_percentile(tallies: DataFrame, steps: int = 200) -> DataFrame:
     reaches. Nothing is sorted or joined.
     """
     gaps = materialize(gaps_per_call(tallies))
-    shares = _double_array(step / steps for step in range(1, steps + 1))
+    shares = constant([step / steps for step in range(1, steps + 1)], "array<double>")
     grids = gaps.agg(
         *[F.percentile_approx(settled(f"{s}_gap"), shares, QUANTILE_ACCURACY) for s in SCORES]
     ).first()
@@ -70,13 +70,6 @@ def gap_percentile(tallies: DataFrame, steps: int = 200) -> DataFrame:
     return gaps.withColumns(places)
 
 
-def _double_array(values: Iterable[float]) -> Column:
-    return F.from_json(F.lit(json.dumps(list(values))), "array<double>")
-
-
-def _count_reached(grid: Sequence[float], value: Column) -> Column:
-    def count(point: Column) -> Column:
-        return F.size(F.filter(_double_array(grid), lambda mark: mark <= point))
-
-    # Passing the value in as a lambda argument computes it once rather than once per mark.
-    return F.transform(F.array(value), count)[0]
+def _count_reached(grid: list[float], value: Column) -> Column:
+    marks = constant(grid, "array<double>")
+    return computed_once(value, lambda point: F.size(F.filter(marks, lambda mark: mark <= point)))

@@ -9,7 +9,7 @@ from calltone.functions.keys import call_key
 from calltone.functions.scores import settled
 from calltone.operators.balance import join_summary
 from calltone.operators.ranking import top_per_group
-from calltone.reports.tallies import roll_up, roll_up_calls
+from calltone.reports.tallies import roll_up
 from calltone.schemas import CALL_FIELDS
 
 
@@ -32,8 +32,14 @@ def call_keys(tallies: DataFrame) -> DataFrame:
 
 def call_extremes(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
     """Two rows per group, of ``kind`` 'best' and 'worst', by the calls' mean label score."""
+    return extremes_among(roll_up(tallies, list(dict.fromkeys([*CALL_FIELDS, *by]))), by)
+
+
+def extremes_among(calls: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Like ``call_extremes``, for rows that are calls with ``blocks`` and ``finbert_mean``."""
     return (
-        roll_up_calls(tallies, by, best_call(), worst_call())
+        calls.groupBy(*by)
+        .agg(best_call(), worst_call())
         .unpivot(list(by), ["best", "worst"], "kind", "call")
         .select(*by, "kind", "call.call_key", "call.blocks", "call.finbert_mean")
     )

@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from calltone.functions.scores import confidence_badge
+from calltone.operators.balance import join_summary
 from calltone.operators.metrics import ROLE_SECTION_KEYS
 from calltone.operators.ranking import standings, with_standing
 from calltone.operators.roles import ROLE, SECTION
+from calltone.reports.extremes import extremes_among
 from calltone.reports.gaps import gaps_per_call, pooled_gaps
-from calltone.reports.tallies import HEADLINE, roll_up, roll_up_calls
+from calltone.reports.tallies import HEADLINE, SUMS, roll_up, roll_up_calls
 from calltone.schemas import CALL_FIELDS
 from calltone.sources.scratch import materialize
 
@@ -25,6 +27,13 @@ _PICK_LISTS = {
     SECTION: "pick_sections",
     ROLE: "pick_roles",
 }
+# The means of the baseline panel, with the names of their level and of their difference.
+_BASELINE_NAMES = {
+    "finbert_pos": ("pos_share", "pos_delta"),
+    "finbert_neu": ("neu_share", "neu_delta"),
+    "finbert_neg": ("neg_share", "neg_delta"),
+    "finbert_mean": ("net_tone", "tone_delta"),
+}
 
 
 def apply_selections(
@@ -85,7 +94,7 @@ def role_gap_diagnostics(tallies: DataFrame, selections: DataFrame) -> DataFrame
 
     The role slicer is ignored, because a gap needs both roles.
     """
-    cells = materialize(roll_up(tallies, ROLE_SECTION_KEYS))
+    cells = _stored_cells(tallies)
     passing = apply_selections(cells, selections, ignore=[ROLE])
     figures = roll_up(passing, [SELECTION], *pooled_gaps())
     panels = materialize(_for_every(selections, figures, ["blocks"]))
@@ -100,6 +109,40 @@ def role_gap_diagnostics(tallies: DataFrame, selections: DataFrame) -> DataFrame
     )
 
 
+def baseline_diagnostics(tallies: DataFrame, selections: DataFrame) -> DataFrame:
+    """Per selection, its label mix and net tone, and their distance from the companies' norm.
+
+    Each passing block is compared with the all-time figures of its own company, which no slicer
+    narrows.
+    """
+    cells = _stored_cells(tallies)
+    norms = roll_up(cells, ["symbol"]).select("symbol", F.struct(*_BASELINE_NAMES).alias("norm"))
+    companies = roll_up(apply_selections(cells, selections), [SELECTION, "symbol"])
+    blocks = F.col("blocks")
+    deltas = [
+        (F.sum(blocks * (F.col(mean) - F.col("norm")[mean])) / F.sum(blocks)).alias(delta)
+        for mean, (_, delta) in _BASELINE_NAMES.items()
+    ]
+    figures = roll_up(join_summary(companies, norms, ["symbol"]), [SELECTION], *deltas).select(
+        SELECTION,
+        "blocks",
+        *[F.col(mean).alias(level) for mean, (level, _) in _BASELINE_NAMES.items()],
+        *[delta for _, delta in _BASELINE_NAMES.values()],
+    )
+    return _for_every(selections, figures, ["blocks"])
+
+
+def selected_extremes(tallies: DataFrame, selections: DataFrame) -> DataFrame:
+    """Per selection that matches anything, its best and worst call, judged as whole calls."""
+    calls = selected_calls(tallies, selections).withColumnRenamed("total_blocks", "blocks")
+    return extremes_among(calls, [SELECTION])
+
+
+def _stored_cells(tallies: DataFrame) -> DataFrame:
+    """One tally per call, role and section, computed once for a report that reads it twice."""
+    return materialize(roll_up(tallies, ROLE_SECTION_KEYS).select(*ROLE_SECTION_KEYS, *SUMS))
+
+
 def _allows_all(picks: str) -> Column:
     return F.expr(f"coalesce(array_size({picks}), 0) = 0")
 

@@ -10,6 +10,7 @@ from calltone.functions.text import lower_words
 from calltone.operators.balance import join_summary
 from calltone.operators.lexicon import Lexicon
 from calltone.operators.ranking import top_per_group
+from calltone.operators.word_counts import word_counts
 from calltone.reports.trends import quarter_change
 from calltone.schemas import COMPANY_QUARTER
 from calltone.vocabulary import HEDGE_WORDS, LABELS, NEGATIVE, POSITIVE
@@ -49,12 +50,7 @@ def hedging_trend(blocks: DataFrame, hedges: Sequence[str] = HEDGE_WORDS) -> Dat
 def frequent_words(scored_blocks: DataFrame, min_share: float = 0.002) -> DataFrame:
     """Per label, the words that make up at least ``min_share`` of all its words."""
     label = "finbert_sentiment"
-    counts = (
-        scored_blocks.where(F.col(label).isin(*LABELS))
-        .select(label, F.explode(lower_words(F.col("clean_text"))).alias("word"))
-        .groupBy(label, "word")
-        .agg(F.count("*").alias("occurrences"))
-    )
+    counts = word_counts(scored_blocks.where(F.col(label).isin(*LABELS)), [label])
     totals = counts.groupBy(label).agg(F.sum("occurrences").alias("label_words"))
     is_frequent = F.col("occurrences") / F.col("label_words") >= min_share
     return join_summary(counts, totals, [label]).where(is_frequent)

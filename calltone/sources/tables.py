@@ -8,6 +8,7 @@ import logging
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -151,7 +152,7 @@ def _inspect(spark: SparkSession, path: str, schema: StructType) -> tuple[str, S
     if table.count(f"{COMMIT_ID}=*") > table.count(f"{COMMIT_ID}=*/{COMPLETE}"):
         raise InputError(f"The input {path} has an unfinished commit; finish its stage first")
     kind = _format_of(path)
-    stored = spark.read.load(path, kind, **_READ_OPTIONS.get(kind, {})).schema
+    stored = _stored_schema(spark, path, kind, schema.names)
     require_columns(stored.names, schema.names, path)
     # Nested columns are scanned as declared, which matches their inner fields by name and fills
     # absent ones with null. Scalars are scanned as stored and converted afterwards.
@@ -159,6 +160,16 @@ def _inspect(spark: SparkSession, path: str, schema: StructType) -> tuple[str, S
     return kind, StructType([nested.get(field.name, field) for field in stored])
 
 
+def _stored_schema(spark: SparkSession, path: str, kind: str, wanted: list[str]) -> StructType:
+    if kind == "json":
+        # JSON has neither header nor footer. Scan all of it only if one file is not enough.
+        first_file = unquote(min(spark.read.text(path).inputFiles()))
+        stored = spark.read.json(first_file).schema
+        if set(wanted) <= set(stored.names):
+            return stored
+    return spark.read.load(path, kind, **_READ_OPTIONS.get(kind, {})).schema
+
+
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     converted = {}
     for field in schema:

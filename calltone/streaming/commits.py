@@ -18,10 +18,11 @@ _SNAPSHOT = "_SNAPSHOT"
 class AppendTable:
     """A table with one folder ``commit_id=N`` per micro-batch. Readers see complete ones only."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self._spark = spark
         self._root = Location(spark, path)
-        self._partition_by = list(partition_by)
+        self._partition_by = partition_by
+        self._schema: StructType | None = None
         self.rows_added = 0
 
     def commits(self) -> list[int]:
@@ -31,8 +32,14 @@ class AppendTable:
     def has(self, commit: int) -> bool:
         return (self._folder(commit) / COMPLETE).exists()
 
+    def partitions(self, commit: int) -> list[str]:
+        """The values that the partition column has in a commit."""
+        folders = self._folder(commit).glob(f"{self._partition_by}=*")
+        return [folder.partition("=")[2] for folder in folders]
+
     def append(self, commit: int, rows: DataFrame) -> None:
         """Store the rows as this commit, unless it is complete; then they are not computed."""
+        self._schema = rows.schema
         if not self.has(commit):
             folder = self._folder(commit).uri
             options = {"partitionBy": self._partition_by, **_MARK_COMPLETE}
@@ -41,6 +48,7 @@ class AppendTable:
     def scan(self, commits: Sequence[int], schema: StructType | None = None) -> DataFrame:
         """The rows of these commits with their ``commit_id``; without any, ``schema`` is needed."""
         reader = self._spark.read.option("basePath", self._root.uri)
+        schema = schema or self._schema
         if schema is not None:
             schema = struct(schema, **{COMMIT_ID: LongType()})
             if not commits:

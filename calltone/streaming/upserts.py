@@ -30,14 +30,14 @@ def upsert_role_section_metrics(spark: SparkSession, source: str, target: Target
     text. They are partitioned by fiscal year, and a delivery reads only the years that it touches.
     """
     arrivals = block_facts(target.arrivals(spark, source, schemas.SCORED_BLOCK))
-    scores = AppendTable(spark, f"{target.output}/scores", partition_by=["year"])
+    scores = AppendTable(spark, f"{target.output}/scores", partition_by="year")
     metrics = role_section_table(spark, target.output)
 
     def store(batch: DataFrame, commit: int) -> None:
         scores.append(commit, batch)
-        touched = scores.scan([commit], batch.schema).select(*CALL_FIELDS)
-        first, last = touched.agg(F.min("year"), F.max("year")).first()
-        history = scores.scan(scores.commits(), batch.schema).where(F.col("year").between(first, last))
+        touched = scores.scan([commit]).select(*CALL_FIELDS)
+        in_touched_years = F.col("year").isin([int(year) for year in scores.partitions(commit)])
+        history = scores.scan(scores.commits()).where(in_touched_years)
         facts = join_summary(history, touched.distinct(), CALL_FIELDS, "left_semi")
         metrics.upsert(commit, role_section_metrics(facts))
 
