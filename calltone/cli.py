@@ -86,14 +86,15 @@ def export_transcripts(spark: SparkSession, args: Namespace) -> None:
 @command("--source", *_TARGET, *_LEMMAS, "--nested", "--min-words")
 def blocks(spark: SparkSession, args: Namespace) -> None:
     """Turn new transcripts into cleaned speaker blocks."""
-    lemmatizer = _lemmatizer(spark, args)
-    stages.extract_blocks(spark, args.source, _target(args), lemmatizer, args.nested, args.min_words)
+    target, lemmatizer = _target(args), _lemmatizer(spark, args)
+    stages.extract_blocks(spark, args.source, target, lemmatizer, args.nested, args.min_words)
 
 
 @command("--source", *_TARGET, *_LEMMAS)
 def latest_blocks(spark: SparkSession, args: Namespace) -> None:
     """Keep the blocks of only the latest delivery of each call."""
-    upserts.upsert_corrected_transcripts(spark, args.source, _target(args), _lemmatizer(spark, args))
+    lemmatizer = _lemmatizer(spark, args)
+    upserts.upsert_corrected_transcripts(spark, args.source, _target(args), lemmatizer)
 
 
 @command("--source", *_TARGET, "--lexicon")
@@ -148,7 +149,8 @@ def slicer_totals(spark: SparkSession, args: Namespace) -> None:
 @command("--source", "--folder", *_LEMMAS, "--lexicon", *_MODEL, "--nested")
 def run_all(spark: SparkSession, args: Namespace) -> None:
     """Bring all stages and exports up to date with the raw transcripts."""
-    end_to_end.process_transcripts(spark, args.source, args.folder, _assets(spark, args), args.nested)
+    assets = _assets(spark, args)
+    end_to_end.process_transcripts(spark, args.source, args.folder, assets, args.nested)
 
 
 @command("--source", "--folder", *_LEMMAS, "--lexicon", *_MODEL)

@@ -1,4 +1,4 @@
-"""Merging the two scorers' stage tables, and filling the holes that would make a merge lose rows."""
+"""Merging the two scorers' stage tables, and filling the holes that make a merge lose rows."""
 
 import logging
 

@@ -45,7 +45,11 @@ class LinearModel:
     def with_logits(self, rows: DataFrame, text: Column, output: str) -> DataFrame:
         if self._weights.is_broadcast:
             kernel = partial(_logits_batch, bias=self._bias, max_words=self._max_words)
-            return rows.withColumn(output, self._weights.apply(kernel, F.lower(text), "array<double>"))
+            logits = self._weights.apply(kernel, F.lower(text), "array<double>")
+            return rows.withColumn(output, logits)
+        return self._logits_by_join(rows, text, output)
+
+    def _logits_by_join(self, rows: DataFrame, text: Column, output: str) -> DataFrame:
         words = lower_words(text)
         seen = words if self._max_words is None else F.slice(words, 1, self._max_words)
         logits = [

@@ -40,7 +40,9 @@ class BatchModel:
 
     def with_logits(self, rows: DataFrame, text: Column, output: str) -> DataFrame:
         run = predict_batch_udf(
-            self._load_skipping_nulls, return_type=ArrayType(DoubleType()), batch_size=self.batch_size
+            self._load_skipping_nulls,
+            return_type=ArrayType(DoubleType()),
+            batch_size=self.batch_size,
         )
         # Marking it stops Spark from running the model a second time for a filter on its result.
         return rows.withColumn(output, F.when(text.isNotNull(), run.asNondeterministic()(text)))
@@ -127,7 +129,7 @@ def _load_onnx(model_file: str, tokenizer_file: str, max_tokens: int) -> Predict
     parts = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
 
     def predict(texts: list[str]) -> np.ndarray:
-        encoded = tokenizer.encode_batch(texts)
+        encoded = tokenizer.encode_batch_fast(texts)
         feed = {
             wanted.name: np.array([getattr(e, parts[wanted.name]) for e in encoded], np.int64)
             for wanted in session.get_inputs()

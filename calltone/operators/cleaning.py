@@ -114,12 +114,13 @@ def cleaning_loss(
     transcripts: DataFrame, lemmatizer: Lemmatizer, min_words: int = MIN_BLOCK_WORDS
 ) -> DataFrame:
     """Per transcript, where its tokens end up: boilerplate, stop words, short turns or blocks."""
-    text, spoken, length = F.col("text"), F.col("spoken"), F.col("block_length")
+    text, stripped, length = F.col("text"), F.col("stripped"), F.col("block_length")
+    spoken = F.when(stripped == text, F.col("raw")).otherwise(F.size(tokenize(stripped)))
     counted = (
         clean_turns(extract_turns(transcripts), lemmatizer)
         .withColumn("text", F.lower(text))
-        .withColumns({"raw": F.size(tokenize(text)), "spoken": strip_boilerplate(text)})
-        .withColumn("spoken", F.when(spoken == text, F.col("raw")).otherwise(F.size(tokenize(spoken))))
+        .withColumns({"raw": F.size(tokenize(text)), "stripped": strip_boilerplate(text)})
+        .withColumn("spoken", spoken)
     )
     is_kept = length >= min_words
     losses = counted.groupBy("transcript_id").agg(
@@ -141,7 +142,8 @@ def _lemmatize_batch(texts: pa.Array, forms: pa.Table, determiners: list[str]) -
     if determiners:
         is_determiner = np.asarray(pc.is_in(tokens.words, pa.array(determiners)))
         is_nominal = np.roll(is_determiner, 1) & (tokens.places() > 0)
-        is_nominal[is_nominal] = pc.match_substring_regex(tokens.keep(is_nominal).words, _PARTICIPLE)
+        determined = tokens.keep(is_nominal).words
+        is_nominal[is_nominal.nonzero()] = pc.match_substring_regex(determined, _PARTICIPLE)
         rows = pc.if_else(is_nominal, None, rows)
     kept = tokens.keep(is_kept)
     listed = forms["lemma"].combine_chunks().take(rows.filter(is_kept))

@@ -25,9 +25,8 @@ def check_headers(files: DataFrame) -> DataFrame:
     body = or_empty(F.col("body"))
     header = csv_fields(or_empty(F.get("_records", 0)))
     missing = F.array_except(F.lit(SCORED_BLOCK.names), "_header")
-    status = (
-        F.when(body == "", EMPTY).when(F.col("missing_columns") != "", MISSING_COLUMNS).otherwise(OK)
-    )
+    is_incomplete = F.col("missing_columns") != ""
+    status = F.when(body == "", EMPTY).when(is_incomplete, MISSING_COLUMNS).otherwise(OK)
     return (
         files.withColumn("_records", csv_records(body))
         .withColumn("_header", header)
@@ -47,12 +46,11 @@ def read_records(files: DataFrame) -> DataFrame:
         F.lit(SCORED_BLOCK.names), lambda name: F.array_position("_header", name).cast("int")
     )
     data_records = F.when(is_ok, F.slice("_records", 2, F.size("_records")))
+    each_record = F.posexplode_outer(data_records).alias("at", "record")
     records = (
         check_headers(files)
         .withColumns({"_width": F.size("_header"), "_places": places})
-        .select(
-            *_FILE_COLUMNS, "_width", "_places", F.posexplode_outer(data_records).alias("at", "record")
-        )
+        .select(*_FILE_COLUMNS, "_width", "_places", each_record)
         .withColumn("_fields", csv_fields(F.col("record")))
     )
 

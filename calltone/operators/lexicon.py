@@ -113,4 +113,5 @@ def _sum_batch(texts: pa.Array, lexicon: pa.Table) -> pa.Array:
 
 def _list_batch(texts: pa.Array, lexicon: pa.Table) -> pa.Array:
     rated, values = _rate_batch(texts, lexicon)
-    return rated.list_per_text(pa.StructArray.from_arrays([rated.words, values], ["token", "value"]))
+    pairs = pa.StructArray.from_arrays([rated.words, values], ["token", "value"])
+    return rated.list_per_text(pairs)

@@ -1,7 +1,8 @@
 WITH quarters AS (
     -- The quarter after a hole has no change, so every break is a row that does not decline.
     SELECT *, coalesce(round(finbert_qoq, 9) < 0, false) AS declines,
-           count(*) FILTER (NOT declines) OVER (PARTITION BY symbol ORDER BY year, quarter) AS breaks
+           count(*) FILTER (NOT declines)
+               OVER (PARTITION BY symbol ORDER BY year, quarter) AS breaks
     FROM ({{qoq_momentum}})
 )
 SELECT symbol, min(year) AS first_year, first(quarter ORDER BY year, quarter) AS first_quarter,

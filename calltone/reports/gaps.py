@@ -65,7 +65,7 @@ def gap_percentile(tallies: DataFrame) -> DataFrame:
         ranked = with_standing(ranked, [], gap, standings(gaps, [], gap)).withColumnsRenamed(
             {"at_or_below": f"{scorer}_rank", "population": f"{scorer}_calls"}
         )
-    # Whole-number arithmetic rounds halves up exactly, which a double cannot promise.
+    # In whole-number arithmetic a half always goes up, which a double cannot promise.
     percent = F.expr("(200 * finbert_rank + finbert_calls) DIV (2 * finbert_calls)")
     return ranked.select(
         *gaps.columns,

@@ -88,7 +88,8 @@ class KeyedTable(AppendTable):
             self.append(commit, rows)
             return
         stored = self.scan(self._live_commits(), rows.schema)
-        self.append(commit, self._latest(stored.unionByName(rows.withColumn(COMMIT_ID, F.lit(commit)))))
+        versions = stored.unionByName(rows.withColumn(COMMIT_ID, F.lit(commit)))
+        self.append(commit, self._latest(versions))
         (self._folder(commit) / _SNAPSHOT).touch()
 
     def read(self) -> DataFrame:

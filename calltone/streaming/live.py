@@ -63,11 +63,11 @@ def trend_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def track_sentiment_trend(spark: SparkSession, source: str, target: Target) -> StreamRun:
-    """Keep the tone of each company and fiscal quarter current. The state is one row of sums each."""
+    """Keep the tone of each company and fiscal quarter current, as running sums."""
     tallies = tally_blocks(target.arrivals(spark, source, schemas.SCORED_BLOCK))
-    figures = roll_up(tallies, COMPANY_QUARTER, F.max("date").alias("last_call_date")).select(
-        *COMPANY_QUARTER, "blocks", "vader_mean", "finbert_mean", "finbert_avg_conf", "last_call_date"
-    )
+    quarters = roll_up(tallies, COMPANY_QUARTER, F.max("date").alias("last_call_date"))
+    measures = ["blocks", "vader_mean", "finbert_mean", "finbert_avg_conf", "last_call_date"]
+    figures = quarters.select(*COMPANY_QUARTER, *measures)
     table = trend_table(spark, target.output)
     return run_stream(
         figures, target, table, lambda batch, commit: table.upsert(commit, batch), "update"
@@ -103,7 +103,8 @@ def alert_on_negative_calls(
             alerted_in = F.when(F.col("fires"), commit).cast("long").alias("alerted_in")
             states.upsert(commit, counted.select(*batch.columns, alerted_in))
         raised = states.scan([commit], _CALL_STATE).where(F.col("alerted_in") == commit)
-        alerts.append(commit, raised.select(*batch.columns).withColumnRenamed("row_id", "alert_row_id"))
+        new_alerts = raised.select(*batch.columns).withColumnRenamed("row_id", "alert_row_id")
+        alerts.append(commit, new_alerts)
 
     return run_stream(arrivals, target, alerts, store)
 
@@ -111,7 +112,7 @@ def alert_on_negative_calls(
 def _count_on(
     earlier: DataFrame, blocks: DataFrame, min_blocks: int, negative_share: float
 ) -> DataFrame:
-    """Per call without an alert so far, its counts at the block that ``fires`` one, or at its last."""
+    """Per call without an alert so far, its counts at the block that ``fires`` one or its last."""
     closed = earlier.where(F.isnotnull("alerted_in"))
     # An open call's counts so far stand in for all its earlier blocks, ahead of the new ones.
     carried = earlier.where(F.isnull("alerted_in")).select(*blocks.columns)

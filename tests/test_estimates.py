@@ -12,7 +12,8 @@ from tests.compare import assert_same_table
 
 
 def test_quantiles_are_within_one_percent_in_rank(spark):
-    facts = spark.range(30_000).selectExpr("id = 0 AS is_alone", "pow(sin(id), 3) AS sentiment_vader")
+    columns = ["id = 0 AS is_alone", "pow(sin(id), 3) AS sentiment_vader"]
+    facts = spark.range(30_000).selectExpr(*columns)
     for group in estimates.score_quantiles(facts, ["is_alone"]).collect():
         members = facts.where(F.col("is_alone") == group.is_alone)
         scores = sorted(score for (score,) in values(members, "sentiment_vader"))

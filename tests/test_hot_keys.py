@@ -50,8 +50,8 @@ def test_repeated_rows_are_all_made_and_in_several_tasks(spark):
 def test_running_totals_equal_a_plain_window(skewed):
     rows = skewed.withColumn("amount", F.col("id") % 7)
     sliced = running_totals(rows, ["key"], "id", F.shiftright("id", 8), ["amount"])
-    group = Window.partitionBy("key")
-    plain = rows.select("id", F.sum("amount").over(group.orderBy("id")), F.sum("amount").over(group))
+    group, total = Window.partitionBy("key"), F.sum("amount")
+    plain = rows.select("id", total.over(group.orderBy("id")), total.over(group))
     assert_same_rows(values(sliced, "id", "running_amount", "total_amount"), plain.collect())
 
 

@@ -24,7 +24,7 @@ def spoken_by(*speakers):
 
 
 def test_copies_multiply_and_null_equals_null(spark):
-    tables = sides(spark, spoken_by("a", "a", None, "left"), spoken_by("a", "a", "a", None, "right"))
+    tables = sides(spark, spoken_by("a", "a", None, "b"), spoken_by("a", "a", "a", None, "c"))
     assert Counter(values(merge.merge_scores(*tables), "speaker")) == {("a",): 6, (None,): 1}
     assert merge.reconcile(*tables).first()[5:] == (4, 5, 1, 1, 2, 7)
 

@@ -115,13 +115,14 @@ def test_correlation_is_null_for_a_constant_score(spark):
 
 def test_permuted_labels_are_recognised(spark):
     scores = {"-": 0.05, "0": -0.05, "+": 0.049}
-    blocks = [row for sign, score in scores.items() for row in labelled(sign, sentiment_vader=score)]
+    blocks = [labelled(sign, sentiment_vader=score)[0] for sign, score in scores.items()]
     best = agreement.label_order_check(scored(spark, blocks)).where("is_best").collect()
     assert [tuple(row) for row in best] == [("positive", "negative", "neutral", 3, 3, 1.0, True)]
 
 
 def test_placeholders_and_ubiquitous_speakers_connect_nobody(spark):
-    coverage = {"Al - UBS": "CB", "Bo - UBS": "CDE", "Cy - UBS": "AEFG", "Unknown": "AB", None: "AF"}
+    coverage = {"Al - UBS": "CB", "Bo - UBS": "CDE", "Cy - UBS": "AEFG"}
+    coverage |= {"Unknown": "AB", None: "AF"}
     blocks = [
         block(speaker=speaker, symbol=symbol, clean_text="question " * 21)
         for speaker, symbols in coverage.items()

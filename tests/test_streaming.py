@@ -183,7 +183,8 @@ def test_only_the_latest_delivery_of_a_call_keeps_its_blocks(
     def job():
         return upserts.upsert_corrected_transcripts(spark, source, target, lemmatizer)
 
-    lemmatizer, one, two = assets(spark).lemmatizer, repr([speech("one")]), repr([speech("two")] * 2)
+    lemmatizer = assets(spark).lemmatizer
+    one, two = repr([speech("one")]), repr([speech("two")] * 2)
     source = delivery((1, "FIXED", two), (2, "VOIDED", one), (9, "EARLY", one), (3, None, one))
     job()
     delivery((4, "FIXED", two), (5, "FIXED", one), (6, "VOIDED", "junk"), (7, "EARLY", two))
@@ -212,7 +213,8 @@ def test_pairs_meet_across_restarts_from_either_side(spark, tmp_path, target, st
 
 
 def test_the_trend_counts_late_blocks_once(spark, tmp_path, target, stop_after_write):
-    source = deliver(tmp_path / "in", schemas.SCORED_BLOCK, labelled("++") + labelled("0", year=2020))
+    early = labelled("++") + labelled("0", year=2020)
+    source = deliver(tmp_path / "in", schemas.SCORED_BLOCK, early)
     stop_after_write(lambda: live.track_sentiment_trend(spark, source, target))
     deliver(tmp_path / "in", schemas.SCORED_BLOCK, labelled("-", year=2020) + [block(symbol=None)])
     live.track_sentiment_trend(spark, source, target)
