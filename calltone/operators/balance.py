@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from calltone.sources.scratch import materialize
+
 # The most copies of a row that one task makes from a single input row.
 COPIES_PER_STEP = 64
+# The largest table that is broadcast by choice, measured as JSON text.
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -31,6 +35,24 @@ def join_summary(
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether a table is small enough to send to every executor."""
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match some row of ``keys`` in all its columns.
+
+    Left to itself, Spark starts to shuffle the rows before it knows how few the keys are. So they
+    are measured first, and the rows are shuffled only if the keys are too many to broadcast.
+    """
+    wanted = materialize(keys.distinct())
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), keys.columns, "left_semi")
+    return join_summary(rows, wanted, keys.columns, "left_semi")
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Emit each row as often as its ``copies`` column says (at least once), and drop the column.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from calltone.functions.keys import digest
 from calltone.functions.scores import score_or_zero
-from calltone.operators.balance import join_summary, repeat_rows
+from calltone.operators.balance import repeat_rows, restrict_to
 from calltone.schemas import BLOCK_FIELDS, CALL_FIELDS, CLASSIFIER_SCORE, SCORED_BLOCK
 from calltone.vocabulary import LABELS
 
@@ -63,9 +63,10 @@ def merge_scores_once(lexicon_scored: DataFrame, classifier_scored: DataFrame) -
 
 def unmatched_blocks(blocks: DataFrame, done: DataFrame) -> DataFrame:
     """The block fields of each row of ``blocks``, repeats included, that ``done`` lacks."""
-    known = with_block_id(done).select(BLOCK_ID).distinct()
-    missing = join_summary(with_block_id(blocks), known, [BLOCK_ID], "left_anti")
-    return missing.select(*BLOCK_FIELDS)
+    identified = with_block_id(blocks)
+    # Comparing bare digests first keeps the text of the many matched blocks out of the shuffle.
+    wanted, known = (rows.select(BLOCK_ID).distinct() for rows in (identified, with_block_id(done)))
+    return restrict_to(identified, wanted.join(known, BLOCK_ID, "left_anti")).select(*BLOCK_FIELDS)
 
 
 def reconcile(lexicon_scored: DataFrame, classifier_scored: DataFrame) -> DataFrame:

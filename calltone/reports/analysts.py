@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from calltone.operators.balance import join_summary
+from calltone.operators.balance import fits_broadcast, join_summary
 from calltone.operators.graph import connected_components
 from calltone.operators.roles import ROLE
 from calltone.sources.scratch import materialize
@@ -65,8 +65,15 @@ def analyst_adjusted_tone(
         (F.sum(leftover) / (F.sum("blocks") + shrinkage)).alias("effect"),
     ]
 
+    # Each side keeps its size from one iteration to the next, so it is measured just once.
+    sides = ("speaker", "symbol")
+    is_small = {side: fits_broadcast(pairs.select(side).distinct()) for side in sides}
+
     def given(effects: DataFrame, side: str) -> DataFrame:
-        return join_summary(pairs, effects.select(side, "effect"), [side])
+        known = effects.select(side, "effect")
+        if is_small[side]:
+            return pairs.join(F.broadcast(known), side)
+        return join_summary(pairs, known, [side])
 
     explained = pairs.withColumn("effect", F.lit(0.0))
     for _ in range(iterations):

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from calltone.functions.keys import call_key
 from calltone.functions.scores import settled
-from calltone.operators.balance import join_summary
+from calltone.operators.balance import fits_broadcast, join_summary
 from calltone.operators.ranking import top_per_group
 from calltone.reports.tallies import roll_up
 from calltone.schemas import CALL_FIELDS
+from calltone.sources.scratch import materialize
 
 
 def best_call() -> Column:
@@ -47,7 +48,7 @@ def extremes_among(calls: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def worst_call_evidence(block_tallies: DataFrame, passages: int = 3) -> DataFrame:
     """The most negative passages of each company's worst call. Takes ``tally_blocks`` rows."""
-    order = F.struct(
+    worst_first = F.struct(
         settled("finbert_mean"),
         -F.col("blocks"),
         "date",
@@ -56,16 +57,24 @@ def worst_call_evidence(block_tallies: DataFrame, passages: int = 3) -> DataFram
         "company_name",
         "finbert_mean",
     )
-    worst = (
+    worst = materialize(
         roll_up(block_tallies, CALL_FIELDS)
         .groupBy("symbol")
-        .agg(F.min(order).alias("call"))
+        .agg(F.min(worst_first).alias("call"))
         .select("symbol", "call.*")
         .select(*CALL_FIELDS, "finbert_mean")
     )
-    blocks = join_summary(block_tallies, worst, CALL_FIELDS)
-    most_negative = ["finbert_score", "sentiment_vader", "row_id"]
-    return top_per_group(blocks, ["symbol"], most_negative, passages).select(
+
+    def most_negative(blocks: DataFrame) -> DataFrame:
+        order = ["finbert_score", "sentiment_vader", "row_id"]
+        return top_per_group(blocks, CALL_FIELDS, order, passages)
+
+    # Either way, no more than the top passages of a call ever carry their text into a shuffle.
+    if fits_broadcast(worst):
+        evidence = most_negative(block_tallies.join(F.broadcast(worst), list(CALL_FIELDS)))
+    else:
+        evidence = most_negative(block_tallies).join(worst, list(CALL_FIELDS))
+    return evidence.select(
         *worst.columns,
         "position",
         "row_id",

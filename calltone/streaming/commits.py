@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from calltone.operators.balance import join_summary
+from calltone.operators.balance import restrict_to
 from calltone.schemas import struct
 from calltone.sources.filesystem import Location
 from calltone.sources.tables import COMMIT_ID, COMPLETE, save
@@ -97,9 +97,9 @@ class KeyedTable(AppendTable):
         return self._latest(self.scan(self._live_commits()))
 
     def look_up(self, keys: DataFrame, schema: StructType) -> DataFrame:
-        """The current rows of these distinct keys."""
+        """The current rows of the keys that occur in ``keys``."""
         stored = self.scan(self._live_commits(), schema)
-        return self._latest(join_summary(stored, keys, self._keys, "left_semi"))
+        return self._latest(restrict_to(stored, keys.select(*self._keys)))
 
     def _live_commits(self) -> list[int]:
         first = max(self._commits_with(_SNAPSHOT), default=0)

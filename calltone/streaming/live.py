@@ -98,7 +98,7 @@ def alert_on_negative_calls(
 
     def store(batch: DataFrame, commit: int) -> None:
         if not states.has(commit):
-            earlier = states.look_up(batch.select(*CALL_FIELDS).distinct(), _CALL_STATE)
+            earlier = states.look_up(batch, _CALL_STATE)
             counted = _count_on(materialize(earlier), batch, min_blocks, negative_share)
             alerted_in = F.when(F.col("fires"), commit).cast("long").alias("alerted_in")
             states.upsert(commit, counted.select(*batch.columns, alerted_in))

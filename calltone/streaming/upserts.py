@@ -6,10 +6,11 @@ from pyspark.sql.types import LongType
 
 from calltone import schemas
 from calltone.functions.keys import is_complete_call
-from calltone.operators.balance import join_summary, spread
+from calltone.operators.balance import restrict_to, spread
 from calltone.operators.cleaning import Lemmatizer, speaker_blocks
 from calltone.operators.metrics import FACT_COLUMNS, block_facts, role_section_metrics
 from calltone.schemas import CALL_FIELDS
+from calltone.sources.scratch import materialize
 from calltone.sources.tables import COMMIT_ID
 from calltone.streaming.commits import AppendTable, KeyedTable
 from calltone.streaming.runner import StreamRun, Target, run_stream
@@ -38,8 +39,7 @@ def upsert_role_section_metrics(spark: SparkSession, source: str, target: Target
         touched = scores.scan([commit]).select(*CALL_FIELDS)
         in_touched_years = F.col("year").isin([int(year) for year in scores.partitions(commit)])
         history = scores.scan(scores.commits()).where(in_touched_years)
-        facts = join_summary(history, touched.distinct(), CALL_FIELDS, "left_semi")
-        metrics.upsert(commit, role_section_metrics(facts))
+        metrics.upsert(commit, role_section_metrics(restrict_to(history, touched)))
 
     return run_stream(arrivals.select(*FACT_COLUMNS), target, metrics, store)
 
@@ -73,10 +73,11 @@ def upsert_corrected_transcripts(
     blocks = CurrentBlocks(spark, target.output)
 
     def store(batch: DataFrame, commit: int) -> None:
-        newest = batch.where(is_complete_call()).groupBy(*CALL_FIELDS).agg(F.max(_ID).alias(_ID))
+        calls = batch.where(is_complete_call()).groupBy(*CALL_FIELDS)
+        newest = materialize(calls.agg(F.max(_ID).alias(_ID)))
         known = blocks.ledger.scan(blocks.commits(), _LEDGER)
         holders = (
-            join_summary(known, newest, CALL_FIELDS, "left_semi")
+            restrict_to(known, newest.select(*CALL_FIELDS))
             .groupBy(*CALL_FIELDS)
             .agg(F.max(_ID).alias("replaces"))
         )
