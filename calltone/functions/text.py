@@ -1,9 +1,10 @@
 """Expressions over text: white space, words, phrases and the steps of cleaning."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
+from statistics import mode
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -63,8 +64,18 @@ def contains_any(text_sql: str, phrases: Sequence[str]) -> Column:
     Plain substring tests are several times faster than one regex with many alternatives. They
     are written as SQL text because a long chain of them is slow to assemble call by call.
     """
-    tests = " OR ".join(f"contains({text_sql}, {_sql_string(phrase)})" for phrase in phrases)
-    return F.expr(f"coalesce({tests or 'false'}, false)")
+
+    def any_of(wanted: Iterable[str]) -> str:
+        return " OR ".join(f"contains({text_sql}, {_sql_string(p)})" for p in wanted) or "false"
+
+    # Phrases that have a word in common are looked for only where that word occurs.
+    shared = mode([word for phrase in phrases for word in phrase.split()] or [""])
+    family = [phrase for phrase in phrases if shared in phrase]
+    tests = any_of(phrases)
+    if len(family) > 2:
+        others = [phrase for phrase in phrases if phrase not in family]
+        tests = f"{any_of(others)} OR {any_of([shared])} AND ({any_of(family)})"
+    return F.expr(f"coalesce({tests}, false)")
 
 
 def contains_any_word(text_sql: str, phrases: Sequence[str]) -> Column:

@@ -2,73 +2,72 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from calltone.functions.text import has_words, lower_words
 from calltone.operators.metrics import SCORES
+from calltone.operators.ranking import top_per_group
+from calltone.operators.word_counts import word_counts
 from calltone.schemas import QUARTER
-from calltone.sources.scratch import materialize
 
-# The blocks that one training step should see at least.
-_MIN_STEP_BLOCKS = 1000
+_TOPIC_WORDS = "word string, weights array<double>"
 
 
-def narrative_topics(
-    facts: DataFrame,
-    by: Sequence[str] = QUARTER,
+def learn_topics(
+    blocks: DataFrame,
     topics: int = 10,
-    vocabulary_size: int = 20_000,
+    vocabulary_size: int = 5000,
     max_block_share: float = 0.15,
-    steps: int = 15,
-    shown_words: int = 8,
+    steps: int = 10,
+    passes: int = 1,
     seed: int = 0,
 ) -> DataFrame:
-    """Per group and topic: its ``top_words``, its ``share`` of the talk, and the tone around it.
+    """The ``weight`` of each ``word`` in each ``topic``: its expected number of uses there.
 
     A word in more than ``max_block_share`` of the blocks belongs to no theme and is left out.
-    Training takes ``steps`` mini-batches that together amount to at least one pass over the
-    blocks. Every block is then split among the topics, and counts for each by its part:
-    ``block_weight`` sums the parts. Blocks without a word of the vocabulary count for none.
+    Training takes ``steps`` mini-batches for each of its ``passes`` over the blocks.
     """
-    words = lower_words(F.col("clean_text")).alias("words")
-    texts = facts.where(has_words(F.col("clean_text"))).select(*by, *SCORES.values(), words)
+    spark, text = blocks.sparkSession, F.col("clean_text")
+    texts = blocks.where(has_words(text)).select(lower_words(text).alias("words"))
     vectorizer = CountVectorizer(minDF=0.0, maxDF=max_block_share, vocabSize=vocabulary_size)
     counter = vectorizer.setInputCol("words").setOutputCol("features").fit(texts)
     vocabulary = counter.vocabulary
+    weights = []
     if vocabulary:
-        corpus = materialize(counter.transform(texts).drop("words"))
-        rate = min(1.0, max(1 / steps, _MIN_STEP_BLOCKS / corpus.count()))
+        lda = LDA(k=topics, maxIter=steps * passes, subsamplingRate=1 / steps, seed=seed)
         # With so few steps, each has to move the topics further than Spark's default lets it.
-        lda = LDA(k=topics, maxIter=steps, subsamplingRate=rate, learningOffset=1.0, seed=seed)
-        model = lda.fit(corpus)
-        mixed = model.transform(corpus).withColumn("mix", vector_to_array("topicDistribution"))
-        names = [
-            " ".join(vocabulary[index] for index in topic.termIndices)
-            for topic in sorted(model.describeTopics(shown_words).collect())
-        ]
-    else:
-        mixed, names = texts.withColumn("mix", F.array().cast("array<double>")), [""]
-    return _summarize(mixed, by, names)
+        model = lda.setLearningOffset(1.0).fit(counter.transform(texts))
+        weights = model.topicsMatrix().toArray().tolist()
+    table = spark.createDataFrame(pa.table({"word": vocabulary, "weights": weights}), _TOPIC_WORDS)
+    return table.select("word", F.posexplode("weights").alias("topic", "weight"))
+
 
+def topic_trend(
+    facts: DataFrame, topic_words: DataFrame, by: Sequence[str] = QUARTER, shown_words: int = 8
+) -> DataFrame:
+    """Per group and topic: its ``top_words``, its ``share`` of the talk, and the tone around it.
 
-def _summarize(mixed: DataFrame, by: Sequence[str], names: list[str]) -> DataFrame:
-    part, weight = F.col("part"), F.col("block_weight")
-    tones = {f"{scorer}_mean": F.sum(part * F.col(s)) / F.sum(part) for scorer, s in SCORES.items()}
+    Each use of a word is split among the topics in proportion to the word's weights, and carries
+    the scores of its block. ``words`` sums those parts. Words outside all topics are ignored.
+    """
+    part = F.col("weight") / F.sum("weight").over(Window.partitionBy("word"))
+    names = (
+        top_per_group(topic_words, ["topic"], [F.desc("weight"), "word"], shown_words)
+        .groupBy("topic")
+        .agg(F.expr("listagg(word, ' ') WITHIN GROUP (ORDER BY position)").alias("top_words"))
+    )
+    words = F.sum(F.col("part") * F.col("occurrences"))
+    tones = {f"{name}_mean": F.sum(F.col("part") * F.col(s)) / words for name, s in SCORES.items()}
+    share = F.col("words") / F.sum("words").over(Window.partitionBy(*by))
     return (
-        mixed.select(*by, *SCORES.values(), F.posexplode("mix").alias("topic", "part"))
-        .where(part > 0)
+        word_counts(facts, by, sums=list(SCORES.values()))
+        .join(topic_words.withColumn("part", part), "word")
         .groupBy(*by, "topic")
-        .agg(F.sum(part).alias("block_weight"), *[tone.alias(name) for name, tone in tones.items()])
-        .select(
-            *by,
-            "topic",
-            F.get(F.lit(names), "topic").alias("top_words"),
-            weight,
-            (weight / F.sum(weight).over(Window.partitionBy(*by))).alias("share"),
-            *tones,
-        )
+        .agg(words.alias("words"), *[tone.alias(name) for name, tone in tones.items()])
+        .join(names, "topic")
+        .select(*by, "topic", "top_words", "words", share.alias("share"), *tones)
     )

@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 from calltone.functions.text import lower_words
 
 
-def word_counts(blocks: DataFrame, by: Sequence[str], text: str = "clean_text") -> DataFrame:
-    """Per group, the ``occurrences`` of each lower-cased ``word``.
+def word_counts(
+    blocks: DataFrame, by: Sequence[str], text: str = "clean_text", sums: Sequence[str] = ()
+) -> DataFrame:
+    """Per group, the ``occurrences`` of each lower-cased ``word``, and ``sums`` over them.
 
     The texts are only cut at plain spaces, which is cheap. Lower-casing and the rarer kinds of
     white space are dealt with afterwards, once per distinct piece.
     """
+    totals = [F.sum(name).alias(name) for name in sums]
     return (
-        blocks.select(*by, F.explode(F.split(text, " ")).alias("piece"))
+        blocks.select(*by, *sums, F.explode(F.split(text, " ")).alias("piece"))
         .groupBy(*by, "piece")
-        .agg(F.count("*").alias("occurrences"))
+        .agg(F.count("*").alias("occurrences"), *totals)
         .withColumn("word", F.explode(lower_words(F.col("piece"))))
         .groupBy(*by, "word")
-        .agg(F.sum("occurrences").alias("occurrences"))
+        .agg(F.sum("occurrences").alias("occurrences"), *totals)
     )

@@ -35,7 +35,8 @@ def company_tone_clusters(spark: SparkSession, archive: str) -> DataFrame:
 
 def narrative_topics(spark: SparkSession, archive: str) -> DataFrame:
     """The themes of the calls, with each theme's share and tone per fiscal quarter."""
-    return topics.narrative_topics(block_facts(text_table(spark, archive, "scored_blocks")))
+    blocks = text_table(spark, archive, "scored_blocks")
+    return topics.topic_trend(block_facts(blocks), topics.learn_topics(blocks))
 
 
 def _learn(spark: SparkSession, archive: str, lesson: training.Lesson) -> DataFrame:

@@ -37,11 +37,17 @@ def strongest_words(blocks: DataFrame, lexicon: Lexicon, count: int = 5) -> Data
 
 def hedging_trend(blocks: DataFrame, hedges: Sequence[str] = HEDGE_WORDS) -> DataFrame:
     """Hedge words per thousand words by company and quarter, and the change between quarters."""
-    hedging = F.filter("_words", lambda word: word.isin(*hedges))
+    size = F.size("_words")
+    # Looping over the few hedges that a block has is cheaper than a lambda call per word.
+    hedging = F.aggregate(
+        F.array_intersect("_words", F.lit(list(hedges))),
+        F.lit(0),
+        lambda count, hedge: count + size - F.size(F.array_remove("_words", hedge)),
+    )
     return (
         blocks.withColumn("_words", lower_words(F.col("clean_text")))
         .groupBy(*COMPANY_QUARTER)
-        .agg(F.sum(F.size("_words")).alias("words"), F.sum(F.size(hedging)).alias("hedge_words"))
+        .agg(F.sum(size).alias("words"), F.sum(hedging).alias("hedge_words"))
         .withColumn("hedges_per_1000", F.try_divide(1000.0 * F.col("hedge_words"), "words"))
         .withColumn("hedges_qoq", quarter_change("hedges_per_1000", ["symbol"]))
     )

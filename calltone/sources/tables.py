@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DoubleType, StringType, StructType
 
 from calltone.functions.csv_text import parse_field
+from calltone.sources.editions import begin_edition
 from calltone.sources.filesystem import Location
 
 log = logging.getLogger(__name__)
@@ -106,7 +107,7 @@ def write_table(rows: DataFrame, path: str) -> WrittenTable:
         return write_csv(rows, path)
     # JSON would otherwise lose a column that happens to be null throughout.
     count = save(rows, path, kind, "overwrite", ignoreNullFields=False)
-    return _report(path, count, rows.sparkSession.read.load(path, kind, rows.schema))
+    return _finish(path, count, rows.sparkSession.read.load(path, kind, rows.schema))
 
 
 def write_csv(rows: DataFrame, path: str, keep_empty_text: bool = True) -> WrittenTable:
@@ -117,7 +118,7 @@ def write_csv(rows: DataFrame, path: str, keep_empty_text: bool = True) -> Writt
     """
     empty_text = '""' if keep_empty_text else ""
     count = save(rows, path, "csv", "overwrite", emptyValue=empty_text, **_EXPORT_DIALECT)
-    return _report(path, count, read_written_csv(rows.sparkSession, path, rows.schema))
+    return _finish(path, count, read_written_csv(rows.sparkSession, path, rows.schema))
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -134,7 +135,8 @@ def save(rows: DataFrame, path: str, kind: str, mode: str, **options: object) ->
     return written.get["rows"]
 
 
-def _report(path: str, rows: int, data: DataFrame) -> WrittenTable:
+def _finish(path: str, rows: int, data: DataFrame) -> WrittenTable:
+    begin_edition(Location(data.sparkSession, path))
     table = WrittenTable(path, rows, data)
     log.info("Wrote %s", table)
     return table

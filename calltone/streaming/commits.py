@@ -37,7 +37,7 @@ class AppendTable:
         folders = self._folder(commit).glob(f"{self._partition_by}=*")
         return [folder.partition("=")[2] for folder in folders]
 
-    def append(self, commit: int, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, commit: int) -> None:
         """Store the rows as this commit, unless it is complete; then they are not computed."""
         self._schema = rows.schema
         if not self.has(commit):
@@ -82,14 +82,14 @@ class KeyedTable(AppendTable):
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
 
-    def upsert(self, commit: int, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, commit: int) -> None:
         """Insert the rows of new keys and replace those of known ones, as this commit."""
         if (commit + 1) % self._snapshot_every or self.has(commit):
-            self.append(commit, rows)
+            self.append(rows, commit)
             return
         stored = self.scan(self._live_commits(), rows.schema)
         versions = stored.unionByName(rows.withColumn(COMMIT_ID, F.lit(commit)))
-        self.append(commit, self._latest(versions))
+        self.append(self._latest(versions), commit)
         (self._folder(commit) / _SNAPSHOT).touch()
 
     def read(self) -> DataFrame:

@@ -15,7 +15,8 @@ from calltone.reports.tallies import roll_up, tally_blocks
 from calltone.schemas import CALL_FIELDS, COMPANY_QUARTER
 from calltone.sources.scratch import materialize
 from calltone.streaming.commits import AppendTable, KeyedTable
-from calltone.streaming.runner import StreamRun, Target, run_stream
+from calltone.streaming.runner import StreamJob, StreamRun, Target
+from calltone.vocabulary import NEGATIVE
 
 MERGE_SALTS = 8
 ALERT_MIN_BLOCKS = 10
@@ -45,16 +46,16 @@ def merge_arriving_scores(
     Waiting rows live in Spark's state store, the classifier's without their text. The copies of a
     block are dealt to ``salts`` partitions of it; that number may grow between runs, never shrink.
     """
-    blocks = with_block_id(target.arrivals(spark, lexicon_source, schemas.LEXICON_SCORED))
-    labels = with_block_id(target.arrivals(spark, classifier_source, schemas.CLASSIFIER_SCORED))
+    job = StreamJob(spark, target)
+    blocks = with_block_id(job.read(lexicon_source, schemas.LEXICON_SCORED))
+    labels = with_block_id(job.read(classifier_source, schemas.CLASSIFIER_SCORED))
     one_salt = (F.rand(seed=0) * salts).cast("int").alias("_salt")
     every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt")
     pairs = blocks.select(BLOCK_ID, one_salt, *schemas.LEXICON_SCORED.names).join(
         labels.select(BLOCK_ID, every_salt, *schemas.CLASSIFIER_SCORE.names), [BLOCK_ID, "_salt"]
     )
     table = AppendTable(spark, target.output)
-    merged = pairs.select(*schemas.SCORED_BLOCK.names)
-    return run_stream(merged, target, table, lambda batch, commit: table.append(commit, batch))
+    return job.run(pairs.select(*schemas.SCORED_BLOCK.names), table, table.append)
 
 
 def trend_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -64,14 +65,13 @@ def trend_table(spark: SparkSession, output: str) -> KeyedTable:
 
 def track_sentiment_trend(spark: SparkSession, source: str, target: Target) -> StreamRun:
     """Keep the tone of each company and fiscal quarter current, as running sums."""
-    tallies = tally_blocks(target.arrivals(spark, source, schemas.SCORED_BLOCK))
+    job = StreamJob(spark, target)
+    tallies = tally_blocks(job.read(source, schemas.SCORED_BLOCK))
     quarters = roll_up(tallies, COMPANY_QUARTER, F.max("date").alias("last_call_date"))
     measures = ["blocks", "vader_mean", "finbert_mean", "finbert_avg_conf", "last_call_date"]
     figures = quarters.select(*COMPANY_QUARTER, *measures)
     table = trend_table(spark, target.output)
-    return run_stream(
-        figures, target, table, lambda batch, commit: table.upsert(commit, batch), "update"
-    )
+    return job.run(figures, table, table.upsert, output_mode="update")
 
 
 def alert_on_negative_calls(
@@ -86,9 +86,10 @@ def alert_on_negative_calls(
     That is when it has ``min_blocks``, more than ``negative_share`` of them negative. Blocks must
     arrive in rising ``row_id`` order from one commit to the next.
     """
-    is_negative = F.col("finbert_sentiment").eqNullSafe("negative").cast("long")
+    job = StreamJob(spark, target)
+    is_negative = F.col("finbert_sentiment").eqNullSafe(NEGATIVE).cast("long")
     arrivals = (
-        target.arrivals(spark, source, schemas.SCORED_BLOCKS)
+        job.read(source, schemas.SCORED_BLOCKS)
         .where(is_complete_call())
         .withColumns({"blocks_seen": F.lit(1).cast("long"), "negative_blocks": is_negative})
         .select(*CALL_FIELDS, "row_id", "blocks_seen", "negative_blocks")
@@ -101,12 +102,12 @@ def alert_on_negative_calls(
             earlier = states.look_up(batch, _CALL_STATE)
             counted = _count_on(materialize(earlier), batch, min_blocks, negative_share)
             alerted_in = F.when(F.col("fires"), commit).cast("long").alias("alerted_in")
-            states.upsert(commit, counted.select(*batch.columns, alerted_in))
+            states.upsert(counted.select(*batch.columns, alerted_in), commit)
         raised = states.scan([commit], _CALL_STATE).where(F.col("alerted_in") == commit)
         new_alerts = raised.select(*batch.columns).withColumnRenamed("row_id", "alert_row_id")
-        alerts.append(commit, new_alerts)
+        alerts.append(new_alerts, commit)
 
-    return run_stream(arrivals, target, alerts, store)
+    return job.run(arrivals, alerts, store)
 
 
 def _count_on(

@@ -1,14 +1,16 @@
-"""Running a file stream into an output, after making sure that it will not append twice."""
+"""Running file streams into an output, after making sure that nothing will be appended twice."""
 
+import hashlib
 import logging
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from enum import StrEnum
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from calltone.sources.editions import begin_edition, current_edition, editions
 from calltone.sources.filesystem import Location
 from calltone.sources.tables import require_apart, stream_table
 from calltone.streaming.commits import AppendTable
@@ -18,8 +20,6 @@ log = logging.getLogger(__name__)
 # A stop loses at most the work on this many input files.
 FILES_PER_COMMIT = 10_000
 
-_RUN_MARKER = "_run-"
-
 
 class Action(StrEnum):
     """What a job does, given which of its output and its saved progress exist."""
@@ -31,7 +31,7 @@ class Action(StrEnum):
 
 
 class UntrackedOutputError(RuntimeError):
-    """The output holds data, but the saved progress that belongs to it is missing."""
+    """The output holds data, and there is no telling which of the input it already covers."""
 
 
 @dataclass(frozen=True)
@@ -43,16 +43,10 @@ class Target:
     files_per_commit: int = FILES_PER_COMMIT
 
     @classmethod
-    def under(cls, folder: str, name: str, files_per_commit: int = FILES_PER_COMMIT) -> "Target":
+    def under(cls, folder: str, name: str, files_per_commit: int = FILES_PER_COMMIT) -> Self:
         """The usual layout of a stage in a working folder."""
         return cls(f"{folder}/{name}", f"{folder}/progress/{name}", files_per_commit)
 
-    def arrivals(self, spark: SparkSession, source: str, schema: StructType) -> DataFrame:
-        """Check an input of this job and open it as a stream."""
-        require_apart(spark, self.output, source, self.progress)
-        require_apart(spark, self.progress, source)
-        return stream_table(spark, source, schema, self.files_per_commit)
-
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -69,60 +63,76 @@ class StreamRun:
         return self.table.read()
 
 
-def run_stream(
-    arrivals: DataFrame,
-    target: Target,
-    table: AppendTable,
-    store: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
-) -> StreamRun:
-    """Hand each new micro-batch and its commit id to ``store``, until the input is caught up.
-
-    ``store`` must write ``table`` last: a commit that is complete there is never stored again.
-    """
-    action, run_id = claim(arrivals.sparkSession, target)
-
-    def commit(batch: DataFrame, commit_id: int) -> None:
-        if table.has(commit_id):
-            # The rows are stored, but a stateful stream saves its state only when they are read.
-            batch.write.save(format="noop", mode="overwrite")
+class StreamJob:
+    """One run of a resumable job: ``read`` its inputs, transform them, and ``run``."""
+
+    def __init__(self, spark: SparkSession, target: Target):
+        self._spark = spark
+        self._target = target
+        self._input_editions: list[str] = []
+
+    def read(self, source: str, schema: StructType) -> DataFrame:
+        """Check an input and open it as a stream."""
+        require_apart(self._spark, self._target.output, source, self._target.progress)
+        require_apart(self._spark, self._target.progress, source)
+        self._input_editions.append(current_edition(Location(self._spark, source)))
+        return stream_table(self._spark, source, schema, self._target.files_per_commit)
+
+    def run(
+        self,
+        stream: DataFrame,
+        table: AppendTable,
+        store: Callable[[DataFrame, int], None],
+        output_mode: str = "append",
+    ) -> StreamRun:
+        """Hand each new micro-batch and its commit id to ``store``, until the input is caught up.
+
+        ``store`` must write ``table`` last: a commit that is complete there is never stored again.
+        """
+        action, edition = self._claim_output()
+
+        def commit(batch: DataFrame, commit_id: int) -> None:
+            if table.has(commit_id):
+                # The rows are stored, but a stateful stream saves its state only if they are read.
+                batch.write.save(format="noop", mode="overwrite")
+            else:
+                store(batch, commit_id)
+
+        query = (
+            stream.writeStream.foreachBatch(commit)
+            .outputMode(output_mode)
+            .option("checkpointLocation", f"{self._target.progress}/{edition}")
+            .trigger(availableNow=True)
+            .start()
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        log.info("Added %d rows to %s (%s)", table.rows_added, self._target.output, action)
+        return StreamRun(action, table.rows_added, f"{edition}-{len(table.commits())}", table)
+
+    def _claim_output(self) -> tuple[Action, str]:
+        """Decide how to go on, and with which edition of the output.
+
+        Each edition keeps its progress in a folder of the same name, so a rebuild simply begins a
+        new one and nothing has to be deleted. The name ends in a digest of the inputs' editions.
+        """
+        output = Location(self._spark, self._target.output)
+        progress = Location(self._spark, self._target.progress)
+        lineage = "-" + hashlib.sha256(repr(self._input_editions).encode()).hexdigest()[:16]
+        if output.entry_count() == len(editions(output)):
+            action = Action.REBUILD if progress.entry_count() else Action.START
+            return action, begin_edition(output, lineage)
+
+        edition = current_edition(output)
+        if not edition or not progress.count(f"{edition}/offsets/[0-9]*"):
+            problem = f"{self._target.progress} has no saved progress for it"
+        elif not edition.endswith(lineage):
+            problem = "its input has since been written anew"
         else:
-            store(batch, commit_id)
-
-    query = (
-        arrivals.writeStream.foreachBatch(commit)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{target.progress}/{run_id}")
-        .trigger(availableNow=True)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    log.info("%s (%s): added %d rows", target.output, action, table.rows_added)
-    return StreamRun(action, table.rows_added, f"{run_id}-{len(table.commits())}", table)
-
-
-def claim(spark: SparkSession, target: Target) -> tuple[Action, str]:
-    """Decide how to go on, and return that with the id of the run to continue or begin.
-
-    A marker in the output names the run that wrote it, and that run's progress lies in a folder of
-    the same name. A rebuild begins a new run, so nothing ever has to be deleted.
-    """
-    output, progress = Location(spark, target.output), Location(spark, target.progress)
-    markers = output.glob(f"{_RUN_MARKER}*")
-    if output.entry_count() == len(markers):
-        action = Action.REBUILD if progress.entry_count() else Action.START
-        run_id = f"{len(markers):06d}-{uuid.uuid4().hex}"
-        (output / f"{_RUN_MARKER}{run_id}").touch()
-        return action, run_id
-    if markers:
-        run_id = markers[-1].removeprefix(_RUN_MARKER)
-        if (progress / f"{run_id}/offsets").glob("[0-9]*"):
-            return Action.RESUME, run_id
-    raise UntrackedOutputError(
-        f"{target.output} holds data, but {target.progress} has no saved progress for it, so going "
-        "on could append rows twice. To rebuild, remove the output or name a new one; to resume, "
-        "restore the saved progress."
-    )
+            return Action.RESUME, edition
+        raise UntrackedOutputError(
+            f"{self._target.output} holds data, but {problem}, so going on could append rows "
+            "twice. To rebuild, remove the output or name a new one."
+        )

@@ -11,7 +11,7 @@ from calltone.operators.classifier import TextModel, classify_blocks
 from calltone.operators.cleaning import MIN_BLOCK_WORDS, Lemmatizer, speaker_blocks
 from calltone.operators.lexicon import Lexicon
 from calltone.streaming.commits import AppendTable
-from calltone.streaming.runner import StreamRun, Target, run_stream
+from calltone.streaming.runner import StreamJob, StreamRun, Target
 
 
 def extract_blocks(
@@ -60,10 +60,11 @@ def run_stage(
     transform: Callable[[DataFrame], DataFrame],
 ) -> StreamRun:
     """Append to the target what ``transform`` makes of the files that are new in ``source``."""
-    arrivals = target.arrivals(spark, source, schema)
+    job = StreamJob(spark, target)
+    arrivals = job.read(source, schema)
     table = AppendTable(spark, target.output)
 
     def store(batch: DataFrame, commit: int) -> None:
-        table.append(commit, transform(spread(batch)))
+        table.append(transform(spread(batch)), commit)
 
-    return run_stream(arrivals, target, table, store)
+    return job.run(arrivals, table, store)

@@ -13,7 +13,7 @@ from calltone.schemas import CALL_FIELDS
 from calltone.sources.scratch import materialize
 from calltone.sources.tables import COMMIT_ID
 from calltone.streaming.commits import AppendTable, KeyedTable
-from calltone.streaming.runner import StreamRun, Target, run_stream
+from calltone.streaming.runner import StreamJob, StreamRun, Target
 
 _ID = "transcript_id"
 _LEDGER = schemas.struct(schemas.CALL, transcript_id=LongType(), replaces=LongType())
@@ -30,18 +30,19 @@ def upsert_role_section_metrics(spark: SparkSession, source: str, target: Target
     Medians cannot be updated from sums, so the scores of all blocks are kept too, without their
     text. They are partitioned by fiscal year, and a delivery reads only the years that it touches.
     """
-    arrivals = block_facts(target.arrivals(spark, source, schemas.SCORED_BLOCK))
+    job = StreamJob(spark, target)
+    arrivals = block_facts(job.read(source, schemas.SCORED_BLOCK))
     scores = AppendTable(spark, f"{target.output}/scores", partition_by="year")
     metrics = role_section_table(spark, target.output)
 
     def store(batch: DataFrame, commit: int) -> None:
-        scores.append(commit, batch)
+        scores.append(batch, commit)
         touched = scores.scan([commit]).select(*CALL_FIELDS)
         in_touched_years = F.col("year").isin([int(year) for year in scores.partitions(commit)])
         history = scores.scan(scores.commits()).where(in_touched_years)
-        metrics.upsert(commit, role_section_metrics(restrict_to(history, touched)))
+        metrics.upsert(role_section_metrics(materialize(restrict_to(history, touched))), commit)
 
-    return run_stream(arrivals.select(*FACT_COLUMNS), target, metrics, store)
+    return job.run(arrivals.select(*FACT_COLUMNS), metrics, store)
 
 
 class CurrentBlocks(AppendTable):
@@ -69,7 +70,8 @@ def upsert_corrected_transcripts(
     A transcript with a null call field cannot be matched and always stays. One that is already
     outdated when it arrives is never decoded.
     """
-    arrivals = target.arrivals(spark, source, schemas.TRANSCRIPTS)
+    job = StreamJob(spark, target)
+    arrivals = job.read(source, schemas.TRANSCRIPTS)
     blocks = CurrentBlocks(spark, target.output)
 
     def store(batch: DataFrame, commit: int) -> None:
@@ -82,12 +84,12 @@ def upsert_corrected_transcripts(
             .agg(F.max(_ID).alias("replaces"))
         )
         contests = newest.join(holders, list(CALL_FIELDS), "left")
-        blocks.ledger.append(commit, contests.where(f"replaces IS NULL OR replaces < {_ID}"))
+        blocks.ledger.append(contests.where(f"replaces IS NULL OR replaces < {_ID}"), commit)
 
         accepted = blocks.ledger.scan([commit], _LEDGER).select(_ID, F.lit(True).alias("accepted"))
         current = (
             spread(batch).join(accepted, _ID, "left").where(F.col("accepted") | ~is_complete_call())
         )
-        blocks.append(commit, speaker_blocks(current, lemmatizer))
+        blocks.append(speaker_blocks(current, lemmatizer), commit)
 
-    return run_stream(arrivals, target, blocks, store)
+    return job.run(arrivals, blocks, store)

@@ -9,7 +9,7 @@ from pytest import approx
 from calltone import schemas
 from calltone.jobs import training
 from calltone.models.clusters import PROFILE, k_means
-from calltone.models.topics import narrative_topics
+from calltone.models.topics import learn_topics, topic_trend
 from calltone.plans.learning import company_tone_clusters
 from calltone.sources.archive import table_path
 from tests.builders import block, deliver, frame, numbered, tallies, values
@@ -111,7 +111,8 @@ def test_planted_themes_are_found_with_their_share_and_tone(spark):
         for quarter, label in plan
     ]
     facts = tallies(spark, [*blocks, block(clean_text=None), block(clean_text="revenue")])
-    table = narrative_topics(facts, topics=2, max_block_share=0.9, steps=8, shown_words=3)
+    topics = learn_topics(facts, topics=2, max_block_share=0.9, steps=1, passes=8)
+    table = topic_trend(facts, topics, shown_words=3)
     found = {
         (row.quarter, *sorted(row.top_words.split())): (row.share, row.finbert_mean)
         for row in table.where("share > 0.1").collect()

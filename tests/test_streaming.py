@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from calltone import schemas
 from calltone.operators.merge import merge_scores
 from calltone.operators.metrics import block_facts, role_section_metrics
-from calltone.sources.tables import InputError, read_table
+from calltone.sources.tables import InputError, read_table, write_table
 from calltone.streaming import live, stages, upserts
 from calltone.streaming.commits import AppendTable, KeyedTable
 from calltone.streaming.runner import Action, Target, UntrackedOutputError
@@ -41,8 +41,8 @@ def stop_after_write(monkeypatch):
     def run(job, writes=1):
         append, done = AppendTable.append, []
 
-        def append_then_stop(table, commit, rows):
-            append(table, commit, rows)
+        def append_then_stop(table, rows, commit):
+            append(table, rows, commit)
             done.append(commit)
             if len(done) == writes:
                 raise InterruptedError("stopped for the test")
@@ -106,6 +106,14 @@ def test_output_without_its_own_progress_is_refused_untouched(spark, tmp_path, t
     assert files_of(tmp_path) == stored
 
 
+def test_an_input_that_was_written_anew_is_not_taken_for_new_rows(spark, tmp_path, target):
+    source = write_table(scored(spark, [block()]), str(tmp_path / "in")).path
+    copy_stage(spark, source, target)
+    write_table(scored(spark, [block()]), source)
+    with pytest.raises(UntrackedOutputError, match="written anew"):
+        copy_stage(spark, source, target)
+
+
 def test_a_stop_before_saving_progress_repeats_neither_rows_nor_work(
     spark, tmp_path, stop_after_write
 ):
@@ -149,7 +157,7 @@ def test_a_keyed_table_reads_from_its_last_snapshot(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=3)
     changes = [[("a", 1), ("a", 2), ("b", 3)], [("a", 4)], [("c", 5)], [("c", 6), ("c", 7)]]
     for commit, rows in enumerate(changes):
-        table.upsert(commit, frame(spark, "key string, value int", rows))
+        table.upsert(frame(spark, "key string, value int", rows), commit)
     assert_same_rows(table.read().collect(), [("a", 4), ("b", 3), ("c", 6), ("c", 7)])
     scanned = {Path(file).parent.name for file in table.read().inputFiles()}
     assert scanned == {"commit_id=2", "commit_id=3"}
