@@ -23,6 +23,11 @@ log = logging.getLogger(__name__)
 
 Handler = Callable[[SparkSession, Namespace], object]
 
+_REPLACING_OUTPUTS = {
+    "latest-blocks": upserts.CurrentBlocks,
+    "live-metrics": upserts.role_section_table,
+    "live-trend": live.trend_table,
+}
 _OPTIONS = {
     "--source": dict(required=True, help="input table: Parquet, *.csv or *.jsonl"),
     "--output": dict(required=True, help="output folder"),
@@ -47,6 +52,7 @@ _OPTIONS = {
     "--quarantine": dict(required=True, help="folder for rejected files and records"),
     "--strict": dict(action="store_true", help="fail on the first file that lacks a column"),
     "--table": dict(required=True, choices=exports.METRIC_TABLES),
+    "--of": dict(required=True, choices=_REPLACING_OUTPUTS, help="the job that keeps the source"),
     "--lesson": dict(required=True, choices=training.LESSONS),
     "--model": dict(required=True, help="folder for the trained weights"),
     "--holdout-year": dict(type=int, default=training.HOLDOUT_YEAR, help="first year not to learn"),
@@ -183,6 +189,12 @@ def live_alerts(spark: SparkSession, args: Namespace) -> None:
     live.alert_on_negative_calls(spark, args.source, _target(args))
 
 
+@command("--of", "--source", "--output")
+def snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Write the current rows of an output in which rows get replaced, as a plain table."""
+    _emit(_REPLACING_OUTPUTS[args.of](spark, args.source).read(), args.output, args.source)
+
+
 @command("--lesson", "--source", "--model", "--output", "--holdout-year")
 def learn(spark: SparkSession, args: Namespace) -> None:
     """Train a linear text model on the stored labels or roles."""

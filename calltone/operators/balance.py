@@ -29,10 +29,11 @@ def join_summary(
 
     Adaptive execution splits a hot join partition only if both sides come straight out of a
     shuffle. An aggregate on the join keys would keep its partitioning and so pin the hot key to
-    one task. Rebalancing it lifts that, and shows Spark its true size: it is broadcast while
-    that is small, and shuffled with hot partitions split beyond.
+    one task. Dealing it out afresh lifts that, and shows Spark its true size: it is broadcast
+    while that is small, and shuffled with hot partitions split beyond.
     """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
+    # Not in turns: a retried task may sum doubles in another order and so deal differently.
+    return rows.join(summary.repartition(F.xxhash64(*keys)), list(keys), how)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

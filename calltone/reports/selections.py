@@ -42,6 +42,7 @@ def apply_selections(
     """Each row of ``cells`` once for every selection that it passes, with ``selection_id``.
 
     This is an equi-join: a row meets only the selections that name its company or name none.
+    Spark broadcasts the selections while their stored size allows it.
     Slicers in ``ignore`` (year, quarter, section or role) are not tested.
     """
 

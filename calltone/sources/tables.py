@@ -6,13 +6,14 @@ A table is a file or a folder of files. Its format follows from the end of its n
 
 import logging
 import re
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, DoubleType, StringType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType, TimestampType
 
 from calltone.functions.csv_text import parse_field
 from calltone.sources.editions import begin_edition
@@ -29,6 +30,8 @@ COMPLETE = "_SUCCESS"
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    # Spark's default for this is NUL, which would then vanish from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
@@ -123,8 +126,8 @@ def write_csv(rows: DataFrame, path: str, keep_empty_text: bool = True) -> Writt
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read exactly what ``write_csv`` wrote; a record that does not fit is an error."""
-    # Spark tells "" from an empty field only if null has another name; U+FFFF is no character.
-    reader = spark.read.options(multiLine=True, nullValue="\uffff", **_EXPORT_DIALECT)
+    # Spark tells "" from an empty field only if null goes by a name that no value has.
+    reader = spark.read.options(multiLine=True, nullValue=uuid.uuid4().hex, **_EXPORT_DIALECT)
     return reader.csv(path, schema, mode="FAILFAST")
 
 
@@ -157,9 +160,14 @@ def _inspect(spark: SparkSession, path: str, schema: StructType) -> tuple[str, S
     stored = _stored_schema(spark, path, kind, schema.names)
     require_columns(stored.names, schema.names, path)
     # Nested columns are scanned as declared, which matches their inner fields by name and fills
-    # absent ones with null. Scalars are scanned as stored and converted afterwards.
-    nested = {field.name: field for field in schema if not isinstance(field.dataType, AtomicType)}
-    return kind, StructType([nested.get(field.name, field) for field in stored])
+    # absent ones with null. So are timestamps, which keeps the session's time zone out of them.
+    # All else is scanned as stored and converted afterwards.
+    as_declared = {
+        field.name: field
+        for field in schema
+        if isinstance(field.dataType, ArrayType) or stored[field.name].dataType == TimestampType()
+    }
+    return kind, StructType([as_declared.get(field.name, field) for field in stored])
 
 
 def _stored_schema(spark: SparkSession, path: str, kind: str, wanted: list[str]) -> StructType:

@@ -6,9 +6,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from calltone.operators import balance
 from calltone.operators.balance import COPIES_PER_STEP, join_summary, repeat_rows
 from calltone.operators.graph import connected_components
+from calltone.operators.merge import unmatched_blocks
 from calltone.operators.ranking import running_totals, standings, top_per_group, with_standing
+from calltone.plans import risk
+from calltone.sources.archive import load
 from tests.builders import executed_plan, frame, values
 from tests.compare import assert_same_rows
 
@@ -19,6 +23,11 @@ def skewed(spark):
     return spark.range(0, 20_000, 1, 8).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
 
 
+def unmatched(spark, archive):
+    sides = [load(spark, archive, name) for name in ("lexicon_scored", "classifier_scored")]
+    return unmatched_blocks(*sides)
+
+
 def test_a_hot_key_is_split_when_its_summary_is_too_big_to_broadcast(skewed, configure):
     configure(
         {
@@ -32,6 +41,18 @@ def test_a_hot_key_is_split_when_its_summary_is_too_big_to_broadcast(skewed, con
     assert "skew=true" in executed_plan(joined)
 
 
+@pytest.mark.parametrize("query", [risk.worst_call_evidence, risk.analyst_adjusted_tone, unmatched])
+def test_results_are_the_same_when_nothing_may_be_broadcast(
+    spark, archive, configure, monkeypatch, query
+):
+    expected = query(spark, archive).collect()
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(balance, "MAX_BROADCAST_BYTES", 0)
+    shuffled = query(spark, archive)
+    assert "Broadcast" not in executed_plan(shuffled)
+    assert_same_rows(shuffled.collect(), expected)
+
+
 def test_top_rows_are_cut_before_the_shuffle(skewed):
     top = top_per_group(skewed, ["key"], ["id"], 3)
     assert "3, Partial" in executed_plan(top)

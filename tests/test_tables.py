@@ -32,7 +32,7 @@ def test_csv_from_elsewhere_is_read_by_header_name(spark, tmp_path):
 
 
 def test_csv_keeps_every_awkward_text(spark, tmp_path):
-    pieces = ["", "NA", "\r\n", '""', *' \t\n\r"\\,#\xe9\N{LINE SEPARATOR}']
+    pieces = ["", "NA", "\r\n", '""', *' \t\n\r"\\,#\0\xe9\N{BYTE ORDER MARK}\N{LINE SEPARATOR}']
     texts = [None, "null", "x" * 100_000, *map("".join, product(pieces, repeat=3))]
     table = frame(spark, "first string, last string", [(text, text) for text in texts])
     assert_same_table(write_csv(table, str(tmp_path / "out.csv")).data, table)
