@@ -19,7 +19,7 @@ def spread(scan: DataFrame) -> DataFrame:
     A table of any real size already has more splits than there are cores and is left alone.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < 0.75 * cores else scan
 
 
 def join_summary(

@@ -22,20 +22,22 @@ class TextModel(Protocol):
         """Add an array with one logit per label. Null texts skip the model and get null."""
 
 
-def predict(
-    rows: DataFrame, model: TextModel, text: str, label: str, confidence: str
-) -> DataFrame:
-    """Add the most likely ``label`` and its probability ``confidence``; null for blank text."""
-    logits = F.col("_logits")
+def predict(rows: DataFrame, model: TextModel, text: str = "clean_text") -> DataFrame:
+    """Add ``logits``, the ``predicted`` label and its ``confidence``; all null for blank text."""
+    logits = F.col("logits")
     decoded = {
-        label: top_label(logits, model.labels),
-        confidence: top_probability(logits, len(model.labels)),
+        "predicted": top_label(logits, model.labels),
+        "confidence": top_probability(logits, len(model.labels)),
     }
     spoken = F.when(has_words(F.col(text)), F.col(text))
-    return model.with_logits(rows, spoken, "_logits").withColumns(decoded).drop("_logits")
+    return model.with_logits(rows, spoken, "logits").withColumns(decoded)
 
 
 def classify_blocks(blocks: DataFrame, model: TextModel, text: str = "clean_text") -> DataFrame:
     """Add ``finbert_sentiment`` and ``finbert_confidence``; blank text gets 'neutral' and 0."""
-    labelled = predict(blocks, model, text, "finbert_sentiment", "finbert_confidence")
-    return labelled.fillna({"finbert_sentiment": NEUTRAL, "finbert_confidence": 0.0})
+    scores = {
+        "finbert_sentiment": F.coalesce("predicted", F.lit(NEUTRAL)),
+        "finbert_confidence": F.coalesce("confidence", F.lit(0.0)),
+    }
+    predicted = predict(blocks, model, text)
+    return predicted.withColumns(scores).drop("logits", "predicted", "confidence")

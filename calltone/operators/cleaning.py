@@ -90,6 +90,11 @@ def clean_turns(
     return lemmatizer.lemmatize(lowered, spoken).drop("_lowered")
 
 
+def drop_short(cleaned: DataFrame, min_words: int = MIN_BLOCK_WORDS) -> DataFrame:
+    """Keep the turns that have enough words left to carry a tone."""
+    return cleaned.where(F.col("block_length") >= min_words)
+
+
 def speaker_blocks(
     transcripts: DataFrame,
     lemmatizer: Lemmatizer,
@@ -98,15 +103,11 @@ def speaker_blocks(
 ) -> DataFrame:
     """One cleaned, role-labelled block per turn that has ``min_words`` left after cleaning."""
     turns = extract_turns(transcripts)
-    return (
-        clean_turns(turns, lemmatizer)
-        .where(F.col("block_length") >= min_words)
-        .select(
-            *[name for name in turns.columns if name != "text"],
-            keyword_role("speaker", keywords).alias("speaker_role"),
-            "clean_text",
-            "block_length",
-        )
+    return drop_short(clean_turns(turns, lemmatizer), min_words).select(
+        *[name for name in turns.columns if name != "text"],
+        keyword_role("speaker", keywords).alias("speaker_role"),
+        "clean_text",
+        "block_length",
     )
 
 

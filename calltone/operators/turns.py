@@ -23,7 +23,7 @@ def extract_turns(transcripts: DataFrame) -> DataFrame:
 
 
 def explode_turns(transcripts: DataFrame) -> DataFrame:
-    """One row per list element, with speaker and text resolved; the text is null if none is."""
+    """One row per turn object, with speaker and text resolved; the text may be blank or null."""
     require_columns(transcripts.columns, [*CALL_FIELDS, CONTENT], "The transcript table")
     content_type = transcripts.schema[CONTENT].dataType
     if isinstance(content_type, ArrayType):
@@ -33,7 +33,8 @@ def explode_turns(transcripts: DataFrame) -> DataFrame:
         turns = F.transform(payloads.turn_list(F.col("payload")), _resolve_decoded)
     ids = ["transcript_id"] if "transcript_id" in transcripts.columns else []
     listed = transcripts.select(*ids, *CALL_FIELDS, F.posexplode(turns).alias("block_idx", "turn"))
-    return listed.select(*ids, "block_idx", *CALL_FIELDS, "turn.speaker", "turn.text")
+    objects = listed.where(F.isnotnull("turn"))
+    return objects.select(*ids, "block_idx", *CALL_FIELDS, "turn.speaker", "turn.text")
 
 
 def audit_payloads(transcripts: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def _resolve_nested(turn: Column, fields: StructType) -> Column:
         filled = [F.when(value != "", value) for value in present]
         return F.coalesce(*filled, F.lit(None).cast("string"))
 
-    return _turn(first_filled("speaker", "name"), first_filled("text", "content"))
+    return _turn(turn, first_filled("speaker", "name"), first_filled("text", "content"))
 
 
 def _resolve_decoded(turn: Column) -> Column:
@@ -68,12 +69,12 @@ def _resolve_decoded(turn: Column) -> Column:
 
     text = first_filled("text", "content")
     return _turn(
+        turn,
         first_filled("speaker", "name").try_cast("string"),
         F.when(payloads.is_string(text), text.try_cast("string")),
     )
 
 
-def _turn(speaker: Column, text: Column) -> Column:
-    return F.struct(
-        F.coalesce(speaker, F.lit(UNKNOWN_SPEAKER)).alias("speaker"), text.alias("text")
-    )
+def _turn(element: Column, speaker: Column, text: Column) -> Column:
+    named = F.coalesce(speaker, F.lit(UNKNOWN_SPEAKER))
+    return F.when(element.isNotNull(), F.struct(named.alias("speaker"), text.alias("text")))

@@ -105,12 +105,15 @@ class WordBatch:
         return pc.index_in(self.words, word_list["token"])
 
     def keep(self, mask: np.ndarray) -> WordBatch:
+        """Only the words that the mask selects."""
         return WordBatch(self.words.filter(mask), self.owner[mask], self.texts)
 
     def sum_per_text(self, values: np.ndarray) -> np.ndarray:
+        """For each text, the sum of the values of its words."""
         return np.bincount(self.owner, values, self.texts).astype(np.float64)
 
     def list_per_text(self, values: pa.Array) -> pa.ListArray:
+        """For each text, the list of the values of its words."""
         return pa.ListArray.from_arrays(self._starts(), values)
 
     def _starts(self) -> np.ndarray:

@@ -11,14 +11,20 @@ from calltone.plans import (
     learning,
     metrics,
     risk,
+    score_steps,
     scoring,
     speakers,
+    text_steps,
     transcripts,
 )
 
+_JOBS = (transcripts, speakers, scoring, metrics)
+_ANALYSES = (dashboard, risk, diagnostics, learning)
+_SINGLE_STEPS = (text_steps, score_steps)
+
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (transcripts, speakers, scoring, metrics, dashboard, risk, diagnostics, learning)
+    for module in (*_JOBS, *_ANALYSES, *_SINGLE_STEPS)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

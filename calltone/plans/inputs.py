@@ -8,6 +8,7 @@ from calltone.operators.balance import spread
 from calltone.operators.cleaning import TableLemmatizer
 from calltone.operators.lexicon import Lexicon
 from calltone.operators.metrics import block_facts
+from calltone.operators.turns import extract_turns
 from calltone.reports.tallies import tally_blocks
 from calltone.sources.archive import load
 from calltone.vocabulary import LABELS
@@ -18,25 +19,36 @@ def text_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
     return spread(load(spark, archive, name))
 
 
+def feed_turns(spark: SparkSession, archive: str) -> DataFrame:
+    """The spoken turns of the nested feed."""
+    return extract_turns(text_table(spark, archive, "transcript_feed"))
+
+
 def facts(spark: SparkSession, archive: str) -> DataFrame:
+    """The scored blocks, ready for aggregation."""
     return block_facts(load(spark, archive, "scored_blocks"))
 
 
 def tallies(spark: SparkSession, archive: str) -> DataFrame:
+    """The scored blocks as tallies."""
     return tally_blocks(load(spark, archive, "scored_blocks"))
 
 
 def lemmatizer(spark: SparkSession, archive: str) -> TableLemmatizer:
+    """The archive's stop words and lemmas."""
     return TableLemmatizer(load(spark, archive, "word_forms"))
 
 
 def lexicon(spark: SparkSession, archive: str) -> Lexicon:
+    """The archive's lexicon."""
     return Lexicon(load(spark, archive, "tone_lexicon"))
 
 
 def classifier(spark: SparkSession, archive: str) -> LinearModel:
+    """The archive's classifier."""
     return LinearModel(load(spark, archive, "classifier_weights"), LABELS)
 
 
 def assets(spark: SparkSession, archive: str) -> Assets:
+    """All three language resources."""
     return Assets(lemmatizer(spark, archive), lexicon(spark, archive), classifier(spark, archive))

@@ -41,11 +41,6 @@ def pivot_roles_mean(spark: SparkSession, archive: str) -> DataFrame:
     return metrics.pivot_relabelled_roles(inputs.facts(spark, archive))
 
 
-def call_role_gaps(spark: SparkSession, archive: str) -> DataFrame:
-    """Each call's management-minus-analyst gaps under both role labellings, side by side."""
-    return metrics.call_gaps(inputs.facts(spark, archive))
-
-
 def transcripts_to_call_metrics(spark: SparkSession, archive: str) -> DataFrame:
     """All stages from the raw transcripts: per call, is management more positive than analysts?"""
     source, folder = table_path(archive, "transcripts"), scratch_folder(spark, "transcripts")

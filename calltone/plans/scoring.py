@@ -8,6 +8,7 @@ from calltone.operators.merge import reconcile
 from calltone.plans import inputs
 from calltone.sources.archive import load, table_path
 from calltone.sources.scratch import scratch_folder
+from calltone.sources.tables import write_csv
 from calltone.streaming import stages
 from calltone.streaming.runner import Target
 
@@ -43,6 +44,12 @@ def merge_reconciliation(spark: SparkSession, archive: str) -> DataFrame:
     return reconcile(*[load(spark, archive, name) for name in _MERGE_INPUTS])
 
 
+def export_csv(spark: SparkSession, archive: str) -> DataFrame:
+    """The scored blocks, handed on as headed CSV files and read back."""
+    output = f"{scratch_folder(spark, 'exchange')}/scored_blocks.csv"
+    return write_csv(load(spark, archive, "scored_blocks"), output).data
+
+
 def import_scored_csv(spark: SparkSession, archive: str) -> DataFrame:
     """The sound records of the delivered score files, as a typed table."""
     source, folder = table_path(archive, "scored_csv_files"), scratch_folder(spark, "import")

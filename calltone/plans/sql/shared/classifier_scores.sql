@@ -1,14 +1,4 @@
 -- Reads a relation named blocks.
-WITH seen AS (
-    SELECT row_id, unnest(list_append(words[1:256], '<bias>')) AS token
-    FROM (SELECT row_id, {{words}} AS words FROM blocks) WHERE len(words) > 0
-), logits AS (
-    SELECT row_id, sum(w_negative) AS a, sum(w_neutral) AS b, sum(w_positive) AS c,
-           greatest(a, b, c) AS top
-    FROM seen JOIN classifier_weights USING (token) GROUP BY row_id
-)
-SELECT row_id,
-       CASE top WHEN a THEN 'negative' WHEN b THEN 'neutral' WHEN c THEN 'positive'
-                ELSE 'neutral' END AS finbert_sentiment,
-       coalesce(1 / (exp(a - top) + exp(b - top) + exp(c - top)), 0) AS finbert_confidence
-FROM blocks LEFT JOIN logits USING (row_id)
+SELECT row_id, coalesce(predicted, 'neutral') AS finbert_sentiment,
+       coalesce(confidence, 0) AS finbert_confidence
+FROM blocks LEFT JOIN ({{logits}}) USING (row_id)

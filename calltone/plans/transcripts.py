@@ -39,13 +39,13 @@ def payload_audit(spark: SparkSession, archive: str) -> DataFrame:
 
 def clean_turn_text(spark: SparkSession, archive: str) -> DataFrame:
     """Each turn of the feed as lemmas, without boilerplate, stop words and short tokens."""
-    spoken = turns.extract_turns(inputs.text_table(spark, archive, "transcript_feed"))
+    spoken = inputs.feed_turns(spark, archive)
     return cleaning.clean_turns(spoken, inputs.lemmatizer(spark, archive)).select(*_CLEANED)
 
 
 def lemmatize_in_context(spark: SparkSession, archive: str) -> DataFrame:
     """Each turn of the feed as lemmas that depend on whether a word serves as a verb."""
-    spoken = turns.extract_turns(inputs.text_table(spark, archive, "transcript_feed"))
+    spoken = inputs.feed_turns(spark, archive)
     lemmatizer = cleaning.TableLemmatizer(load(spark, archive, "word_forms"), DETERMINERS)
     return cleaning.clean_turns(spoken, lemmatizer).select(*_CLEANED)
 

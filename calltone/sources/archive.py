@@ -1,6 +1,7 @@
 """An archive: a folder that holds the standard tables as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from calltone import schemas
 from calltone.sources.tables import read_table
@@ -28,3 +29,14 @@ def table_path(archive: str, name: str) -> str:
 def load(spark: SparkSession, archive: str, name: str) -> DataFrame:
     """Read one table of the archive with its declared schema."""
     return read_table(spark, table_path(archive, name), TABLES[name])
+
+
+def null_counts(spark: SparkSession, archive: str, name: str) -> DataFrame:
+    """For each declared column of a table, the number of its rows and of its nulls."""
+    columns = TABLES[name].names
+    counts = load(spark, archive, name).agg(
+        F.lit(name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        *[F.count_if(F.isnull(column)).alias(column) for column in columns],
+    )
+    return counts.unpivot(["table_name", "row_count"], columns, "column_name", "null_count")

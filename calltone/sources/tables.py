@@ -99,7 +99,9 @@ def stream_table(
         # A file stream wants a folder or a pattern; this pattern matches just the one file.
         folder, _, name = source.uri.rpartition("/")
         path = folder + "/{" + re.sub(r"([\\*?\[\]{},])", r"\\\1", name) + "}"
-    options = {**_READ_OPTIONS.get(kind, {}), "maxFilesPerTrigger": files_per_commit}
+    # By default Spark would skip a file that is dated a week before the newest one.
+    limits = {"maxFilesPerTrigger": files_per_commit, "maxFileAge": "36500d"}
+    options = {**_READ_OPTIONS.get(kind, {}), **limits}
     return _conform(spark.readStream.load(path, kind, stored, **options), schema)
 
 

@@ -30,6 +30,7 @@ class AppendTable:
         return self._commits_with(COMPLETE)
 
     def has(self, commit: int) -> bool:
+        """Whether this commit is complete."""
         return (self._folder(commit) / COMPLETE).exists()
 
     def partitions(self, commit: int) -> list[str]:
@@ -46,7 +47,10 @@ class AppendTable:
             self.rows_added += save(rows, folder, "parquet", "overwrite", **options)
 
     def scan(self, commits: Sequence[int], schema: StructType | None = None) -> DataFrame:
-        """The rows of these commits with their ``commit_id``; without any, ``schema`` is needed."""
+        """The rows of these commits, with their ``commit_id``.
+
+        The schema defaults to that of the rows last appended, and failing that to the stored one.
+        """
         reader = self._spark.read.option("basePath", self._root.uri)
         schema = schema or self._schema
         if schema is not None:
@@ -98,8 +102,9 @@ class KeyedTable(AppendTable):
 
     def look_up(self, keys: DataFrame, schema: StructType) -> DataFrame:
         """The current rows of the keys that occur in ``keys``."""
-        stored = self.scan(self._live_commits(), schema)
-        return self._latest(restrict_to(stored, keys.select(*self._keys)))
+        commits = self._live_commits()
+        stored = self.scan(commits, schema)
+        return self._latest(restrict_to(stored, keys.select(*self._keys)) if commits else stored)
 
     def _live_commits(self) -> list[int]:
         first = max(self._commits_with(_SNAPSHOT), default=0)

@@ -31,7 +31,7 @@ _CALL_STATE = schemas.struct(
     alerted_in=LongType(),
 )
 # Ids are unique, so one task counts at most two to this power of a call's blocks.
-_ID_SLICE_BITS = 20
+_ID_SLICE_BITS = 14
 
 
 def merge_arriving_scores(

@@ -62,6 +62,15 @@ def test_a_rerun_repeats_nothing_until_new_transcripts_arrive(spark, tmp_path, r
     assert values(calls, "total_blocks") == [(4,)]
 
 
+def test_a_snapshot_holds_only_the_current_rows(spark, tmp_path, run):
+    keep_latest = "latest-blocks --source @raw --output @latest --progress @p --word-forms @forms"
+    run(keep_latest)
+    deliver(tmp_path / "raw", schemas.TRANSCRIPTS, [transcript(2, repr([speech("gain")]))])
+    run(keep_latest)
+    run("snapshot --of latest-blocks --source @latest --output @plain")
+    assert values(spark.read.parquet(str(tmp_path / "plain")), "transcript_id") == [(2,)]
+
+
 def test_a_refusal_is_a_message_and_an_exit_status(tmp_path, run, caplog):
     assert run("metrics --source @raw --output @out --table call_metrics") == 1
     assert "sentiment_vader" in caplog.text

@@ -1,5 +1,6 @@
 """Stops, restarts and replays of the streaming jobs. The turns are made up for these tests."""
 
+import os
 import random
 from collections import Counter
 from pathlib import Path
@@ -86,6 +87,14 @@ def test_start_resume_and_idle(spark, tmp_path, target):
     assert ids_of(idle) == [1, 2, 3]
 
 
+def test_a_file_with_an_old_date_is_not_skipped(spark, tmp_path, target):
+    source = deliver_ids(tmp_path, 1)
+    copy_stage(spark, source, target)
+    deliver_ids(tmp_path, 2)
+    os.utime(Path(source, "delivery-1.parquet"), (1e9, 1e9))
+    assert ids_of(copy_stage(spark, source, target)) == [1, 2]
+
+
 def test_progress_without_output_rebuilds_and_then_resumes(spark, tmp_path, target):
     source = deliver_ids(tmp_path, 1)
     copy_stage(spark, source, target)

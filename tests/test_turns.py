@@ -7,7 +7,8 @@ from hypothesis import strategies as st
 
 from calltone import schemas
 from calltone.operators.turns import audit_payloads, extract_turns
-from tests.builders import frame, transcript, values
+from calltone.plans.text_steps import decode_payloads
+from tests.builders import deliver, frame, transcript, values
 
 # Payload, encoding, container, and the turns as (position, speaker, text).
 CASES = [
@@ -81,6 +82,17 @@ def test_nested_turns_may_lack_the_alternative_fields_and_an_id(spark):
     assert values(extract_turns(calls), "block_idx", "speaker", "text") == [(1, "Unknown", "x")]
 
 
+def test_decoded_payloads_keep_every_value(spark, tmp_path):
+    value = {"turns": [{"text": "it's \"\xe9\"\n\U0001f4c8\\"}, [], {}], "sizes": [1, -2.5, 10**30]}
+    with_constants = {**value, "flags": [True, None]}
+    written = [form(v) for v in (value, with_constants) for form in (repr, json.dumps)] + ["junk"]
+    calls = [transcript(*pair) for pair in enumerate(written)]
+    deliver(tmp_path / "transcripts.parquet", schemas.TRANSCRIPTS, calls)
+    decoded = values(decode_payloads(spark, str(tmp_path)).orderBy("transcript_id"), "payload")
+    found = [payload and json.loads(payload) for (payload,) in decoded]
+    assert found == [value, value, with_constants, with_constants, None]
+
+
 FIELD = st.none() | st.text(max_size=8)
 TURNS = st.lists(st.none() | st.fixed_dictionaries(dict.fromkeys(schemas.TURN.names, FIELD)))
 
