@@ -7,6 +7,7 @@
     <folder>/progress        saved progress of the resumable stages
 """
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -33,6 +34,8 @@ from calltone.sources.tables import (
 from calltone.streaming.runner import Target
 from calltone.streaming.stages import extract_blocks, score_with_both
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Assets:
@@ -51,14 +54,15 @@ def process_transcripts(
     The job may be stopped anywhere and run again: finished commits and exports are not repeated.
     """
     block_stage, score_stage = (Target.under(folder, name) for name in ("blocks", "scored_blocks"))
-    extract_blocks(spark, source, block_stage, assets.lemmatizer, nested)
+    _log_size("blocks", extract_blocks(spark, source, block_stage, assets.lemmatizer, nested).data)
     scoring = score_with_both(spark, block_stage.output, score_stage, assets.lexicon, assets.model)
+    scored = read_table(spark, score_stage.output, schemas.SCORED_BLOCK)
+    _log_size("scored_blocks", scored)
 
     exports = {name: Location(spark, _export_path(folder, name)) for name in METRIC_TABLES}
     up_to_date = f"_from-{scoring.version}"
     stale = [name for name, export in exports.items() if not (export / up_to_date).exists()]
     if stale:
-        scored = read_table(spark, score_stage.output, schemas.SCORED_BLOCK)
         # All tables start from the same narrow facts, so the text is read and labelled once.
         narrow = block_facts(scored).select(*FACT_COLUMNS)
         facts = write_table(narrow, f"{scratch_folder(spark, 'exports')}/facts").data
@@ -92,5 +96,10 @@ def process_feed(spark: SparkSession, feed: str, folder: str, assets: Assets) ->
     return publish_metrics(block_facts(scored.data), _export_path(folder, name), name)
 
 
+def _log_size(stage: str, table: DataFrame) -> None:
+    if log.isEnabledFor(logging.INFO):
+        log.info("The stage %s has %d rows, %d columns", stage, table.count(), len(table.columns))
+
+
 def _export_path(folder: str, name: str) -> str:
     return f"{folder}/exports/{name}.csv"

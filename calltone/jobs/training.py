@@ -79,10 +79,8 @@ def learn(
         F.avg(F.when(~F.col("is_training") & (known == name), is_right)).alias(name)
         for name in lesson.classes
     ]
-    labelled = predict(blocks, model, "clean_text", "predicted", "confidence")
-    results = labelled.observe(held_out, *accuracy).selectExpr(
-        "row_id", "is_training", *lesson.results
-    )
+    labelled = predict(blocks, model).observe(held_out, *accuracy)
+    results = labelled.selectExpr("row_id", "is_training", *lesson.results)
     training = Training(write_table(results, output).data, held_out.get)
     log.info("Held-out accuracy: %s", training.accuracy)
     return training

@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StructType
 from calltone.operators.balance import restrict_to
 from calltone.schemas import struct
 from calltone.sources.filesystem import Location
-from calltone.sources.tables import COMMIT_ID, COMPLETE, save
+from calltone.sources.tables import COMMIT_ID, COMPLETE, InputError, save
 
 _MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _SNAPSHOT = "_SNAPSHOT"
@@ -58,6 +58,8 @@ class AppendTable:
             if not commits:
                 return self._spark.createDataFrame([], schema).limit(0)
             reader = reader.schema(schema)
+        elif not commits:
+            raise InputError(f"{self._root.uri} has no finished commit")
         return reader.parquet(*[f"{self._root.uri}/{COMMIT_ID}={commit}" for commit in commits])
 
     def read(self) -> DataFrame:
