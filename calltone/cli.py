@@ -1,7 +1,7 @@
 """The command line: one command per job. ``calltone COMMAND --help`` lists its options."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +56,7 @@ _OPTIONS = {
     "--lesson": dict(required=True, choices=training.LESSONS),
     "--model": dict(required=True, help="folder for the trained weights"),
     "--holdout-year": dict(type=int, default=training.HOLDOUT_YEAR, help="first year not to learn"),
-    "name": dict(choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s"),
+    "name": dict(choices=sorted(QUERIES), metavar="NAME", help="a query from the list below"),
 }
 # Of the options in a tuple, exactly one must be given.
 _TARGET = ["--output", "--progress", "--files-per-commit"]
@@ -222,6 +222,9 @@ def build_parser() -> ArgumentParser:
                 choice = subparser.add_mutually_exclusive_group(required=True)
                 for alternative in option:
                     choice.add_argument(alternative, **_OPTIONS[alternative])
+    listing = commands.choices["query"]
+    listing.formatter_class = RawDescriptionHelpFormatter
+    listing.epilog = "\n".join(f"{name}: {run.__doc__}" for name, run in sorted(QUERIES.items()))
     return parser
 
 

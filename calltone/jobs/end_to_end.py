@@ -7,7 +7,6 @@
     <folder>/progress        saved progress of the resumable stages
 """
 
-import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -26,6 +25,7 @@ from calltone.sources.filesystem import Location
 from calltone.sources.scratch import scratch_folder
 from calltone.sources.tables import (
     WrittenTable,
+    log_size,
     read_table,
     read_written_csv,
     require_apart,
@@ -34,8 +34,6 @@ from calltone.sources.tables import (
 from calltone.streaming.runner import Target
 from calltone.streaming.stages import extract_blocks, score_with_both
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Assets:
@@ -54,10 +52,11 @@ def process_transcripts(
     The job may be stopped anywhere and run again: finished commits and exports are not repeated.
     """
     block_stage, score_stage = (Target.under(folder, name) for name in ("blocks", "scored_blocks"))
-    _log_size("blocks", extract_blocks(spark, source, block_stage, assets.lemmatizer, nested).data)
+    blocks = extract_blocks(spark, source, block_stage, assets.lemmatizer, nested)
+    log_size(blocks.data, block_stage.output)
     scoring = score_with_both(spark, block_stage.output, score_stage, assets.lexicon, assets.model)
     scored = read_table(spark, score_stage.output, schemas.SCORED_BLOCK)
-    _log_size("scored_blocks", scored)
+    log_size(scored, score_stage.output)
 
     exports = {name: Location(spark, _export_path(folder, name)) for name in METRIC_TABLES}
     up_to_date = f"_from-{scoring.version}"
@@ -96,10 +95,5 @@ def process_feed(spark: SparkSession, feed: str, folder: str, assets: Assets) ->
     return publish_metrics(block_facts(scored.data), _export_path(folder, name), name)
 
 
-def _log_size(stage: str, table: DataFrame) -> None:
-    if log.isEnabledFor(logging.INFO):
-        log.info("The stage %s has %d rows, %d columns", stage, table.count(), len(table.columns))
-
-
 def _export_path(folder: str, name: str) -> str:
     return f"{folder}/exports/{name}.csv"

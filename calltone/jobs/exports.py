@@ -13,7 +13,14 @@ from calltone.operators import metrics
 from calltone.operators.roles import ROLE, SECTION
 from calltone.reports.overview import slicer_totals
 from calltone.reports.tallies import blocks_where, tally_blocks
-from calltone.sources.tables import WrittenTable, read_table, require_apart, write_csv, write_table
+from calltone.sources.tables import (
+    WrittenTable,
+    log_size,
+    read_table,
+    require_apart,
+    write_csv,
+    write_table,
+)
 from calltone.vocabulary import ROLES, SECTIONS
 
 log = logging.getLogger(__name__)
@@ -44,7 +51,7 @@ def export_metrics(spark: SparkSession, source: str, output: str, name: str) ->
     """Aggregate stored scored blocks into one of ``METRIC_TABLES`` and export it."""
     require_apart(spark, output, source)
     scored = read_table(spark, source, schemas.SCORED_BLOCK)
-    log.info("Read %d scored blocks from %s", scored.count(), source)
+    log_size(scored, source)
     return publish_metrics(metrics.block_facts(scored), output, name)
 
 

@@ -13,6 +13,7 @@ from calltone.sources.filesystem import Location
 from calltone.sources.tables import (
     InputError,
     WrittenTable,
+    log_size,
     read_table,
     require_apart,
     save,
@@ -35,8 +36,8 @@ def merge_scores(
     require_apart(spark, output, lexicon_source, classifier_source)
     lexicon_scored = read_table(spark, lexicon_source, schemas.LEXICON_SCORED)
     classifier_scored = read_table(spark, classifier_source, schemas.CLASSIFIER_SCORED)
-    sizes = lexicon_scored.count(), classifier_scored.count()
-    log.info("Merging %d lexicon rows with %d classifier rows", *sizes)
+    log_size(lexicon_scored, lexicon_source)
+    log_size(classifier_scored, classifier_source)
     combine = merge.merge_scores_once if once else merge.merge_scores
     return write_table(combine(lexicon_scored, classifier_scored), output)
 

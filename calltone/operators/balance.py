@@ -32,7 +32,7 @@ def join_summary(
     one task. Dealing it out afresh lifts that, and shows Spark its true size: it is broadcast
     while that is small, and shuffled with hot partitions split beyond.
     """
-    # Not in turns: a retried task may sum doubles in another order and so deal differently.
+    # Dealing by hash gives the same layout when a lost task is run again.
     return rows.join(summary.repartition(F.xxhash64(*keys)), list(keys), how)
 
 

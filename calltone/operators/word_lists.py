@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from calltone.operators.balance import join_summary
+from calltone.operators.balance import MAX_BROADCAST_BYTES, join_summary
 from calltone.sources.scratch import materialize
 
 # The most entries that a word list may have to be broadcast: a few tens of megabytes.
@@ -31,7 +31,7 @@ class WordList:
     def __init__(self, entries: DataFrame, max_broadcast: int = MAX_BROADCAST_WORDS):
         self._entries = entries
         head = entries.limit(max_broadcast + 1).toArrow().combine_chunks()
-        self.is_broadcast = head.num_rows <= max_broadcast
+        self.is_broadcast = head.num_rows <= max_broadcast and head.nbytes <= MAX_BROADCAST_BYTES
         if self.is_broadcast:
             self._shared = entries.sparkSession.sparkContext.broadcast(head)
 

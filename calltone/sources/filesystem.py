@@ -29,9 +29,9 @@ class Location:
         """Whether ``other`` is this location or lies somewhere below it."""
         return f"{other.uri}/".startswith(f"{self.uri.rstrip('/')}/")
 
-    def entry_count(self) -> int:
-        """The number of entries in this folder: 0 if it does not exist, 1 if it is a file."""
-        return len(self._files.listStatus(self._path)) if self.exists() else 0
+    def is_empty(self) -> bool:
+        """Whether this is a folder without entries, or nothing at all."""
+        return not (self.exists() and self._files.listStatusIterator(self._path).hasNext())
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths, relative to this folder, that match the pattern."""
@@ -43,14 +43,11 @@ class Location:
         """The number of paths below this folder that match the pattern."""
         return len(self._matches(pattern))
 
-    def make_folder(self) -> None:
-        self._files.mkdirs(self._path)
-
     def make_temporary_folder(self) -> None:
         """Create a folder that must be new, and have it removed when the application ends."""
         if self.exists():
             raise FileExistsError(self.uri)
-        self.make_folder()
+        self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
     def touch(self) -> None:

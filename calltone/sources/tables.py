@@ -133,6 +133,12 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
     return reader.csv(path, schema, mode="FAILFAST")
 
 
+def log_size(table: DataFrame, name: str) -> None:
+    """Log the rows and columns of a stored table. It is counted only if the log is listening."""
+    if log.isEnabledFor(logging.INFO):
+        log.info("%s has %d rows, %d columns", name, table.count(), len(table.columns))
+
+
 def save(rows: DataFrame, path: str, kind: str, mode: str, **options: object) -> int:
     """Write the rows and return their number, which is counted on the way."""
     written = Observation()
@@ -154,9 +160,10 @@ def _format_of(path: str) -> str:
 def _inspect(spark: SparkSession, path: str, schema: StructType) -> tuple[str, StructType]:
     """Check a table against ``schema``; return its format and the schema to scan it with."""
     table = Location(spark, path)
-    if table.entry_count() == 0:
+    if table.is_empty():
         raise InputError(f"The input {path} is missing")
-    if table.count(f"{COMMIT_ID}=*") > table.count(f"{COMMIT_ID}=*/{COMPLETE}"):
+    commits = table.count(f"{COMMIT_ID}=*")
+    if commits and commits > table.count(f"{COMMIT_ID}=*/{COMPLETE}"):
         raise InputError(f"The input {path} has an unfinished commit; finish its stage first")
     kind = _format_of(path)
     stored = _stored_schema(spark, path, kind, schema.names)

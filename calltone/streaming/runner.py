@@ -22,12 +22,11 @@ FILES_PER_COMMIT = 10_000
 
 
 class Action(StrEnum):
-    """What a job does, given which of its output and its saved progress exist."""
+    """How a job goes on, given which of its output and its saved progress exist."""
 
     START = "start"
     RESUME = "resume"
     REBUILD = "rebuild"
-    REFUSE = "refuse"
 
 
 class UntrackedOutputError(RuntimeError):
@@ -110,7 +109,8 @@ class StreamJob:
         finally:
             query.stop()
         log.info("Added %d rows to %s (%s)", table.rows_added, self._target.output, action)
-        return StreamRun(action, table.rows_added, f"{edition}-{len(table.commits())}", table)
+        version = f"{edition}-{max(table.commits(), default='')}"
+        return StreamRun(action, table.rows_added, version, table)
 
     def _claim_output(self) -> tuple[Action, str]:
         """Decide how to go on, and with which edition of the output.
@@ -121,8 +121,8 @@ class StreamJob:
         output = Location(self._spark, self._target.output)
         progress = Location(self._spark, self._target.progress)
         lineage = "-" + hashlib.sha256(repr(self._input_editions).encode()).hexdigest()[:16]
-        if output.entry_count() == len(editions(output)):
-            action = Action.REBUILD if progress.entry_count() else Action.START
+        if not output.is_file() and output.count("*") == len(editions(output)):
+            action = Action.START if progress.is_empty() else Action.REBUILD
             return action, begin_edition(output, lineage)
 
         edition = current_edition(output)
