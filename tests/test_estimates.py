@@ -2,6 +2,7 @@
 
 import random
 from bisect import bisect_left, bisect_right
+from operator import itemgetter
 
 from pyspark.sql import functions as F
 from pytest import approx
@@ -54,10 +55,10 @@ def test_gap_percentiles_are_within_one_point_despite_ties(spark):
         for speaker in (BROKER, block()["speaker"])
     ]
     calls = tallies(spark, [*blocks, block(symbol="NO GAP")])
+    tables = [report(calls).collect() for report in (gaps.gap_percentile, estimates.gap_percentile)]
     for scorer in ("vader", "finbert"):
-        columns = (f"{scorer}_gap", "symbol", f"{scorer}_percentile")
-        exact = sorted(values(gaps.gap_percentile(calls), *columns))
-        estimated = sorted(values(estimates.gap_percentile(calls), *columns))
+        pick = itemgetter(f"{scorer}_gap", "symbol", f"{scorer}_percentile")
+        exact, estimated = (sorted(map(pick, table)) for table in tables)
         assert [row[:2] for row in estimated] == [row[:2] for row in exact]
         shares = [row[2] for row in estimated]
         assert shares == approx([row[2] for row in exact], abs=0.01)
