@@ -19,8 +19,10 @@ from pyspark.sql.types import ArrayType, DoubleType
 from calltone.functions.text import keep_letters
 from calltone.operators.cleaning import MIN_TOKEN_LETTERS, with_clean_text
 
-# A batch is padded to its longest text, so small batches waste the least work on a CPU.
+# A batch is padded to its longest text. So batches are small, and are cut from a larger number
+# of texts that have been sorted by length.
 BATCH_SIZE = 16
+_SORTED_TOGETHER = 2048
 # The input window of the model, in subword tokens.
 INPUT_TOKENS = 256
 
@@ -40,21 +42,22 @@ class BatchModel:
 
     def with_logits(self, rows: DataFrame, text: Column, output: str) -> DataFrame:
         run = predict_batch_udf(
-            self._load_skipping_nulls,
+            self._load_batching,
             return_type=ArrayType(DoubleType()),
-            batch_size=self.batch_size,
+            batch_size=_SORTED_TOGETHER,
         )
         # Marking it stops Spark from running the model a second time for a filter on its result.
         return rows.withColumn(output, F.when(text.isNotNull(), run.asNondeterministic()(text)))
 
-    def _load_skipping_nulls(self) -> Callable[[np.ndarray], np.ndarray]:
+    def _load_batching(self) -> Callable[[np.ndarray], np.ndarray]:
         predictor = self.load()
 
         def predict(texts: np.ndarray) -> np.ndarray:
-            present = pd.notna(texts)
+            by_length = sorted(np.flatnonzero(pd.notna(texts)), key=lambda at: len(texts[at]))
             logits = np.zeros((len(texts), len(self.labels)))
-            if present.any():
-                logits[present] = predictor(texts[present].tolist())
+            for start in range(0, len(by_length), self.batch_size):
+                batch = by_length[start : start + self.batch_size]
+                logits[batch] = predictor(texts[batch].tolist())
             return logits
 
         return predict

@@ -33,8 +33,18 @@ def learn_topics(
     """
     spark, text = blocks.sparkSession, F.col("clean_text")
     texts = blocks.where(has_words(text)).select(lower_words(text).alias("words"))
-    vectorizer = CountVectorizer(minDF=0.0, maxDF=max_block_share, vocabSize=vocabulary_size)
-    counter = vectorizer.setInputCol("words").setOutputCol("features").fit(texts)
+    # Left to choose the vocabulary itself, the vectorizer would cache every word of every text.
+    chosen = (
+        texts.select(F.explode(F.array_distinct("words")).alias("word"))
+        .groupBy("word")
+        .count()
+        .where(F.col("count") <= max_block_share * blocks.count())
+        .orderBy(F.desc("count"), "word")
+        .limit(vocabulary_size)
+        .select(F.array("word").alias("words"))
+    )
+    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary_size)
+    counter = vectorizer.fit(chosen)
     vocabulary = counter.vocabulary
     weights = []
     if vocabulary:
