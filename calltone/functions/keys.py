@@ -30,7 +30,7 @@ def digest(columns: Sequence[str]) -> Column:
 
     Joining and grouping on it treats nulls as equal, and keeps long texts out of shuffles.
     """
-    # Colons and backslashes in a value are escaped, so the joined text has only one reading.
-    escaped = [rf"replace(replace(string(`{name}`), r'\', r'\\'), ':', r'\:')" for name in columns]
-    parts = ", ".join(rf"coalesce({value}, r'\N')" for value in escaped)
+    # Each value follows its length, -1 for null, so the joined text has only one reading.
+    values = [f"string(`{name}`)" for name in columns]
+    parts = ", ".join(f"string(coalesce(octet_length({value}), -1)), {value}" for value in values)
     return F.expr(f"unhex(sha2(concat_ws(':', {parts}), 256))")

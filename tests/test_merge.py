@@ -30,7 +30,7 @@ def test_copies_multiply_and_null_equals_null(spark):
 
 
 def test_similar_blocks_are_told_apart(spark):
-    pieces = [None, "", " ", "a", "A", "a:", ":a", ":", "\\", "a\\", "\\:", "\\N", "null"]
+    pieces = [None, "", " ", "a", "A", "a:", ":a", ":", "\\", "-1", "0:", "1:a", "null"]
     blocks = [block(speaker=one, speaker_role=other) for one in pieces for other in pieces]
     assert merge.merge_scores(*sides(spark, blocks, blocks)).count() == len(blocks)
 
