@@ -14,6 +14,7 @@ from calltone.functions.text import SPACE
 # matching linear in the length of the text and off the call stack.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\r\n]*+'
+_QUOTED_PARTS = rf'(?s)\A"({_QUOTED_TEXT})"?+(.*)'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 _INTEGER = r"\A([+-]?[0-9]+)\z"
@@ -30,8 +31,8 @@ def csv_fields(record: Column) -> Column:
     """The fields of one record, with their quoting undone."""
 
     def unquote(field: Column) -> Column:
-        inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
-        unescaped = F.replace(inner, F.lit('""'), F.lit('"'))
+        inside, after = (F.regexp_extract(field, _QUOTED_PARTS, group) for group in (1, 2))
+        unescaped = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
         return F.when(field.startswith('"'), unescaped).otherwise(field)
 
     written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)

@@ -53,9 +53,9 @@ def keep_letters(lowered: Column) -> Column:
     return F.regexp_replace(lowered, f"(?U)[{NON_SPACE}&&[^a-z]]", " ")
 
 
-def tokenize(lowered: Column, min_letters: int = 1) -> Column:
-    """The maximal runs of a-z with at least ``min_letters``; all else separates tokens."""
-    return F.regexp_extract_all(lowered, F.lit(f"[a-z]{{{min_letters},}}"), 0)
+def tokenize(lowered: Column) -> Column:
+    """The maximal runs of a-z; digits, apostrophes and accented letters all separate tokens."""
+    return F.regexp_extract_all(lowered, F.lit("[a-z]+"), 0)
 
 
 def contains_any(text_sql: str, phrases: Sequence[str]) -> Column:

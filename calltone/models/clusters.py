@@ -46,6 +46,7 @@ def k_means(
     means, _ = _group_means(points, F.col("start"), F.col("start"))
     if not means:
         return rows.withColumn("cluster", F.lit(0))
+    # A grouping is judged one step later, when its own centres show how many rows they move.
     accepted, previous, all_used = means, F.lit(-1), False
     for _ in range(max_iterations):
         centres = _top_up(points, means, clusters)

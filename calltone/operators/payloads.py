@@ -1,6 +1,6 @@
 """Decoding serialised transcript payloads, whose shape and syntax vary from row to row.
 
-Payloads are held as Variant values, which keep the type of every field. ``from_json`` would
+Payloads are held as Variant values, which keep the type of every field. A fixed schema would
 lose a whole call over one odd element and take the number 5 for the text '5'.
 """
 

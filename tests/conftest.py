@@ -17,7 +17,8 @@ def spark():
         # Far from UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Apia",
     }
-    session = build_session("calltone tests", "local[4]", settings)
+    # Four cores, and a second attempt for a task that fails.
+    session = build_session("calltone tests", "local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -58,6 +58,13 @@ def test_fields_survive_any_quoting(spark):
     assert frame(spark, "body string", [(as_csv(records),)]).select(parsed).first()[0] == records
 
 
+def test_broken_quoting_is_read_like_the_standard_library_reads_it(spark):
+    bodies = list(map("".join, product(["a", ",", '"', '""', "\n", "\r\n"], repeat=5)))
+    parsed = F.transform(csv_records(F.col("body")), csv_fields)
+    for text, records in frame(spark, "body string", zip(bodies)).select("body", parsed).collect():
+        assert records == list(filter(None, csv.reader(io.StringIO(text, newline="")))), text
+
+
 def test_only_plain_decimals_count_as_scores(spark):
     scores = {"+.25": 0.25, "1e-3": 0.001, " 0.5 ": 0.5, "-1.": -1.0}
     scores |= dict.fromkeys(["", "NaN", "inf", "1d", "0,73", "73%", ".", "0x1p2"], 0.0)

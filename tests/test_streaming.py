@@ -6,6 +6,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from calltone import schemas
@@ -138,6 +139,17 @@ def test_a_stop_before_saving_progress_repeats_neither_rows_nor_work(
     assert (run.rows_added, ids_of(run), len(transformed)) == (1, [1, 2, 3], 3)
 
 
+def test_a_task_that_is_lost_midway_repeats_no_row(spark, tmp_path, target):
+    def fail_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("lost for the test")
+
+    source = deliver_ids(tmp_path, *range(20))
+    run = copy_stage(spark, source, target, lambda new: new.mapInArrow(fail_at_first, new.schema))
+    assert (run.rows_added, ids_of(run)) == (20, list(range(20)))
+
+
 def test_a_half_written_commit_is_hidden_and_then_redone(spark, tmp_path, target):
     source = deliver_ids(tmp_path, 1)
     first = copy_stage(spark, source, target)

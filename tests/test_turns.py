@@ -24,6 +24,7 @@ CASES = [
     ('[{"speaker":"","name":"B","text":"","content":"y"}]', "json", "list", [(0, "B", "y")]),
     ('[{"speaker":0,"name":[],"text":false,"content":"y"}]', "json", "list", [(0, "Unknown", "y")]),
     ('[{"speaker":{},"name":"0","text":0.0,"content":"[]"}]', "json", "list", [(0, "0", "[]")]),
+    (r'[{"text":"half \ud83d"}]', "json", "list", [(0, "Unknown", "half ?")]),
     ('[{"speaker":2,"text":"x"}]', "json", "list", [(0, "2", "x")]),
     ('[{"speaker":" ","name":"B","text":" x "}]', "json", "list", [(0, " ", " x ")]),
     ('[1, null, ["x"], "x", {"speaker":"A","text":"x"}]', "json", "list", [(4, "A", "x")]),
