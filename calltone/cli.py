@@ -36,6 +36,7 @@ _OPTIONS = {
     "--save": dict(help="write the result to this folder instead of printing its first rows"),
     "--progress": dict(required=True, help="folder for the saved progress"),
     "--files-per-commit": dict(type=int, default=FILES_PER_COMMIT, help="input files per commit"),
+    "--partitions": dict(type=int, help="shuffle and state partitions, fixed at the first run"),
     "--split": dict(default="train", help="the split of the data set to land"),
     "--nested": dict(action="store_true", help="the turns are nested, not serialised"),
     "--min-words": dict(type=int, default=MIN_BLOCK_WORDS, help="shortest block to keep"),
@@ -59,7 +60,7 @@ _OPTIONS = {
     "name": dict(choices=sorted(QUERIES), metavar="NAME", help="a query from the list below"),
 }
 # Of the options in a tuple, exactly one must be given.
-_TARGET = ["--output", "--progress", "--files-per-commit"]
+_TARGET = ["--output", "--progress", "--files-per-commit", "--partitions"]
 _LEMMAS = [("--word-forms", "--spacy")]
 _MODEL = [("--weights", "--onnx"), "--labels", "--max-length"]
 _SCORED = ["--lexicon-scored", "--classifier-scored"]
@@ -242,7 +243,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _target(args: Namespace) -> Target:
-    return Target(args.output, args.progress, args.files_per_commit)
+    return Target(args.output, args.progress, args.files_per_commit, args.partitions)
 
 
 def _lemmatizer(spark: SparkSession, args: Namespace) -> Lemmatizer:

@@ -8,6 +8,7 @@ from enum import StrEnum
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from calltone.sources.editions import begin_edition, current_edition, editions
@@ -20,6 +21,8 @@ log = logging.getLogger(__name__)
 # A stop loses at most the work on this many input files.
 FILES_PER_COMMIT = 10_000
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class Action(StrEnum):
     """How a job goes on, given which of its output and its saved progress exist."""
@@ -35,16 +38,21 @@ class UntrackedOutputError(RuntimeError):
 
 @dataclass(frozen=True)
 class Target:
-    """Where a job keeps its output and its saved progress, and how much it commits at a time."""
+    """Where a job keeps its output and its saved progress, and how it divides its work.
+
+    ``partitions`` replaces the session's number of shuffle partitions. Spark fixes that number at
+    a stream's first run and never adapts it for state, so it should suit the cluster for good.
+    """
 
     output: str
     progress: str
     files_per_commit: int = FILES_PER_COMMIT
+    partitions: int | None = None
 
     @classmethod
-    def under(cls, folder: str, name: str, files_per_commit: int = FILES_PER_COMMIT) -> Self:
+    def under(cls, folder: str, name: str, **sizes: int) -> Self:
         """The usual layout of a stage in a working folder."""
-        return cls(f"{folder}/{name}", f"{folder}/progress/{name}", files_per_commit)
+        return cls(f"{folder}/{name}", f"{folder}/progress/{name}", **sizes)
 
 
 @dataclass(frozen=True)
@@ -97,12 +105,11 @@ class StreamJob:
             else:
                 store(batch, commit_id)
 
-        query = (
+        query = self._start(
             stream.writeStream.foreachBatch(commit)
             .outputMode(output_mode)
             .option("checkpointLocation", f"{self._target.progress}/{edition}")
             .trigger(availableNow=True)
-            .start()
         )
         try:
             query.awaitTermination()
@@ -112,6 +119,17 @@ class StreamJob:
         version = f"{edition}-{max(table.commits(), default='')}"
         return StreamRun(action, table.rows_added, version, table)
 
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        if self._target.partitions is None:
+            return writer.start()
+        # A query copies the session's settings when it starts.
+        usual = self._spark.conf.get(_PARTITIONS)
+        self._spark.conf.set(_PARTITIONS, self._target.partitions)
+        try:
+            return writer.start()
+        finally:
+            self._spark.conf.set(_PARTITIONS, usual)
+
     def _claim_output(self) -> tuple[Action, str]:
         """Decide how to go on, and with which edition of the output.
 

@@ -251,6 +251,15 @@ def test_the_trend_counts_late_blocks_once(spark, tmp_path, target, stop_after_w
     assert_same_rows(trend, [(2024, 2, 1.0), (2020, 2, -0.5)])
 
 
+def test_state_has_the_partitions_asked_for_and_the_session_keeps_its_own(spark, tmp_path):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    target = Target.under(str(tmp_path), "out", partitions=2)
+    source = deliver(tmp_path / "in", schemas.SCORED_BLOCK, [block()])
+    live.track_sentiment_trend(spark, source, target)
+    assert len(list(Path(target.progress).glob("*/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+
 def test_alerts_equal_a_block_by_block_count(spark, tmp_path, target, stop_after_write):
     chance = random.Random(8)
     labels, symbols = ["negative", "negative", "positive", None], ["HOT"] * 6 + list("ABCDEFGHIJK")
