@@ -11,6 +11,9 @@ from calltone.sources.scratch import materialize
 COPIES_PER_STEP = 64
 # The largest table that is broadcast by choice, measured as JSON text.
 MAX_BROADCAST_BYTES = 64 * 2**20
+# The tighter limits for lookups, of which one job may broadcast several.
+MAX_LOOKUP_ROWS = 200_000
+MAX_LOOKUP_BYTES = 8 * 2**20
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -36,10 +39,20 @@ def join_summary(
     return rows.join(summary.repartition(F.xxhash64(*keys)), list(keys), how)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Measure whether a table is small enough to send to every executor."""
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= MAX_BROADCAST_BYTES
+    return (size or 0) <= max_bytes
+
+
+def as_lookup(table: DataFrame) -> DataFrame:
+    """Prepare a stored table of narrow rows for a join with wide ones, such as texts.
+
+    It is broadcast if it measures small. Beyond that it is hashed partition by partition, so
+    that the wide rows are shuffled but never sorted.
+    """
+    is_small = table.count() <= MAX_LOOKUP_ROWS and fits_broadcast(table, MAX_LOOKUP_BYTES)
+    return F.broadcast(table) if is_small else table.hint("shuffle_hash")
 
 
 def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._files.makeQualified(self._path).toString()
+        self._is_own = False
 
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.uri}/{name}")
@@ -25,6 +26,10 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def holds(self, other: Location) -> bool:
         """Whether ``other`` is this location or lies somewhere below it."""
         return f"{other.uri}/".startswith(f"{self.uri.rstrip('/')}/")
@@ -49,6 +54,15 @@ class Location:
             raise FileExistsError(self.uri)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+        self._is_own = True
+
+    def remove_temporary_folder(self) -> None:
+        """Remove the folder that ``make_temporary_folder`` of this very object has created."""
+        if not self._is_own:
+            raise PermissionError(f"{self.uri} is not a temporary folder of this job")
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
+        self._is_own = False
 
     def touch(self) -> None:
         """Create an empty marker file, and its parent folders, unless it exists."""

@@ -3,6 +3,8 @@
 Whatever is kept there outlives any executor.
 """
 
+from __future__ import annotations
+
 import tempfile
 import uuid
 
@@ -10,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from calltone.sources.filesystem import Location
 
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may do without one."""
@@ -24,12 +28,51 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that lasts until the application ends."""
-    folder = Location(spark, f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}")
-    folder.make_temporary_folder()
-    return folder.uri
+    return _new_folder(spark, purpose).uri
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage with a reliable checkpoint."""
     checkpoint_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as a table that lasts until the application ends, and read it back.
+
+    Unlike a checkpoint, a table is compact, tells Spark its size and can be read by column.
+    """
+    return Workspace().store(rows)
+
+
+class Workspace:
+    """The intermediate tables of a job. They are removed at the end of its ``with`` block."""
+
+    def __init__(self) -> None:
+        self._folders: list[Location] = []
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        while self._folders:
+            self._folders.pop().remove_temporary_folder()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and read them back. The shuffle files that led to them are freed."""
+        spark = rows.sparkSession
+        folder = _new_folder(spark, "table")
+        self._folders.append(folder)
+        earlier = spark.conf.get(_FREE_SHUFFLE_FILES)
+        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+        try:
+            rows.write.parquet(folder.uri, mode="append", compression="zstd")
+        finally:
+            spark.conf.set(_FREE_SHUFFLE_FILES, earlier)
+        return spark.read.schema(rows.schema).parquet(folder.uri)
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> Location:
+    folder = Location(spark, f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}")
+    folder.make_temporary_folder()
+    return folder
