@@ -49,18 +49,22 @@ def with_findings(
     ``findings`` is a stored table with at most one row per ``doc_id`` and ``text_hash``.
     A document is dropped if ``unless`` is true of its finding.
     """
-    name = _spare_name(documents)
+    # With the hash in a column, a text that is needed for nothing else stays out of the shuffle.
+    key = _spare_name(documents)
+    keyed = documents.withColumn(key, text_hash())
+    name = _spare_name(keyed)
     found = F.col(name)
-    packed = as_lookup(findings).select(F.struct("*").alias(name))
-    joined = documents.join(packed, _is_about(found), "left")
-    return with_fields(joined.where(~unless(found).eqNullSafe(True)), record(found)).drop(name)
+    # Findings grow with the corpus, so they are hashed per partition and never broadcast.
+    packed = findings.select(F.struct("*").alias(name)).hint("shuffle_hash")
+    joined = keyed.join(packed, _is_about(found, F.col(key)), "left")
+    return with_fields(joined.where(~unless(found).eqNullSafe(True)), record(found)).drop(key, name)
 
 
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` and ``text_hash`` are not in a stored table."""
     name = _spare_name(documents)
     keys = as_lookup(unwanted.select("doc_id", "text_hash")).select(F.struct("*").alias(name))
-    return documents.join(keys, _is_about(F.col(name)), "left_anti")
+    return documents.join(keys, _is_about(F.col(name), F.xxhash64("text")), "left_anti")
 
 
 def run_kernel(kernel: Callable[..., pa.Array], result_type: str, *columns: Column) -> Column:
@@ -101,8 +105,8 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
-def _is_about(found: Column) -> Column:
-    return F.col("doc_id").eqNullSafe(found["doc_id"]) & (F.xxhash64("text") == found["text_hash"])
+def _is_about(found: Column, own_hash: Column) -> Column:
+    return F.col("doc_id").eqNullSafe(found["doc_id"]) & (own_hash == found["text_hash"])
 
 
 def _spare_name(rows: DataFrame) -> str:
