@@ -10,6 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from calltone.session import changed_settings, is_cluster
 from calltone.sources.filesystem import Location
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -20,7 +21,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.partition("[")[0] != "local":
+        if not configured and is_cluster(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="calltone-"))
     return context.getCheckpointDir()
@@ -63,12 +64,8 @@ class Workspace:
         spark = rows.sparkSession
         folder = _new_folder(spark, "table")
         self._folders.append(folder)
-        earlier = spark.conf.get(_FREE_SHUFFLE_FILES)
-        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-        try:
+        with changed_settings(spark, {_FREE_SHUFFLE_FILES: "true"}):
             rows.write.parquet(folder.uri, mode="append", compression="zstd")
-        finally:
-            spark.conf.set(_FREE_SHUFFLE_FILES, earlier)
         return spark.read.schema(rows.schema).parquet(folder.uri)
 
 
