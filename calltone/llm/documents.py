@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calltone.operators.balance import as_lookup
+from calltone.session import is_cluster
 
 # A word is a maximal run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -18,6 +19,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 _SLICE_BYTES = 2**19
 _BATCH_BYTES = 4 * 2**20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SILENCE_SECONDS = 90
+_SILENCE_SETTING = "spark.sql.execution.pyspark.udf.idleTimeoutSeconds"
 
 
 def words_of(text: Column) -> Column:
@@ -72,7 +75,7 @@ def run_kernel(kernel: Callable[..., pa.Array], result_type: str, *columns: Colu
 
     The first column holds texts or lists, and its size decides where the slices end.
     """
-    limit_arrow_batches(SparkSession.active())
+    guard_python_workers(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def over_slices(*arrays: pa.Array) -> pa.Array:
@@ -96,13 +99,19 @@ def struct_of(**fields: object) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def limit_arrow_batches(spark: SparkSession) -> None:
-    """Lower the session's limit on an Arrow batch, which bounds the memory of Python workers."""
-    current = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
-        spark.conf.get(_BATCH_SETTING)
-    )
-    if current > _BATCH_BYTES:
+def guard_python_workers(spark: SparkSession) -> None:
+    """Change two settings of the session, which have to hold when a lazy result is computed.
+
+    Smaller Arrow batches bound the memory of the workers. And on a cluster that sets no such limit
+    itself, a worker that has long been silent is ended, so that its task is retried: its socket
+    can stall for good when both directions are full.
+    """
+    utilities = spark._jvm.org.apache.spark.network.util.JavaUtils
+    if utilities.byteStringAsBytes(spark.conf.get(_BATCH_SETTING)) > _BATCH_BYTES:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    if is_cluster(spark) and not utilities.timeStringAsSec(spark.conf.get(_SILENCE_SETTING)):
+        spark.conf.set(_SILENCE_SETTING, _SILENCE_SECONDS)
+        spark.conf.set("spark.sql.execution.pyspark.udf.killOnIdleTimeout", "true")
 
 
 def _is_about(found: Column, own_hash: Column) -> Column:

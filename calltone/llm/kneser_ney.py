@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from calltone.llm.documents import limit_arrow_batches, slices
+from calltone.llm.documents import guard_python_workers, slices
 from calltone.llm.hashing import hash_rows, lists_of, windows
 from calltone.sources.scratch import Workspace
 
@@ -35,7 +35,7 @@ def fit_models(
 
     If there are over ``max_grams`` n-grams, the rarest give their probability to the backoff.
     """
-    limit_arrow_batches(texts.sparkSession)
+    guard_python_workers(texts.sparkSession)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, counts in _count_grams(batches, order):

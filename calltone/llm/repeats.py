@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from calltone.llm.documents import limit_arrow_batches, slices
+from calltone.llm.documents import guard_python_workers, slices
 from calltone.llm.hashing import mix, suspected_repeats
 from calltone.sources.scratch import Workspace
 
@@ -49,7 +49,7 @@ def find_repeats(documents: DataFrame, fingerprinter: Fingerprinter, work: Works
     of its places as ``first_doc_id`` and ``first_part``.
     """
     spark = documents.sparkSession
-    limit_arrow_batches(spark)
+    guard_python_workers(spark)
     text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(2, spark.sparkContext.defaultParallelism, text_bytes / TEXT_BYTES_PER_BUCKET)
     shuffles = math.ceil(math.log(buckets, MAX_FAN_OUT))

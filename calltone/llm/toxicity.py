@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from calltone.llm.documents import limit_arrow_batches, run_kernel, struct_of, with_fields
+from calltone.llm.documents import guard_python_workers, run_kernel, struct_of, with_fields
 from calltone.llm.term_matching import TermMatcher, fold, pattern_of
 from calltone.sources.scratch import Workspace
 
@@ -154,7 +154,7 @@ def _votes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _choose_terms(sample: DataFrame, max_terms: int, min_evidence: float) -> list[str]:
-    limit_arrow_batches(sample.sparkSession)
+    guard_python_workers(sample.sparkSession)
     base = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
     if base in (None, 0, 1):
         return []

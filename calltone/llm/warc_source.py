@@ -22,7 +22,7 @@ from pyspark.sql import datasource as source
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from calltone.llm.documents import limit_arrow_batches
+from calltone.llm.documents import guard_python_workers
 from calltone.llm.warc_records import WarcError, pack_record, scan_records, split_http
 
 # The columns that are WARC header fields.
@@ -96,7 +96,7 @@ def write_warc(
     is the present. A row with an ``http_status`` is written as an HTTP response.
     """
     _register(records.sparkSession)
-    limit_arrow_batches(records.sparkSession)
+    guard_python_workers(records.sparkSession)
     known = records.select(*[name for name in COLUMNS if name in records.columns])
     known.write.save(path, "warc", "append", compress=compress, file_bytes=file_bytes)
 
