@@ -4,6 +4,7 @@ MLlib's k-means starts from a sample, so its answer changes with the partitionin
 the quantile groups of one feature makes reruns agree, and can only improve on those groups.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ from calltone.operators.ranking import standings, with_standing
 from calltone.reports.tallies import roll_up
 from calltone.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 PROFILE = ("finbert_pos", "finbert_neg", "vader_mean", "finbert_avg_conf")
 
 Centres = list[list[float]]
@@ -55,6 +58,8 @@ def k_means(
         if all_used and moved <= tolerance:
             break
         accepted, previous, all_used = centres, nearest, len(means) == len(centres)
+    else:
+        log.warning("k-means has not converged after %d iterations", max_iterations)
     return rows.withColumn("cluster", _nearest(point, accepted))
 
 

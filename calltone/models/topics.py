@@ -1,59 +1,69 @@
-"""The themes of the calls, found by latent Dirichlet allocation."""
+"""The themes of the calls, found by probabilistic latent semantic analysis (Hofmann, 1999).
 
-from collections.abc import Sequence
+Words are hashed into a fixed number of features, so none is cut and the model has a fixed size.
+Every pass of expectation-maximisation reads every block.
+"""
 
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from calltone.functions.text import has_words, lower_words
+from calltone.operators.balance import join_summary
 from calltone.operators.metrics import SCORES
 from calltone.operators.ranking import top_per_group
 from calltone.operators.word_counts import word_counts
 from calltone.schemas import QUARTER
+from calltone.sources.scratch import materialize
+
+FEATURES = 2**18
+# The topic of the words that are too common to belong to any theme.
+UNASSIGNED = -1
 
-_TOPIC_WORDS = "word string, weights array<double>"
+_STEPS_PER_BLOCK = 8
+_BLOCKS_AT_ONCE = 256
 
 
 def learn_topics(
-    blocks: DataFrame,
-    topics: int = 10,
-    vocabulary_size: int = 5000,
-    max_block_share: float = 0.15,
-    steps: int = 10,
-    passes: int = 1,
-    seed: int = 0,
+    blocks: DataFrame, topics: int = 10, max_block_share: float = 0.15, passes: int = 10, seed: int = 0
 ) -> DataFrame:
     """The ``weight`` of each ``word`` in each ``topic``: its expected number of uses there.
 
-    A word in more than ``max_block_share`` of the blocks belongs to no theme and is left out.
-    Training takes ``steps`` mini-batches for each of its ``passes`` over the blocks.
+    A word in more than ``max_block_share`` of the blocks has all its weight in ``UNASSIGNED``.
     """
     spark, text = blocks.sparkSession, F.col("clean_text")
-    texts = blocks.where(has_words(text)).select(lower_words(text).alias("words"))
-    # Left to choose the vocabulary itself, the vectorizer would cache every word of every text.
-    chosen = (
-        texts.select(F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count") <= max_block_share * blocks.count())
-        .orderBy(F.desc("count"), "word")
-        .limit(vocabulary_size)
-        .select(F.array("word").alias("words"))
+    hashed = F.transform(lower_words(text), _feature).alias("features")
+    texts = materialize(blocks.where(has_words(text)).select(hashed))
+    spread = texts.select(F.explode(F.array_distinct("features")).alias("feature"))
+    telling = spread.groupBy("feature").count().where(F.col("count") <= max_block_share * blocks.count())
+    # Here and below, what leaves the executors has one row per feature at most.
+    features = np.sort(telling.toArrow()["feature"].to_numpy())
+    weights = np.random.default_rng(seed).exponential(size=(len(features), topics))
+    names = [f"topic_{topic}" for topic in range(topics)]
+    schema = ", ".join(["feature long", *(f"{name} double" for name in names)])
+    for _ in range(passes if len(features) else 0):
+        model = spark.sparkContext.broadcast((features, weights / weights.sum(axis=0)))
+        expected = texts.mapInArrow(partial(_expected_uses, model, names), schema)
+        sums = expected.groupBy("feature").sum(*names).toArrow().sort_by("feature")
+        weights = np.column_stack(sums.columns[1:]) + 1e-9
+        model.destroy()
+
+    shares = (weights / weights.sum(axis=1, keepdims=True)).T
+    table = spark.createDataFrame(pa.table([features, *shares], ["feature", *names]), schema)
+    parts = F.when(F.isnotnull(names[0]), F.array(*names))
+    return materialize(
+        word_counts(blocks, [])
+        .join(table, _feature(F.col("word")) == F.col("feature"), "left")
+        .select("word", "occurrences", F.posexplode_outer(parts).alias("topic", "share"))
+        .fillna({"topic": UNASSIGNED, "share": 1.0})
+        .selectExpr("word", "topic", "occurrences * share AS weight")
     )
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary_size)
-    counter = vectorizer.fit(chosen)
-    vocabulary = counter.vocabulary
-    weights = []
-    if vocabulary:
-        lda = LDA(k=topics, maxIter=steps * passes, subsamplingRate=1 / steps, seed=seed)
-        # With so few steps, each has to move the topics further than Spark's default lets it.
-        model = lda.setLearningOffset(1.0).fit(counter.transform(texts))
-        weights = model.topicsMatrix().toArray().tolist()
-    table = spark.createDataFrame(pa.table({"word": vocabulary, "weights": weights}), _TOPIC_WORDS)
-    return table.select("word", F.posexplode("weights").alias("topic", "weight"))
 
 
 def topic_trend(
@@ -62,7 +72,7 @@ def topic_trend(
     """Per group and topic: its ``top_words``, its ``share`` of the talk, and the tone around it.
 
     Each use of a word is split among the topics in proportion to the word's weights, and carries
-    the scores of its block. ``words`` sums those parts. Words outside all topics are ignored.
+    the scores of its block. ``words`` sums those parts. Topic ``UNASSIGNED`` has the rest.
     """
     part = F.col("weight") / F.sum("weight").over(Window.partitionBy("word"))
     names = (
@@ -73,11 +83,39 @@ def topic_trend(
     words = F.sum(F.col("part") * F.col("occurrences"))
     tones = {f"{name}_mean": F.sum(F.col("part") * F.col(s)) / words for name, s in SCORES.items()}
     share = F.col("words") / F.sum("words").over(Window.partitionBy(*by))
+    uses = word_counts(facts, by, sums=list(SCORES.values()))
     return (
-        word_counts(facts, by, sums=list(SCORES.values()))
-        .join(topic_words.withColumn("part", part), "word")
+        join_summary(uses, topic_words.withColumn("part", part), ["word"])
         .groupBy(*by, "topic")
         .agg(words.alias("words"), *[tone.alias(name) for name, tone in tones.items()])
         .join(names, "topic")
         .select(*by, "topic", "top_words", "words", share.alias("share"), *tones)
     )
+
+
+def _feature(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(FEATURES))
+
+
+def _expected_uses(
+    model: Broadcast, names: list[str], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Fit each block's mix of topics, and sum per feature how its uses divide among them."""
+    features, chances = model.value
+    row_of = np.full(FEATURES, -1)
+    row_of[features] = np.arange(len(features))
+    sums = np.zeros_like(chances)
+    for batch in batches:
+        for first in range(0, len(batch), _BLOCKS_AT_ONCE):
+            lists = batch["features"].slice(first, _BLOCKS_AT_ONCE)
+            rows = row_of[lists.flatten().to_numpy()]
+            owners = pc.list_parent_indices(lists).to_numpy()[rows >= 0]
+            _, starts, block = np.unique(owners, return_index=True, return_inverse=True)
+            likelihood = chances[rows[rows >= 0]]
+            parts = np.ones_like(likelihood)
+            for _ in range(_STEPS_PER_BLOCK):
+                parts = likelihood * np.add.reduceat(parts, starts)[block]
+                parts /= parts.sum(axis=1, keepdims=True)
+            np.add.at(sums, rows[rows >= 0], parts)
+    used = sums.any(axis=1)
+    yield pa.record_batch([features[used], *sums[used].T], ["feature", *names])

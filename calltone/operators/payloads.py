@@ -12,15 +12,22 @@ import warnings
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from calltone.functions.values import computed_once
-from calltone.vocabulary import CONTAINER_KEYS
+from calltone.vocabulary import CONTAINER_KEYS, UNKNOWN_SPEAKER
 
 _LIST_PATHS = {"list": "$", **{key: f"$.{key}" for key in CONTAINER_KEYS}}
 _ELEMENTS = "array<struct<speaker:variant,name:variant,text:variant,content:variant>>"
 _JSON_CONSTANT = r"[\[:,]\s*+(?:null|true|false)\s*+[,\]}]"
 _READERS = {"json": json.loads, "python": ast.literal_eval}
 _READER_ERRORS = (ValueError, SyntaxError, TypeError, OverflowError, MemoryError, RecursionError)
+# Well below the sizes at which Spark's JSON parser and its Variant type give up.
+_LARGE_JSON = 4_000_000
+_TURNS = pa.list_(pa.struct({"speaker": pa.string(), "text": pa.string()}))
+_REWRITTEN = pa.struct(
+    {"encoding": pa.string(), "json": pa.string(), "container": pa.string(), "turns": _TURNS}
+)
 
 
 def decode_payloads(transcripts: DataFrame, column: str = "structured_content") -> DataFrame:
@@ -28,23 +35,26 @@ def decode_payloads(transcripts: DataFrame, column: str = "structured_content")
 
     The encoding is 'json', 'python' (a Python literal), 'missing' or 'unreadable'. Spark itself
     reads JSON, and literals that differ from JSON only in their quotes. Just the rest goes to a
-    Python worker, to be rewritten as JSON.
+    Python worker, to be rewritten as JSON. A payload that is too large for a Variant is taken
+    apart there too: ``oversized`` then has its ``json``, ``container`` and resolved ``turns``.
     """
     text = F.col(column)
     is_rejected = F.isnull("_json") & F.isnull("_literal")
     encoding = (
         F.when(text.isNull() | (text == ""), "missing")
-        .when(F.isnull("payload"), "unreadable")
+        .when(F.isnull("payload") & F.isnull("oversized"), "unreadable")
         .when(F.isnotnull("_json"), "json")
         .when(F.isnotnull("_literal"), "python")
         .otherwise(F.col("_rewritten.encoding"))
     )
-    rewrite = F.arrow_udf(_rewrite_batch, "struct<encoding:string,json:string>")
+    rewrite = F.arrow_udf(_rewrite_batch, from_arrow_type(_REWRITTEN))
+    is_oversized = F.isnull("payload") & (F.octet_length("_rewritten.json") > _LARGE_JSON)
     return (
         transcripts.withColumn("_json", _parse_whole(text, single_quotes=False))
         .withColumn("_literal", F.when(F.isnull("_json"), _parse_plain_literal(text)))
         .withColumn("_rewritten", rewrite(F.when(is_rejected, text)))
         .withColumn("payload", F.coalesce("_json", "_literal", F.try_parse_json("_rewritten.json")))
+        .withColumn("oversized", F.when(is_oversized, F.col("_rewritten")))
         .withColumn("encoding", encoding)
         .drop("_json", "_literal", "_rewritten")
     )
@@ -56,13 +66,13 @@ def turn_list(payload: Column) -> Column:
     return F.coalesce(*lists)
 
 
-def container_name(payload: Column) -> Column:
-    """Where ``turn_list`` finds the list: 'list' for a bare one, else its key; or null."""
+def container_name() -> Column:
+    """Where a decoded payload has its list: 'list' for a bare one, else its key; or null."""
     names = [
-        F.when(F.try_variant_get(payload, path, "array<variant>").isNotNull(), name)
+        F.when(F.try_variant_get("payload", path, "array<variant>").isNotNull(), name)
         for name, path in _LIST_PATHS.items()
     ]
-    return F.coalesce(*names)
+    return F.coalesce(*names, "oversized.container")
 
 
 def is_string(value: Column) -> Column:
@@ -105,18 +115,36 @@ def _parse_plain_literal(text: Column) -> Column:
 def _rewrite_batch(texts: pa.Array) -> pa.Array:
     with warnings.catch_warnings(action="ignore", category=SyntaxWarning):
         rewritten = [_rewrite(text) for text in texts.to_pylist()]
-    return pa.array(rewritten, pa.struct({"encoding": pa.string(), "json": pa.string()}))
+    return pa.array(rewritten, _REWRITTEN)
 
 
-def _rewrite(text: str | None) -> tuple[str | None, str | None]:
+def _rewrite(text: str | None) -> dict:
     """The name of the first reader that accepts the text, and its value as strict JSON."""
-    if text:
-        for encoding, read in _READERS.items():
-            try:
-                return encoding, json.dumps(_json_safe(read(text)))
-            except _READER_ERRORS:
-                continue
-    return None, None
+    for encoding, read in _READERS.items() if text else ():
+        try:
+            value = _json_safe(read(text))
+            strict = json.dumps(value)
+        except _READER_ERRORS:
+            continue
+        parts = _take_apart(value) if len(strict) > _LARGE_JSON else {}
+        return {"encoding": encoding, "json": strict, **parts}
+    return {}
+
+
+def _take_apart(value: object) -> dict:
+    def resolve(turn: dict) -> dict:
+        speaker = turn.get("speaker") or turn.get("name") or UNKNOWN_SPEAKER
+        text = turn.get("text") or turn.get("content")
+        named = speaker if isinstance(speaker, str) else json.dumps(speaker, separators=(",", ":"))
+        spoken = text.encode(errors="replace") if isinstance(text, str) else None
+        return {"speaker": named.encode(errors="replace"), "text": spoken}
+
+    held = {key: value.get(key) for key in CONTAINER_KEYS} if isinstance(value, dict) else {}
+    for container, elements in {"list": value, **held}.items():
+        if isinstance(elements, list):
+            turns = [resolve(turn) if isinstance(turn, dict) else None for turn in elements]
+            return {"container": container, "turns": turns}
+    return {}
 
 
 def _json_safe(value: object) -> object:

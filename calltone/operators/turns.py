@@ -30,7 +30,7 @@ def explode_turns(transcripts: DataFrame) -> DataFrame:
         turns = F.transform(CONTENT, lambda turn: _resolve_nested(turn, content_type.elementType))
     else:
         transcripts = payloads.decode_payloads(transcripts, CONTENT)
-        turns = F.transform(payloads.turn_list(F.col("payload")), _resolve_decoded)
+        turns = decoded_turns()
     ids = ["transcript_id"] if "transcript_id" in transcripts.columns else []
     listed = transcripts.select(*ids, *CALL_FIELDS, F.posexplode(turns).alias("block_idx", "turn"))
     objects = listed.where(F.isnotnull("turn"))
@@ -39,21 +39,26 @@ def explode_turns(transcripts: DataFrame) -> DataFrame:
 
 def audit_payloads(transcripts: DataFrame) -> DataFrame:
     """Per serialised transcript: its encoding, where its list was, and how much of it is speech."""
-    payload = F.col("payload")
     spoken = F.filter("_turns", lambda turn: has_words(turn["text"]))
     return (
         payloads.decode_payloads(transcripts, CONTENT)
-        .withColumn("_turns", F.transform(payloads.turn_list(payload), _resolve_decoded))
+        .withColumn("_turns", decoded_turns())
         .select(
             "transcript_id",
             "encoding",
-            payloads.container_name(payload).alias("container"),
+            payloads.container_name().alias("container"),
             F.coalesce(F.array_size("_turns"), F.lit(0)).alias("elements"),
             F.coalesce(F.array_size(spoken), F.lit(0)).alias("turns"),
         )
     )
 
 
+def decoded_turns() -> Column:
+    """The speaker and text of each element of a decoded payload's list; null if it is no object."""
+    resolved = F.transform(payloads.turn_list(F.col("payload")), _resolve_decoded)
+    return F.coalesce("oversized.turns", resolved)
+
+
 def _resolve_nested(turn: Column, fields: StructType) -> Column:
     def first_filled(*names: str) -> Column:
         present = [turn[name] for name in names if name in fields.names]

@@ -14,15 +14,16 @@ _TURN_ID = ("transcript_id", "block_idx")
 def decode_payloads(spark: SparkSession, archive: str) -> DataFrame:
     """Every serialised payload as strict JSON, whatever syntax it came in; null if unreadable."""
     decoded = payloads.decode_payloads(inputs.text_table(spark, archive, "transcripts"))
-    return decoded.select("transcript_id", "encoding", F.to_json("payload").alias("payload"))
+    strict = F.coalesce(F.to_json("payload"), "oversized.json")
+    return decoded.select("transcript_id", "encoding", strict.alias("payload"))
 
 
 def unwrap_turns(spark: SparkSession, archive: str) -> DataFrame:
     """For each payload that has a list of turns, where it lies and how many objects it holds."""
     decoded = payloads.decode_payloads(inputs.text_table(spark, archive, "transcripts"))
-    container = payloads.container_name(F.col("payload")).alias("container")
-    objects = F.array_size(F.array_compact(payloads.turn_list(F.col("payload"))))
-    return decoded.select("transcript_id", container, objects.alias("objects"))
+    container = payloads.container_name().alias("container")
+    objects = F.array_size(F.array_compact(turns.decoded_turns())).alias("objects")
+    return decoded.select("transcript_id", container, objects).where(F.isnotnull("container"))
 
 
 def explode_turns(spark: SparkSession, archive: str) -> DataFrame:

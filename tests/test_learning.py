@@ -9,7 +9,7 @@ from pytest import approx
 from calltone import schemas
 from calltone.jobs import training
 from calltone.models.clusters import PROFILE, k_means
-from calltone.models.topics import learn_topics, topic_trend
+from calltone.models.topics import UNASSIGNED, learn_topics, topic_trend
 from calltone.plans.learning import company_tone_clusters
 from calltone.sources.archive import table_path
 from tests.builders import block, deliver, frame, numbered, tallies, values
@@ -111,7 +111,7 @@ def test_planted_themes_are_found_with_their_share_and_tone(spark):
         for quarter, label in plan
     ]
     facts = tallies(spark, [*blocks, block(clean_text=None), block(clean_text="revenue")])
-    topics = learn_topics(facts, topics=2, max_block_share=0.9, steps=1, passes=8)
+    topics = learn_topics(facts, topics=2, max_block_share=0.9, passes=8)
     table = topic_trend(facts, topics, shown_words=3)
     found = {
         (row.quarter, *sorted(row.top_words.split())): (row.share, row.finbert_mean)
@@ -122,3 +122,15 @@ def test_planted_themes_are_found_with_their_share_and_tone(spark):
         (1, "debt", "loan", "rate"): approx((0.25, -1), abs=0.1),
         (2, "debt", "loan", "rate"): approx((1, -1), abs=0.1),
     }
+
+
+def test_topics_account_for_every_word(spark):
+    texts = [" ".join(["always", *(f"w{n}x{k}" for k in range(300))]) for n in range(20)]
+    facts = tallies(spark, [block(clean_text=text) for text in texts])
+    words = dict(values(topic_trend(facts, learn_topics(facts, passes=1)), "topic", "words"))
+    assert words[UNASSIGNED] == 20 and sum(words.values()) == approx(20 * 301)
+
+
+def test_k_means_says_when_it_has_not_converged(spark, caplog):
+    k_means(frame(spark, "x double", [(0.1,), (0.9,)]), ["x"], 2, max_iterations=1)
+    assert "not converged" in caplog.text

@@ -105,3 +105,10 @@ def test_every_encoding_gives_the_same_turns(spark, calls):
     expected = turns_of(nested)
     assert turns_of(serialised(spark, map(repr, calls))) == expected
     assert turns_of(serialised(spark, [json.dumps({"content": c}) for c in calls])) == expected
+
+
+def test_a_turn_of_21_million_characters_is_decoded(spark):
+    turns = [{"speaker": "A", "text": "x" * 21_000_000}, 5, {"name": 7, "content": "short"}]
+    table = frame(spark, schemas.TRANSCRIPTS, [transcript(1, json.dumps({"blocks": turns}))])
+    spoken = extract_turns(table).selectExpr("block_idx", "speaker", "length(text)").collect()
+    assert spoken == [(0, "A", 21_000_000), (2, "7", 5)]
