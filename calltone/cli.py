@@ -3,6 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,17 +18,13 @@ from calltone.plans.catalog import QUERIES
 from calltone.session import build_session
 from calltone.sources.tables import InputError, read_table, require_apart, write_table
 from calltone.streaming import live, stages, upserts
-from calltone.streaming.runner import FILES_PER_COMMIT, Target, UntrackedOutputError
+from calltone.streaming.call_tables import BUCKETS
+from calltone.streaming.runner import BYTES_PER_COMMIT, Target, UntrackedOutputError
 
 log = logging.getLogger(__name__)
 
 Handler = Callable[[SparkSession, Namespace], object]
 
-_REPLACING_OUTPUTS = {
-    "latest-blocks": upserts.CurrentBlocks,
-    "live-metrics": upserts.role_section_table,
-    "live-trend": live.trend_table,
-}
 _OPTIONS = {
     "--source": dict(required=True, help="input table: Parquet, *.csv or *.jsonl"),
     "--output": dict(required=True, help="output folder"),
@@ -35,7 +32,11 @@ _OPTIONS = {
     "--archive": dict(required=True, help="folder with the standard tables"),
     "--save": dict(help="write the result to this folder instead of printing its first rows"),
     "--progress": dict(required=True, help="folder for the saved progress"),
-    "--files-per-commit": dict(type=int, default=FILES_PER_COMMIT, help="input files per commit"),
+    "--files-per-commit": dict(type=int, help="limit a commit by input files instead of bytes"),
+    "--bytes-per-commit": dict(type=int, default=BYTES_PER_COMMIT, help="input bytes per commit"),
+    "--rows-per-commit": dict(type=int, help="cut one finished input into commits of this size"),
+    "--max-commits": dict(type=int, help="stop after this many commits; the next run goes on"),
+    "--buckets": dict(type=int, default=BUCKETS, help="buckets of calls, fixed at the first run"),
     "--partitions": dict(type=int, help="shuffle and state partitions, fixed at the first run"),
     "--split": dict(default="train", help="the split of the data set to land"),
     "--nested": dict(action="store_true", help="the turns are nested, not serialised"),
@@ -53,14 +54,14 @@ _OPTIONS = {
     "--quarantine": dict(required=True, help="folder for rejected files and records"),
     "--strict": dict(action="store_true", help="fail on the first file that lacks a column"),
     "--table": dict(required=True, choices=exports.METRIC_TABLES),
-    "--of": dict(required=True, choices=_REPLACING_OUTPUTS, help="the job that keeps the source"),
     "--lesson": dict(required=True, choices=training.LESSONS),
     "--model": dict(required=True, help="folder for the trained weights"),
     "--holdout-year": dict(type=int, default=training.HOLDOUT_YEAR, help="first year not to learn"),
     "name": dict(choices=sorted(QUERIES), metavar="NAME", help="a query from the list below"),
 }
 # Of the options in a tuple, exactly one must be given.
-_TARGET = ["--output", "--progress", "--files-per-commit", "--partitions"]
+_COMMITS = ["--files-per-commit", "--bytes-per-commit", "--max-commits"]
+_TARGET = ["--output", "--progress", "--partitions", *_COMMITS]
 _LEMMAS = [("--word-forms", "--spacy")]
 _MODEL = [("--weights", "--onnx"), "--labels", "--max-length"]
 _SCORED = ["--lexicon-scored", "--classifier-scored"]
@@ -97,7 +98,7 @@ def blocks(spark: SparkSession, args: Namespace) -> None:
     stages.extract_blocks(spark, args.source, target, lemmatizer, args.nested, args.min_words)
 
 
-@command("--source", *_TARGET, *_LEMMAS)
+@command("--source", *_TARGET, "--buckets", *_LEMMAS)
 def latest_blocks(spark: SparkSession, args: Namespace) -> None:
     """Keep the blocks of only the latest delivery of each call."""
     lemmatizer = _lemmatizer(spark, args)
@@ -110,10 +111,14 @@ def score_lexicon(spark: SparkSession, args: Namespace) -> None:
     stages.score_with_lexicon(spark, args.source, _target(args), _lexicon(spark, args))
 
 
-@command("--source", *_TARGET, *_MODEL)
+@command("--source", *_TARGET, *_MODEL, "--rows-per-commit")
 def score_classifier(spark: SparkSession, args: Namespace) -> None:
     """Give new blocks a label and a confidence."""
-    stages.score_with_classifier(spark, args.source, _target(args), _model(spark, args))
+    target, model = _target(args), _model(spark, args)
+    if args.rows_per_commit:
+        stages.classify_in_parts(spark, args.source, target, model, args.rows_per_commit)
+    else:
+        stages.score_with_classifier(spark, args.source, target, model)
 
 
 @command(*_SCORED, *_MODEL)
@@ -172,7 +177,7 @@ def live_merge(spark: SparkSession, args: Namespace) -> None:
     live.merge_arriving_scores(spark, args.lexicon_scored, args.classifier_scored, _target(args))
 
 
-@command("--source", *_TARGET)
+@command("--source", *_TARGET, "--buckets")
 def live_metrics(spark: SparkSession, args: Namespace) -> None:
     """Refresh the role-and-section metrics of the calls that new blocks touch."""
     upserts.upsert_role_section_metrics(spark, args.source, _target(args))
@@ -190,10 +195,29 @@ def live_alerts(spark: SparkSession, args: Namespace) -> None:
     live.alert_on_negative_calls(spark, args.source, _target(args))
 
 
-@command("--of", "--source", "--output")
+@command("--source", *_TARGET, "--buckets", *_LEMMAS, "--lexicon", *_MODEL)
+def live_report(spark: SparkSession, args: Namespace) -> None:
+    """Keep the report's two tables current from arriving raw transcripts."""
+    resources = _lemmatizer(spark, args), _lexicon(spark, args), _model(spark, args)
+    upserts.keep_report_tables(spark, args.source, _target(args), *resources)
+
+
+@command("--source", "--output")
 def snapshot(spark: SparkSession, args: Namespace) -> None:
-    """Write the current rows of an output in which rows get replaced, as a plain table."""
-    _emit(_REPLACING_OUTPUTS[args.of](spark, args.source).read(), args.output, args.source)
+    """Write the current rows of a live trend as a plain table."""
+    _emit(live.trend_table(spark, args.source).read(), args.output, args.source)
+
+
+@command("--folder", "--save")
+def report(spark: SparkSession, args: Namespace) -> None:
+    """Report on each company quarter from the exports of a working folder."""
+    _emit(exports.report_from_exports(spark, args.folder), args.save, args.folder)
+
+
+@command(*_SCORED, "--folder")
+def take_over(spark: SparkSession, args: Namespace) -> None:
+    """Merge two scorers' stage files and export the call table."""
+    merging.take_over_stage_files(spark, args.lexicon_scored, args.classifier_scored, args.folder)
 
 
 @command("--lesson", "--source", "--model", "--output", "--holdout-year")
@@ -243,7 +267,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _target(args: Namespace) -> Target:
-    return Target(args.output, args.progress, args.files_per_commit, args.partitions)
+    return Target(**{f.name: getattr(args, f.name) for f in fields(Target) if f.name in args})
 
 
 def _lemmatizer(spark: SparkSession, args: Namespace) -> Lemmatizer:
@@ -258,7 +282,7 @@ def _lexicon(spark: SparkSession, args: Namespace) -> Lexicon:
 
 def _model(spark: SparkSession, args: Namespace) -> TextModel:
     if args.onnx:
-        return pretrained.onnx_model(*args.onnx, args.labels, args.max_length)
+        return pretrained.onnx_model(spark, *args.onnx, args.labels, args.max_length)
     weights = read_table(spark, args.weights, schemas.CLASSIFIER_WEIGHTS)
     return LinearModel(weights, args.labels, args.max_length)
 

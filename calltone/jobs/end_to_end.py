@@ -14,7 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from calltone import schemas
-from calltone.jobs.exports import METRIC_TABLES, publish_metrics
+from calltone.jobs.exports import METRIC_TABLES, export_path, publish_metrics, report_from_exports
 from calltone.jobs.landing import ingest_transcripts
 from calltone.operators.balance import spread
 from calltone.operators.classifier import TextModel, classify_blocks
@@ -58,7 +58,7 @@ def process_transcripts(
     scored = read_table(spark, score_stage.output, schemas.SCORED_BLOCK)
     log_size(scored, score_stage.output)
 
-    exports = {name: Location(spark, _export_path(folder, name)) for name in METRIC_TABLES}
+    exports = {name: Location(spark, export_path(folder, name)) for name in METRIC_TABLES}
     up_to_date = f"_from-{scoring.version}"
     stale = [name for name, export in exports.items() if not (export / up_to_date).exists()]
     if stale:
@@ -92,8 +92,10 @@ def process_feed(spark: SparkSession, feed: str, folder: str, assets: Assets) ->
     both_scores = assets.lexicon.score(classify_blocks(blocks, assets.model))
     scored = write_table(both_scores, f"{folder}/scored_blocks")
     name = "role_section_metrics"
-    return publish_metrics(block_facts(scored.data), _export_path(folder, name), name)
+    return publish_metrics(block_facts(scored.data), export_path(folder, name), name)
 
 
-def _export_path(folder: str, name: str) -> str:
-    return f"{folder}/exports/{name}.csv"
+def report_on_transcripts(spark: SparkSession, source: str, folder: str, assets: Assets) -> DataFrame:
+    """Run all stages, and then make the company report from their exports."""
+    process_transcripts(spark, source, folder, assets)
+    return report_from_exports(spark, folder)

@@ -11,11 +11,13 @@ from pyspark.sql.types import StructType
 from calltone import schemas
 from calltone.operators import metrics
 from calltone.operators.roles import ROLE, SECTION
+from calltone.reports.company import company_report
 from calltone.reports.overview import slicer_totals
-from calltone.reports.tallies import blocks_where, tally_blocks
+from calltone.reports.tallies import blocks_where, tally_blocks, tally_metrics
+from calltone.sources.scratch import materialize
 from calltone.sources.tables import (
+    CountedInputs,
     WrittenTable,
-    log_size,
     read_table,
     require_apart,
     write_csv,
@@ -50,9 +52,26 @@ METRIC_TABLES = {
 def export_metrics(spark: SparkSession, source: str, output: str, name: str) -> WrittenTable:
     """Aggregate stored scored blocks into one of ``METRIC_TABLES`` and export it."""
     require_apart(spark, output, source)
-    scored = read_table(spark, source, schemas.SCORED_BLOCK)
-    log_size(scored, source)
-    return publish_metrics(metrics.block_facts(scored), output, name)
+    inputs = CountedInputs(spark)
+    facts = metrics.block_facts(inputs.read(source, schemas.SCORED_BLOCK))
+    return inputs.report(publish_metrics(facts, output, name))
+
+
+def export_path(folder: str, name: str) -> str:
+    """Where a working folder keeps one of ``METRIC_TABLES``."""
+    return f"{folder}/exports/{name}.csv"
+
+
+def exported_tallies(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The tallies of an exported table; raises ``InputError`` if it or a column is missing."""
+    path, schema = export_path(folder, name), METRIC_TABLES[name].schema
+    return tally_metrics(read_table(spark, path, schema, keep_empty_text=True))
+
+
+def report_from_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The company report, from the call table and the role-and-section table of a folder alone."""
+    tables = [exported_tallies(spark, folder, n) for n in ("call_metrics_v2", "role_section_metrics")]
+    return company_report(*map(materialize, tables))
 
 
 def publish_metrics(facts: DataFrame, output: str, name: str) -> WrittenTable:

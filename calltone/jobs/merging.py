@@ -1,19 +1,21 @@
 """Merging the two scorers' stage tables, and filling the holes that make a merge lose rows."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from calltone import schemas
+from calltone.jobs.exports import export_metrics, export_path
 from calltone.operators import merge
 from calltone.operators.classifier import TextModel, classify_blocks
 from calltone.sources.filesystem import Location
 from calltone.sources.tables import (
+    CountedInputs,
     InputError,
     WrittenTable,
-    log_size,
     read_table,
     require_apart,
     save,
@@ -34,12 +36,21 @@ def merge_scores(
 ) -> WrittenTable:
     """Write the table of blocks with both scores. With ``once``, repeated blocks give one row."""
     require_apart(spark, output, lexicon_source, classifier_source)
-    lexicon_scored = read_table(spark, lexicon_source, schemas.LEXICON_SCORED)
-    classifier_scored = read_table(spark, classifier_source, schemas.CLASSIFIER_SCORED)
-    log_size(lexicon_scored, lexicon_source)
-    log_size(classifier_scored, classifier_source)
+    inputs = CountedInputs(spark)
+    lexicon_scored = inputs.read(lexicon_source, schemas.LEXICON_SCORED)
+    classifier_scored = inputs.read(classifier_source, schemas.CLASSIFIER_SCORED)
     combine = merge.merge_scores_once if once else merge.merge_scores
-    return write_table(combine(lexicon_scored, classifier_scored), output)
+    return inputs.report(write_table(combine(lexicon_scored, classifier_scored), output))
+
+
+def take_over_stage_files(
+    spark: SparkSession, lexicon_source: str, classifier_source: str, folder: str
+) -> WrittenTable:
+    """Merge two scorers' stage files into ``<folder>/scored_blocks``, and export the call table."""
+    require_apart(spark, folder, lexicon_source, classifier_source)
+    merged = merge_scores(spark, lexicon_source, classifier_source, f"{folder}/scored_blocks")
+    calls = export_metrics(spark, merged.path, export_path(folder, "call_metrics"), "call_metrics")
+    return replace(calls, rows_read={**merged.rows_read, **calls.rows_read})
 
 
 def catch_up_classifier(

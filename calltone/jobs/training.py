@@ -65,7 +65,7 @@ def learn(
     stored, known = F.col(lesson.target), F.col("known")
     is_early = F.coalesce(F.col("year") < holdout_year, F.lit(False))
     blocks = (
-        spread(read_table(spark, source, schemas.SCORED_BLOCKS))
+        spread(read_table(spark, source, schemas.SCORED_BLOCK))
         .where(has_words(F.col("clean_text")))
         .withColumn("known", F.when(stored.isin(*lesson.classes), stored))
         .withColumn("is_training", known.isNotNull() & is_early)
@@ -80,7 +80,8 @@ def learn(
         for name in lesson.classes
     ]
     labelled = predict(blocks, model).observe(held_out, *accuracy)
-    results = labelled.selectExpr("row_id", "is_training", *lesson.results)
+    keys = ["row_id"] if "row_id" in labelled.columns else [*schemas.CALL_FIELDS, "clean_text"]
+    results = labelled.selectExpr(*keys, "is_training", *lesson.results)
     training = Training(write_table(results, output).data, held_out.get)
     log.info("Held-out accuracy: %s", training.accuracy)
     return training

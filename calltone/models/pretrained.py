@@ -1,18 +1,20 @@
 """Running downloaded models over a text column.
 
-Model files are read by the executors, so they must lie on a shared mount or be sent along with
-``spark-submit --files``. The libraries that run them are optional and imported only there.
+Spark fetches the model files from any path that it can read and hands them to every executor. The
+libraries that run them are optional and imported only there.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from posixpath import basename
 from typing import Any
 
 import numpy as np
 import pandas as pd
+from pyspark import SparkFiles
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
@@ -64,6 +66,7 @@ class BatchModel:
 
 
 def onnx_model(
+    spark: SparkSession,
     model_file: str,
     tokenizer_file: str,
     labels: Sequence[str],
@@ -75,7 +78,9 @@ def onnx_model(
     The graph takes ``input_ids`` and, if it wants them, ``attention_mask`` and ``token_type_ids``.
     Its first output holds the logits.
     """
-    load = partial(_load_onnx, model_file, tokenizer_file, max_tokens)
+    for file in (model_file, tokenizer_file):
+        spark.sparkContext.addFile(file)
+    load = partial(_load_onnx, basename(model_file), basename(tokenizer_file), max_tokens)
     return BatchModel(tuple(labels), load, batch_size)
 
 
@@ -119,7 +124,7 @@ def _load_onnx(model_file: str, tokenizer_file: str, max_tokens: int) -> Predict
     import onnxruntime
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer = Tokenizer.from_file(SparkFiles.get(tokenizer_file))
     tokenizer.enable_truncation(max_tokens)
     if tokenizer.padding is None:
         tokenizer.enable_padding()
@@ -128,7 +133,7 @@ def _load_onnx(model_file: str, tokenizer_file: str, max_tokens: int) -> Predict
     options.intra_op_num_threads = 1
     available = onnxruntime.get_available_providers()
     providers = [p for p in ("CUDAExecutionProvider", "CPUExecutionProvider") if p in available]
-    session = onnxruntime.InferenceSession(model_file, options, providers)
+    session = onnxruntime.InferenceSession(SparkFiles.get(model_file), options, providers)
     parts = {"input_ids": "ids", "attention_mask": "attention_mask", "token_type_ids": "type_ids"}
 
     def predict(texts: list[str]) -> np.ndarray:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from calltone.sources.scratch import materialize
 
-# The most copies of a row that one task makes from a single input row.
-COPIES_PER_STEP = 64
+# A key with many rows on both sides is joined in cells of this many by this many.
+CELL_SIDE = 256
 # The largest table that is broadcast by choice, measured as JSON text.
 MAX_BROADCAST_BYTES = 64 * 2**20
 # The tighter limits for lookups, of which one job may broadcast several.
@@ -39,10 +39,10 @@ def join_summary(
     return rows.join(summary.repartition(F.xxhash64(*keys)), list(keys), how)
 
 
-def fits_broadcast(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+def fits_broadcast(rows: DataFrame, max_bytes: int | None = None) -> bool:
     """Measure whether a table is small enough to send to every executor."""
     size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= max_bytes
+    return (size or 0) <= (max_bytes or MAX_BROADCAST_BYTES)
 
 
 def as_lookup(table: DataFrame) -> DataFrame:
@@ -67,22 +67,34 @@ def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return join_summary(rows, wanted, keys.columns, "left_semi")
 
 
-def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Emit each row as often as its ``copies`` column says (at least once), and drop the column.
+def join_in_cells(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The inner join of two stored tables, in which a key may have many rows on both sides.
 
-    A row with many copies is first cut into small lots, which are dealt out to all tasks.
+    Adaptive execution judges a task by what it reads, and so misses a few rows that multiply.
+    Here the pairs of such a key form a grid, whose cells are dealt out to all tasks.
     """
-    count, step = F.col(copies), F.lit(COPIES_PER_STEP)
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    lots = rows.where(count > step)
-    # Cutting twice keeps the list of lots short even for billions of copies.
-    for size in (F.lit(COPIES_PER_STEP**3), step):
-        remaining = F.sequence(count, F.lit(1), -size)
-        lots = lots.withColumn(copies, F.explode(remaining))
-        lots = lots.withColumn(copies, F.least(count, size)).repartition(tasks)
-    return (
-        rows.where(count <= step)
-        .unionByName(lots)
-        .withColumn(copies, F.explode(F.sequence(F.lit(1), count)))
-        .drop(copies)
-    )
+    spark, keys = left.sparkSession, list(keys)
+    sides = left.select(*keys, F.lit(0).alias("side")).union(right.select(*keys, F.lit(1)))
+    counts = [F.count_if(F.col("side") == side) for side in (0, 1)]
+    shape = F.array(*[F.ceil(count / CELL_SIDE) for count in counts])
+    is_hot = counts[0].cast("double") * counts[1] > CELL_SIDE**2
+    grids = sides.groupBy(*keys).agg(F.when(is_hot, shape).alias("_bands"))
+    grids = materialize(grids.where(F.isnotnull("_bands")))
+    if grids.isEmpty():
+        return left.join(right, keys)
+    grids = as_lookup(grids)
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    def in_cells(rows: DataFrame, side: int) -> DataFrame:
+        own, other = (F.coalesce(F.col("_bands")[axis], F.lit(1)) for axis in (side, 1 - side))
+        return (
+            rows.withColumn("_draw", F.monotonically_increasing_id())
+            .join(grids, keys, "left")
+            .withColumn(f"_band{side}", F.pmod(F.xxhash64("_draw"), own))
+            .withColumn(f"_band{1 - side}", F.explode(F.sequence(F.lit(0), other - 1)))
+            .drop("_draw", "_bands")
+            .repartition(tasks, *keys, "_band0", "_band1")
+        )
+
+    paired = in_cells(left, 0).join(in_cells(right, 1), [*keys, "_band0", "_band1"])
+    return paired.drop("_band0", "_band1")

@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 
 from calltone.functions.keys import digest
 from calltone.functions.scores import score_or_zero
-from calltone.operators.balance import repeat_rows, restrict_to
-from calltone.schemas import BLOCK_FIELDS, CALL_FIELDS, CLASSIFIER_SCORE, SCORED_BLOCK
+from calltone.operators.balance import join_in_cells, restrict_to
+from calltone.schemas import (
+    BLOCK_FIELDS,
+    CALL_FIELDS,
+    CLASSIFIER_SCORE,
+    LEXICON_SCORED,
+    SCORED_BLOCK,
+)
 from calltone.vocabulary import LABELS
 
 BLOCK_ID = "_block_id"
@@ -24,16 +30,11 @@ def with_block_id(blocks: DataFrame) -> DataFrame:
 def merge_scores(lexicon_scored: DataFrame, classifier_scored: DataFrame) -> DataFrame:
     """The inner join of both results: m and n copies of a block give m times n rows.
 
-    The classifier's copies are counted before the join and multiplied out after it, so a much
-    repeated block costs the join no more than its rows, and its output is spread over all tasks.
+    The pairs of a much repeated block are spread over all tasks, whatever scores its copies have.
     """
-    labels = (
-        with_block_id(classifier_scored)
-        .groupBy(BLOCK_ID, *CLASSIFIER_SCORE.names)
-        .agg(F.count("*").alias("_copies"))
-    )
-    paired = with_block_id(lexicon_scored).join(labels, BLOCK_ID)
-    return repeat_rows(paired.select(*SCORED_BLOCK.names, "_copies"), "_copies")
+    labels = with_block_id(classifier_scored).select(BLOCK_ID, *CLASSIFIER_SCORE.names)
+    blocks = with_block_id(lexicon_scored).select(BLOCK_ID, *LEXICON_SCORED.names)
+    return join_in_cells(blocks, labels, [BLOCK_ID]).select(*SCORED_BLOCK.names)
 
 
 def merge_scores_once(lexicon_scored: DataFrame, classifier_scored: DataFrame) -> DataFrame:

@@ -42,10 +42,6 @@ FACT_COLUMNS = (
 # The prefix of each scorer's measures, and the column that holds its score for a block.
 SCORES = {"vader": "sentiment_vader", "finbert": "finbert_score"}
 
-# Spark's median keeps a counter for each distinct value of a group in one task. Four-decimal
-# scores have at most 20,001 values; beyond this many, medians are found slice by slice.
-MAX_DISTINCT_SCORES = 100_000
-
 
 def block_facts(scored_blocks: DataFrame, complete_calls_only: bool = True) -> DataFrame:
     """Make scored blocks ready for aggregation; Spark computes only the columns then used.
@@ -65,17 +61,19 @@ def block_facts(scored_blocks: DataFrame, complete_calls_only: bool = True) -> D
     )
 
 
-def role_metrics(facts: DataFrame, max_distinct_scores: int = MAX_DISTINCT_SCORES) -> DataFrame:
+def role_metrics(facts: DataFrame, sliced: bool = False) -> DataFrame:
     """Tone per call and stored role. Here ``blocks`` counts only the rows that have a text."""
     with_role = facts.where(F.isnotnull("speaker_role"))
-    return _with_median(with_role, ROLE_KEYS, F.count_if("has_text"), max_distinct_scores)
+    return _with_median(with_role, ROLE_KEYS, F.count_if("has_text"), sliced)
+
 
+def role_section_metrics(facts: DataFrame, sliced: bool = False) -> DataFrame:
+    """Tone per call, relabelled role and section.
 
-def role_section_metrics(
-    facts: DataFrame, max_distinct_scores: int = MAX_DISTINCT_SCORES
-) -> DataFrame:
-    """Tone per call, relabelled role and section."""
-    return _with_median(facts, ROLE_SECTION_KEYS, F.count("*"), max_distinct_scores)
+    Spark's median keeps a counter for each distinct value of a group, of which four-decimal scores
+    have at most 20,001. For unrounded scores in huge calls, ``sliced`` finds it slice by slice.
+    """
+    return _with_median(facts, ROLE_SECTION_KEYS, F.count("*"), sliced)
 
 
 def call_metrics(facts: DataFrame) -> DataFrame:
@@ -142,13 +140,10 @@ def _named(columns: dict[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def _with_median(
-    facts: DataFrame, keys: Sequence[str], size: Column, max_distinct_scores: int
-) -> DataFrame:
+def _with_median(facts: DataFrame, keys: Sequence[str], size: Column, sliced: bool) -> DataFrame:
     measures = {"blocks": size, **_measures()}
     groups = facts.groupBy(*keys)
-    distinct_scores = facts.agg(F.approx_count_distinct("sentiment_vader")).first()[0]
-    if distinct_scores <= max_distinct_scores:
+    if not sliced:
         table = groups.agg(*_named(measures), F.median("sentiment_vader").alias("median"))
     else:
         # Packed into one struct, the keys also match where one of them is null.

@@ -16,11 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from calltone.operators.balance import MAX_BROADCAST_BYTES, join_summary
+from calltone.operators.balance import MAX_BROADCAST_BYTES, fits_broadcast, join_summary
 from calltone.sources.scratch import materialize
 
 # The most entries that a word list may have to be broadcast: a few tens of megabytes.
 MAX_BROADCAST_WORDS = 500_000
+_COMMON_WORDS = 10_000
 
 _LETTERS_ONLY = bytes(code if "a" <= chr(code) <= "z" else ord(" ") for code in range(256))
 
@@ -53,11 +54,13 @@ class WordList:
         entries = self._entries.select("token", F.struct("*").alias("entry"))
         # Keying texts by content needs no row id and looks up repeated texts only once.
         keyed = materialize(rows.withColumn("_text_id", F.sha2(F.to_json(words), 256)))
-        found = (
+        tokens = (
             keyed.select("_text_id", words)
             .dropDuplicates(["_text_id"])
             .select("_text_id", F.posexplode(words).alias("place", "token"))
-            .join(entries, "token", "left")
+        )
+        found = (
+            _look_up(tokens, entries)
             .groupBy("_text_id")
             .agg(F.sort_array(F.collect_list(F.struct("place", "entry")))["entry"].alias(output))
         )
@@ -65,6 +68,16 @@ class WordList:
         return joined.withColumn(output, F.coalesce(output, F.array())).drop("_text_id")
 
 
+def _look_up(tokens: DataFrame, entries: DataFrame) -> DataFrame:
+    """A left join in which the commonest tokens are broadcast, so that the rest hold no hot key."""
+    commonest = tokens.groupBy("token").count().orderBy(F.desc("count"), "token").limit(_COMMON_WORDS)
+    common = materialize(commonest.select("token").join(entries, "token", "left"))
+    if not fits_broadcast(common):
+        return tokens.join(entries, "token", "left")
+    rare = tokens.join(F.broadcast(common.select("token")), "token", "left_anti")
+    return tokens.join(F.broadcast(common), "token").unionByName(rare.join(entries, "token", "left"))
+
+
 @dataclass(frozen=True)
 class WordBatch:
     """The words of a batch of texts, end to end; ``owner`` has the index of each word's text."""

@@ -4,8 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from calltone.jobs.exports import export_slicer_totals
 from calltone.operators.roles import ROLE, SECTION
-from calltone.plans.inputs import facts, tallies
-from calltone.reports import baselines, estimates, extremes, gaps, overview, selections, trends
+from calltone.plans.inputs import cells, facts, tallies
+from calltone.reports import (
+    baselines,
+    charts,
+    estimates,
+    extremes,
+    gaps,
+    overview,
+    selections,
+    trends,
+)
 from calltone.schemas import COMPANY_QUARTER, QUARTER
 from calltone.sources.archive import load, table_path
 from calltone.sources.scratch import scratch_folder
@@ -13,27 +22,32 @@ from calltone.sources.scratch import scratch_folder
 
 def slice_metrics(spark: SparkSession, archive: str) -> DataFrame:
     """The calls that pass each saved filter."""
-    return selections.selected_calls(tallies(spark, archive), _saved_filters(spark, archive))
+    return selections.selected_calls(cells(spark, archive), _saved_filters(spark, archive))
 
 
 def kpi_summary(spark: SparkSession, archive: str) -> DataFrame:
     """The headline figures for each saved filter."""
-    return selections.kpi_summary(tallies(spark, archive), _saved_filters(spark, archive))
+    return selections.kpi_summary(cells(spark, archive), _saved_filters(spark, archive))
+
+
+def overview_charts(spark: SparkSession, archive: str) -> DataFrame:
+    """The trend, role and section charts for each saved filter and sentiment bucket."""
+    return charts.overview_charts(cells(spark, archive), _saved_filters(spark, archive))
 
 
 def role_gap_diagnostics(spark: SparkSession, archive: str) -> DataFrame:
     """For each saved filter, the pooled role gaps, their percentile and a badge."""
-    return selections.role_gap_diagnostics(tallies(spark, archive), _saved_filters(spark, archive))
+    return selections.role_gap_diagnostics(cells(spark, archive), _saved_filters(spark, archive))
 
 
 def baseline_diagnostics(spark: SparkSession, archive: str) -> DataFrame:
     """For each saved filter, the label mix and net tone against the companies' own norm."""
-    return selections.baseline_diagnostics(tallies(spark, archive), _saved_filters(spark, archive))
+    return selections.baseline_diagnostics(cells(spark, archive), _saved_filters(spark, archive))
 
 
 def selection_extremes(spark: SparkSession, archive: str) -> DataFrame:
     """The best and the worst call that pass each saved filter."""
-    return selections.selected_extremes(tallies(spark, archive), _saved_filters(spark, archive))
+    return selections.selected_extremes(cells(spark, archive), _saved_filters(spark, archive))
 
 
 def slicer_totals(spark: SparkSession, archive: str) -> DataFrame:
@@ -44,72 +58,72 @@ def slicer_totals(spark: SparkSession, archive: str) -> DataFrame:
 
 def call_key(spark: SparkSession, archive: str) -> DataFrame:
     """Every call's trace id, and how many calls share it."""
-    return extremes.call_keys(tallies(spark, archive))
+    return extremes.call_keys(cells(spark, archive))
 
 
 def sentiment_trend(spark: SparkSession, archive: str) -> DataFrame:
     """Tone by fiscal quarter, per company and over all of them."""
-    return trends.sentiment_trend(tallies(spark, archive))
+    return trends.sentiment_trend(cells(spark, archive))
 
 
 def role_comparison(spark: SparkSession, archive: str) -> DataFrame:
     """The tone of each role at each company."""
-    return overview.headline(tallies(spark, archive), ["symbol", ROLE])
+    return overview.headline(cells(spark, archive), ["symbol", ROLE])
 
 
 def section_comparison(spark: SparkSession, archive: str) -> DataFrame:
     """Per company and year, the shift in tone from prepared remarks to Q&A."""
-    return gaps.section_comparison(tallies(spark, archive), ["symbol", "year"])
+    return gaps.section_comparison(cells(spark, archive), ["symbol", "year"])
 
 
 def sentiment_mix(spark: SparkSession, archive: str) -> DataFrame:
     """The three label shares per fiscal quarter and section."""
-    return overview.sentiment_mix(tallies(spark, archive), [*QUARTER, SECTION])
+    return overview.sentiment_mix(cells(spark, archive), [*QUARTER, SECTION])
 
 
 def context_role_gap(spark: SparkSession, archive: str) -> DataFrame:
     """Per company and year, management's tone minus the analysts', pooling all calls."""
-    return gaps.context_role_gap(tallies(spark, archive), ["symbol", "year"])
+    return gaps.context_role_gap(cells(spark, archive), ["symbol", "year"])
 
 
 def role_insights(spark: SparkSession, archive: str) -> DataFrame:
     """Each role's tone against that of all roles in the same company quarter."""
-    return gaps.role_insights(tallies(spark, archive), COMPANY_QUARTER)
+    return gaps.role_insights(cells(spark, archive), COMPANY_QUARTER)
 
 
 def gap_percentile(spark: SparkSession, archive: str) -> DataFrame:
     """Every call's role gaps, ranked exactly among all calls."""
-    return gaps.gap_percentile(tallies(spark, archive))
+    return gaps.gap_percentile(cells(spark, archive))
 
 
 def mix_vs_baseline(spark: SparkSession, archive: str) -> DataFrame:
     """Each company quarter's label mix against the company's all-time mix."""
-    return baselines.mix_vs_baseline(tallies(spark, archive))
+    return baselines.mix_vs_baseline(cells(spark, archive))
 
 
 def tone_vs_company(spark: SparkSession, archive: str) -> DataFrame:
     """Each call's net tone against its company's."""
-    return baselines.tone_vs_company(tallies(spark, archive))
+    return baselines.tone_vs_company(cells(spark, archive))
 
 
 def qoq_momentum(spark: SparkSession, archive: str) -> DataFrame:
     """Each company's change in both scores from the previous fiscal quarter."""
-    return trends.momentum(tallies(spark, archive))
+    return trends.momentum(cells(spark, archive))
 
 
 def quarter_momentum_overview(spark: SparkSession, archive: str) -> DataFrame:
     """Per fiscal quarter over all companies: change, volume, label mix, extreme calls, badge."""
-    return trends.momentum_overview(tallies(spark, archive))
+    return trends.momentum_overview(cells(spark, archive))
 
 
 def call_extremes(spark: SparkSession, archive: str) -> DataFrame:
     """The best and the worst call of every fiscal quarter."""
-    return extremes.call_extremes(tallies(spark, archive), QUARTER)
+    return extremes.call_extremes(cells(spark, archive), QUARTER)
 
 
 def confidence_badge(spark: SparkSession, archive: str) -> DataFrame:
     """How far each company's figures can be trusted."""
-    return overview.badges(tallies(spark, archive), ["symbol"])
+    return overview.badges(cells(spark, archive), ["symbol"])
 
 
 def approx_score_quantiles(spark: SparkSession, archive: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from calltone.operators.balance import spread
 from calltone.operators.roles import ROLE
-from calltone.plans.inputs import facts, lexicon, tallies, text_table
+from calltone.plans.inputs import facts, lexicon, scored, tallies, text_table
 from calltone.reports import agreement, gaps, wording
 from calltone.schemas import COMPANY_QUARTER, QUARTER
-from calltone.sources.archive import load
 
 
 def gap_coverage(spark: SparkSession, archive: str) -> DataFrame:
@@ -16,7 +16,7 @@ def gap_coverage(spark: SparkSession, archive: str) -> DataFrame:
 
 def label_order_check(spark: SparkSession, archive: str) -> DataFrame:
     """Which reading of the three stored labels agrees best with the lexicon."""
-    return agreement.label_order_check(load(spark, archive, "scored_blocks"))
+    return agreement.label_order_check(scored(spark, archive))
 
 
 def model_correlation(spark: SparkSession, archive: str) -> DataFrame:
@@ -37,4 +37,4 @@ def tone_driver_words(spark: SparkSession, archive: str) -> DataFrame:
 
 def approx_frequent_words(spark: SparkSession, archive: str) -> DataFrame:
     """The words that dominate negative, neutral and positive passages."""
-    return wording.frequent_words(text_table(spark, archive, "scored_blocks"))
+    return wording.frequent_words(spread(scored(spark, archive)))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from calltone.jobs.end_to_end import Assets
+from calltone.jobs.exports import export_path, exported_tallies
 from calltone.models.linear import LinearModel
 from calltone.operators.balance import spread
 from calltone.operators.cleaning import TableLemmatizer
@@ -10,7 +11,10 @@ from calltone.operators.lexicon import Lexicon
 from calltone.operators.metrics import block_facts
 from calltone.operators.turns import extract_turns
 from calltone.reports.tallies import tally_blocks
-from calltone.sources.archive import load
+from calltone.schemas import SCORED_BLOCK
+from calltone.sources.archive import load, table_path
+from calltone.sources.filesystem import Location
+from calltone.sources.tables import read_table
 from calltone.vocabulary import LABELS
 
 
@@ -24,14 +28,29 @@ def feed_turns(spark: SparkSession, archive: str) -> DataFrame:
     return extract_turns(text_table(spark, archive, "transcript_feed"))
 
 
+def scored(spark: SparkSession, archive: str) -> DataFrame:
+    """The scored blocks of an archive or of a working folder. They need no ``row_id``."""
+    staged = f"{archive}/scored_blocks"
+    path = staged if Location(spark, staged).exists() else table_path(archive, "scored_blocks")
+    return read_table(spark, path, SCORED_BLOCK)
+
+
 def facts(spark: SparkSession, archive: str) -> DataFrame:
     """The scored blocks, ready for aggregation."""
-    return block_facts(load(spark, archive, "scored_blocks"))
+    return block_facts(scored(spark, archive))
 
 
 def tallies(spark: SparkSession, archive: str) -> DataFrame:
     """The scored blocks as tallies."""
-    return tally_blocks(load(spark, archive, "scored_blocks"))
+    return tally_blocks(scored(spark, archive))
+
+
+def cells(spark: SparkSession, archive: str) -> DataFrame:
+    """Tallies for a report that needs no single block: from the small export, if there is one."""
+    name = "role_section_metrics"
+    if Location(spark, export_path(archive, name)).exists():
+        return exported_tallies(spark, archive, name)
+    return tallies(spark, archive)
 
 
 def lemmatizer(spark: SparkSession, archive: str) -> TableLemmatizer:

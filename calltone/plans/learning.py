@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from calltone.jobs import training
 from calltone.models import topics
 from calltone.models.clusters import company_clusters
+from calltone.operators.balance import spread
 from calltone.operators.metrics import block_facts
-from calltone.plans.inputs import tallies, text_table
+from calltone.plans.inputs import scored, tallies
 from calltone.reports.wording import domain_lexicon
 from calltone.sources.archive import load, table_path
 from calltone.sources.scratch import scratch_folder
@@ -24,7 +25,7 @@ def learn_speaker_roles(spark: SparkSession, archive: str) -> DataFrame:
 
 def learn_domain_lexicon(spark: SparkSession, archive: str) -> DataFrame:
     """Word ratings derived from the stored labels, beside those of the general lexicon."""
-    blocks = text_table(spark, archive, "scored_blocks")
+    blocks = spread(scored(spark, archive))
     return domain_lexicon(blocks, load(spark, archive, "tone_lexicon"))
 
 
@@ -35,7 +36,7 @@ def company_tone_clusters(spark: SparkSession, archive: str) -> DataFrame:
 
 def narrative_topics(spark: SparkSession, archive: str) -> DataFrame:
     """The themes of the calls, with each theme's share and tone per fiscal quarter."""
-    blocks = text_table(spark, archive, "scored_blocks")
+    blocks = spread(scored(spark, archive))
     return topics.topic_trend(block_facts(blocks), topics.learn_topics(blocks))
 
 

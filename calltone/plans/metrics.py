@@ -49,6 +49,12 @@ def transcripts_to_call_metrics(spark: SparkSession, archive: str) -> DataFrame:
     return tables["call_metrics"].join(relabelled_gaps, list(CALL_FIELDS))
 
 
+def transcripts_to_company_report(spark: SparkSession, archive: str) -> DataFrame:
+    """All stages from the raw transcripts, and from their exports the report per company quarter."""
+    source, folder = table_path(archive, "transcripts"), scratch_folder(spark, "report")
+    return end_to_end.report_on_transcripts(spark, source, folder, inputs.assets(spark, archive))
+
+
 def feed_to_role_section_metrics(spark: SparkSession, archive: str) -> DataFrame:
     """All stages from the nested feed to the role-and-section table."""
     feed, folder = table_path(archive, "transcript_feed"), scratch_folder(spark, "feed")

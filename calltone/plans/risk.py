@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from calltone.operators.roles import management_only
-from calltone.plans.inputs import facts, tallies
+from calltone.plans.inputs import cells, facts, tallies
 from calltone.reports import analysts, baselines, extremes, gaps, trends, wording
+from calltone.reports.tallies import tally_blocks
+from calltone.sources.archive import load
 
 
 def review_queue(spark: SparkSession, archive: str) -> DataFrame:
     """The 20 company quarters with the biggest well-evidenced swings, and their worst calls."""
-    return trends.review_queue(tallies(spark, archive))
+    return trends.review_queue(cells(spark, archive))
 
 
 def unusually_negative_calls(spark: SparkSession, archive: str) -> DataFrame:
@@ -19,17 +21,17 @@ def unusually_negative_calls(spark: SparkSession, archive: str) -> DataFrame:
 
 def qa_pressure_calls(spark: SparkSession, archive: str) -> DataFrame:
     """Calls whose prepared remarks are upbeat while the Q&A is not."""
-    return gaps.qa_pressure_calls(tallies(spark, archive))
+    return gaps.qa_pressure_calls(cells(spark, archive))
 
 
 def worst_call_evidence(spark: SparkSession, archive: str) -> DataFrame:
     """The three most negative passages of each company's worst call."""
-    return extremes.worst_call_evidence(tallies(spark, archive))
+    return extremes.worst_call_evidence(tally_blocks(load(spark, archive, "scored_blocks")))
 
 
 def tone_decline_streaks(spark: SparkSession, archive: str) -> DataFrame:
     """Runs of consecutive quarters in which a company's tone kept falling."""
-    return trends.decline_streaks(tallies(spark, archive))
+    return trends.decline_streaks(cells(spark, archive))
 
 
 def hedging_trend(spark: SparkSession, archive: str) -> DataFrame:

@@ -1,14 +1,19 @@
 """Queries that score blocks, and that merge or import scores."""
 
+import math
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from calltone.jobs import landing, merging
 from calltone.operators.csv_deliveries import quarantine, read_records
 from calltone.operators.merge import reconcile
 from calltone.plans import inputs
+from calltone.schemas import CLASSIFIER_SCORE
 from calltone.sources.archive import load, table_path
 from calltone.sources.scratch import scratch_folder
-from calltone.sources.tables import write_csv
+from calltone.sources.tables import COMMIT_ID, write_csv
 from calltone.streaming import stages
 from calltone.streaming.runner import Target
 
@@ -29,6 +34,18 @@ def score_classifier(spark: SparkSession, archive: str) -> DataFrame:
     return stages.score_with_classifier(spark, source, target, model).data
 
 
+def resume_within_file(spark: SparkSession, archive: str) -> DataFrame:
+    """The classifier stage over one file, stopped after two of its quarters and then resumed."""
+    target = Target.under(scratch_folder(spark, "classifier"), "scored")
+    source, model = table_path(archive, "clean_blocks"), inputs.classifier(spark, archive)
+    quarter = max(1, math.ceil(load(spark, archive, "clean_blocks").count() / 4))
+    first = stages.classify_in_parts(spark, source, replace(target, max_commits=2), model, quarter)
+    run_no = F.when(F.col(COMMIT_ID).isin(first.table.commits()), 1).otherwise(2).alias("run_no")
+    table = stages.classify_in_parts(spark, source, target, model, quarter).table
+    commit_no = (F.col(COMMIT_ID) + 1).cast("int").alias("commit_no")
+    return table.scan(table.commits()).select("row_id", *CLASSIFIER_SCORE.names, commit_no, run_no)
+
+
 def merge_scores(spark: SparkSession, archive: str) -> DataFrame:
     """Both scorers' results side by side, one row per matching pair."""
     return _merge(spark, archive, once=False)

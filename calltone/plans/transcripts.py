@@ -43,8 +43,8 @@ def clean_turn_text(spark: SparkSession, archive: str) -> DataFrame:
     return cleaning.clean_turns(spoken, inputs.lemmatizer(spark, archive)).select(*_CLEANED)
 
 
-def lemmatize_in_context(spark: SparkSession, archive: str) -> DataFrame:
-    """Each turn of the feed as lemmas that depend on whether a word serves as a verb."""
+def lemmatize_by_determiner(spark: SparkSession, archive: str) -> DataFrame:
+    """Each turn of the feed as lemmas, but with a participle after a determiner left as it is."""
     spoken = inputs.feed_turns(spark, archive)
     lemmatizer = cleaning.TableLemmatizer(load(spark, archive, "word_forms"), DETERMINERS)
     return cleaning.clean_turns(spoken, lemmatizer).select(*_CLEANED)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from calltone.functions.scores import confidence_badge
-from calltone.operators.balance import join_summary
+from calltone.operators.balance import fits_broadcast, join_summary
 from calltone.operators.metrics import ROLE_SECTION_KEYS
 from calltone.operators.ranking import standings, with_standing
 from calltone.operators.roles import ROLE, SECTION
@@ -21,6 +21,7 @@ from calltone.schemas import CALL_FIELDS
 from calltone.sources.scratch import materialize
 
 SELECTION = "selection_id"
+_LANES = 64
 _PICK_LISTS = {
     "year": "pick_years",
     "quarter": "pick_quarters",
@@ -42,24 +43,31 @@ def apply_selections(
     """Each row of ``cells`` once for every selection that it passes, with ``selection_id``.
 
     This is an equi-join: a row meets only the selections that name its company or name none.
-    Spark broadcasts the selections while their stored size allows it.
-    Slicers in ``ignore`` (year, quarter, section or role) are not tested.
+    Selections are broadcast if they measure small. Else those that name none are dealt to many
+    lanes, so that they make no hot key. Slicers in ``ignore`` (year, quarter, section or role)
+    drop no row; ``passes_all`` tells whether it meets them too.
     """
 
     def company(symbol: Column) -> Column:
         return F.concat(F.lit("="), symbol)
 
-    any_company = F.lit("*")
-    wanted = F.when(_allows_all("pick_symbols"), F.array(any_company)).otherwise(
+    is_small = fits_broadcast(selections)
+    lanes = 1 if is_small else _LANES
+    wanted = F.when(_allows_all("pick_symbols"), F.lit(list(map(str, range(lanes))))).otherwise(
         F.transform(F.array_distinct("pick_symbols"), company)
     )
     routes = selections.select(SELECTION, *_PICK_LISTS.values(), F.explode(wanted).alias("_route"))
-    offered = F.explode(F.array(company(F.col("symbol")), any_company))
-    paired = cells.withColumn("_route", offered).join(routes, "_route")
+    lane = F.pmod(F.xxhash64(*CALL_FIELDS), F.lit(lanes)).cast("string")
+    offered = cells.withColumn("_route", F.explode(F.array(company(F.col("symbol")), lane)))
+    paired = offered.join(F.broadcast(routes) if is_small else routes, "_route")
+    passes_all = F.lit(True)
     for slicer, picks in _PICK_LISTS.items():
-        if slicer not in ignore:
-            paired = paired.where(_allows_all(picks) | F.array_contains(picks, F.col(slicer)))
-    return paired.select(SELECTION, *cells.columns)
+        passes = _allows_all(picks) | F.array_contains(picks, F.col(slicer)).eqNullSafe(True)
+        if slicer in ignore:
+            passes_all &= passes
+        else:
+            paired = paired.where(passes)
+    return paired.select(SELECTION, *cells.columns, passes_all.alias("passes_all"))
 
 
 def selected_calls(tallies: DataFrame, selections: DataFrame) -> DataFrame:

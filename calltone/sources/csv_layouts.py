@@ -1,0 +1,69 @@
+"""Headed CSV files that need not agree in their column order or their line ends."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+# RFC 4180 with a header: inner quotes are doubled, padding is data, null is an empty field.
+DIALECT = {
+    "header": "true",
+    "escape": '"',
+    # Spark's default for this is NUL, which would then vanish from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    # With any other line end, the reader would rewrite carriage returns inside quoted fields.
+    "lineSep": "\n",
+}
+# A record with too few or too many fields is an error; it is never padded or cut.
+STRICT = {**DIALECT, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The files that have one and the same header line, and their columns as Spark sees them."""
+
+    files: list[str]
+    stored: StructType
+    has_crlf: bool
+
+    @property
+    def names(self) -> list[str]:
+        return [name.removesuffix("\r") for name in self.stored.names]
+
+    def tidy(self, records: DataFrame) -> DataFrame:
+        """Take the carriage return of a CRLF line end off the last column."""
+        if not self.has_crlf:
+            return records
+        value = F.regexp_replace(F.col(f"`{self.names[-1]}`"), r"\r\z", "")
+        return records.toDF(*self.names).withColumn(self.names[-1], F.nullif(value, F.lit("")))
+
+
+def find_layouts(spark: SparkSession, path: str, required: Sequence[str]) -> list[Layout]:
+    """Group the files by header. All that lack a required column make one group."""
+    line = F.col("value")
+    names = F.split(F.translate(line, '"\r\N{BYTE ORDER MARK}', ""), ",")
+    is_header = line.contains(required[0]) & (F.size(F.array_except(F.lit(required), names)) == 0)
+    headers = F.collect_list(F.when(is_header, F.struct("place", line)))
+    groups = (
+        spark.read.text(path, lineSep="\n")
+        .select("_metadata.file_path", line, F.monotonically_increasing_id().alias("place"))
+        .groupBy("file_path")
+        .agg(F.array_min(headers)["value"].alias("header"))
+        .groupBy("header")
+        .agg(F.sort_array(F.collect_list("file_path")).alias("files"))
+    )
+    layouts = []
+    # This holds no more than the list of files, which Spark has in memory as well.
+    for header, uris in sorted(groups.collect(), key=lambda group: group.files):
+        files = list(map(unquote, uris))
+        stored = spark.read.load(files[0], "csv", **STRICT).schema
+        layouts.append(Layout(files, stored, (header or "").endswith("\r")))
+    return layouts

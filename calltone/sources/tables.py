@@ -7,15 +7,23 @@ A table is a file or a folder of files. Its format follows from the end of its n
 import logging
 import re
 import uuid
-from collections.abc import Iterable
-from dataclasses import dataclass
-from urllib.parse import unquote
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    DoubleType,
+    IntegralType,
+    StringType,
+    StructType,
+    TimestampType,
+)
 
 from calltone.functions.csv_text import parse_field
+from calltone.sources.csv_layouts import DIALECT, STRICT, Layout, find_layouts
 from calltone.sources.editions import begin_edition
 from calltone.sources.filesystem import Location
 
@@ -25,20 +33,11 @@ log = logging.getLogger(__name__)
 COMMIT_ID = "commit_id"
 # The file that Spark writes last into a folder.
 COMPLETE = "_SUCCESS"
+# The partition column of tables in which calls get replaced, and the marks around each commit.
+CALL_BUCKET = "call_bucket"
+BEGUN, FINISHED = "_begun-", "_finished-"
 
-# RFC 4180 with a header: inner quotes are doubled, padding is data, null is an empty field.
-_CSV_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    # Spark's default for this is NUL, which would then vanish from quoted fields.
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-}
-# A fixed line end stops the reader from rewriting carriage returns inside quoted fields.
-_EXPORT_DIALECT = {**_CSV_DIALECT, "lineSep": "\n"}
-_READ_OPTIONS = {"csv": {**_CSV_DIALECT, "multiLine": "true", "enforceSchema": "false"}}
+_READ_OPTIONS = {"csv": STRICT, "json": {"mode": "FAILFAST"}}
 _FORMATS = {"csv": "csv", "json": "json", "jsonl": "json"}
 
 
@@ -53,6 +52,7 @@ class WrittenTable:
     path: str
     rows: int
     data: DataFrame
+    rows_read: Mapping[str, int] = field(default_factory=dict)
 
     @property
     def columns(self) -> int:
@@ -79,30 +79,67 @@ def require_apart(spark: SparkSession, output: str, *others: str) -> None:
             raise InputError(f"The output {output} overlaps {other}")
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table, giving the columns of ``schema`` their declared types and keeping the rest.
+class CountedInputs:
+    """Reads the inputs of a job, and counts their rows while the job scans them anyway."""
 
-    Raises ``InputError`` at once if the table or a declared column is missing. Spark alone would
-    fill such a column with nulls.
-    """
-    kind, stored = _inspect(spark, path, schema)
-    return _conform(spark.read.load(path, kind, stored, **_READ_OPTIONS.get(kind, {})), schema)
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._inputs: dict[str, tuple[DataFrame, Observation]] = {}
+
+    def read(self, path: str, schema: StructType) -> DataFrame:
+        """Like ``read_table``."""
+        table, counter = self._inputs[path] = read_table(self._spark, path, schema), Observation()
+        return table.observe(counter, F.count("*").alias("rows"))
+
+    def report(self, result: WrittenTable) -> WrittenTable:
+        """Log the rows of each input, and add them to what the job has written from them."""
+        # Once Spark sees that the result is empty, it drops the scans and their counts.
+        rows_read = {
+            path: counter.get["rows"] if result.rows else table.count()
+            for path, (table, counter) in self._inputs.items()
+        }
+        log.info("Rows read: %s", rows_read)
+        return replace(result, rows_read=rows_read)
 
 
-def stream_table(
-    spark: SparkSession, path: str, schema: StructType, files_per_commit: int
+def read_table(
+    spark: SparkSession, path: str, schema: StructType, keep_empty_text: bool = False
 ) -> DataFrame:
-    """Like ``read_table``, as a stream of the files that arrive in the table."""
-    kind, stored = _inspect(spark, path, schema)
+    """Read a table, giving the columns of ``schema`` their declared types and keeping the rest.
+
+    Raises ``InputError`` at once if the table or a declared column is missing. Spark alone would
+    fill such a column with nulls. CSV files are matched by header name, each for itself, and an
+    empty field is null; with ``keep_empty_text``, a quoted one is ''. A broken record is an error.
+    """
+    kind = _complete_format(spark, path)
+    if kind != "csv":
+        stored = _scan_schema(spark, path, kind, schema)
+        return _conform(spark.read.load(path, kind, stored, **_READ_OPTIONS.get(kind, {})), schema)
+    options = {**STRICT, "nullValue": uuid.uuid4().hex if keep_empty_text else ""}
+    parts = [
+        layout.tidy(spark.read.load(layout.files, kind, layout.stored, **options))
+        for layout in _checked_layouts(spark, path, schema)
+    ]
+    return _conform(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts), schema)
+
+
+def stream_table(spark: SparkSession, path: str, schema: StructType, **limits: int) -> DataFrame:
+    """Like ``read_table``, as a stream of arriving files, under Spark's limits per trigger."""
+    kind, layout = _complete_format(spark, path), None
+    if kind == "csv":
+        layout, *others = _checked_layouts(spark, path, schema)
+        if others:
+            raise InputError(f"The files of the stream {path} differ in their header lines")
+    stored = layout.stored if layout else _scan_schema(spark, path, kind, schema)
     source = Location(spark, path)
     if source.is_file():
         # A file stream wants a folder or a pattern; this pattern matches just the one file.
         folder, _, name = source.uri.rpartition("/")
         path = folder + "/{" + re.sub(r"([\\*?\[\]{},])", r"\\\1", name) + "}"
     # By default Spark would skip a file that is dated a week before the newest one.
-    limits = {"maxFilesPerTrigger": files_per_commit, "maxFileAge": "36500d"}
-    options = {**_READ_OPTIONS.get(kind, {}), **limits}
-    return _conform(spark.readStream.load(path, kind, stored, **options), schema)
+    options = {**_READ_OPTIONS.get(kind, {}), **limits, "maxFileAge": "36500d"}
+    arrivals = spark.readStream.load(path, kind, stored, **options)
+    return _conform(layout.tidy(arrivals) if layout else arrivals, schema)
 
 
 def write_table(rows: DataFrame, path: str) -> WrittenTable:
@@ -122,14 +159,14 @@ def write_csv(rows: DataFrame, path: str, keep_empty_text: bool = True) -> Writt
     ``keep_empty_text`` it is written like null.
     """
     empty_text = '""' if keep_empty_text else ""
-    count = save(rows, path, "csv", "overwrite", emptyValue=empty_text, **_EXPORT_DIALECT)
+    count = save(rows, path, "csv", "overwrite", emptyValue=empty_text, **DIALECT)
     return _finish(path, count, read_written_csv(rows.sparkSession, path, rows.schema))
 
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read exactly what ``write_csv`` wrote; a record that does not fit is an error."""
     # Spark tells "" from an empty field only if null goes by a name that no value has.
-    reader = spark.read.options(multiLine=True, nullValue=uuid.uuid4().hex, **_EXPORT_DIALECT)
+    reader = spark.read.options(multiLine=True, nullValue=uuid.uuid4().hex, **DIALECT)
     return reader.csv(path, schema, mode="FAILFAST")
 
 
@@ -157,47 +194,55 @@ def _format_of(path: str) -> str:
     return _FORMATS.get(path.rstrip("/").rpartition(".")[2].lower(), "parquet")
 
 
-def _inspect(spark: SparkSession, path: str, schema: StructType) -> tuple[str, StructType]:
-    """Check a table against ``schema``; return its format and the schema to scan it with."""
+def _complete_format(spark: SparkSession, path: str) -> str:
+    """The format of a table, which has to exist and be in no commit's middle."""
     table = Location(spark, path)
     if table.is_empty():
         raise InputError(f"The input {path} is missing")
-    commits = table.count(f"{COMMIT_ID}=*")
-    if commits and commits > table.count(f"{COMMIT_ID}=*/{COMPLETE}"):
+    begun = table.count(f"{{{COMMIT_ID}=,{BEGUN}}}*")
+    if begun and begun > table.count(f"{COMMIT_ID}=*/{COMPLETE}") + table.count(f"{FINISHED}*"):
         raise InputError(f"The input {path} has an unfinished commit; finish its stage first")
-    kind = _format_of(path)
-    stored = _stored_schema(spark, path, kind, schema.names)
+    return _format_of(path)
+
+
+def _checked_layouts(spark: SparkSession, path: str, schema: StructType) -> list[Layout]:
+    layouts = find_layouts(spark, path, schema.names)
+    if not layouts:
+        raise InputError(f"The input {path} has no file with a header")
+    for layout in layouts:
+        require_columns(layout.names, schema.names, layout.files[0])
+    return layouts
+
+
+def _scan_schema(spark: SparkSession, path: str, kind: str, schema: StructType) -> StructType:
+    """Check a table against ``schema``, and return the schema to scan it with."""
+    # JSON has neither header nor footer, so this takes a pass over all its files.
+    stored = spark.read.load(path, kind, **_READ_OPTIONS.get(kind, {})).schema
     require_columns(stored.names, schema.names, path)
     # Nested columns are scanned as declared, which matches their inner fields by name and fills
     # absent ones with null. So are timestamps, which keeps the session's time zone out of them.
     # All else is scanned as stored and converted afterwards.
     as_declared = {
-        field.name: field
-        for field in schema
-        if isinstance(field.dataType, ArrayType) or stored[field.name].dataType == TimestampType()
+        column.name: column
+        for column in schema
+        if isinstance(column.dataType, ArrayType) or stored[column.name].dataType == TimestampType()
     }
-    return kind, StructType([as_declared.get(field.name, field) for field in stored])
-
-
-def _stored_schema(spark: SparkSession, path: str, kind: str, wanted: list[str]) -> StructType:
-    if kind == "json":
-        # JSON has neither header nor footer. Scan all of it only if one file is not enough.
-        first_file = unquote(min(spark.read.text(path).inputFiles()))
-        stored = spark.read.json(first_file).schema
-        if set(wanted) <= set(stored.names):
-            return stored
-    return spark.read.load(path, kind, **_READ_OPTIONS.get(kind, {})).schema
+    return StructType([as_declared.get(column.name, column) for column in stored])
 
 
 def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
     converted = {}
-    for field in schema:
-        stored = rows.schema[field.name].dataType
-        if (stored, field.dataType) == (StringType(), DoubleType()):
+    for column in schema:
+        value, stored, wanted = F.col(column.name), rows.schema[column.name].dataType, column.dataType
+        if (stored, wanted) == (StringType(), DoubleType()):
             # Junk in a score means no score; junk in any other column is an error.
-            converted[field.name] = parse_field(F.col(field.name), field.dataType)
-        elif stored != field.dataType:
-            converted[field.name] = F.col(field.name).cast(field.dataType)
+            converted[column.name] = parse_field(value, wanted)
+        elif stored == StringType() and isinstance(wanted, IntegralType):
+            # A writer that holds a column with gaps as floats writes 2024 as '2024.0'.
+            converted[column.name] = F.regexp_replace(value, r"\.0+\z", "").cast(wanted)
+        elif stored != wanted:
+            converted[column.name] = value.cast(wanted)
     if converted:
         rows = rows.withColumns(converted)
-    return rows.drop(COMMIT_ID) if COMMIT_ID in rows.columns else rows
+    bookkeeping = {COMMIT_ID, CALL_BUCKET}.intersection(rows.columns)
+    return rows.drop(*bookkeeping) if bookkeeping else rows

@@ -3,22 +3,25 @@
 Blocks come years late and still count, so none of these sets a watermark.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from calltone import schemas
 from calltone.functions.keys import is_complete_call
+from calltone.operators.balance import join_in_cells, restrict_to
 from calltone.operators.merge import BLOCK_ID, with_block_id
 from calltone.operators.ranking import running_totals
 from calltone.reports.tallies import roll_up, tally_blocks
 from calltone.schemas import CALL_FIELDS, COMPANY_QUARTER
 from calltone.sources.scratch import materialize
+from calltone.sources.tables import COMMIT_ID, InputError
 from calltone.streaming.commits import AppendTable, KeyedTable
 from calltone.streaming.runner import StreamJob, StreamRun, Target
 from calltone.vocabulary import NEGATIVE
 
-MERGE_SALTS = 8
 ALERT_MIN_BLOCKS = 10
 ALERT_NEGATIVE_SHARE = 0.5
 
@@ -35,27 +38,37 @@ _ID_SLICE_BITS = 14
 
 
 def merge_arriving_scores(
-    spark: SparkSession,
-    lexicon_source: str,
-    classifier_source: str,
-    target: Target,
-    salts: int = MERGE_SALTS,
+    spark: SparkSession, lexicon_source: str, classifier_source: str, target: Target
 ) -> StreamRun:
-    """Append each pair of a lexicon row and a classifier row once both have arrived.
+    """Append to ``<output>/merged`` each pair of rows of the two sides, once both have arrived.
 
-    Waiting rows live in Spark's state store, the classifier's without their text. The copies of a
-    block are dealt to ``salts`` partitions of it; that number may grow between runs, never shrink.
+    A later copy of a block pairs with all earlier ones, so every row is kept: once, in Parquet,
+    and the classifier's without its text. Only the kept rows that a delivery matches are shuffled.
     """
     job = StreamJob(spark, target)
+    left, right = [BLOCK_ID, *schemas.LEXICON_SCORED.names], [BLOCK_ID, *schemas.CLASSIFIER_SCORE.names]
     blocks = with_block_id(job.read(lexicon_source, schemas.LEXICON_SCORED))
     labels = with_block_id(job.read(classifier_source, schemas.CLASSIFIER_SCORED))
-    one_salt = (F.rand(seed=0) * salts).cast("int").alias("_salt")
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt")
-    pairs = blocks.select(BLOCK_ID, one_salt, *schemas.LEXICON_SCORED.names).join(
-        labels.select(BLOCK_ID, every_salt, *schemas.CLASSIFIER_SCORE.names), [BLOCK_ID, "_salt"]
+    arrivals = blocks.select(*left, F.lit("blocks").alias("side")).unionByName(
+        labels.select(*right, F.lit("labels").alias("side")), allowMissingColumns=True
     )
-    table = AppendTable(spark, target.output)
-    return job.run(pairs.select(*schemas.SCORED_BLOCK.names), table, table.append)
+    arrived = AppendTable(spark, f"{target.output}/arrived", partition_by="side")
+    merged = AppendTable(spark, f"{target.output}/merged")
+
+    def store(batch: DataFrame, commit: int) -> None:
+        arrived.append(batch, commit)
+        rows = restrict_to(arrived.scan(arrived.commits()), arrived.scan([commit]).select(BLOCK_ID))
+        is_new = F.col(COMMIT_ID) == commit
+        # A new label meets all blocks, and an earlier one only the new blocks.
+        wanted = F.explode(F.array_distinct(F.array(F.lit(True), ~is_new)))
+        pairs = join_in_cells(
+            rows.where("side = 'blocks'").select(*left, is_new.alias("_new_block")),
+            rows.where("side = 'labels'").select(*right, wanted.alias("_new_block")),
+            [BLOCK_ID, "_new_block"],
+        )
+        merged.append(pairs.select(*schemas.SCORED_BLOCK.names), commit)
+
+    return job.run(arrivals, merged, store)
 
 
 def trend_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -83,10 +96,11 @@ def alert_on_negative_calls(
 ) -> StreamRun:
     """Append one alert per call, at the first block that tips it into being mostly negative.
 
-    That is when it has ``min_blocks``, more than ``negative_share`` of them negative. Blocks must
-    arrive in rising ``row_id`` order from one commit to the next.
+    That is when it has ``min_blocks``, more than ``negative_share`` of them negative. Files say
+    nothing about the order of blocks, so all that has arrived makes one commit, whatever the
+    target's limits. A block whose ``row_id`` is not above those counted for its call is refused.
     """
-    job = StreamJob(spark, target)
+    job = StreamJob(spark, replace(target, files_per_commit=None, bytes_per_commit=None))
     is_negative = F.col("finbert_sentiment").eqNullSafe(NEGATIVE).cast("long")
     arrivals = (
         job.read(source, schemas.SCORED_BLOCKS)
@@ -99,8 +113,9 @@ def alert_on_negative_calls(
 
     def store(batch: DataFrame, commit: int) -> None:
         if not states.has(commit):
-            earlier = states.look_up(batch, _CALL_STATE)
-            counted = _count_on(materialize(earlier), batch, min_blocks, negative_share)
+            earlier = materialize(states.look_up(batch, _CALL_STATE))
+            _require_rising_ids(earlier, batch)
+            counted = _count_on(earlier, batch, min_blocks, negative_share)
             alerted_in = F.when(F.col("fires"), commit).cast("long").alias("alerted_in")
             states.upsert(counted.select(*batch.columns, alerted_in), commit)
         raised = states.scan([commit], _CALL_STATE).where(F.col("alerted_in") == commit)
@@ -110,6 +125,12 @@ def alert_on_negative_calls(
     return job.run(arrivals, alerts, store)
 
 
+def _require_rising_ids(earlier: DataFrame, blocks: DataFrame) -> None:
+    firsts = blocks.groupBy(*CALL_FIELDS).agg(F.min("row_id").alias("new_id"))
+    if late := firsts.join(earlier, list(CALL_FIELDS)).where("new_id <= row_id").first():
+        raise InputError(f"Block {late.new_id} of {late.symbol} arrived after block {late.row_id}")
+
+
 def _count_on(
     earlier: DataFrame, blocks: DataFrame, min_blocks: int, negative_share: float
 ) -> DataFrame:

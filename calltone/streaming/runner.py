@@ -7,19 +7,22 @@ from dataclasses import dataclass
 from enum import StrEnum
 from typing import Self
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from calltone.session import changed_settings
 from calltone.sources.editions import begin_edition, current_edition, editions
 from calltone.sources.filesystem import Location
-from calltone.sources.tables import require_apart, stream_table
+from calltone.sources.tables import InputError, require_apart, stream_table
+from calltone.streaming.call_tables import BUCKETS, CallTable
 from calltone.streaming.commits import AppendTable
 
 log = logging.getLogger(__name__)
 
-# A stop loses at most the work on this many input files.
-FILES_PER_COMMIT = 10_000
+# A stop loses at most the work on this much input, or on one file if that is larger.
+BYTES_PER_COMMIT = 64 * 2**30
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -36,18 +39,27 @@ class UntrackedOutputError(RuntimeError):
     """The output holds data, and there is no telling which of the input it already covers."""
 
 
+class _EnoughCommits(Exception):
+    """Ends a run that has made as many commits as it was allowed."""
+
+
 @dataclass(frozen=True)
 class Target:
     """Where a job keeps its output and its saved progress, and how it divides its work.
 
     ``partitions`` replaces the session's number of shuffle partitions. Spark fixes that number at
     a stream's first run and never adapts it for state, so it should suit the cluster for good.
+    ``files_per_commit``, if given, limits a commit instead of ``bytes_per_commit``. ``buckets`` is
+    for tables in which calls get replaced. After ``max_commits``, a run stops with work left.
     """
 
     output: str
     progress: str
-    files_per_commit: int = FILES_PER_COMMIT
+    files_per_commit: int | None = None
     partitions: int | None = None
+    bytes_per_commit: int | None = BYTES_PER_COMMIT
+    buckets: int = BUCKETS
+    max_commits: int | None = None
 
     @classmethod
     def under(cls, folder: str, name: str, **sizes: int) -> Self:
@@ -62,7 +74,7 @@ class StreamRun:
     action: Action
     rows_added: int
     version: str
-    table: AppendTable
+    table: AppendTable | CallTable
 
     @property
     def data(self) -> DataFrame:
@@ -83,12 +95,14 @@ class StreamJob:
         require_apart(self._spark, self._target.output, source, self._target.progress)
         require_apart(self._spark, self._target.progress, source)
         self._input_editions.append(current_edition(Location(self._spark, source)))
-        return stream_table(self._spark, source, schema, self._target.files_per_commit)
+        files, size = self._target.files_per_commit, self._target.bytes_per_commit
+        limit = {"maxFilesPerTrigger": files} if files else {"maxBytesPerTrigger": size}
+        return stream_table(self._spark, source, schema, **(limit if files or size else {}))
 
     def run(
         self,
         stream: DataFrame,
-        table: AppendTable,
+        table: AppendTable | CallTable,
         store: Callable[[DataFrame, int], None],
         output_mode: str = "append",
     ) -> StreamRun:
@@ -97,13 +111,24 @@ class StreamJob:
         ``store`` must write ``table`` last: a commit that is complete there is never stored again.
         """
         action, edition = self._claim_output()
+        stored: list[int] = []
+        ended_by: list[Exception] = []
 
         def commit(batch: DataFrame, commit_id: int) -> None:
             if table.has(commit_id):
                 # The rows are stored, but a stateful stream saves its state only if they are read.
                 batch.write.save(format="noop", mode="overwrite")
-            else:
+                return
+            try:
+                if len(stored) == self._target.max_commits:
+                    raise _EnoughCommits
                 store(batch, commit_id)
+            except (InputError, _EnoughCommits) as reason:
+                # Spark would hand on only the text of it.
+                ended_by.append(reason)
+                raise
+            stored.append(commit_id)
+            log.info("Commit %d is stored; %d rows done in this run", commit_id, table.rows_added)
 
         query = self._start(
             stream.writeStream.foreachBatch(commit)
@@ -113,6 +138,11 @@ class StreamJob:
         )
         try:
             query.awaitTermination()
+        except StreamingQueryException:
+            if not ended_by:
+                raise
+            if isinstance(ended_by[0], InputError):
+                raise ended_by[0] from None
         finally:
             query.stop()
         log.info("Added %d rows to %s (%s)", table.rows_added, self._target.output, action)
@@ -123,12 +153,8 @@ class StreamJob:
         if self._target.partitions is None:
             return writer.start()
         # A query copies the session's settings when it starts.
-        usual = self._spark.conf.get(_PARTITIONS)
-        self._spark.conf.set(_PARTITIONS, self._target.partitions)
-        try:
+        with changed_settings(self._spark, {_PARTITIONS: self._target.partitions}):
             return writer.start()
-        finally:
-            self._spark.conf.set(_PARTITIONS, usual)
 
     def _claim_output(self) -> tuple[Action, str]:
         """Decide how to go on, and with which edition of the output.

@@ -1,6 +1,7 @@
 """The row-by-row stages: block extraction and scoring, each of only the input that is new."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,9 +11,15 @@ from calltone.operators.balance import spread
 from calltone.operators.classifier import TextModel, classify_blocks
 from calltone.operators.cleaning import MIN_BLOCK_WORDS, Lemmatizer, speaker_blocks
 from calltone.operators.lexicon import Lexicon
+from calltone.sources.editions import begin_edition, current_edition
+from calltone.sources.filesystem import Location
+from calltone.sources.tables import read_table, require_apart, save
 from calltone.streaming.commits import AppendTable
 from calltone.streaming.runner import StreamJob, StreamRun, Target
 
+ROWS_PER_COMMIT = 500
+_MAX_ROWS_PER_PART = 100_000
+
 
 def extract_blocks(
     spark: SparkSession,
@@ -43,6 +50,31 @@ def score_with_classifier(
     return run_stage(spark, source, schemas.BLOCK, target, lambda new: classify_blocks(new, model))
 
 
+def classify_in_parts(
+    spark: SparkSession,
+    source: str,
+    target: Target,
+    model: TextModel,
+    rows_per_commit: int = ROWS_PER_COMMIT,
+) -> StreamRun:
+    """Label one large, finished input in commits of at most ``rows_per_commit`` blocks.
+
+    A commit cannot divide a file, so the first run lands the input as small ones beside the saved
+    progress. If the input or the commit size changes later, the job refuses to resume.
+    """
+    require_apart(spark, target.output, source)
+    rows_per_file = min(rows_per_commit, _MAX_ROWS_PER_PART)
+    blocks = read_table(spark, source, schemas.BLOCK)
+    origin = Location(spark, source)
+    version = f"{current_edition(origin)}-{origin.size()}-{rows_per_file}"
+    parts = Location(spark, f"{target.progress}-parts/of{version}")
+    if not current_edition(parts):
+        save(blocks.hint("rebalance"), parts.uri, "parquet", "overwrite", maxRecordsPerFile=rows_per_file)
+        begin_edition(parts)
+    in_parts = replace(target, files_per_commit=rows_per_commit // rows_per_file)
+    return score_with_classifier(spark, parts.uri, in_parts, model)
+
+
 def score_with_both(
     spark: SparkSession, source: str, target: Target, lexicon: Lexicon, model: TextModel
 ) -> StreamRun:

@@ -2,94 +2,112 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from calltone import schemas
 from calltone.functions.keys import is_complete_call
-from calltone.operators.balance import restrict_to, spread
+from calltone.operators.balance import restrict_to
+from calltone.operators.classifier import TextModel, classify_blocks
 from calltone.operators.cleaning import Lemmatizer, speaker_blocks
-from calltone.operators.metrics import FACT_COLUMNS, block_facts, role_section_metrics
+from calltone.operators.lexicon import Lexicon
+from calltone.operators.metrics import (
+    FACT_COLUMNS,
+    block_facts,
+    call_metrics_v2,
+    role_section_metrics,
+)
 from calltone.schemas import CALL_FIELDS
 from calltone.sources.scratch import materialize
-from calltone.sources.tables import COMMIT_ID
-from calltone.streaming.commits import AppendTable, KeyedTable
+from calltone.sources.tables import CALL_BUCKET
+from calltone.streaming.call_tables import CallTable
+from calltone.streaming.commits import AppendTable
 from calltone.streaming.runner import StreamJob, StreamRun, Target
 
 _ID = "transcript_id"
-_LEDGER = schemas.struct(schemas.CALL, transcript_id=LongType(), replaces=LongType())
-
-
-def role_section_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The table that ``upsert_role_section_metrics`` keeps in ``output``."""
-    return KeyedTable(spark, f"{output}/metrics", CALL_FIELDS)
 
 
 def upsert_role_section_metrics(spark: SparkSession, source: str, target: Target) -> StreamRun:
-    """Refresh the role-and-section metrics of just the calls that new scored blocks touch.
+    """Refresh, in ``<output>/metrics``, the rows of just the calls that new scored blocks touch.
 
     Medians cannot be updated from sums, so the scores of all blocks are kept too, without their
-    text. They are partitioned by fiscal year, and a delivery reads only the years that it touches.
+    text. They lie in buckets of calls, and a delivery reads only the buckets that it touches.
     """
     job = StreamJob(spark, target)
     arrivals = block_facts(job.read(source, schemas.SCORED_BLOCK))
-    scores = AppendTable(spark, f"{target.output}/scores", partition_by="year")
-    metrics = role_section_table(spark, target.output)
+    scores = AppendTable(spark, f"{target.output}/scores", partition_by=CALL_BUCKET)
+    metrics = _table(spark, target, "metrics")
 
     def store(batch: DataFrame, commit: int) -> None:
-        scores.append(batch, commit)
+        scores.append(batch.select("*", metrics.bucket()).hint("rebalance", CALL_BUCKET), commit)
         touched = scores.scan([commit]).select(*CALL_FIELDS)
-        in_touched_years = F.col("year").isin([int(year) for year in scores.partitions(commit)])
-        history = scores.scan(scores.commits()).where(in_touched_years)
-        metrics.upsert(role_section_metrics(materialize(restrict_to(history, touched))), commit)
+        nearby = F.col(CALL_BUCKET).isin([int(bucket) for bucket in scores.partitions(commit)])
+        history = restrict_to(scores.scan(scores.commits()).where(nearby), touched)
+        metrics.replace(touched, role_section_metrics(history), commit)
 
     return job.run(arrivals.select(*FACT_COLUMNS), metrics, store)
 
 
-class CurrentBlocks(AppendTable):
-    """The blocks of the latest delivery of each call.
+def upsert_corrected_transcripts(
+    spark: SparkSession, source: str, target: Target, lemmatizer: Lemmatizer
+) -> StreamRun:
+    """Keep, in ``<output>/blocks``, the blocks of only the highest ``transcript_id`` of each call.
 
-    A ledger beside the blocks records each accepted transcript and the one that it replaces. That
-    entry removes the older blocks from the table without rewriting any file of text.
+    The order of arrival does not matter. A transcript with a null call field cannot be matched
+    and always stays. One that is already outdated when it arrives is never decoded.
     """
+    job = StreamJob(spark, target)
+    arrivals = job.read(source, schemas.TRANSCRIPTS)
+    ledger, blocks = _table(spark, target, "ledger"), _table(spark, target, "blocks")
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, f"{output}/blocks")
-        self.ledger = AppendTable(spark, f"{output}/ledger")
+    def store(batch: DataFrame, commit: int) -> None:
+        current = _current_transcripts(batch, ledger, commit)
+        blocks.replace(current, speaker_blocks(current, lemmatizer), commit)
 
-    def read(self) -> DataFrame:
-        commits = self.commits()
-        removed = self.ledger.scan(commits, _LEDGER).select(F.col("replaces").alias(_ID))
-        return self.scan(commits).drop(COMMIT_ID).join(removed, _ID, "left_anti")
+    return job.run(arrivals, blocks, store)
 
 
-def upsert_corrected_transcripts(
-    spark: SparkSession, source: str, target: Target, lemmatizer: Lemmatizer
+def keep_report_tables(
+    spark: SparkSession,
+    source: str,
+    target: Target,
+    lemmatizer: Lemmatizer,
+    lexicon: Lexicon,
+    model: TextModel,
 ) -> StreamRun:
-    """Keep the blocks of only the highest ``transcript_id`` of each call, in any arrival order.
+    """Keep ``call_metrics_v2`` and ``role_section_metrics`` current from arriving raw transcripts.
 
-    A transcript with a null call field cannot be matched and always stays. One that is already
-    outdated when it arrives is never decoded.
+    Only the highest ``transcript_id`` of a call counts, and if it has no blocks, the call goes.
+    A delivery is extracted and scored once, even if the job stops between the two tables.
     """
     job = StreamJob(spark, target)
-    arrivals = job.read(source, schemas.TRANSCRIPTS)
-    blocks = CurrentBlocks(spark, target.output)
+    arrivals = job.read(source, schemas.TRANSCRIPTS).where(is_complete_call())
+    ledger, roles, calls = (
+        _table(spark, target, name) for name in ("ledger", "role_section_metrics", "call_metrics_v2")
+    )
+    scores = AppendTable(spark, f"{target.output}/scores")
 
     def store(batch: DataFrame, commit: int) -> None:
-        calls = batch.where(is_complete_call()).groupBy(*CALL_FIELDS)
-        newest = materialize(calls.agg(F.max(_ID).alias(_ID)))
-        known = blocks.ledger.scan(blocks.commits(), _LEDGER)
-        holders = (
-            restrict_to(known, newest.select(*CALL_FIELDS))
-            .groupBy(*CALL_FIELDS)
-            .agg(F.max(_ID).alias("replaces"))
-        )
-        contests = newest.join(holders, list(CALL_FIELDS), "left")
-        blocks.ledger.append(contests.where(f"replaces IS NULL OR replaces < {_ID}"), commit)
-
-        accepted = blocks.ledger.scan([commit], _LEDGER).select(_ID, F.lit(True).alias("accepted"))
-        current = (
-            spread(batch).join(accepted, _ID, "left").where(F.col("accepted") | ~is_complete_call())
-        )
-        blocks.append(speaker_blocks(current, lemmatizer), commit)
-
-    return job.run(arrivals, blocks, store)
+        current = _current_transcripts(batch, ledger, commit)
+        scored = lexicon.score(classify_blocks(speaker_blocks(current, lemmatizer), model))
+        scores.append(block_facts(scored).select(*FACT_COLUMNS), commit)
+        roles.replace(current, role_section_metrics(scores.scan([commit])), commit)
+        calls.replace(current, call_metrics_v2(scores.scan([commit])), commit)
+
+    return job.run(arrivals, calls, store)
+
+
+def _table(spark: SparkSession, target: Target, name: str) -> CallTable:
+    return CallTable(spark, f"{target.output}/{name}", target.buckets)
+
+
+def _current_transcripts(batch: DataFrame, ledger: CallTable, commit: int) -> DataFrame:
+    """Enter a delivery in the ledger of each call's highest id, and return what is not outdated."""
+    claims = batch.where(is_complete_call()).select(*CALL_FIELDS, _ID)
+    buckets = ledger.buckets_of(claims)
+    contestants = ledger.scan(buckets, claims.schema).union(claims)
+    holders = contestants.groupBy(*CALL_FIELDS).agg(F.max(_ID).alias(_ID))
+    ledger.replace(holders, holders, commit)
+    held = ledger.scan(buckets, claims.schema).select(_ID, F.lit(True).alias("_is_held"))
+    tasks = max(batch.sparkSession.sparkContext.defaultParallelism, batch.rdd.getNumPartitions())
+    distinct = batch.repartition(tasks, _ID).dropDuplicates([_ID])
+    current = distinct.join(held, _ID, "left").where(F.col("_is_held") | ~is_complete_call())
+    return materialize(current.select(*batch.columns))

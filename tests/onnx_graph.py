@@ -1,4 +1,4 @@
-"""A small ONNX file that stands in for a downloaded model, as there is no network here.
+"""A small ONNX model, made up for the tests.
 
 The graph sums one row of class weights per subword token. The ``onnx`` package is not installed,
 so the few protobuf messages are encoded directly; the numbers are field numbers of onnx.proto.

@@ -1,6 +1,7 @@
 """The jobs chained through the command line. The transcripts are made up for these tests."""
 
 from pathlib import Path
+from shutil import copytree
 
 import pytest
 
@@ -62,13 +63,29 @@ def test_a_rerun_repeats_nothing_until_new_transcripts_arrive(spark, tmp_path, r
     assert values(calls, "total_blocks") == [(4,)]
 
 
-def test_a_snapshot_holds_only_the_current_rows(spark, tmp_path, run):
+def test_the_latest_blocks_are_a_plain_table(spark, tmp_path, run):
     keep_latest = "latest-blocks --source @raw --output @latest --progress @p --word-forms @forms"
     run(keep_latest)
     deliver(tmp_path / "raw", schemas.TRANSCRIPTS, [transcript(2, repr([speech("gain")]))])
     run(keep_latest)
-    run("snapshot --of latest-blocks --source @latest --output @plain")
-    assert values(spark.read.parquet(str(tmp_path / "plain")), "transcript_id") == [(2,)]
+    assert values(spark.read.parquet(str(tmp_path / "latest/blocks")), "transcript_id") == [(2,)]
+
+
+def test_reports_read_the_exports_or_the_blocks_of_a_run(spark, tmp_path, run):
+    earlier = transcript(2, repr([speech("loss")] * 10), quarter=3)
+    deliver(tmp_path / "raw", schemas.TRANSCRIPTS, [earlier, transcript(3, repr([speech("gain")] * 8))])
+    run(RUN_ALL)
+    for part in ("exports", "scored_blocks"):
+        copytree(tmp_path / "work" / part, tmp_path / f"only-{part}" / part)
+        for name in ("sentiment_trend", "review_queue"):
+            assert run(f"query {name} --archive @only-{part} --save @{name}") == 0
+        assert spark.read.parquet(f"{tmp_path}/sentiment_trend").count() == 4
+        assert values(spark.read.parquet(f"{tmp_path}/review_queue"), "finbert_qoq") == [(1.8,)]
+    assert run("report --folder @only-exports --save @report") == 0
+    report = spark.read.parquet(f"{tmp_path}/report").orderBy("quarter")
+    assert values(report, "calls", "finbert_gap", "review_position") == [(1, None, None), (1, 2.0, 1)]
+    assert run("report --folder @only-scored_blocks") == 1
+    assert run("learn --lesson tone --source @work/scored_blocks --model @m --output @o") == 0
 
 
 def test_a_refusal_is_a_message_and_an_exit_status(tmp_path, run, caplog):

@@ -7,15 +7,18 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from calltone.operators import balance
-from calltone.operators.balance import COPIES_PER_STEP, join_summary, repeat_rows
+from calltone.operators.balance import join_summary
 from calltone.operators.graph import connected_components
-from calltone.operators.merge import unmatched_blocks
+from calltone.operators.merge import merge_scores, unmatched_blocks
 from calltone.operators.ranking import running_totals, standings, top_per_group, with_standing
-from calltone.plans import risk
+from calltone.plans import dashboard, risk
+from calltone.schemas import CLASSIFIER_SCORED, LEXICON_SCORED
 from calltone.sources.archive import load
-from tests.builders import executed_plan, frame, values
+from tests.builders import block, executed_plan, frame, values
 from tests.compare import assert_same_rows
 
+MERGED = (LEXICON_SCORED, CLASSIFIER_SCORED)
+
 
 @pytest.fixture
 def skewed(spark):
@@ -59,13 +62,20 @@ def test_top_rows_are_cut_before_the_shuffle(skewed):
     assert values(top.where("key = 0"), "id", "position") == [(0, 1), (2, 2), (4, 3)]
 
 
-def test_repeated_rows_are_all_made_and_in_several_tasks(spark):
-    counts = [1, COPIES_PER_STEP, COPIES_PER_STEP + 1, 2 * COPIES_PER_STEP**3 + 70]
-    rows = repeat_rows(frame(spark, "wanted long, n long", [(n, n) for n in counts]), "n")
-    made = rows.withColumn("task", F.spark_partition_id()).groupBy("wanted")
-    made = sorted(made.agg(F.count("*"), F.count_distinct("task")).collect())
-    assert [row[1] for row in made] == counts
-    assert made[-1][2] > 1
+def test_the_pairs_of_a_hot_block_come_from_all_tasks(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    copies = [block(sentiment_vader=n / 1500, finbert_confidence=n / 1500) for n in range(1500)]
+    sides = [frame(spark, schema, [*copies, block(speaker=None)]) for schema in MERGED]
+    pairs = merge_scores(*sides)
+    per_task = pairs.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    assert len(per_task) == 4 and max(count for _, count in per_task) < 1500**2 / 2
+    assert sum(count for _, count in per_task) == 1500**2 + 1
+
+
+def test_saved_filters_give_the_same_figures_without_a_broadcast(spark, archive, monkeypatch):
+    expected = dashboard.kpi_summary(spark, archive).collect()
+    monkeypatch.setattr(balance, "MAX_BROADCAST_BYTES", 0)
+    assert_same_rows(dashboard.kpi_summary(spark, archive).collect(), expected)
 
 
 def test_running_totals_equal_a_plain_window(skewed):

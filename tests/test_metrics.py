@@ -60,8 +60,8 @@ def test_blocks_with_a_null_call_field_are_dropped(spark):
     assert metrics.call_metrics(facts(spark, blocks)).count() == 0
 
 
-@pytest.mark.parametrize("max_distinct_scores", [10_000, 0], ids=["built-in", "sliced"])
-def test_medians_are_exact_for_hot_and_tiny_groups(spark, configure, max_distinct_scores):
+@pytest.mark.parametrize("sliced", [False, True], ids=["built-in", "sliced"])
+def test_medians_are_exact_for_hot_and_tiny_groups(spark, configure, sliced):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     chance = random.Random(2)
     sizes = {"HOT": 600, "ONE": 1, "TWO": 2, "ODD": 7, None: 10}
@@ -71,7 +71,7 @@ def test_medians_are_exact_for_hot_and_tiny_groups(spark, configure, max_distinc
     }
     blocks = [block(symbol=s, sentiment_vader=score) for s in scores for score in scores[s]]
     all_calls = facts(spark, blocks, complete_calls_only=False)
-    table = metrics.role_section_metrics(all_calls, max_distinct_scores)
+    table = metrics.role_section_metrics(all_calls, sliced)
     assert table.columns == schemas.ROLE_SECTION_METRICS.names
     expected = [(symbol, median(group)) for symbol, group in scores.items()]
     assert_same_rows(values(table, "symbol", "vader_median"), expected)

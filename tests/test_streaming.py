@@ -8,12 +8,16 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from calltone import schemas
 from calltone.operators.merge import merge_scores
 from calltone.operators.metrics import block_facts, role_section_metrics
+from calltone.plans import scoring
+from calltone.sources.filesystem import Location
 from calltone.sources.tables import InputError, read_table, write_table
 from calltone.streaming import live, stages, upserts
+from calltone.streaming.call_tables import CallTable
 from calltone.streaming.commits import AppendTable, KeyedTable
 from calltone.streaming.runner import Action, Target, UntrackedOutputError
 from tests.builders import (
@@ -41,16 +45,20 @@ def stop_after_write(monkeypatch):
     """Runs a job and stops it right after its n-th write, before it can save its progress."""
 
     def run(job, writes=1):
-        append, done = AppendTable.append, []
+        done = []
 
-        def append_then_stop(table, rows, commit):
-            append(table, rows, commit)
-            done.append(commit)
-            if len(done) == writes:
-                raise InterruptedError("stopped for the test")
+        def then_stop(write):
+            def write_then_stop(*arguments):
+                write(*arguments)
+                done.append(write)
+                if len(done) == writes:
+                    raise InterruptedError("stopped for the test")
+
+            return write_then_stop
 
         with monkeypatch.context() as patch:
-            patch.setattr(AppendTable, "append", append_then_stop)
+            patch.setattr(AppendTable, "append", then_stop(AppendTable.append))
+            patch.setattr(CallTable, "replace", then_stop(CallTable.replace))
             with pytest.raises(StreamingQueryException, match="stopped for the test"):
                 job()
 
@@ -193,13 +201,16 @@ def test_late_blocks_refresh_only_their_calls(spark, tmp_path, target, stop_afte
     def job():
         return upserts.upsert_role_section_metrics(spark, source, target)
 
-    job()
+    calm_file = job().data.where("symbol = 'CALM'").select(F.input_file_name()).first()[0]
+    # Scores made unreadable for the test: a call in another bucket must not be read again.
+    for scores in Path(target.output).glob(f"scores/*/{Path(calm_file).parent.name}/*.parquet"):
+        scores.write_bytes(b"unreadable")
     deliver(tmp_path / "in", schemas.SCORED_BLOCK, late)
     stop_after_write(job, writes)
     job()
-    table = upserts.role_section_table(spark, target.output)
-    assert_same_table(table.read(), role_section_metrics(block_facts(scored(spark, early + late))))
-    assert sorted(values(table.scan([1]), "symbol")) == [("ACME",), ("NEW",)]
+    table = read_table(spark, f"{target.output}/metrics", schemas.ROLE_SECTION_METRICS)
+    assert_same_table(table, role_section_metrics(block_facts(scored(spark, early + late))))
+    assert calm_file in table.inputFiles()
 
 
 def test_only_the_latest_delivery_of_a_call_keeps_its_blocks(
@@ -220,6 +231,7 @@ def test_only_the_latest_delivery_of_a_call_keeps_its_blocks(
     delivery((8, None, one))
     stop_after_write(job)
     assert Counter(row.transcript_id for row in job().data.collect()) == {3: 1, 5: 1, 8: 1, 9: 1}
+    assert read_table(spark, f"{target.output}/blocks", schemas.BLOCK).count() == 4
 
 
 def test_pairs_meet_across_restarts_from_either_side(spark, tmp_path, target, stop_after_write):
@@ -287,3 +299,53 @@ def test_alerts_equal_a_block_by_block_count(spark, tmp_path, target, stop_after
     alerts = values(job().data, "symbol", "alert_row_id", "blocks_seen", "negative_blocks")
     assert 2 < len(expected) < len(set(symbols))
     assert_same_rows(alerts, expected.values())
+
+
+def test_alerts_ignore_the_file_limit_and_refuse_blocks_out_of_order(spark, tmp_path):
+    blocks = numbered(labelled("-" * 10 + "+" * 20))
+    for part in (blocks[10:], blocks[:10]):
+        source = deliver(tmp_path / "in", schemas.SCORED_BLOCKS, part)
+    target = Target.under(str(tmp_path), "out", files_per_commit=1)
+    assert values(live.alert_on_negative_calls(spark, source, target).data, "alert_row_id") == [(10,)]
+    deliver(tmp_path / "in", schemas.SCORED_BLOCKS, [block(row_id=0)])
+    with pytest.raises(InputError, match="arrived after"):
+        live.alert_on_negative_calls(spark, source, target)
+
+
+def test_a_replacement_that_was_cut_short_is_refused_and_then_finished(spark, tmp_path, monkeypatch):
+    table, touch = CallTable(spark, str(tmp_path / "calls"), buckets=1), Location.touch
+    old, new = scored(spark, [block(), block(symbol="CALM")]), scored(spark, [block(symbol=None)])
+    table.replace(old, old, 0)
+    with monkeypatch.context() as patch:
+        patch.setattr(Location, "touch", lambda mark: "_finished" in mark.uri or touch(mark))
+        table.replace(new, new, 1)
+    with pytest.raises(InputError, match="unfinished"):
+        read_table(spark, str(tmp_path / "calls"), schemas.BLOCK)
+    table.replace(new, new, 1)
+    assert_same_table(table.read(), old.union(new))
+
+
+def test_corrections_reach_both_report_tables(spark, tmp_path, target, stop_after_write):
+    resources, gain, loss = vars(assets(spark)), repr([speech("gain")]), repr([speech("loss")])
+    first = [transcript(1, gain), transcript(2, gain, symbol="VOIDED")]
+    source = deliver(tmp_path / "in", schemas.TRANSCRIPTS, first)
+
+    def job():
+        return upserts.keep_report_tables(spark, source, target, **resources)
+
+    job()
+    corrections = [transcript(3, loss), transcript(3, loss), transcript(4, "junk", symbol="VOIDED")]
+    deliver(tmp_path / "in", schemas.TRANSCRIPTS, corrections)
+    stop_after_write(job, writes=3)
+    assert values(job().data, "symbol", "total_blocks", "finbert_mean") == [("ACME", 1, -1.0)]
+    roles = spark.read.parquet(f"{target.output}/role_section_metrics")
+    assert values(roles, "symbol", "blocks", "finbert_mean") == [("ACME", 1, -1.0)]
+
+
+def test_one_large_file_is_stopped_midway_and_resumed(spark, archive):
+    columns = ["row_id", "finbert_sentiment", "finbert_confidence"]
+    resumed = scoring.resume_within_file(spark, archive)
+    assert_same_table(resumed.select(columns), scoring.score_classifier(spark, archive).select(columns))
+    sizes = Counter(values(resumed, "commit_no", "run_no"))
+    assert sorted(sizes) == [(1, 1), (2, 1), *((number, 2) for number in range(3, len(sizes) + 1))]
+    assert max(sizes.values()) <= (sizes.total() + 3) // 4

@@ -3,13 +3,16 @@
 import json
 from datetime import datetime
 from itertools import product
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from calltone import schemas
+from calltone.jobs.exports import export_metrics
 from calltone.jobs.landing import export_transcripts_csv, ingest_transcripts
-from calltone.sources.scratch import checkpoint_root, scratch_folder
+from calltone.jobs.merging import merge_scores
+from calltone.sources.scratch import Workspace, checkpoint_root, scratch_folder
 from calltone.sources.tables import InputError, read_table, write_csv, write_table
 from tests.builders import CALL, block, deliver, frame, speech, transcript, values
 from tests.compare import assert_same_rows, assert_same_table
@@ -95,3 +98,48 @@ def test_a_cluster_without_a_shared_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_later_json_files_keep_their_fractions_and_columns(spark, tmp_path):
+    (folder := tmp_path / "scores.jsonl").mkdir()
+    (folder / "a.jsonl").write_text('{"score": 0}\n{"score": 1}')
+    (folder / "b.jsonl").write_text('{"score": 0.75, "note": "late"}')
+    table = read_table(spark, str(folder), frame(spark, "score double", []).schema)
+    assert_same_rows(values(table, "score", "note"), [(0.0, None), (1.0, None), (0.75, "late")])
+
+
+def test_csv_files_may_differ_in_order_line_ends_and_number_form(spark, tmp_path):
+    (folder := tmp_path / "stage files.csv").mkdir()
+    (folder / "a.csv").write_bytes(b'year,name\r\n2024.0,"a\r\nb"\r\n1,\r\n2, c \r\n3,"d ""e"""\r\n')
+    (folder / "b.csv").write_bytes(b'name,year\n"f\r\n",2023\n')
+    schema = frame(spark, "name string, year int", []).schema
+    expected = [("a\r\nb", 2024), (None, 1), (" c ", 2), ('d "e"', 3), ("f\r\n", 2023)]
+    assert_same_rows(values(read_table(spark, str(folder), schema), "name", "year"), expected)
+    (folder / "c.csv").write_bytes(b"name\ng\n")
+    with pytest.raises(InputError, match="c.csv lacks the required column.*year"):
+        read_table(spark, str(folder), schema)
+
+
+@pytest.mark.parametrize("record", ["A,2024,0,73", "B,2024"])
+def test_a_csv_record_with_a_wrong_field_count_is_refused(spark, tmp_path, record):
+    (tmp_path / "in.csv").write_text(f"name,year,score\n{record}\n")
+    table = read_table(spark, str(tmp_path / "in.csv"), frame(spark, "year int", []).schema)
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
+        table.select("year").collect()
+
+
+@pytest.mark.parametrize("labels", [0, 3])
+def test_jobs_report_the_rows_that_they_read(spark, tmp_path, labels):
+    left = deliver(tmp_path / "left", schemas.LEXICON_SCORED, [block(), block(year=None)])
+    right = deliver(tmp_path / "right", schemas.CLASSIFIER_SCORED, [block()] * labels)
+    merged = merge_scores(spark, left, right, str(tmp_path / "merged"))
+    assert merged.rows_read == {left: 2, right: labels}
+    calls = export_metrics(spark, merged.path, str(tmp_path / "calls.csv"), "call_metrics")
+    assert calls.rows_read == {merged.path: labels}
+
+
+def test_a_workspace_removes_its_own_tables(spark):
+    with Workspace() as work:
+        file = Path(work.store(spark.range(3)).inputFiles()[0].removeprefix("file:"))
+        assert file.exists()
+    assert not file.parent.exists() and file.parent.parent.exists()
