@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from calltone.functions.values import computed_once
 from calltone.llm.documents import WORD, text_hash, with_findings
 from calltone.llm.suffix_array import lcp_intervals, numbered, rank_suffixes, suffix_array
+from calltone.operators.balance import join_summary
 from calltone.sources.scratch import Workspace, stored
 
 # A lone short line, such as "Yes.", repeats by chance. Anything longer is taken for a copy.
@@ -57,7 +58,7 @@ def _findings(documents: DataFrame, min_lines: int, min_chars: int) -> DataFrame
         sequences = _with_depth(_line_sequences(documents, work), min_lines, min_chars)
         suffixes = rank_suffixes(sequences, work)
         intervals = lcp_intervals(suffix_array(suffixes, work), min_lines)
-        return stored(_later_copies(suffixes.join(intervals, "ranks", "left")))
+        return stored(_later_copies(join_summary(suffixes, intervals, ["ranks"], "left")))
 
 
 def _lines_of_text() -> Column:
