@@ -64,7 +64,7 @@ def test_hostile_texts_and_the_loss_mask_are_read_back_exactly(spark, template):
         for conv_id in range(30)
         for turn in range(4)
     ]
-    rows += [(30, 0, "assistant", "﻿" + "é" * 500_000), (31, 1, "a", "x"), (31, 1, "a", "x")]
+    rows += [(30, 0, "assistant", "\ufeff" + "é" * 500_000), (31, 1, "a", "x"), (31, 1, "a", "x")]
     rows += [(31, 1, "assistant", "y"), (31, None, "a", "last")]
     chats = format_chats(chain_turns(spark.createDataFrame(rows, TURNS)), template=template)
     formatted = F.col("formatted")

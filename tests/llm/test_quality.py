@@ -24,8 +24,8 @@ def brute_force(text):
 
 
 def test_counts_match_brute_force(spark):
-    chance = random.Random(6)
-    texts = ["".join(chance.choices(["a ", "b\n", "#😀\xa0", "\r\n"], [9, 2, 1, 1], k=n)) for n in range(90)]
+    chance, parts = random.Random(6), ["a ", "b\n", "#😀\xa0", "\r\n"]
+    texts = ["".join(chance.choices(parts, [9, 2, 1, 1], k=n)) for n in range(90)]
     texts += [None, " \n ", "a " * 8, "a " * 9, "a " * 9, prose(3, 100_000, vocabulary=6)]
     result = assess_quality(documents(spark, list(enumerate(texts)))).orderBy("doc_id")
     assert result.select(COUNTS).collect() == list(map(brute_force, texts))

@@ -59,7 +59,7 @@ def test_dropout_follows_a_plain_agenda(texts, dropout, key):
 
 @settings(deadline=None)
 @given(st.lists(st.none() | TEXTS | st.text(), min_size=1), st.floats(0, 1))
-@example(["▁", " ▁ a", "﻿\0"], 0.1)
+@example(["▁", " ▁ a", "\ufeff\0"], 0.1)
 def test_every_segmentation_decodes_to_its_text(texts, dropout):
     assert VOCABULARY.decode(encode(texts, dropout)).to_pylist() == texts
 
@@ -89,7 +89,7 @@ def test_odd_rows(spark):
 def test_unknown_ids_and_broken_bytes_decode_to_the_replacement_character():
     # Ids made up to be wrong: out of range, null, and half of a two-byte character.
     ids = pa.array([[1, -4, None, 99_999, MODEL.piece_to_id("<0xC3>"), 2]], pa.list_(pa.int32()))
-    assert VOCABULARY.decode(ids).to_pylist() == ["�" * 4]
+    assert VOCABULARY.decode(ids).to_pylist() == ["\ufffd" * 4]
 
 
 def test_the_query_gives_every_document_back(spark, archive):

@@ -21,7 +21,7 @@ def hits(text):
 
 @pytest.mark.parametrize(
     "text",
-    ["IDIOTS!!", "1d10t", "id!ot", "1o$er", "l053r", "tr@sh", "іdіοt", "ｉｄｉｏｔ", "id​iot", "@loser"],
+    ["IDIOTS!!", "1d10t", "id!ot", "1o$er", "l053r", "tr@sh", "іdіοt", "ｉｄｉｏｔ", "id\u200biot", "@loser"],
 )
 def test_disguises_are_seen_through(text):
     assert len(hits(f"what a {text}.")) == 1
