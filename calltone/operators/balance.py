@@ -87,8 +87,10 @@ def join_in_cells(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
 
     def in_cells(rows: DataFrame, side: int) -> DataFrame:
         own, other = (F.coalesce(F.col("_bands")[axis], F.lit(1)) for axis in (side, 1 - side))
+        # In a fixed order, a task that is run again sends each row to the same band.
         return (
-            rows.withColumn("_draw", F.monotonically_increasing_id())
+            rows.sortWithinPartitions(*rows.columns)
+            .withColumn("_draw", F.monotonically_increasing_id())
             .join(grids, keys, "left")
             .withColumn(f"_band{side}", F.pmod(F.xxhash64("_draw"), own))
             .withColumn(f"_band{1 - side}", F.explode(F.sequence(F.lit(0), other - 1)))

@@ -121,7 +121,9 @@ def test_planted_themes_are_found_with_their_share_and_tone(spark):
         (1, "chip", "node", "wafer"): approx((0.75, 1), abs=0.1),
         (1, "debt", "loan", "rate"): approx((0.25, -1), abs=0.1),
         (2, "debt", "loan", "rate"): approx((1, -1), abs=0.1),
+        (4, "revenue"): (1, 1),
     }
+    assert {row.top_words for row in table.collect() if row.topic == UNASSIGNED} == {"revenue"}
 
 
 def test_topics_account_for_every_word(spark):
