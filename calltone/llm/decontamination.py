@@ -7,6 +7,9 @@ Items are partitioned by size. Each partition has its own length of bottom-k Min
 little more than its largest item may miss and still count as contained. So a document that
 contains an item is certain to hit enough of its signature, however long that document is. Such
 candidates are then verified on all shingles.
+
+In both steps a Bloom filter stops the shingles that no item has where they are hashed. So the joins
+grow with the matches, not with the text, even for a benchmark too large to broadcast.
 """
 
 from fractions import Fraction
@@ -18,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from calltone.llm.bloom import build_filter, may_hold
 from calltone.llm.documents import run_kernel, struct_of, text_hash, with_findings, without
 from calltone.llm.hashing import Words, lists_of
 from calltone.operators.balance import as_lookup, join_summary
@@ -81,7 +85,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, threshold: float, width:
         # One row per shingle width, of which there are at most ``width``.
         cutoffs = dict(signatures.groupBy("width").agg(F.max("shingle")).collect()) or {width: 0}
         candidates = work.store(
-            _shingles(texts, cutoffs)
+            _shingles(texts, cutoffs, signatures)
             .join(as_lookup(signatures.select("shingle", "item", "min_hits")), "shingle")
             .groupBy("document", "item", "min_hits")
             .count()
@@ -89,7 +93,7 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, threshold: float, width:
             .select("document", "item")
         )
         suspects = texts.join(as_lookup(candidates.select("document")), "document", "left_semi")
-        present = _shingles(suspects, dict.fromkeys(cutoffs, np.iinfo(np.int64).max))
+        present = _shingles(suspects, dict.fromkeys(cutoffs, np.iinfo(np.int64).max), items)
         return stored(
             candidates.join(as_lookup(items.select("item", "shingle", "size", "needed")), "item")
             .join(present, ["document", "shingle"], "left_semi")
@@ -141,13 +145,15 @@ def _signed(shingles: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _shingles(texts: DataFrame, cutoffs: dict[int, int]) -> DataFrame:
-    """Each text's sketch: for every shingle width, its hashes up to that width's cutoff."""
+def _shingles(texts: DataFrame, cutoffs: dict[int, int], sought: DataFrame) -> DataFrame:
+    """Each text's sketch: its hashes up to the cutoff of their width, if they may be ``sought``."""
+    bloom = texts.sparkSession.sparkContext.broadcast(build_filter(sought, "shingle"))
 
     def sketch(width: int, batch: pa.Array) -> pa.Array:
         fingerprints, sizes = _plain_words(batch).shingles(width)
         hashes = fingerprints.view(np.int64)
         kept = np.flatnonzero(hashes <= cutoffs[width])
+        kept = kept[may_hold(bloom.value, hashes[kept])]
         return lists_of(hashes[kept], np.diff(np.searchsorted(kept, np.cumsum(sizes)), prepend=0))
 
     parts = [run_kernel(partial(sketch, width), "array<long>", F.col("text")) for width in cutoffs]
