@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import io
+import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
 from typing import BinaryIO
 
 # A gzip header whose extra field "sl" holds the member's length and that of its content, as
@@ -15,6 +17,9 @@ _SKIPPABLE_BYTES = struct.calcsize(_SKIPPABLE)
 _MAGIC_WITH_EXTRA = b"\x1f\x8b\x08\x04"
 _SKIP_FIELD = b"\x0c\x00sl\x08\x00"
 _MAX_HEADER_LINE = 2**24
+_GZIP_MAGIC = b"\x1f\x8b\x08"
+_RECORD_END = b"\r\n\r\n"
+_SEARCH_BYTES = 2**16
 
 
 class WarcError(ValueError):
@@ -35,21 +40,58 @@ def pack_record(headers: Mapping[str, str], block: bytes, compress: bool) -> byt
 
 
 def scan_records(
-    file: BinaryIO, size: int
+    file: BinaryIO, size: int, start: int, end: int
 ) -> Iterator[tuple[int, dict[str, str], Callable[[], bytes]]]:
     """Each record's offset, its headers by lower-case name, and a function that reads its block.
 
     A block that is not asked for before the next record is passed over: by a seek if the file is
     plain or states the lengths of its members, else by inflating it into nothing.
+
+    Only the records that begin from ``start`` up to ``end`` are read. The first is found by its
+    looks, and so is that of the next range, at which the stated lengths must arrive exactly. If no
+    range of a file raises an error, each record has therefore been read once.
     """
-    while (offset := file.tell()) < size:
+    first = _find_record(file, start, end) if start else 0
+    if first >= end:
+        return
+    stop = _find_record(file, end, size)
+    file.seek(first)
+    yield from _follow_records(file, size, stop)
+    if file.tell() != stop:
+        raise WarcError(f"a payload imitates a record at byte {stop}; read without split_files")
+
+
+def _find_record(file: BinaryIO, start: int, end: int) -> int:
+    """The first offset of a range at which the headers of a record can be read, else its end."""
+    file.seek(0)
+    is_packed = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+    before, opening = (b"", _GZIP_MAGIC) if is_packed else (_RECORD_END, b"WARC/")
+    sign = before + opening
+    for base in range(max(start, len(before)), end, _SEARCH_BYTES):
+        file.seek(base - len(before))
+        window = file.read(min(_SEARCH_BYTES, end - base) + len(sign) - 1)
+        for found in re.finditer(re.escape(sign), window):
+            file.seek(base + found.start())
+            with suppress(WarcError, zlib.error):
+                if _read_headers(io.BufferedReader(_Member(file), 512) if is_packed else file):
+                    return base + found.start()
+    return end
+
+
+def _follow_records(
+    file: BinaryIO, size: int, stop: int
+) -> Iterator[tuple[int, dict[str, str], Callable[[], bytes]]]:
+    while (offset := file.tell()) < stop:
         opening = file.read(_SKIPPABLE_BYTES).ljust(_SKIPPABLE_BYTES)
-        file.seek(offset)
-        if not opening.startswith(b"\x1f\x8b"):
-            if headers := _read_headers(file):
-                end = file.tell() + int(headers["content-length"])
-                yield offset, headers, _Block(file, headers).read
-                _seek_within(file, end, size)
+        line_ends = len(opening) - len(opening.lstrip(b"\r\n"))
+        file.seek(offset + line_ends)
+        if line_ends:
+            continue
+        if not opening.startswith(_GZIP_MAGIC):
+            headers = _read_headers(file)
+            end = file.tell() + int(headers["content-length"])
+            yield offset, headers, _Block(file, headers).read
+            _seek_within(file, end, size)
             continue
         magic, _, field, length, _ = struct.unpack(_SKIPPABLE, opening)
         member = io.BufferedReader(_Member(file), 512)

@@ -13,7 +13,8 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import responses
-from itertools import chain
+from itertools import chain, pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -45,7 +46,7 @@ COLUMNS = {
     "offset": "long",
     **BLOCK_COLUMNS,
 }
-# What a task reads at most, unless one file is larger; and where the writer begins a new file.
+# About what a task reads, and where the writer begins a new file.
 PARTITION_BYTES = 128 * 2**20
 
 _BATCH_BYTES = 4 * 2**20
@@ -67,6 +68,7 @@ def read_warc(
     path: str,
     columns: Sequence[str] = tuple(COLUMNS),
     partition_bytes: int = PARTITION_BYTES,
+    split_files: bool = True,
 ) -> DataFrame:
     """The records of a file, or of all ``.warc`` and ``.warc.gz`` files below a folder.
 
@@ -74,6 +76,9 @@ def read_warc(
     Filters on header columns are tested before a record's block is touched, and without any of
     ``BLOCK_COLUMNS`` no block is. The ``payload`` is the body of an HTTP message, else the block.
 
+    With ``split_files``, several tasks share a file of twice ``partition_bytes`` or more. A cut
+    that falls into a payload which is itself an archive is detected, and is an error.
+
     An absent header is null and an empty folder has no rows. A broken or cut-off file is an error.
     Spark keeps pushed filters with the source, so call this anew for each scan within one query.
     """
@@ -81,7 +86,8 @@ def read_warc(
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     schema = ", ".join(f"`{name}` {COLUMNS.get(name, 'string')}" for name in {*columns, "offset"})
     tasks = spark.sparkContext.defaultParallelism
-    records = spark.read.load(path, "warc", schema, partition_bytes=partition_bytes, min_tasks=tasks)
+    options = {"partition_bytes": partition_bytes, "split_files": split_files, "min_tasks": tasks}
+    records = spark.read.load(path, "warc", schema, **options)
     # With a filter to push, Spark plans each query afresh instead of reusing the last one's filters.
     return records.where("offset >= 0").select(*columns)
 
@@ -125,8 +131,21 @@ class WarcSource(source.DataSource):
         return WarcWriter(self.options)
 
 
+class _Range(NamedTuple):
+    """The records that begin between two offsets of a file of ``size`` bytes."""
+
+    path: str
+    size: int
+    start: int
+    end: int
+
+    @property
+    def length(self) -> int:
+        return self.end - self.start
+
+
 class WarcReader(source.DataSourceReader):
-    """Plans whole files into partitions, since a record cannot be found from the middle of one."""
+    """Cuts large files into ranges, and packs these and the small files into partitions."""
 
     def __init__(self, options: dict, schema: StructType):
         self._options, self._schema = options, schema
@@ -144,32 +163,38 @@ class WarcReader(source.DataSourceReader):
     def partitions(self) -> list[source.InputPartition]:
         files = _list_archives(self._options["path"])
         share = sum(size for _, size in files) / int(self._options.get("min_tasks", 1))
-        limit = min(share, int(self._options.get("partition_bytes", PARTITION_BYTES)))
+        target = int(self._options.get("partition_bytes", PARTITION_BYTES))
+        may_split = self._options.get("split_files", "true").lower() == "true"
+        ranges = []
+        for path, size in files:
+            count = max(1, size // target) if may_split else 1
+            cuts = (size * number // count for number in range(count + 1))
+            ranges += [_Range(path, size, start, end) for start, end in pairwise(cuts)]
         groups, filled = [[]], 0
-        for file in sorted(files, key=lambda file: -file[1]):
-            if groups[-1] and filled + file[1] > limit:
+        for piece in sorted(ranges, key=lambda piece: -piece.length):
+            if groups[-1] and filled + piece.length > min(share, target):
                 groups.append([])
                 filled = 0
-            groups[-1].append(file)
-            filled += file[1]
+            groups[-1].append(piece)
+            filled += piece.length
         return [source.InputPartition(group) for group in groups]
 
     def read(self, partition: source.InputPartition) -> Iterator[pa.RecordBatch]:
         schema, rows, filled = to_arrow_schema(self._schema), [], 0
-        for path, size in partition.value:
+        for piece in partition.value:
             try:
-                for row in self._rows(path, size):
+                for row in self._rows(*piece):
                     rows.append(row)
                     filled += 1024 + len(row.get("payload", b""))
                     if filled >= _BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, schema)
                         rows, filled = [], 0
             except (WarcError, zlib.error) as error:
-                raise WarcError(f"{path} is broken: {error}") from error
+                raise WarcError(f"{piece.path} is broken: {error}") from error
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    def _rows(self, path: str, size: int) -> Iterator[dict]:
+    def _rows(self, path: str, size: int, start: int, end: int) -> Iterator[dict]:
         wants_block = not BLOCK_COLUMNS.keys().isdisjoint(self._schema.names)
         fields = {
             name: HEADER_COLUMNS.get(name, name.replace("_", "-")).lower()
@@ -178,7 +203,7 @@ class WarcReader(source.DataSourceReader):
         }
         files, _ = _locate(self._options["path"])
         with io.BufferedReader(files.open_input_file(path), 2**16) as file:
-            for offset, headers, read_block in scan_records(file, size):
+            for offset, headers, read_block in scan_records(file, size, start, end):
                 row = {name: headers.get(field) for name, field in fields.items()}
                 length = int(headers["content-length"])
                 row |= {"content_length": length, "headers": headers, "file": path, "offset": offset}

@@ -2,13 +2,14 @@
 
 import gzip
 import hashlib
+from itertools import accumulate
 
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import datasource
 from pyspark.sql.types import StructType
 
-from calltone.llm import queries, warc_source
+from calltone.llm import queries, warc_records, warc_source
 from calltone.llm.page_archive import archive_pages, audit_archive
 from calltone.llm.warc_records import pack_record
 from calltone.llm.warc_source import WarcReader, read_warc, write_warc
@@ -55,13 +56,55 @@ def test_files_are_packed_into_partitions_and_cut_ones_refused(tmp_path):
     options = {"path": str(tmp_path), "partition_bytes": "100"}
     reader = WarcReader(options, StructType().add("record_type", "string"))
     partitions = reader.partitions()
-    assert [[size for _, size in part.value] for part in partitions] == [[90], [50, 40], [30, 20]]
+    assert [[piece.length for piece in part.value] for part in partitions] == [[90], [50, 40], [30, 20]]
     on_payload = datasource.IsNotNull(("payload",))
     assert reader.pushFilters([datasource.EqualTo(("record_type",), "x"), on_payload]) == [on_payload]
     with pytest.raises(warc_source.WarcError):
         list(reader.read(partitions[0]))
 
 
+def read_in_ranges(folder, partition_bytes, **options):
+    options |= {"path": str(folder), "partition_bytes": partition_bytes}
+    reader = WarcReader(options, StructType().add("offset", "long").add("payload", "binary"))
+    batches = (batch for part in reader.partitions() for batch in reader.read(part))
+    return sorted(tuple(row.values()) for batch in batches for row in batch.to_pylist())
+
+
+@pytest.mark.parametrize("partition_bytes", [1, 7, 150, 1000])
+@pytest.mark.parametrize("packing", ["plain", "members", "skippable"])
+def test_each_record_is_read_once_wherever_a_file_is_cut(tmp_path, monkeypatch, packing, partition_bytes):
+    monkeypatch.setattr(warc_records, "_SEARCH_BYTES", 16)
+    payloads = [b"\r\n\r\nWARC/1.1\r\n\r\n\x1f\x8b\x08" * number for number in range(15)]
+    records = [pack_record({}, payload, packing == "skippable") for payload in payloads]
+    if packing == "members":
+        records = [gzip.compress(record, 0) for record in records]
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    offsets = accumulate(map(len, records), initial=0)
+    assert read_in_ranges(tmp_path, partition_bytes) == list(zip(offsets, payloads))
+
+
+def test_a_file_of_one_gzip_member_is_read_by_its_first_range(tmp_path):
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(FOREIGN)))
+    (tmp_path / "empty.warc").write_bytes(b"")
+    assert read_in_ranges(tmp_path, 10) == [(0, b"WARC/1.0\r\n"), (0, b"nope")]
+
+
+def test_a_cut_through_a_nested_archive_is_never_misread(tmp_path):
+    nested = b"".join(FOREIGN * 5)
+    (tmp_path / "a.warc").write_bytes(pack_record({}, nested, False))
+    with pytest.raises(warc_source.WarcError, match="imitates a record"):
+        read_in_ranges(tmp_path, 300)
+    assert read_in_ranges(tmp_path, 300, split_files="false") == [(0, nested)]
+
+
+def test_several_tasks_share_a_large_file(spark, tmp_path):
+    payloads = [prose(number, 50).encode() for number in range(100)]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(pack_record({}, each, True) for each in payloads))
+    records = read_warc(spark, str(tmp_path), ["payload"], partition_bytes=5000)
+    read, tasks = zip(*records.selectExpr("payload", "spark_partition_id()").collect())
+    assert sorted(read) == sorted(payloads) and len(set(tasks)) > 4
+
+
 @pytest.mark.parametrize("compress", [True, False])
 def test_records_survive_a_round_trip_over_several_files(spark, tmp_path, compress):
     rows = [("resource", f"urn:item:{number}", bytes(range(256)) * number) for number in range(20)]
