@@ -1,12 +1,15 @@
 """The reports on eight made-up blocks, against figures that were worked out by hand."""
 
 from datetime import datetime
+from math import log
 
 import pytest
 
 from calltone import schemas
+from calltone.operators.lexicon import Lexicon
 from calltone.operators.roles import ROLE, SECTION
 from calltone.reports import agreement, baselines, charts, extremes, gaps, overview, selections, trends
+from calltone.reports.wording import domain_lexicon, frequent_words, hedging_trend, strongest_words
 from calltone.schemas import COMPANY_QUARTER
 from calltone.vocabulary import PREPARED, QA
 from tests.builders import BROKER, CEO, frame, labelled, tallies, values
@@ -209,3 +212,33 @@ def test_a_filtered_trend_looks_back_to_a_hidden_quarter_of_the_same_bucket(call
         ("negative", "role", "management", 0.0, 0.0),
         ("negative", "section", PREPARED, None, None),
     )
+
+
+def test_only_relabelling_finds_analysts_who_are_stored_as_management(calls):
+    assert_rows(gaps.gap_coverage(calls, ["symbol"]), ("ACME", 2, 0, 2, 0, 0), ("BOLT", 1, 0, 1, 0, 0))
+
+
+def test_words_are_counted_per_quarter_and_per_label(calls):
+    assert_rows(
+        hedging_trend(calls, hedges=["question"]),
+        (*ACME_Q3, 4, 2, 500.0, None),
+        (*ACME_Q4, 2, 1, 500.0, 0.0),
+        (*BOLT_Q4, 2, 1, 500.0, None),
+    )
+    assert_rows(
+        frequent_words(calls, min_share=0.75), ("positive", "revenue", 3, 4), ("negative", "question", 2, 2)
+    )
+
+
+def test_words_are_rated_by_the_lexicon_and_by_the_labels(spark, calls):
+    ratings = frame(spark, schemas.TONE_LEXICON, [("revenue", "word", 1.5)])
+    assert_rows(
+        strongest_words(calls, Lexicon(ratings)),
+        ("ACME", "positive", 1, "revenue", 3, 4.5),
+        ("BOLT", "positive", 1, "revenue", 1, 1.5),
+    )
+    assert_rows(
+        domain_lexicon(calls, ratings, min_blocks=3),
+        ("revenue", 3, 0, log(8 / 3), 1.5),
+        ("question", 1, 2, log(4 / 9), None),
+    )
