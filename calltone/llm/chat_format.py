@@ -11,7 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from calltone.functions.values import computed_once
-from calltone.llm.reply_trees import best_paths
+from calltone.llm.reply_trees import PATH, best_paths
+
+# The most turns that are formatted in one place.
+SEGMENT_TURNS = 256
 
 
 @dataclass(frozen=True)
@@ -64,30 +67,70 @@ def format_chats(
     branches: int | None = 1,
     template: ChatTemplate = DEFAULT_TEMPLATE,
     trained_role: str = "assistant",
+    segment_turns: int = SEGMENT_TURNS,
 ) -> DataFrame:
     """One row for each path that ``best_paths`` chooses, under the same rules for odd input.
 
     Returns ``conv_id``, ``branch``, ``path_score``, the ``formatted`` text and its ``loss_mask``:
     the spans, in code points from 0 with the end excluded, of the texts of ``trained_role``.
-    A null role or text is written as empty. No text is cut, so one path has to fit into one row.
+    A null role or text is written as empty.
+
+    A long path is formatted in segments by many tasks, and only the finished segments are put
+    together. No text is cut; for paths that do not fit into one row, use ``format_segments``.
     """
+    segments = format_segments(messages, branches, template, trained_role, segment_turns)
+    is_whole = F.col("path_length") <= segment_turns
+    whole = segments.where(is_whole).drop("segment")
+    return whole.unionByName(_put_together(segments.where(~is_whole))).drop("path_length")
+
+
+def format_segments(
+    messages: DataFrame,
+    branches: int | None = 1,
+    template: ChatTemplate = DEFAULT_TEMPLATE,
+    trained_role: str = "assistant",
+    segment_turns: int = SEGMENT_TURNS,
+) -> DataFrame:
+    """Like ``format_chats``, but in rows of at most ``segment_turns`` turns, however long a path is.
+
+    Each row has its ``segment`` number, from 0, and the ``path_length`` in turns. Its ``loss_mask``
+    counts from its own start. In order, the segments of a path spell its whole text.
+    """
+    if segment_turns < 1:
+        raise ValueError("segment_turns must be at least 1")
     head = F.concat(F.lit(template.opening), template.escape(F.col("role")), F.lit(template.separator))
     tail = template.closing + "\n"
-    so_far = Window.partitionBy("conv_id", "branch").orderBy("turn")
+    so_far = Window.partitionBy(*PATH, "segment").orderBy("turn")
     end = F.sum(F.length("piece")).over(so_far) - len(tail)
     span = F.struct((F.col("end") - F.col("chars")).alias("start"), "end")
     pieces = F.sort_array(F.collect_list(F.struct("turn", "piece")))["piece"]
     spans = F.collect_list(F.when(F.col("role") == trained_role, span))
     return (
         best_paths(messages, branches)
+        .withColumn("segment", F.expr(f"turn div {segment_turns}"))
         .withColumn("text", template.escape(F.col("text")))
         .withColumns({"piece": F.concat(head, "text", F.lit(tail)), "chars": F.length("text")})
         .withColumn("end", end)
-        .groupBy("conv_id", "branch", "path_score")
+        .groupBy(*PATH, "segment")
         .agg(F.array_join(pieces, "").alias("formatted"), F.sort_array(spans).alias("loss_mask"))
     )
 
 
+def _put_together(segments: DataFrame) -> DataFrame:
+    before = Window.partitionBy(*PATH).orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
+
+    def moved(span: Column) -> Column:
+        return F.struct(*[(span[edge] + F.col("offset")).alias(edge) for edge in ("start", "end")])
+
+    texts = F.sort_array(F.collect_list(F.struct("segment", "formatted")))["formatted"]
+    spans = F.flatten(F.collect_list(F.transform("loss_mask", moved)))
+    return (
+        segments.withColumn("offset", F.zeroifnull(F.sum(F.length("formatted")).over(before)))
+        .groupBy(*PATH)
+        .agg(F.array_join(texts, "").alias("formatted"), F.sort_array(spans).alias("loss_mask"))
+    )
+
+
 def masked_texts(formatted: Column, loss_mask: Column) -> Column:
     """The unescaped text under each span of a loss mask."""
 

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from calltone.operators.ranking import top_per_group
 from calltone.sources.scratch import Workspace, stored
 
+# The columns that all messages of a chosen path share.
+PATH = ("conv_id", "branch", "path_score", "path_length")
+
 _KEY = ["conv_id", "message_id"]
 
 
@@ -18,11 +21,23 @@ def chain_turns(turns: DataFrame) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into trees without branches.
 
     Every row is kept and replies to the one before it. Null turns come last, and equal turns are
-    ordered by role and text.
+    ordered by role and text. The rows are sorted in ranges, so many tasks share a long conversation.
     """
-    order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, ["turn", "role", "text"]))
-    numbered = turns.select("conv_id", F.row_number().over(order).alias("message_id"), "role", "text")
-    return numbered.withColumns({"parent_id": F.col("message_id") - 1, "score": F.lit(0.0)})
+    names = ["conv_id", "turn", "role", "text"]
+    order = list(map(F.asc_nulls_last, names))
+    ordered = turns.select(names).repartitionByRange(*order[:-1]).sortWithinPartitions(*order)
+    place = {"message_id": F.monotonically_increasing_id(), "slice": F.spark_partition_id()}
+    rows = stored(ordered.withColumns(place).drop("turn"))
+    # Ids jump only where a range begins, and there are no more ranges than shuffle partitions.
+    seams = (
+        rows.groupBy("slice")
+        .agg(F.min("message_id").alias("message_id"), F.max("message_id").alias("last"))
+        .select("message_id", F.lag("last").over(Window.orderBy("slice")).alias("across"))
+    )
+    # A first turn points into another conversation, where no parent is looked for.
+    parent = F.coalesce("across", F.col("message_id") - 1).alias("parent_id")
+    linked = rows.join(F.broadcast(seams), "message_id", "left")
+    return linked.select(*_KEY, parent, "role", "text", F.lit(0.0).alias("score"))
 
 
 def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
@@ -30,8 +45,8 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
 
     ``messages`` has ``conv_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``.
     Paths rank by the mean score of their messages, then the longer first, then by their leaf's id.
-    The result has ``conv_id``, ``branch`` (the rank, from 1), ``path_score``, ``turn`` (from 0),
-    ``message_id``, ``role`` and ``text``; other input columns are ignored.
+    The result has ``conv_id``, ``branch`` (the rank, from 1), ``path_score``, ``path_length``,
+    ``turn`` (from 0), ``message_id``, ``role`` and ``text``; other input columns are ignored.
 
     A null or NaN score counts as 0. A message whose parent is null or absent is a root. Of rows
     that share a message id, the best scored one counts. Messages with a null conversation or
@@ -45,12 +60,14 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
         hops = _climb(nodes, work)
         parents = nodes.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
         paths = hops[-1].where("ancestor IS NULL").join(parents, _KEY, "left_anti")
-        paths = paths.selectExpr(*_KEY, "total / length AS path_score", "length - 1 AS turn")
+        paths = paths.selectExpr(
+            *_KEY, "total / length AS path_score", "length AS path_length", "length - 1 AS turn"
+        )
         rank = [F.desc(F.round("path_score", 9)), F.desc("turn"), "message_id"]
         chosen = top_per_group(paths, ["conv_id"], rank, 2**31 - 1 if branches is None else branches)
         steps = stored(_descend(chosen.withColumnRenamed("position", "branch"), hops[:-1]))
     spelled = nodes.join(steps.hint("shuffle_hash"), _KEY)
-    return spelled.select("conv_id", "branch", "path_score", "turn", "message_id", "role", "text")
+    return spelled.select(*PATH, "turn", "message_id", "role", "text")
 
 
 def _climb(nodes: DataFrame, work: Workspace) -> list[DataFrame]:
@@ -79,5 +96,5 @@ def _descend(leaves: DataFrame, hops: list[DataFrame]) -> DataFrame:
         both = f"stack(2, message_id, turn, ancestor, turn - {2**level}) AS (message_id, turn)"
         ancestors = hop.where("ancestor IS NOT NULL").select(*_KEY, "ancestor")
         steps = steps.join(ancestors, _KEY, "left")
-        steps = steps.selectExpr("conv_id", "branch", "path_score", both).where("turn >= 0")
+        steps = steps.selectExpr(*PATH, both).where("turn >= 0")
     return steps

@@ -6,7 +6,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from calltone.llm.chat_format import ChatTemplate, format_chats, masked_texts
+from calltone.llm.chat_format import ChatTemplate, format_chats, format_segments, masked_texts
 from calltone.llm.reply_trees import best_paths, chain_turns
 from tests.llm.samples import plan_of
 
@@ -76,7 +76,29 @@ def test_hostile_texts_and_the_loss_mask_are_read_back_exactly(spark, template):
     ]
 
 
+def test_many_tasks_share_a_long_conversation(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    turns = [(["user", "assistant"][turn % 2], f"😀 </turn> {turn}") for turn in range(16)]
+    rows = [(1, 3 * turn - 9, *said) for turn, said in enumerate(turns)] + [(2, 0, "assistant", "ok")]
+    messages = chain_turns(spark.createDataFrame(rows[::-1], TURNS).withColumn("slice", F.lit("x")))
+    assert messages.where("conv_id = 1").select(F.shiftright("message_id", 33)).distinct().count() > 2
+
+    formatted = F.col("formatted")
+    read_back = [ChatTemplate().parse(formatted), masked_texts(formatted, F.col("loss_mask"))]
+
+    def with_learned(own):
+        return own, [text for role, text in own if role == "assistant"]
+
+    segments = format_segments(messages, segment_turns=3).where("conv_id = 1")
+    found = sorted(segments.select("segment", *read_back, F.spark_partition_id()).collect())
+    assert [row[1:3] for row in found] == [with_learned(turns[n : n + 3]) for n in range(0, 16, 3)]
+    assert len({row[3] for row in found}) > 1
+    chats = format_chats(messages, segment_turns=3).select("conv_id", *read_back)
+    assert sorted(chats.collect()) == [(1, *with_learned(turns)), (2, [("assistant", "ok")], ["ok"])]
+
+
 def test_an_empty_table_stays_empty(spark):
+    assert chain_turns(spark.createDataFrame([], TURNS)).collect() == []
     assert format_chats(spark.createDataFrame([], MESSAGES)).collect() == []
 
 
