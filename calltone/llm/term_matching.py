@@ -8,15 +8,21 @@ from itertools import accumulate
 
 import ahocorasick
 
-# Cyrillic and Greek letters, each with the Latin one that it looks like.
+# Cyrillic and Greek letters and the dotless i, each with the Latin one that it or its capital
+# looks like.
 _HOMOGLYPHS = {
-    **dict(zip("АВЕКМНОРСТУХЅІЈаеорсухѕіјһԁ", "ABEKMHOPCTYXSIJaeopcyxsijhd", strict=True)),
-    **dict(zip("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧαικνορυ", "ABEZHIKMNOPTYXaikvopu", strict=True)),
+    **dict(zip("авекмнорстухѕіјһԁ", "abekmhopctyxsijhd", strict=True)),
+    **dict(zip("αβεζηικμορτχ", "abezhikmoptx", strict=True)),
+    "ı": "i",
 }
 # The soft hyphen and the characters of zero width, which split a word without showing.
 _INVISIBLE = dict.fromkeys("\u00ad\u200b\u200c\u200d\u2060\ufeff", "")
-_DISGUISES = _HOMOGLYPHS | _INVISIBLE
-# Digits and signs that stand for letters. A 1 may be an i or an l, so it is left for the matcher.
+# Combining marks, such as strokes, that are left over once accented letters have been composed.
+_LOOSE_MARKS = dict.fromkeys(map(chr, range(0x300, 0x370)), "")
+_DISGUISES = _HOMOGLYPHS | _INVISIBLE | _LOOSE_MARKS
+# The digit 1 and the Greek nu and upsilon pass for two letters each, so the matcher decides.
+_AMBIGUOUS = {"1": "il", "ν": "nv", "υ": "uy"}
+# The other digits and signs that stand for letters.
 _DIGITS = str.maketrans("0345789", "oeastbg")
 _DIGITS_AND_SIGNS = _DIGITS | str.maketrans("!$@", "isa")
 
@@ -30,8 +36,8 @@ def fold(text: str | None) -> str:
     """The words of a text in plain lower-case letters, each with one space before and after."""
     text = text or ""
     if not text.isascii():
-        text = _DISGUISE.sub(lambda found: _DISGUISES[found[0]], unicodedata.normalize("NFKC", text))
-        text = _OTHER_PUNCTUATION.sub(" ", text)
+        text = unicodedata.normalize("NFKC", text).lower()
+        text = _OTHER_PUNCTUATION.sub(" ", _DISGUISE.sub(lambda found: _DISGUISES[found[0]], text))
     text = _STAND_INS.sub(_as_letters, text.lower())
     return b" ".join([b"", *text.encode().translate(_WITHOUT_PUNCTUATION).split(), b""]).decode()
 
@@ -68,7 +74,7 @@ class TermMatcher:
         for last, entries in self._automaton.iter(_blurred(folded)) if len(self._automaton) else ():
             for number, pattern in entries:
                 start, end = last + 1 - len(pattern), last + 1
-                if all(seen in (wanted, "1") for seen, wanted in zip(folded[start:end], pattern)):
+                if all(map(_passes_for, folded[start:end], pattern)):
                     (excused if number is None else found).append((number, start, end))
         excused.sort(key=lambda phrase: phrase[1])
         starts = [start for _, start, _ in excused]
@@ -76,5 +82,12 @@ class TermMatcher:
         return [hit for hit in found if reach[bisect_right(starts, hit[1])] < hit[2]]
 
 
+def _passes_for(seen: str, wanted: str) -> bool:
+    return seen == wanted or wanted in _AMBIGUOUS.get(seen, "")
+
+
 def _blurred(folded: str) -> str:
-    return folded.replace("l", "i").replace("1", "i")
+    """Spell each ambiguous character and both its readings alike."""
+    for sign, (first, second) in _AMBIGUOUS.items():
+        folded = folded.replace(second, first).replace(sign, first)
+    return folded

@@ -48,8 +48,8 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon, threshold: float = TH
     """Add ``toxicity`` from 0 to 1, whether it ``is_toxic``, and the ``matched_terms``.
 
     Texts and terms are folded first: case, compatibility forms, Cyrillic and Greek look-alikes,
-    invisible characters, and digits or signs written for letters. Accents stay, as they tell
-    words apart. A score that ties with the threshold is toxic.
+    invisible characters, strokes, and digits or signs written for letters. Accents stay, as they
+    tell words apart. A score that ties with the threshold is toxic.
 
     Only the whole text is looked at, so repeated rows agree and an empty table gives an empty one.
     A null or empty text scores like any text without a hit.

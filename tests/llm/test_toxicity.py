@@ -27,6 +27,27 @@ def test_disguises_are_seen_through(text):
     assert len(hits(f"what a {text}.")) == 1
 
 
+@pytest.mark.parametrize(
+    ("term", "text"),
+    [
+        ("дурак", "ДУРАК"),
+        ("βλακας", "ΒΛΑΚΑΣ"),
+        ("γουρουνι", "ΓΟΥΡΟΥΝΙ"),
+        ("moron", "MORO\N{GREEK CAPITAL LETTER NU}"),
+        ("vile", "\N{GREEK SMALL LETTER NU}i1e"),
+        ("idiot", "İDİOT"),
+        ("idiot", "\N{COMBINING LONG STROKE OVERLAY}".join("idiot")),
+    ],
+)
+def test_capitals_of_any_script_and_strokes_hide_nothing(term, text):
+    assert len(TermMatcher([term]).hits(fold(text))) == 1
+
+
+@pytest.mark.parametrize("text", ["Nile", "vi\N{COMBINING ACUTE ACCENT}le", "mud", "m1d"])
+def test_blurring_and_folding_keep_real_letters_apart(text):
+    assert TermMatcher(["vile", "myd"]).hits(fold(text)) == []
+
+
 @pytest.mark.parametrize("text", ["closer", "ioser", "a Trash  can", "trashed", "10537", None])
 def test_other_words_and_exception_phrases_are_no_hits(text):
     assert hits(text) == []
