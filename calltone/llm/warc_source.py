@@ -1,6 +1,7 @@
 """WARC files as a Spark data source, for reading and writing.
 
-Files are reached through Arrow, so a path may be local, ``hdfs://``, ``s3://`` or ``gs://``.
+Files are reached through Arrow, so a path may be local, ``hdfs://``, ``s3://`` or ``gs://``. One
+without a scheme lies on the session's default file system, as for Spark's own formats.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from calltone.llm.documents import guard_python_workers
 from calltone.llm.warc_records import WarcError, pack_record, scan_records, split_http
+from calltone.sources.filesystem import Location
 
 # The columns that are WARC header fields.
 HEADER_COLUMNS = {
@@ -87,7 +89,7 @@ def read_warc(
     schema = ", ".join(f"`{name}` {COLUMNS.get(name, 'string')}" for name in {*columns, "offset"})
     tasks = spark.sparkContext.defaultParallelism
     options = {"partition_bytes": partition_bytes, "split_files": split_files, "min_tasks": tasks}
-    records = spark.read.load(path, "warc", schema, **options)
+    records = spark.read.load(Location(spark, path).uri, "warc", schema, **options)
     # With a filter to push, Spark plans each query afresh instead of reusing the last one's filters.
     return records.where("offset >= 0").select(*columns)
 
@@ -104,7 +106,8 @@ def write_warc(
     _register(records.sparkSession)
     guard_python_workers(records.sparkSession)
     known = records.select(*[name for name in COLUMNS if name in records.columns])
-    known.write.save(path, "warc", "append", compress=compress, file_bytes=file_bytes)
+    folder = Location(records.sparkSession, path).uri
+    known.write.save(folder, "warc", "append", compress=compress, file_bytes=file_bytes)
 
 
 def _register(spark: SparkSession) -> None:

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import os
 from itertools import accumulate
 
 import pytest
@@ -116,6 +117,13 @@ def test_records_survive_a_round_trip_over_several_files(spark, tmp_path, compre
     assert all((gzip.decompress(c) if compress else c).startswith(b"WARC/1.1\r\n") for c in contents)
 
 
+def test_a_path_without_a_scheme_is_resolved_by_spark(spark, tmp_path):
+    rows, folder = [("resource", b"x")], os.path.relpath(tmp_path / "my crawl")
+    write_warc(spark.createDataFrame(rows, "record_type string, payload binary"), folder)
+    assert len(list(tmp_path.glob("my crawl/*.warc.gz"))) == 1
+    assert read_warc(spark, folder, ["record_type", "payload"]).collect() == rows
+
+
 def test_repeated_payloads_become_revisits(spark, tmp_path):
     at_limit, below, long_page = "é" * 50, "x" * 99, "\r\n\r\nWARC/1.1\r\n" * 200_000
     cases = [
