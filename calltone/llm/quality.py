@@ -14,6 +14,8 @@ from calltone.llm.documents import WORD, with_fields, words_of
 
 # The words in a window of ``n_repeat_words``.
 REPEAT_WINDOW = 8
+# The white space that may surround a line, the first half of a CRLF included.
+_LINE_PADDING = " \t\v\f\r"
 
 # The commonest function words of English, German, French and Spanish, one language to a line.
 STOP_WORDS = frozenset(
@@ -130,12 +132,21 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: Collection[s
         "n_repeat_words": _repeat_words(words),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_bullet_lines": count(lines, lambda line: F.left(F.ltrim(line), F.lit(1)).isin(*"-*•")),
-        "n_ellipsis_lines": count(lines, lambda line: line.endswith("...") | line.endswith("…")),
+        "n_bullet_lines": count(lines, _is_bullet),
+        "n_ellipsis_lines": count(lines, _trails_off),
     }
     return F.struct(*[value.cast("long").alias(name) for name, value in counts.items()])
 
 
+def _is_bullet(line: Column) -> Column:
+    return F.left(F.ltrim(line, F.lit(_LINE_PADDING)), F.lit(1)).isin(*"-*•")
+
+
+def _trails_off(line: Column) -> Column:
+    bare = F.rtrim(line, F.lit(_LINE_PADDING))
+    return computed_once(bare, lambda end: end.endswith("...") | end.endswith("…"))
+
+
 def _repeat_words(words: Column) -> Column:
     """The words that repeated windows cover. Only a text that has any pays for a sort."""
 

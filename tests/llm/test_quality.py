@@ -49,6 +49,12 @@ def test_each_rule_catches_its_kind_of_junk(spark):
     assert verdicts == [([], True), *(([name], False) for name in junk)]
 
 
+def test_tabs_and_carriage_returns_hide_no_bullet_or_ellipsis(spark):
+    text = "\t- one...\r\n  • two… \r\n\r\nthree - ... four\r\n"
+    counts = assess_quality(documents(spark, [(1, text)])).first()
+    assert (counts.n_lines, counts.n_bullet_lines, counts.n_ellipsis_lines) == (3, 2, 2)
+
+
 def test_ties_pass_and_other_columns_survive(spark):
     rows = [(None, "a b", "x", 5), (2, "a", "y", 5), (3, None, None, None)]
     table, rules = documents(spark, rows, ", kept string, words int"), [Rule("n_words", 2, 2)]
