@@ -1,8 +1,12 @@
 """The corpus pipeline, with one made-up document for each stage to remove."""
 
+import pytest
+
 import corpus_pipeline
+from calltone.llm.resumable import run_stages
 from calltone.llm.sentence_pieces import decode_pieces
 from calltone.sources.archive import table_path
+from calltone.sources.tables import InputError
 from tests.compare import assert_same_rows
 from tests.llm.samples import documents, prose
 
@@ -40,6 +44,28 @@ def test_each_later_stage_passes_null_and_empty_texts_on(spark, tmp_path):
         assert_same_rows(stage(spark, documents(spark, rows, EXTRA), str(tmp_path)).collect(), rows)
 
 
+def test_a_stopped_run_goes_on_with_its_open_stage_unless_the_input_has_changed(spark, tmp_path):
+    corpus, folder, called = str(tmp_path / "corpus"), str(tmp_path / "out"), []
+    rows = [(doc_id, "text", None, None, None) for doc_id in range(6)]
+    write_corpus(spark, corpus, rows)
+
+    def job(second_condition):
+        def keep(condition):
+            return lambda spark, docs, corpus: called.append(condition) or docs.where(condition)
+
+        stages = [("first", keep("doc_id > 0")), ("second", keep(second_condition))]
+        return [table.rows for table in run_stages(spark, stages, corpus, folder)]
+
+    failing = "assert_true(doc_id < 5, 'stopped for the test') IS NULL"
+    with pytest.raises(Exception, match="stopped for the test"):
+        job(failing)
+    assert job("doc_id > 2") == job("doc_id > 2") == [5, 3]
+    assert called == ["doc_id > 0", failing, "doc_id > 2"]
+    documents(spark, rows, EXTRA).write.parquet(table_path(corpus, "documents"), "append")
+    with pytest.raises(InputError, match="name a new folder"):
+        job("doc_id > 2")
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     write_corpus(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
