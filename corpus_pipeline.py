@@ -5,6 +5,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
 null fields, repeated rows and empty tables as its operator does, and passes other columns on.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,11 @@ from calltone.llm.jaccard_join import drop_near_duplicates
 from calltone.llm.line_dedup import drop_repeated_lines
 from calltone.llm.quality import drop_low_quality
 from calltone.llm.queries import load
+from calltone.llm.resumable import run_stages
 from calltone.llm.sentence_pieces import encode_pieces
+from calltone.session import build_session
 from calltone.sources.scratch import stored
+from calltone.sources.tables import InputError
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +63,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the stages into a folder. After a stop, the same command goes on with the open stage."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("folder", help="where the result of each stage is kept")
+    arguments = parser.parse_args()
+    spark = build_session("calltone corpus")
+    try:
+        for table in run_stages(spark, STAGES, arguments.corpus, arguments.folder):
+            print(table, flush=True)
+    except InputError as error:
+        parser.error(str(error))
+
+
+if __name__ == "__main__":
+    main()
