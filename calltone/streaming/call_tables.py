@@ -13,6 +13,23 @@ from calltone.sources.tables import BEGUN, CALL_BUCKET, FINISHED, save
 BUCKETS = 256
 
 
+class CallBuckets:
+    """How a table spreads calls over buckets. Once ``fix`` has recorded their number, it stays."""
+
+    def __init__(self, spark: SparkSession, path: str, count: int):
+        self._root = Location(spark, path)
+        fixed = self._root.glob("_buckets-*")
+        self._count = int(fixed[0].rpartition("-")[2]) if fixed else count
+
+    def column(self) -> Column:
+        """The bucket of a row's call."""
+        return F.pmod(F.xxhash64(*CALL_FIELDS), F.lit(self._count)).alias(CALL_BUCKET)
+
+    def fix(self) -> None:
+        """Record the number of buckets in the table."""
+        (self._root / f"_buckets-{self._count}").touch()
+
+
 class CallTable:
     """A table partitioned by a hash of the call. Any reader sees just its current rows.
 
@@ -24,13 +41,12 @@ class CallTable:
     def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
         self._spark = spark
         self._root, self._staged = Location(spark, path), Location(spark, f"{path}-staged")
-        fixed = self._root.glob("_buckets-*")
-        self._buckets = int(fixed[0].rpartition("-")[2]) if fixed else buckets
+        self._buckets = CallBuckets(spark, path, buckets)
         self.rows_added = 0
 
     def bucket(self) -> Column:
         """The bucket of a row's call."""
-        return F.pmod(F.xxhash64(*CALL_FIELDS), F.lit(self._buckets)).alias(CALL_BUCKET)
+        return self._buckets.column()
 
     def buckets_of(self, calls: DataFrame) -> list[int]:
         """The buckets in which these rows' calls lie."""
@@ -69,7 +85,7 @@ class CallTable:
         if not (self._root / f"{BEGUN}{commit}").exists():
             dealt = content.hint("rebalance", CALL_BUCKET)
             self.rows_added += save(dealt, self._staged.uri, "parquet", "overwrite", partitionBy=CALL_BUCKET)
-            (self._root / f"_buckets-{self._buckets}").touch()
+            self._buckets.fix()
             (self._root / f"{BEGUN}{commit}").touch()
         staged = self._spark.read.schema(content.schema).parquet(self._staged.uri)
         writer = staged.write.option("partitionOverwriteMode", "dynamic")

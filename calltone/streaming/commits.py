@@ -33,11 +33,6 @@ class AppendTable:
         """Whether this commit is complete."""
         return (self._folder(commit) / COMPLETE).exists()
 
-    def partitions(self, commit: int) -> list[str]:
-        """The values that the partition column has in a commit."""
-        folders = self._folder(commit).glob(f"{self._partition_by}=*")
-        return [folder.partition("=")[2] for folder in folders]
-
     def append(self, rows: DataFrame, commit: int) -> None:
         """Store the rows as this commit, unless it is complete; then they are not computed."""
         self._schema = rows.schema
@@ -62,6 +57,12 @@ class AppendTable:
             raise InputError(f"{self._root.uri} has no finished commit")
         return reader.parquet(*[f"{self._root.uri}/{COMMIT_ID}={commit}" for commit in commits])
 
+    def scan_near(self, commit: int) -> DataFrame:
+        """The rows of all commits, but only from the partitions in which this one has rows."""
+        folders = self._folder(commit).glob(f"{self._partition_by}=*")
+        touched = [folder.partition("=")[2] for folder in folders]
+        return self.scan(self.commits()).where(F.col(self._partition_by).cast("string").isin(touched))
+
     def read(self) -> DataFrame:
         """All committed rows."""
         return self.scan(self.commits()).drop(COMMIT_ID)

@@ -17,7 +17,8 @@ from calltone.operators.ranking import running_totals
 from calltone.reports.tallies import roll_up, tally_blocks
 from calltone.schemas import CALL_FIELDS, COMPANY_QUARTER
 from calltone.sources.scratch import materialize
-from calltone.sources.tables import COMMIT_ID, InputError
+from calltone.sources.tables import CALL_BUCKET, COMMIT_ID, InputError
+from calltone.streaming.call_tables import CallBuckets
 from calltone.streaming.commits import AppendTable, KeyedTable
 from calltone.streaming.runner import StreamJob, StreamRun, Target
 from calltone.vocabulary import NEGATIVE
@@ -43,21 +44,24 @@ def merge_arriving_scores(
     """Append to ``<output>/merged`` each pair of rows of the two sides, once both have arrived.
 
     A later copy of a block pairs with all earlier ones, so every row is kept: once, in Parquet,
-    and the classifier's without its text. Only the kept rows that a delivery matches are shuffled.
+    and the classifier's without its text. The kept rows lie in buckets of calls. A delivery reads
+    only the buckets that it touches, and shuffles only the rows that it matches.
     """
     job = StreamJob(spark, target)
+    buckets = CallBuckets(spark, f"{target.output}/arrived", target.buckets)
     left, right = [BLOCK_ID, *schemas.LEXICON_SCORED.names], [BLOCK_ID, *schemas.CLASSIFIER_SCORE.names]
     blocks = with_block_id(job.read(lexicon_source, schemas.LEXICON_SCORED))
     labels = with_block_id(job.read(classifier_source, schemas.CLASSIFIER_SCORED))
-    arrivals = blocks.select(*left, F.lit("blocks").alias("side")).unionByName(
-        labels.select(*right, F.lit("labels").alias("side")), allowMissingColumns=True
+    arrivals = blocks.select(*left, F.lit("blocks").alias("side"), buckets.column()).unionByName(
+        labels.select(*right, F.lit("labels").alias("side"), buckets.column()), allowMissingColumns=True
     )
-    arrived = AppendTable(spark, f"{target.output}/arrived", partition_by="side")
+    arrived = AppendTable(spark, f"{target.output}/arrived", partition_by=CALL_BUCKET)
     merged = AppendTable(spark, f"{target.output}/merged")
 
     def store(batch: DataFrame, commit: int) -> None:
-        arrived.append(batch, commit)
-        rows = restrict_to(arrived.scan(arrived.commits()), arrived.scan([commit]).select(BLOCK_ID))
+        buckets.fix()
+        arrived.append(batch.hint("rebalance", CALL_BUCKET), commit)
+        rows = restrict_to(arrived.scan_near(commit), arrived.scan([commit]).select(BLOCK_ID))
         is_new = F.col(COMMIT_ID) == commit
         # A new label meets all blocks, and an earlier one only the new blocks.
         wanted = F.explode(F.array_distinct(F.array(F.lit(True), ~is_new)))

@@ -39,8 +39,7 @@ def upsert_role_section_metrics(spark: SparkSession, source: str, target: Target
     def store(batch: DataFrame, commit: int) -> None:
         scores.append(batch.select("*", metrics.bucket()).hint("rebalance", CALL_BUCKET), commit)
         touched = scores.scan([commit]).select(*CALL_FIELDS)
-        nearby = F.col(CALL_BUCKET).isin([int(bucket) for bucket in scores.partitions(commit)])
-        history = restrict_to(scores.scan(scores.commits()).where(nearby), touched)
+        history = restrict_to(scores.scan_near(commit), touched)
         metrics.replace(touched, role_section_metrics(history), commit)
 
     return job.run(arrivals.select(*FACT_COLUMNS), metrics, store)

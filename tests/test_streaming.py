@@ -253,6 +253,21 @@ def test_pairs_meet_across_restarts_from_either_side(spark, tmp_path, target, st
     assert_same_table(merged, merge_scores(*[spark.read.parquet(source) for source in sources]))
 
 
+def test_a_late_label_rereads_only_the_bucket_of_its_call(spark, tmp_path):
+    calm, waiting = block(symbol="CALM"), block(year=None)
+    blocks = deliver(tmp_path / "lexicon", schemas.LEXICON_SCORED, [calm, waiting])
+    labels = deliver(tmp_path / "labels", schemas.CLASSIFIER_SCORED, [calm])
+    live.merge_arriving_scores(spark, blocks, labels, Target.under(str(tmp_path), "out"))
+    kept = spark.read.parquet(str(tmp_path / "out/arrived"))
+    calm_file = kept.where("symbol = 'CALM'").select(F.input_file_name()).first()[0]
+    # Rows made unreadable for the test: a call in another bucket must not be read again.
+    Path(calm_file.removeprefix("file:")).write_bytes(b"unreadable")
+    deliver(tmp_path / "labels", schemas.CLASSIFIER_SCORED, [waiting])
+    with_other_buckets = Target.under(str(tmp_path), "out", buckets=3)
+    merged = live.merge_arriving_scores(spark, blocks, labels, with_other_buckets).data
+    assert_same_rows(values(merged, "symbol", "year"), [("CALM", 2024), ("ACME", None)])
+
+
 def test_the_trend_counts_late_blocks_once(spark, tmp_path, target, stop_after_write):
     early = labelled("++") + labelled("0", year=2020)
     source = deliver(tmp_path / "in", schemas.SCORED_BLOCK, early)
