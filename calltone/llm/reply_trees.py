@@ -54,9 +54,9 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     """
     score = F.nanvl(F.coalesce(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
     rows = messages.select(*_KEY, "parent_id", "role", "text", score.alias("score"))
-    order = [F.desc("score"), "parent_id", "role", "text"]
-    nodes = stored(top_per_group(rows.dropna(subset=_KEY), _KEY, order, 1))
+    rows, order = rows.dropna(subset=_KEY), [F.desc("score"), "parent_id"]
     with Workspace() as work:
+        nodes = work.store(top_per_group(rows.drop("role", "text"), _KEY, order, 1))
         hops = _climb(nodes, work)
         parents = nodes.select("conv_id", F.col("parent_id").alias("message_id")).distinct()
         paths = hops[-1].where("ancestor IS NULL").join(parents, _KEY, "left_anti")
@@ -66,7 +66,9 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
         rank = [F.desc(F.round("path_score", 9)), F.desc("turn"), "message_id"]
         chosen = top_per_group(paths, ["conv_id"], rank, 2**31 - 1 if branches is None else branches)
         steps = stored(_descend(chosen.withColumnRenamed("position", "branch"), hops[:-1]))
-    spelled = nodes.join(steps.hint("shuffle_hash"), _KEY)
+    # One shuffle of the texts serves both the choice among equal ids and the join.
+    texts = top_per_group(rows, _KEY, [*order, "role", "text"], 1)
+    spelled = texts.join(steps.hint("shuffle_hash"), _KEY)
     return spelled.select(*PATH, "turn", "message_id", "role", "text")
 
 
