@@ -171,7 +171,7 @@ def run_feed(spark: SparkSession, args: Namespace) -> None:
     end_to_end.process_feed(spark, args.source, args.folder, _assets(spark, args))
 
 
-@command(*_SCORED, *_TARGET)
+@command(*_SCORED, *_TARGET, "--buckets")
 def live_merge(spark: SparkSession, args: Namespace) -> None:
     """Merge the two scorers' results while both are still arriving."""
     live.merge_arriving_scores(spark, args.lexicon_scored, args.classifier_scored, _target(args))
