@@ -16,6 +16,9 @@ from calltone.llm.reply_trees import PATH, best_paths
 # The most turns that are formatted in one place.
 SEGMENT_TURNS = 256
 
+# Windows leave out the score: after one keyed by a float, Spark would shuffle again to aggregate.
+_PATH_KEY = [name for name in PATH if name != "path_score"]
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -100,7 +103,7 @@ def format_segments(
         raise ValueError("segment_turns must be at least 1")
     head = F.concat(F.lit(template.opening), template.escape(F.col("role")), F.lit(template.separator))
     tail = template.closing + "\n"
-    so_far = Window.partitionBy(*PATH, "segment").orderBy("turn")
+    so_far = Window.partitionBy(*_PATH_KEY, "segment").orderBy("turn")
     end = F.sum(F.length("piece")).over(so_far) - len(tail)
     span = F.struct((F.col("end") - F.col("chars")).alias("start"), "end")
     pieces = F.sort_array(F.collect_list(F.struct("turn", "piece")))["piece"]
@@ -117,7 +120,7 @@ def format_segments(
 
 
 def _put_together(segments: DataFrame) -> DataFrame:
-    before = Window.partitionBy(*PATH).orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*_PATH_KEY).orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
 
     def moved(span: Column) -> Column:
         return F.struct(*[(span[edge] + F.col("offset")).alias(edge) for edge in ("start", "end")])

@@ -90,6 +90,8 @@ def test_many_tasks_share_a_long_conversation(spark, configure):
         return own, [text for role, text in own if role == "assistant"]
 
     segments = format_segments(messages, segment_turns=3).where("conv_id = 1")
+    # The texts and the chosen steps are shuffled for their join, and its result once more.
+    assert plan_of(segments).count("Exchange hashpartitioning(conv_id") == 3
     found = sorted(segments.select("segment", *read_back, F.spark_partition_id()).collect())
     assert [row[1:3] for row in found] == [with_learned(turns[n : n + 3]) for n in range(0, 16, 3)]
     assert len({row[3] for row in found}) > 1
