@@ -8,6 +8,9 @@ little more than its largest item may miss and still count as contained. So a do
 contains an item is certain to hit enough of its signature, however long that document is. Such
 candidates are then verified on all shingles.
 
+An excerpt leaks an item too, however small a share of it that is. So the same pass also seeks every
+*passage* of each item: all its overlapping runs of a fixed number of words.
+
 In both steps a Bloom filter stops the shingles that no item has where they are hashed. So the joins
 grow with the matches, not with the text, even for a benchmark too large to broadcast.
 """
@@ -29,9 +32,12 @@ from calltone.sources.scratch import Workspace, stored
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
+# So many words in a row do not agree with an item by chance.
+PASSAGE_WORDS = 13
 # A signature is this much longer than the misses allowed, so one stock phrase makes no candidate.
 MIN_HITS = 2
 # A shingle of more items than this belongs to their template. Signatures avoid it if they can.
+# A passage that so many different texts share gives none of them away, and is not sought.
 MAX_ITEMS_PER_SHINGLE = 8
 
 _OTHER_PUNCTUATION = r"[^\x00-\x7F\pL\pN\pM]"
@@ -43,12 +49,15 @@ def flag_contamination(
     benchmark: DataFrame,
     threshold: float = THRESHOLD,
     shingle_words: int = SHINGLE_WORDS,
+    passage_words: int = PASSAGE_WORDS,
 ) -> DataFrame:
     """Add ``contaminated``, the ``item_ids`` found, and the highest ``containment`` among them.
 
     ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits in lower case,
     so case and punctuation hide nothing. An item is found if its containment reaches the
     threshold, ties included; one of fewer than ``shingle_words`` words must occur whole.
+    Whatever its containment, it is also found if the document has ``passage_words`` of its words in
+    a row, unless these belong to a template of many items.
 
     Every row is returned and judged by its whole text, whatever its id, so repeated rows agree.
     Null and wordless texts match nothing, on either side. With an empty benchmark all documents
@@ -62,7 +71,8 @@ def flag_contamination(
             F.coalesce(found["containment"], F.lit(0.0)).alias("containment"),
         )
 
-    return with_findings(documents, _leaks(documents, benchmark, threshold, shingle_words), verdict)
+    leaks = _leaks(documents, benchmark, threshold, shingle_words, passage_words)
+    return with_findings(documents, leaks, verdict)
 
 
 def drop_contaminated(
@@ -70,36 +80,45 @@ def drop_contaminated(
     benchmark: DataFrame,
     threshold: float = THRESHOLD,
     shingle_words: int = SHINGLE_WORDS,
+    passage_words: int = PASSAGE_WORDS,
 ) -> DataFrame:
     """The rows that ``flag_contamination`` finds clean, unchanged."""
-    return without(documents, _leaks(documents, benchmark, threshold, shingle_words))
+    return without(documents, _leaks(documents, benchmark, threshold, shingle_words, passage_words))
 
 
-def _leaks(documents: DataFrame, benchmark: DataFrame, threshold: float, width: int) -> DataFrame:
+def _leaks(
+    documents: DataFrame, benchmark: DataFrame, threshold: float, width: int, passage_words: int
+) -> DataFrame:
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("The threshold must lie in (0, 1], and a shingle needs a word")
+    if passage_words < width:
+        raise ValueError("passage_words must be at least shingle_words")
     texts = documents.select(F.struct("doc_id", text_hash()).alias("document"), "text")
     with Workspace() as work:
         items = work.store(_signed(work.store(_item_shingles(benchmark, width)), threshold))
-        signatures = items.where("in_signature")
-        # One row per shingle width, of which there are at most ``width``.
-        cutoffs = dict(signatures.groupBy("width").agg(F.max("shingle")).collect()) or {width: 0}
+        signatures = items.where("in_signature").withColumn("is_passage", F.lit(False))
+        runs = _item_shingles(benchmark, passage_words).where(F.col("width") == passage_words)
+        passages = work.store(_outside_templates(work.store(runs))).withColumn("is_passage", F.lit(True))
+        sought = signatures.unionByName(passages, allowMissingColumns=True)
+        # One row per shingle width, of which there are at most ``width``, and one for the passages.
+        cutoffs = dict(sought.groupBy("width").agg(F.max("shingle")).collect()) or {width: 0}
         candidates = work.store(
-            _shingles(texts, cutoffs, signatures)
-            .join(as_lookup(signatures.select("shingle", "item", "min_hits")), "shingle")
-            .groupBy("document", "item", "min_hits")
-            .count()
-            .where("count >= min_hits")
-            .select("document", "item")
+            _shingles(texts, cutoffs, sought)
+            .join(as_lookup(sought.select("shingle", "item", "min_hits", "is_passage")), "shingle")
+            .groupBy("document", "item")
+            .agg(F.bool_or("is_passage").alias("quoted"), F.expr("count(*) >= min(min_hits)").alias("hit"))
+            .where("quoted OR hit")
+            .select("document", "item", "quoted")
         )
         suspects = texts.join(as_lookup(candidates.select("document")), "document", "left_semi")
-        present = _shingles(suspects, dict.fromkeys(cutoffs, np.iinfo(np.int64).max), items)
+        uncut = {own: np.iinfo(np.int64).max for own in cutoffs if own <= width}
+        present = _shingles(suspects, uncut, items)
         return stored(
             candidates.join(as_lookup(items.select("item", "shingle", "size", "needed")), "item")
             .join(present, ["document", "shingle"], "left_semi")
-            .groupBy("document", "item", "size", "needed")
+            .groupBy("document", "item", "size", "needed", "quoted")
             .count()
-            .where("count >= needed")
+            .where("quoted OR count >= needed")
             .groupBy("document.doc_id", "document.text_hash")
             .agg(
                 F.sort_array(F.collect_set("item.item_id")).alias("item_ids"),
@@ -124,6 +143,13 @@ def _item_shingles(benchmark: DataFrame, width: int) -> DataFrame:
     )
 
 
+def _outside_templates(passages: DataFrame) -> DataFrame:
+    """The passages that few items share. Copies of one text under several ids count once."""
+    shared = passages.groupBy("shingle").agg(F.count_distinct("item.text_hash").alias("texts"))
+    templates = shared.where(F.col("texts") > MAX_ITEMS_PER_SHINGLE)
+    return join_summary(passages, templates, ["shingle"], "left_anti")
+
+
 def _signed(shingles: DataFrame, threshold: float) -> DataFrame:
     """Mark the shingles ``in_signature``, and add the ``min_hits`` that containment implies."""
     above, below = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()

@@ -10,12 +10,22 @@ WITH words AS (
     FROM words
     WINDOW ahead AS (PARTITION BY is_item, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
     QUALIFY count(*) OVER ahead = 5
+), passages AS (
+    SELECT DISTINCT is_item, id, string_agg(word, ' ') OVER ahead AS passage
+    FROM words
+    WINDOW ahead AS (PARTITION BY is_item, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 13
+), sought AS (
+    SELECT item_id, passage FROM passages JOIN benchmark ON is_item AND id = item_id
+    QUALIFY count(DISTINCT text) OVER (PARTITION BY passage) <= 8
+), quotes AS (
+    SELECT DISTINCT id, item_id, true AS quoted FROM passages JOIN sought USING (passage) WHERE NOT is_item
 ), items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE is_item
 ), leaks AS (
     SELECT id AS doc_id, item_id, count(*) / size AS containment
-    FROM shingles JOIN items USING (shingle) WHERE NOT is_item
-    GROUP BY id, item_id, size HAVING 100 * count(*) >= 80 * size
+    FROM shingles JOIN items USING (shingle) LEFT JOIN quotes USING (id, item_id) WHERE NOT is_item
+    GROUP BY id, item_id, size, quoted HAVING quoted OR 100 * count(*) >= 80 * size
 )
 SELECT doc_id, count(item_id) > 0 AS contaminated,
        coalesce(list(item_id ORDER BY item_id) FILTER (item_id IS NOT NULL), []) AS item_ids,

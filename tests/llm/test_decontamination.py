@@ -12,9 +12,15 @@ def benchmark(spark, rows):
     return spark.createDataFrame(rows, "item_id long, text string")
 
 
-def shingles(text):
+def shingles(text, width=5):
     words = text.split()
-    return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+    return {tuple(words[i : i + width]) for i in range(len(words) - width + 1)}
+
+
+def scattered(text):
+    """The same shingles, in pieces too short to be a passage."""
+    words = text.split()
+    return " gap ".join(" ".join(words[i : i + 12]) for i in range(0, len(words), 8))
 
 
 def test_no_item_at_the_threshold_is_missed_whatever_its_size(spark):
@@ -25,17 +31,31 @@ def test_no_item_at_the_threshold_is_missed_whatever_its_size(spark):
         words = chance.choice(items)[1].split()
         excerpt = " ".join(words[: round(len(words) * chance.uniform(0.7, 1))])
         rows.append((doc_id, f"{prose(1000 + doc_id, 30)} {excerpt} {prose(2000 + doc_id, 30)}"))
+    rows += [(400 + doc_id, scattered(text)) for doc_id, text in rows]
     expected, sets = [], {item_id: shingles(text) for item_id, text in items}
+    passages = {item_id: shingles(text, 13) for item_id, text in items}
     for doc_id, text in rows:
-        own = shingles(text)
+        own, runs = shingles(text), shingles(text, 13)
         shares = {key: len(item & own) / len(item) for key, item in sets.items()}
-        found = {key: share for key, share in shares.items() if share >= 0.8}
+        found = {key: share for key, share in shares.items() if share >= 0.8 or passages[key] & runs}
         expected.append((doc_id, bool(found), sorted(found), max(found.values(), default=0.0)))
     result = flag_contamination(documents(spark, rows), benchmark(spark, items)).drop("text")
-    assert {0.0, 0.8, 1.0} <= {row[3] for row in expected}
+    assert {0.0, 0.8, 1.0} <= {row[3] for row in expected[400:]}
     assert sorted(result.collect()) == expected
 
 
+def test_any_passage_gives_an_item_away_but_a_template_does_not(spark):
+    template, words = prose(50, 20), prose(51, 100).split()
+    items = [(number, f"{template} {prose(number, 40)}") for number in range(9)]
+    copies = list(range(10, 20))
+    items += [(number, " ".join(words)) for number in copies]
+    cases = [(" ".join(words[start : start + 13]), copies, 9 / 96) for start in range(88)]
+    cases += [(" ".join(words[:12]), [], 0.0), (template, [], 0.0), (prose(3, 13), [3], 9 / 56)]
+    rows = [(doc_id, f"{prose(60, 9)} {case[0]} {prose(61, 9)}") for doc_id, case in enumerate(cases)]
+    result = flag_contamination(documents(spark, rows), benchmark(spark, items)).drop("text")
+    assert sorted(result.collect()) == [(n, bool(case[1]), *case[1:]) for n, case in enumerate(cases)]
+
+
 def test_odd_rows_on_both_sides(spark):
     question = "What is the Capital of Österreich, then?"
     items = [(1, question), (1, question), (2, "red green blue"), (3, None), (4, "?!"), (None, "xy z")]

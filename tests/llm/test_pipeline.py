@@ -17,9 +17,9 @@ def article(seed):
     return f"The {prose(seed, 30)} and the {prose(seed + 100, 30)} of it."
 
 
-def write_corpus(spark, folder, rows):
+def write_corpus(spark, folder, rows, item=None):
     documents(spark, rows, EXTRA).write.parquet(table_path(folder, "documents"))
-    benchmark = spark.createDataFrame([(1, prose(9, 20))], "item_id long, text string")
+    benchmark = spark.createDataFrame([(1, item or prose(9, 20))], "item_id long, text string")
     benchmark.write.parquet(table_path(folder, "benchmark"))
 
 
@@ -37,6 +37,13 @@ def test_every_stage_takes_effect(spark, tmp_path):
     )
 
 
+def test_a_quoted_item_is_dropped_even_after_losing_its_inner_lines(spark, tmp_path):
+    item = "\n".join(prose(seed, 16) for seed in (20, 21, 22))
+    quoting = [(doc_id, f"{article(doc_id)} {item} {article(doc_id + 10)}") for doc_id in (1, 2)]
+    write_corpus(spark, tmp_path, [(*row, None, None, "x") for row in [*quoting, (3, article(3))]], item)
+    assert [row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()] == [3]
+
+
 def test_each_later_stage_passes_null_and_empty_texts_on(spark, tmp_path):
     rows = [(1, None, None, None, None), (2, "", "en", 0, "x"), (None, None, None, None, None)]
     write_corpus(spark, tmp_path, rows)
