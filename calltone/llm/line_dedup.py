@@ -14,8 +14,9 @@ from calltone.llm.suffix_array import lcp_intervals, numbered, rank_suffixes, su
 from calltone.operators.balance import join_summary
 from calltone.sources.scratch import Workspace, stored
 
-# A lone short line, such as "Yes.", repeats by chance. Anything longer is taken for a copy.
-MIN_LINES = 2
+# Much boilerplate is one short line, such as "All rights reserved.", so every later copy goes.
+MIN_LINES = 1
+# Where more lines are asked for, a run of fewer still goes if it has this many characters.
 MIN_CHARS = 40
 
 
@@ -24,6 +25,8 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Delete each run of lines that also starts earlier, if it is long enough by either measure.
 
+    By default one line is enough, however short it is.
+
     Lines end at line feeds and are compared exactly. Those without a word always stay, and do not
     interrupt a run. Earlier means in a document with a smaller ``doc_id``, or higher up in the
     same one, so the first copy of every line survives. ``text`` is replaced by what is left.
@@ -57,7 +60,8 @@ def _findings(documents: DataFrame, min_lines: int, min_chars: int) -> DataFrame
     with Workspace() as work:
         sequences = _with_depth(_line_sequences(documents, work), min_lines, min_chars)
         suffixes = rank_suffixes(sequences, work)
-        intervals = lcp_intervals(suffix_array(suffixes, work), min_lines)
+        # Intervals of two lines keep a run in one piece when its first line also occurs alone.
+        intervals = lcp_intervals(suffix_array(suffixes, work), max(min_lines, 2))
         return stored(_later_copies(join_summary(suffixes, intervals, ["ranks"], "left")))
 
 

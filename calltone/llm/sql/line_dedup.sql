@@ -1,18 +1,9 @@
 WITH lines AS (
     SELECT doc_id, unnest(pieces) AS line, generate_subscripts(pieces, 1) AS place
     FROM (SELECT doc_id, string_split(text, chr(10)) AS pieces FROM documents)
-), worded AS (
-    SELECT *, lead(line) OVER (PARTITION BY doc_id ORDER BY place) AS next_line
-    FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
-), copies AS (
-    SELECT doc_id, place,
-           length(line) >= 40 AND row_number() OVER (PARTITION BY line ORDER BY doc_id, place) > 1 AS single,
-           next_line IS NOT NULL
-               AND row_number() OVER (PARTITION BY line, next_line ORDER BY doc_id, place) > 1 AS pair
-    FROM worded
 ), removed AS (
-    SELECT doc_id, place, true AS gone FROM copies
-    QUALIFY single OR pair OR lag(pair) OVER (PARTITION BY doc_id ORDER BY place)
+    SELECT doc_id, place, true AS gone FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
+    QUALIFY row_number() OVER (PARTITION BY line ORDER BY doc_id, place) > 1
 ), rebuilt AS (
     SELECT doc_id, count(gone) AS n_removed_lines,
            coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (gone IS NULL), '') AS text

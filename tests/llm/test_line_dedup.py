@@ -4,7 +4,7 @@ import random
 from os.path import commonprefix
 
 from calltone.llm import queries
-from calltone.llm.line_dedup import remove_repeated_lines
+from calltone.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
 from calltone.llm.suffix_array import rank_suffixes, suffix_array
 from calltone.sources.scratch import Workspace
 from tests.compare import assert_same_rows
@@ -54,6 +54,13 @@ def test_deletions_match_brute_force(spark, configure):
     assert_same_rows(result.drop("repeated_runs").collect(), brute_force(rows, 4, 12))
 
 
+def test_a_lone_short_line_survives_only_once_however_often_it_repeats(spark):
+    footers = ["All rights reserved."] * 12 + ["Read more"] * 2
+    rows = [(doc_id, f"own {doc_id}\n{footer}") for doc_id, footer in enumerate(footers)]
+    expected = [(doc_id, text if doc_id in (0, 12) else f"own {doc_id}") for doc_id, text in rows]
+    assert_same_rows(drop_repeated_lines(documents(spark, rows)).collect(), expected)
+
+
 def test_odd_rows_and_reported_runs(spark):
     long_line = "é" * 300_000
     rows = [(1, "a\nb\nc"), (1, "a\nb\nc"), (2, "x\na\n\nb\nc\ny"), (None, "a\nb\nc"), (3, None)]
@@ -69,7 +76,7 @@ def test_odd_rows_and_reported_runs(spark):
             (3, None, 7, [], 0),
             (4, "", 7, [], 0),
             (5, f"{long_line}\nmiddle", 7, [(2, 1, 5)], 1),
-            (6, "a", 7, [], 0),
+            (6, "", 7, [(0, 1, 1)], 1),
         ],
     )
 
