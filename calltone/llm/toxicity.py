@@ -17,9 +17,8 @@ from calltone.sources.scratch import Workspace
 THRESHOLD = 0.7
 # The most characters in the terms and exceptions of a lexicon, which is sent to every executor.
 MAX_LEXICON_CHARS = 4 * 2**20
-# The bounds on learning: the distinct texts drawn per label, and the terms that are kept.
+# The distinct texts drawn per label for learning.
 SAMPLE_PER_LABEL = 10_000
-MAX_TERMS = 500
 # The log-likelihood ratio that a term must reach, against its being as toxic as any text.
 MIN_EVIDENCE = 3.0
 
@@ -71,7 +70,6 @@ def score_toxicity(documents: DataFrame, lexicon: Lexicon, threshold: float = TH
 def learn_lexicon(
     labelled: DataFrame,
     sample_per_label: int = SAMPLE_PER_LABEL,
-    max_terms: int = MAX_TERMS,
     min_evidence: float = MIN_EVIDENCE,
 ) -> Lexicon:
     """Learn terms, exceptions and weights from whole texts whose ``toxic`` is 0 or 1.
@@ -79,6 +77,7 @@ def learn_lexicon(
     About ``sample_per_label`` rows of each label are drawn by a hash of the text. Terms are the
     words and stems that occur mostly in toxic texts. Exceptions are the phrases around them that
     occur only in clean ones. A logistic regression, with no weight below 0, weighs the terms.
+    All that pass these tests are used; if they exceed ``MAX_LEXICON_CHARS``, that is an error.
 
     Rows with a null are left out, and repeated ones count once. Unless both labels occur, the
     lexicon is empty and finds nothing toxic.
@@ -93,14 +92,25 @@ def learn_lexicon(
     folded = run_kernel(lambda texts: pa.array(map(fold, texts.to_pylist())), "string", F.col("text"))
     with Workspace() as work:
         sample = work.store(drawn.select("toxic", folded.alias("text")))
-        terms = _choose_terms(sample, max_terms, min_evidence)
+        terms = _choose_terms(sample, min_evidence)
         if not terms:
             return Lexicon({})
-        exceptions = _choose_exceptions(sample, terms, max_terms)
+        exceptions = _choose_exceptions(sample, terms)
         weights, bias = _fit_weights(sample, terms, exceptions)
     return Lexicon({term: w for term, w in zip(terms, weights.tolist()) if w > 0}, exceptions, bias)
 
 
+def _within_bound(entries: Iterable[str]) -> list[str]:
+    """All entries of a lexicon. Raises as soon as they are too long, without reading the rest."""
+    gathered, chars = [], 0
+    for entry in entries:
+        chars += len(entry)
+        if chars > MAX_LEXICON_CHARS:
+            raise ValueError(f"The lexicon has more than {MAX_LEXICON_CHARS} characters")
+        gathered.append(entry)
+    return gathered
+
+
 def _with_matcher(
     terms: Sequence[str],
     exceptions: Sequence[str],
@@ -108,8 +118,7 @@ def _with_matcher(
     result_type: str,
 ) -> Column:
     """What ``use`` makes of each batch of texts. A task builds the automaton once."""
-    if sum(map(len, [*terms, *exceptions])) > MAX_LEXICON_CHARS:
-        raise ValueError(f"The lexicon has more than {MAX_LEXICON_CHARS} characters")
+    _within_bound([*terms, *exceptions])
     built = []
 
     def match(texts: pa.Array) -> pa.Array:
@@ -153,7 +162,7 @@ def _votes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from sums.rename_columns(["term", "bad", "good"]).to_batches()
 
 
-def _choose_terms(sample: DataFrame, max_terms: int, min_evidence: float) -> list[str]:
+def _choose_terms(sample: DataFrame, min_evidence: float) -> list[str]:
     guard_python_workers(sample.sparkSession)
     base = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
     if base in (None, 0, 1):
@@ -167,18 +176,24 @@ def _choose_terms(sample: DataFrame, max_terms: int, min_evidence: float) -> lis
         .where((share > base + (1 - base) / 3) & (evidence >= min_evidence))
         # Of equally good forms of a word, the most specific comes first.
         .orderBy(F.desc(evidence), F.col("term").endswith("*"), F.desc(F.length("term")), "term")
-        .take(10 * max_terms)
     )
-    chosen = {}
-    for term, _, _ in candidates:
+    return _within_bound(_without_overlaps(row.term for row in candidates.toLocalIterator()))
+
+
+def _without_overlaps(terms: Iterable[str]) -> Iterator[str]:
+    """Each term whose pattern neither begins nor continues that of one chosen before it."""
+    chosen, begun = set(), set()
+    for term in terms:
         pattern = pattern_of(term)
-        overlaps = any(pattern.startswith(other) or other.startswith(pattern) for other in chosen)
-        if not overlaps and len(chosen) < max_terms:
-            chosen[pattern] = term
-    return list(chosen.values())
+        # Only a stem can begin another pattern, so longer prefixes need no looking at.
+        prefixes = {pattern, *(pattern[:end] for end in range(max(_STEM_LENGTHS) + 2))}
+        if pattern not in begun and chosen.isdisjoint(prefixes):
+            chosen.add(pattern)
+            begun |= prefixes
+            yield term
 
 
-def _choose_exceptions(sample: DataFrame, terms: list[str], max_phrases: int) -> list[str]:
+def _choose_exceptions(sample: DataFrame, terms: list[str]) -> list[str]:
     def around_hits(matcher: TermMatcher, text: str) -> Iterator[str]:
         for _, start, end in matcher.hits(text):
             end = text.index(" ", end - 1)
@@ -196,7 +211,8 @@ def _choose_exceptions(sample: DataFrame, terms: list[str], max_phrases: int) ->
         .agg(F.count("*").alias("texts"), F.bool_or("toxic").alias("toxic"))
         .where(~F.col("toxic") & (F.col("texts") >= _MIN_EXCEPTION_TEXTS))
     )
-    return [row.phrase for row in harmless.orderBy(F.desc("texts"), "phrase").take(max_phrases)]
+    ordered = harmless.orderBy(F.desc("texts"), "phrase")
+    return _within_bound(row.phrase for row in ordered.toLocalIterator())
 
 
 def _fit_weights(

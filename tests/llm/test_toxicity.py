@@ -2,12 +2,13 @@
 
 import math
 import re
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from calltone.llm import queries
+from calltone.llm import queries, toxicity
 from calltone.llm.term_matching import TermMatcher, fold, pattern_of
 from calltone.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
 from tests.llm.samples import documents, prose
@@ -87,6 +88,24 @@ def test_stems_and_exceptions_are_learned(spark):
     assert learn_lexicon(table.where("toxic = 0")) == learn_lexicon(table.limit(0)) == Lexicon({})
 
 
+def test_a_large_vocabulary_is_learned_whole_or_refused(spark, monkeypatch):
+    # Words made up for the test: 729 of them, each with six stems of its own.
+    words = ["".join(start) + "ozzle" for start in product("bcdfghjkm", repeat=3)]
+    rows = [(1, f"{number} {word}") for word in words for number in range(24)]
+    rows += [(0, f"{number} {word} spreader") for word in words for number in range(3)]
+    rows += [(0, f"{number} {100 + other}") for other in range(729) for number in range(24)]
+    table = spark.createDataFrame(rows, "toxic int, text string")
+    lexicon = learn_lexicon(table, sample_per_label=len(rows))
+    assert (len(lexicon.weights), len(lexicon.exceptions)) == (729, 729)
+    assert set(lexicon.weights) == set(words)
+    assert set(lexicon.exceptions) == {f"{word} spreader" for word in words}
+    scored = score_toxicity(documents(spark, list(enumerate(words))), lexicon)
+    assert all(row.is_toxic for row in scored.collect())
+    monkeypatch.setattr(toxicity, "MAX_LEXICON_CHARS", 5_000)
+    with pytest.raises(ValueError, match="more than 5000 characters"):
+        learn_lexicon(table, sample_per_label=len(rows))
+
+
 def test_the_query_is_accurate_on_held_out_documents(spark, archive):
     corpus = archive.replace("sf0.01", "sf0.1")
     # Junk texts of the sample keep a toxic label even when no rude word is left in them.
