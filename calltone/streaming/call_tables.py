@@ -1,5 +1,7 @@
 """Plain Parquet tables in which the rows of single calls get replaced."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,14 +18,14 @@ BUCKETS = 256
 class CallBuckets:
     """How a table spreads calls over buckets. Once ``fix`` has recorded their number, it stays."""
 
-    def __init__(self, spark: SparkSession, path: str, count: int):
-        self._root = Location(spark, path)
+    def __init__(self, spark: SparkSession, path: str, count: int, keys: Sequence[str] = CALL_FIELDS):
+        self._root, self._keys = Location(spark, path), keys
         fixed = self._root.glob("_buckets-*")
         self._count = int(fixed[0].rpartition("-")[2]) if fixed else count
 
     def column(self) -> Column:
         """The bucket of a row's call."""
-        return F.pmod(F.xxhash64(*CALL_FIELDS), F.lit(self._count)).alias(CALL_BUCKET)
+        return F.pmod(F.xxhash64(*self._keys), F.lit(self._count)).alias(CALL_BUCKET)
 
     def fix(self) -> None:
         """Record the number of buckets in the table."""
@@ -35,13 +37,15 @@ class CallTable:
 
     A commit first stages the new content of the buckets that it touches, and then lets Spark
     overwrite these. Either step can be repeated after a stop. The first commit fixes the number
-    of buckets.
+    of buckets. Other ``keys``, such as a company's quarter, can take the place of the call.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
-        self._spark = spark
+    def __init__(
+        self, spark: SparkSession, path: str, buckets: int = BUCKETS, keys: Sequence[str] = CALL_FIELDS
+    ):
+        self._spark, self._keys = spark, keys
         self._root, self._staged = Location(spark, path), Location(spark, f"{path}-staged")
-        self._buckets = CallBuckets(spark, path, buckets)
+        self._buckets = CallBuckets(spark, path, buckets, keys)
         self.rows_added = 0
 
     def bucket(self) -> Column:
@@ -60,6 +64,10 @@ class CallTable:
         """Whether this commit is finished."""
         return (self._root / f"{FINISHED}{commit}").exists()
 
+    def has_staged(self, commit: int) -> bool:
+        """Whether this commit's rows are settled, so that the buckets may already hold them."""
+        return (self._root / f"{BEGUN}{commit}").exists()
+
     def read(self) -> DataFrame:
         """All current rows."""
         return self._spark.read.parquet(self._root.uri).drop(CALL_BUCKET)
@@ -79,10 +87,10 @@ class CallTable:
         if self.has(commit):
             return
         touched = self.buckets_of(calls) or [0]
-        gone = calls.select(*CALL_FIELDS).distinct()
-        kept = join_summary(self.scan(touched, rows.schema), gone, CALL_FIELDS, "left_anti")
+        gone = calls.select(*self._keys).distinct()
+        kept = join_summary(self.scan(touched, rows.schema), gone, self._keys, "left_anti")
         content = rows.unionByName(kept).withColumn(CALL_BUCKET, self.bucket())
-        if not (self._root / f"{BEGUN}{commit}").exists():
+        if not self.has_staged(commit):
             dealt = content.hint("rebalance", CALL_BUCKET)
             self.rows_added += save(dealt, self._staged.uri, "parquet", "overwrite", partitionBy=CALL_BUCKET)
             self._buckets.fix()

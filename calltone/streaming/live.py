@@ -16,10 +16,11 @@ from calltone.operators.merge import BLOCK_ID, with_block_id
 from calltone.operators.ranking import running_totals
 from calltone.reports.tallies import roll_up, tally_blocks
 from calltone.schemas import CALL_FIELDS, COMPANY_QUARTER
+from calltone.sources.filesystem import Location
 from calltone.sources.scratch import materialize
 from calltone.sources.tables import CALL_BUCKET, COMMIT_ID, InputError
-from calltone.streaming.call_tables import CallBuckets
-from calltone.streaming.commits import AppendTable, KeyedTable
+from calltone.streaming.call_tables import BUCKETS, CallBuckets, CallTable
+from calltone.streaming.commits import AppendTable
 from calltone.streaming.runner import StreamJob, StreamRun, Target
 from calltone.vocabulary import NEGATIVE
 
@@ -75,9 +76,10 @@ def merge_arriving_scores(
     return job.run(arrivals, merged, store)
 
 
-def trend_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The table that ``track_sentiment_trend`` keeps in ``output``."""
-    return KeyedTable(spark, output, COMPANY_QUARTER)
+def trend_table(spark: SparkSession, output: str, buckets: int = BUCKETS) -> CallTable:
+    """The table that ``track_sentiment_trend`` keeps in ``<output>/trend``."""
+    _refuse_change_log(spark, output)
+    return CallTable(spark, f"{output}/trend", buckets, COMPANY_QUARTER)
 
 
 def track_sentiment_trend(spark: SparkSession, source: str, target: Target) -> StreamRun:
@@ -87,8 +89,13 @@ def track_sentiment_trend(spark: SparkSession, source: str, target: Target) -> S
     quarters = roll_up(tallies, COMPANY_QUARTER, F.max("date").alias("last_call_date"))
     measures = ["blocks", "vader_mean", "finbert_mean", "finbert_avg_conf", "last_call_date"]
     figures = quarters.select(*COMPANY_QUARTER, *measures)
-    table = trend_table(spark, target.output)
-    return job.run(figures, table, table.upsert, output_mode="update")
+    table = trend_table(spark, target.output, target.buckets)
+
+    def store(batch: DataFrame, commit: int) -> None:
+        changed = materialize(batch)
+        table.replace(changed, changed, commit)
+
+    return job.run(figures, table, store, output_mode="update")
 
 
 def alert_on_negative_calls(
@@ -112,23 +119,33 @@ def alert_on_negative_calls(
         .withColumns({"blocks_seen": F.lit(1).cast("long"), "negative_blocks": is_negative})
         .select(*CALL_FIELDS, "row_id", "blocks_seen", "negative_blocks")
     )
-    states = KeyedTable(spark, f"{target.output}/calls", CALL_FIELDS)
+    _refuse_change_log(spark, f"{target.output}/calls")
+    states = CallTable(spark, f"{target.output}/calls", target.buckets)
     alerts = AppendTable(spark, f"{target.output}/alerts")
 
     def store(batch: DataFrame, commit: int) -> None:
+        touched = states.buckets_of(batch)
         if not states.has(commit):
-            earlier = materialize(states.look_up(batch, _CALL_STATE))
-            _require_rising_ids(earlier, batch)
+            earlier = materialize(restrict_to(states.scan(touched, _CALL_STATE), batch.select(*CALL_FIELDS)))
+            if not states.has_staged(commit):
+                _require_rising_ids(earlier, batch)
             counted = _count_on(earlier, batch, min_blocks, negative_share)
             alerted_in = F.when(F.col("fires"), commit).cast("long").alias("alerted_in")
-            states.upsert(counted.select(*batch.columns, alerted_in), commit)
-        raised = states.scan([commit], _CALL_STATE).where(F.col("alerted_in") == commit)
+            closed = earlier.where(F.isnotnull("alerted_in"))
+            states.replace(batch, counted.select(*batch.columns, alerted_in).unionByName(closed), commit)
+        raised = states.scan(touched, _CALL_STATE).where(F.col("alerted_in") == commit)
         new_alerts = raised.select(*batch.columns).withColumnRenamed("row_id", "alert_row_id")
         alerts.append(new_alerts, commit)
 
     return job.run(arrivals, alerts, store)
 
 
+def _refuse_change_log(spark: SparkSession, path: str) -> None:
+    """Going on beside rows that lie in folders of commits would silently leave them out."""
+    if Location(spark, path).count(f"{COMMIT_ID}=*"):
+        raise InputError(f"{path} holds commits instead of buckets; name a new output to rebuild it")
+
+
 def _require_rising_ids(earlier: DataFrame, blocks: DataFrame) -> None:
     firsts = blocks.groupBy(*CALL_FIELDS).agg(F.min("row_id").alias("new_id"))
     if late := firsts.join(earlier, list(CALL_FIELDS)).where("new_id <= row_id").first():

@@ -18,7 +18,7 @@ from calltone.sources.filesystem import Location
 from calltone.sources.tables import InputError, read_table, write_table
 from calltone.streaming import live, stages, upserts
 from calltone.streaming.call_tables import CallTable
-from calltone.streaming.commits import AppendTable, KeyedTable
+from calltone.streaming.commits import AppendTable
 from calltone.streaming.runner import Action, Target, UntrackedOutputError
 from tests.builders import (
     assets,
@@ -182,14 +182,14 @@ def test_a_bad_input_fails_before_anything_is_written(spark, tmp_path, target):
     assert [path.name for path in tmp_path.iterdir()] == ["in"]
 
 
-def test_a_keyed_table_reads_from_its_last_snapshot(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=3)
+def test_a_keyed_table_holds_only_its_current_rows(spark, tmp_path):
+    table = CallTable(spark, str(tmp_path / "table"), buckets=2, keys=["key"])
     changes = [[("a", 1), ("a", 2), ("b", 3)], [("a", 4)], [("c", 5)], [("c", 6), ("c", 7)]]
     for commit, rows in enumerate(changes):
-        table.upsert(frame(spark, "key string, value int", rows), commit)
+        changed = frame(spark, "key string, value int", rows)
+        table.replace(changed, changed, commit)
     assert_same_rows(table.read().collect(), [("a", 4), ("b", 3), ("c", 6), ("c", 7)])
-    scanned = {Path(file).parent.name for file in table.read().inputFiles()}
-    assert scanned == {"commit_id=2", "commit_id=3"}
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 4
 
 
 @pytest.mark.parametrize("writes", [1, 2])
@@ -276,6 +276,17 @@ def test_the_trend_counts_late_blocks_once(spark, tmp_path, target, stop_after_w
     live.track_sentiment_trend(spark, source, target)
     trend = values(live.trend_table(spark, target.output).read(), "year", "blocks", "finbert_mean")
     assert_same_rows(trend, [(2024, 2, 1.0), (2020, 2, -0.5)])
+    plain = spark.read.parquet(f"{target.output}/trend")
+    assert_same_rows(values(plain, "year", "blocks", "finbert_mean"), trend)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [(live.track_sentiment_trend, ""), (live.alert_on_negative_calls, "calls")]
+)
+def test_current_rows_in_folders_of_commits_are_refused(spark, tmp_path, target, job, table):
+    Path(target.output, table, "commit_id=0").mkdir(parents=True)
+    with pytest.raises(InputError, match="instead of buckets"):
+        job(spark, deliver(tmp_path / "in", schemas.SCORED_BLOCKS, [block(row_id=1)]), target)
 
 
 def test_state_has_the_partitions_asked_for_and_the_session_keeps_its_own(spark, tmp_path):
@@ -316,6 +327,13 @@ def test_alerts_equal_a_block_by_block_count(spark, tmp_path, target, stop_after
     assert_same_rows(alerts, expected.values())
 
 
+def test_alerts_survive_a_stop_while_their_counts_are_replaced(spark, tmp_path, target, stop_after_write):
+    source = deliver(tmp_path / "in", schemas.SCORED_BLOCKS, numbered(labelled("-" * 12)))
+    stop_after_write(lambda: live.alert_on_negative_calls(spark, source, target))
+    Path(target.output, "calls", "_finished-0").unlink()
+    assert values(live.alert_on_negative_calls(spark, source, target).data, "alert_row_id") == [(10,)]
+
+
 def test_alerts_ignore_the_file_limit_and_refuse_blocks_out_of_order(spark, tmp_path):
     blocks = numbered(labelled("-" * 10 + "+" * 20))
     for part in (blocks[10:], blocks[:10]):
