@@ -33,9 +33,14 @@ def text_hash() -> Column:
     return F.xxhash64("text").alias("text_hash")
 
 
+def spare_name(rows: DataFrame) -> str:
+    """A name that none of the columns has."""
+    return "_" * (1 + max(map(len, rows.columns)))
+
+
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add each field of a struct as a column, replacing any column of the same name."""
-    name = _spare_name(rows)
+    name = spare_name(rows)
     extended = rows.withColumn(name, record)
     fields = extended.schema[name].dataType.names
     return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
@@ -53,9 +58,9 @@ def with_findings(
     A document is dropped if ``unless`` is true of its finding.
     """
     # With the hash in a column, a text that is needed for nothing else stays out of the shuffle.
-    key = _spare_name(documents)
+    key = spare_name(documents)
     keyed = documents.withColumn(key, text_hash())
-    name = _spare_name(keyed)
+    name = spare_name(keyed)
     found = F.col(name)
     # Findings grow with the corpus, so they are hashed per partition and never broadcast.
     packed = findings.select(F.struct("*").alias(name)).hint("shuffle_hash")
@@ -65,7 +70,7 @@ def with_findings(
 
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` and ``text_hash`` are not in a stored table."""
-    name = _spare_name(documents)
+    name = spare_name(documents)
     keys = as_lookup(unwanted.select("doc_id", "text_hash")).select(F.struct("*").alias(name))
     return documents.join(keys, _is_about(F.col(name), F.xxhash64("text")), "left_anti")
 
@@ -116,7 +121,3 @@ def guard_python_workers(spark: SparkSession) -> None:
 
 def _is_about(found: Column, own_hash: Column) -> Column:
     return F.col("doc_id").eqNullSafe(found["doc_id"]) & (own_hash == found["text_hash"])
-
-
-def _spare_name(rows: DataFrame) -> str:
-    return "_" * (1 + max(map(len, rows.columns)))
