@@ -1,12 +1,15 @@
 """Each operator with its default parameters, over the whole tables of a corpus folder.
 
-The folder holds ``documents``, ``benchmark``, ``labels`` and ``pages`` as ``<name>.parquet``.
+The folder holds ``documents``, ``benchmark``, ``labels``, ``pages`` and ``embeddings`` as
+``<name>.parquet``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calltone.llm.decontamination import flag_contamination
+from calltone.llm.embedding_dedup import group_similar_vectors
+from calltone.llm.importance import resample_by_importance
 from calltone.llm.jaccard_join import group_near_duplicates
 from calltone.llm.language_id import train_identifier
 from calltone.llm.line_dedup import remove_repeated_lines
@@ -110,6 +113,19 @@ def warc_archive(spark: SparkSession, corpus: str) -> DataFrame:
     return audit_archive(spark, folder)
 
 
+def embedding_dedup(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each vector's links to near copies with the same label, and whether it is their first."""
+    grouped = group_similar_vectors(load(spark, corpus, "embeddings"), within="label")
+    return grouped.select("vec_id", "n_links", "component_id", "kept")
+
+
+def importance_resampling(spark: SparkSession, corpus: str) -> DataFrame:
+    """How much each document's words resemble the benchmark's, and the tenth that is drawn."""
+    target = load(spark, corpus, "benchmark")
+    drawn = resample_by_importance(_documents(spark, corpus), target, seed=2024, max_words=1)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def _documents(spark: SparkSession, corpus: str) -> DataFrame:
     """The documents, dealt out to all cores if their files are too small for that."""
     documents, cores = load(spark, corpus, "documents"), spark.sparkContext.defaultParallelism
