@@ -14,6 +14,8 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 # The tighter limits for lookups, of which one job may broadcast several.
 MAX_LOOKUP_ROWS = 200_000
 MAX_LOOKUP_BYTES = 8 * 2**20
+# The most of a table that one task is asked to hold in a hash table, which cannot spill.
+MAX_HASHED_BYTES = 64 * 2**20
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -41,18 +43,26 @@ def join_summary(
 
 def fits_broadcast(rows: DataFrame, max_bytes: int | None = None) -> bool:
     """Measure whether a table is small enough to send to every executor."""
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= (max_bytes or MAX_BROADCAST_BYTES)
+    return _measure(rows)[1] <= (max_bytes or MAX_BROADCAST_BYTES)
 
 
 def as_lookup(table: DataFrame) -> DataFrame:
     """Prepare a stored table of narrow rows for a join with wide ones, such as texts.
 
-    It is broadcast if it measures small. Beyond that it is hashed partition by partition, so
-    that the wide rows are shuffled but never sorted.
+    It is broadcast if it measures small, and else joined as by ``as_shuffled_lookup``.
     """
-    is_small = table.count() <= MAX_LOOKUP_ROWS and fits_broadcast(table, MAX_LOOKUP_BYTES)
-    return F.broadcast(table) if is_small else table.hint("shuffle_hash")
+    rows, size = _measure(table)
+    is_small = rows <= MAX_LOOKUP_ROWS and size <= MAX_LOOKUP_BYTES
+    return F.broadcast(table) if is_small else _hashed_or_sorted(table, size)
+
+
+def as_shuffled_lookup(table: DataFrame) -> DataFrame:
+    """Prepare a stored table of narrow rows, which grows with the data, for a join with wide ones.
+
+    While its share of a shuffle partition measures small, it is hashed, so that the wide rows are
+    never sorted. Beyond that both sides are sorted, which can spill to disk.
+    """
+    return _hashed_or_sorted(table, _measure(table)[1])
 
 
 def restrict_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -100,3 +110,14 @@ def join_in_cells(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
 
     paired = in_cells(left, 0).join(in_cells(right, 1), [*keys, "_band0", "_band1"])
     return paired.drop("_band0", "_band1")
+
+
+def _measure(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows, and their bytes as JSON text."""
+    count, size = rows.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return count, size or 0
+
+
+def _hashed_or_sorted(table: DataFrame, size: int) -> DataFrame:
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return table.hint("shuffle_hash" if size <= partitions * MAX_HASHED_BYTES else "merge")

@@ -105,3 +105,14 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     members = [*range(1, 300), *range(1001, 1201), 2001, 2002]
     expected = [(node, node // 1000 * 1000) for node in members]
     assert_same_rows(connected_components(links).collect(), expected)
+
+
+def test_a_lookup_is_hashed_only_while_its_partitions_fit_in_memory(skewed, monkeypatch):
+    def plan():
+        return executed_plan(skewed.join(balance.as_lookup(skewed.select("id")), "id", "left"))
+
+    assert "BroadcastHashJoin" in plan()
+    monkeypatch.setattr(balance, "MAX_LOOKUP_ROWS", 10)
+    assert "ShuffledHashJoin" in plan()
+    monkeypatch.setattr(balance, "MAX_HASHED_BYTES", 1000)
+    assert "SortMergeJoin" in plan()
