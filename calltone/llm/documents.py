@@ -9,8 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calltone.operators.balance import as_lookup
-from calltone.session import is_cluster
+from calltone.operators.balance import as_lookup, as_shuffled_lookup
 
 # A word is a maximal run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -19,8 +18,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 _SLICE_BYTES = 2**19
 _BATCH_BYTES = 4 * 2**20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_SILENCE_SECONDS = 90
-_SILENCE_SETTING = "spark.sql.execution.pyspark.udf.idleTimeoutSeconds"
 
 
 def words_of(text: Column) -> Column:
@@ -62,8 +59,7 @@ def with_findings(
     keyed = documents.withColumn(key, text_hash())
     name = spare_name(keyed)
     found = F.col(name)
-    # Findings grow with the corpus, so they are hashed per partition and never broadcast.
-    packed = findings.select(F.struct("*").alias(name)).hint("shuffle_hash")
+    packed = as_shuffled_lookup(findings.select(F.struct("*").alias(name)))
     joined = keyed.join(packed, _is_about(found, F.col(key)), "left")
     return with_fields(joined.where(~unless(found).eqNullSafe(True)), record(found)).drop(key, name)
 
@@ -80,7 +76,7 @@ def run_kernel(kernel: Callable[..., pa.Array], result_type: str, *columns: Colu
 
     The first column holds texts or lists, and its size decides where the slices end.
     """
-    guard_python_workers(SparkSession.active())
+    limit_arrow_batches(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def over_slices(*arrays: pa.Array) -> pa.Array:
@@ -104,19 +100,11 @@ def struct_of(**fields: object) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def guard_python_workers(spark: SparkSession) -> None:
-    """Change two settings of the session, which have to hold when a lazy result is computed.
-
-    Smaller Arrow batches bound the memory of the workers. And on a cluster that sets no such limit
-    itself, a worker that has long been silent is ended, so that its task is retried: its socket
-    can stall for good when both directions are full.
-    """
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Bound the memory of Python workers. The setting stays, since results are computed lazily."""
     utilities = spark._jvm.org.apache.spark.network.util.JavaUtils
     if utilities.byteStringAsBytes(spark.conf.get(_BATCH_SETTING)) > _BATCH_BYTES:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-    if is_cluster(spark) and not utilities.timeStringAsSec(spark.conf.get(_SILENCE_SETTING)):
-        spark.conf.set(_SILENCE_SETTING, _SILENCE_SECONDS)
-        spark.conf.set("spark.sql.execution.pyspark.udf.killOnIdleTimeout", "true")
 
 
 def _is_about(found: Column, own_hash: Column) -> Column:
