@@ -9,7 +9,8 @@ contains an item is certain to hit enough of its signature, however long that do
 candidates are then verified on all shingles.
 
 An excerpt leaks an item too, however small a share of it that is. So the same pass also seeks every
-*passage* of each item: all its overlapping runs of a fixed number of words.
+*passage* of each item: all its overlapping runs of a fixed number of words. Many items may share
+one, as the questions on a reading text do. It is sought once, under the name of their *circle*.
 
 In both steps a Bloom filter stops the shingles that no item has where they are hashed. So the joins
 grow with the matches, not with the text, even for a benchmark too large to broadcast.
@@ -37,7 +38,6 @@ PASSAGE_WORDS = 13
 # A signature is this much longer than the misses allowed, so one stock phrase makes no candidate.
 MIN_HITS = 2
 # A shingle of more items than this belongs to their template. Signatures avoid it if they can.
-# A passage that so many different texts share gives none of them away, and is not sought.
 MAX_ITEMS_PER_SHINGLE = 8
 
 _OTHER_PUNCTUATION = r"[^\x00-\x7F\pL\pN\pM]"
@@ -57,7 +57,7 @@ def flag_contamination(
     so case and punctuation hide nothing. An item is found if its containment reaches the
     threshold, ties included; one of fewer than ``shingle_words`` words must occur whole.
     Whatever its containment, it is also found if the document has ``passage_words`` of its words in
-    a row, unless these belong to a template of many items.
+    a row, however many other items have them too.
 
     Every row is returned and judged by its whole text, whatever its id, so repeated rows agree.
     Null and wordless texts match nothing, on either side. With an empty benchmark all documents
@@ -96,19 +96,23 @@ def _leaks(
     texts = documents.select(F.struct("doc_id", text_hash()).alias("document"), "text")
     with Workspace() as work:
         items = work.store(_signed(work.store(_item_shingles(benchmark, width)), threshold))
-        signatures = items.where("in_signature").withColumn("is_passage", F.lit(False))
-        runs = _item_shingles(benchmark, passage_words).where(F.col("width") == passage_words)
-        passages = work.store(_outside_templates(work.store(runs))).withColumn("is_passage", F.lit(True))
-        sought = signatures.unionByName(passages, allowMissingColumns=True)
+        passages, circles = _passages(benchmark, passage_words, work)
+        sought = items.where("in_signature").unionByName(passages, allowMissingColumns=True)
         # One row per shingle width, of which there are at most ``width``, and one for the passages.
         cutoffs = dict(sought.groupBy("width").agg(F.max("shingle")).collect()) or {width: 0}
-        candidates = work.store(
+        hits = work.store(
             _shingles(texts, cutoffs, sought)
-            .join(as_lookup(sought.select("shingle", "item", "min_hits", "is_passage")), "shingle")
+            .join(as_lookup(sought.select("shingle", "item", "min_hits", "circle")), "shingle")
+            .groupBy("document", "item", "min_hits", "circle")
+            .count()
+            .where("circle IS NOT NULL OR count >= min_hits")
+        )
+        quotes = hits.select("document", "circle").join(circles, "circle")
+        candidates = work.store(
+            hits.where("circle IS NULL")
+            .unionByName(quotes, allowMissingColumns=True)
             .groupBy("document", "item")
-            .agg(F.bool_or("is_passage").alias("quoted"), F.expr("count(*) >= min(min_hits)").alias("hit"))
-            .where("quoted OR hit")
-            .select("document", "item", "quoted")
+            .agg((F.count("circle") > 0).alias("quoted"))
         )
         suspects = texts.join(as_lookup(candidates.select("document")), "document", "left_semi")
         uncut = {own: np.iinfo(np.int64).max for own in cutoffs if own <= width}
@@ -143,11 +147,12 @@ def _item_shingles(benchmark: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _outside_templates(passages: DataFrame) -> DataFrame:
-    """The passages that few items share. Copies of one text under several ids count once."""
-    shared = passages.groupBy("shingle").agg(F.count_distinct("item.text_hash").alias("texts"))
-    templates = shared.where(F.col("texts") > MAX_ITEMS_PER_SHINGLE)
-    return join_summary(passages, templates, ["shingle"], "left_anti")
+def _passages(benchmark: DataFrame, words: int, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """Each distinct passage with the ``circle`` of items that have it, and the items of each circle."""
+    runs = work.store(_item_shingles(benchmark, words).where(F.col("width") == words))
+    circle = F.bit_xor(F.xxhash64("item")).alias("circle")
+    passages = work.store(runs.groupBy("width", "shingle").agg(circle))
+    return passages, runs.join(passages, "shingle").select("circle", "item").distinct()
 
 
 def _signed(shingles: DataFrame, threshold: float) -> DataFrame:

@@ -16,8 +16,7 @@ WITH words AS (
     WINDOW ahead AS (PARTITION BY is_item, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
     QUALIFY count(*) OVER ahead = 13
 ), sought AS (
-    SELECT item_id, passage FROM passages JOIN benchmark ON is_item AND id = item_id
-    QUALIFY count(DISTINCT text) OVER (PARTITION BY passage) <= 8
+    SELECT id AS item_id, passage FROM passages WHERE is_item
 ), quotes AS (
     SELECT DISTINCT id, item_id, true AS quoted FROM passages JOIN sought USING (passage) WHERE NOT is_item
 ), items AS (

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from calltone.llm import queries
 from calltone.llm.decontamination import drop_contaminated, flag_contamination
 from tests.compare import assert_same_rows
@@ -44,18 +46,26 @@ def test_no_item_at_the_threshold_is_missed_whatever_its_size(spark):
     assert sorted(result.collect()) == expected
 
 
-def test_any_passage_gives_an_item_away_but_a_template_does_not(spark):
+def test_any_passage_gives_away_all_items_that_have_it(spark):
     template, words = prose(50, 20), prose(51, 100).split()
     items = [(number, f"{template} {prose(number, 40)}") for number in range(9)]
     copies = list(range(10, 20))
     items += [(number, " ".join(words)) for number in copies]
     cases = [(" ".join(words[start : start + 13]), copies, 9 / 96) for start in range(88)]
-    cases += [(" ".join(words[:12]), [], 0.0), (template, [], 0.0), (prose(3, 13), [3], 9 / 56)]
+    cases += [(" ".join(words[:12]), [], 0.0), (template, [*range(9)], 16 / 56), (prose(3, 13), [3], 9 / 56)]
     rows = [(doc_id, f"{prose(60, 9)} {case[0]} {prose(61, 9)}") for doc_id, case in enumerate(cases)]
     result = flag_contamination(documents(spark, rows), benchmark(spark, items)).drop("text")
     assert sorted(result.collect()) == [(n, bool(case[1]), *case[1:]) for n, case in enumerate(cases)]
 
 
+@pytest.mark.parametrize("questions", [9, 900])
+def test_a_reading_text_is_found_however_many_questions_share_it(spark, questions):
+    items = [(number, f"{prose(-1, 200)} {prose(5 + number, 10)}") for number in range(questions)]
+    rows = [(1, f"{prose(2, 40)} {prose(-1, 150)} {prose(3, 40)}"), (2, prose(4, 200))]
+    result = flag_contamination(documents(spark, rows), benchmark(spark, items)).drop("text")
+    assert sorted(result.collect()) == [(1, True, list(range(questions)), 146 / 206), (2, False, [], 0.0)]
+
+
 def test_odd_rows_on_both_sides(spark):
     question = "What is the Capital of Österreich, then?"
     items = [(1, question), (1, question), (2, "red green blue"), (3, None), (4, "?!"), (None, "xy z")]
