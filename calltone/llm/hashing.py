@@ -9,19 +9,28 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+_FIRST_FACTOR, _SECOND_FACTOR = 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers one to one, with the finaliser of the SplitMix64 generator."""
     mixed = values.astype(np.uint64)
     mixed ^= mixed >> np.uint64(30)
-    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed *= np.uint64(_FIRST_FACTOR)
     mixed ^= mixed >> np.uint64(27)
-    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed *= np.uint64(_SECOND_FACTOR)
     mixed ^= mixed >> np.uint64(31)
     return mixed
 
 
+def mix_one(value: int) -> int:
+    """What ``mix`` makes of a single integer."""
+    value %= 2**64
+    value = (value ^ value >> 30) * _FIRST_FACTOR % 2**64
+    value = (value ^ value >> 27) * _SECOND_FACTOR % 2**64
+    return value ^ value >> 31
+
+
 def hash_rows(rows: np.ndarray) -> np.ndarray:
     """One hash per row of an unsigned matrix. Zeros at the end of a row do not change it."""
     factors = mix(np.arange(1, rows.shape[1] + 1)) | np.uint64(1)

@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-from calltone.llm.hashing import mix
+from calltone.llm.hashing import mix, mix_one
 
 # A position whose character has become part of the piece to its left.
 ABSORBED = -1
@@ -54,6 +54,7 @@ class Merger:
         self._opens_segment = np.append(True, self._candidates < 0)
         self._next = np.arange(1, len(pieces) + 2)
         self._previous = self._next - 2
+        self._entries_met: dict[int, int] = {}
 
     def run(self, dropout: float) -> np.ndarray:
         """Work off all agendas, skipping each candidate with the given probability."""
@@ -63,8 +64,9 @@ class Merger:
         for narrower, width in zip(_WIDTHS, _WIDTHS[1:]):
             chosen = np.flatnonzero((lengths > narrower) & (lengths <= width))
             self._run_in_step(starts[chosen], lengths[chosen], limit)
-        for segment in np.flatnonzero(lengths > _WIDTHS[-1]):
-            self._run_alone(bounds[segment], bounds[segment + 1], limit)
+        long_ones = np.flatnonzero(lengths > _WIDTHS[-1])
+        for start, end in zip(bounds[long_ones].tolist(), bounds[long_ones + 1].tolist()):
+            self._run_alone(start, end, int(limit))
         return self._pieces
 
     def _run_in_step(self, starts: np.ndarray, lengths: np.ndarray, limit: np.uint64) -> None:
@@ -86,30 +88,47 @@ class Merger:
             place = left - starts[segments]
             flat[place * count + segments] = priority << _COLUMN_BITS | place
 
-    def _run_alone(self, start: int, end: int, limit: np.uint64) -> None:
-        """A long segment has a heap for its agenda. Outdated entries stay until they come up."""
-        table, candidates = self._table, self._candidates
-        first = candidates[start:end]
-        agenda = list(zip(table.priority[first].tolist(), range(start, end), first.tolist()))
+    def _run_alone(self, start: int, end: int, limit: int) -> None:
+        """A long segment has a heap for its agenda. Outdated entries stay until they come up.
+
+        An entry is one integer of priority, place and candidate. The arrays are reached through
+        memory views, which spares a call into NumPy at every merge.
+        """
+        table, met = self._table, self._entries_met
+        arrays = self._pieces, self._candidates, self._next, self._previous, self._opens_segment, self._keys
+        pieces, candidates, following, preceding, opens, keys = map(memoryview, arrays)
+        merged, priority = memoryview(table.merged), memoryview(table.priority)
+
+        def entry(place: int) -> int:
+            return (priority[candidates[place]] << 32 | place) << 32 | candidates[place]
+
+        agenda = [entry(place) for place in range(start, end) if priority[candidates[place]] < NEVER]
         heapq.heapify(agenda)
-        while agenda and agenda[0][0] < NEVER:
-            _, left, candidate = heapq.heappop(agenda)
-            if candidates[left] != candidate or not self._accepts(slice(left, left + 1), limit)[0]:
+        while agenda:
+            left, candidate = divmod(heapq.heappop(agenda) % 2**64, 2**32)
+            if candidates[left] != candidate or mix_one(keys[left] + merged[candidate]) >> 1 < limit:
                 continue
-            absorbed = self._merge(left)
+            absorbed = following[left]
+            after = following[left] = following[absorbed]
+            preceding[after] = left
+            pieces[left], pieces[absorbed] = merged[candidate], ABSORBED
             candidates[left] = candidates[absorbed] = -1
-            for right in (left, self._next[left]):
-                if not self._opens_segment[right]:
-                    place = int(self._previous[right])
-                    pair = int(self._pieces[place]) * table.radix + int(self._pieces[right])
-                    found = candidates[place] = table.pairs.get_loc(pair) if pair in table.pairs else -1
-                    heapq.heappush(agenda, (int(table.priority[found]), place, found))
-
-    def _accepts(self, left: np.ndarray | slice, limit: np.uint64) -> np.ndarray:
+            for right in (left, after):
+                if opens[right]:
+                    continue
+                place = preceding[right]
+                pair = pieces[place] * table.radix + pieces[right]
+                if pair not in met:
+                    met[pair] = table.pairs.get_loc(pair) if pair in table.pairs else -1
+                candidates[place] = met[pair]
+                if priority[met[pair]] < NEVER:
+                    heapq.heappush(agenda, entry(place))
+
+    def _accepts(self, left: np.ndarray, limit: np.uint64) -> np.ndarray:
         merged = self._table.merged.take(self._candidates[left])
         return mix(self._keys[left] + merged) >> np.uint64(1) >= limit
 
-    def _merge(self, left: np.ndarray | int) -> np.ndarray:
+    def _merge(self, left: np.ndarray) -> np.ndarray:
         """Join each piece with its right neighbour, and return where these were."""
         right = self._next[left]
         self._pieces[left] = self._table.merged.take(self._candidates[left])

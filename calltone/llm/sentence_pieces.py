@@ -40,6 +40,7 @@ def encode_pieces(
 
     The model defaults to ``DEFAULT_MODEL`` in the folder ``TOKENIZER_DIR``. A null text gives null,
     an empty text no ids and an empty table an empty one. A null id is a key like any other.
+    A text of any length is encoded whole; n characters without a break take n log n steps.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must lie between 0 and 1")

@@ -8,6 +8,7 @@ import pytest
 import sentencepiece
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from calltone.llm import queries
 from calltone.llm.hashing import mix
@@ -86,6 +87,11 @@ def test_odd_rows(spark):
         encode_pieces(table, dropout=2)
 
 
+def test_millions_of_characters_without_a_break_decode_to_themselves():
+    texts = ["-" * 3_000_000, "acgt" * 100_000]
+    assert VOCABULARY.decode(encode(texts, 0.1, key=-5)).to_pylist() == texts
+
+
 def test_unknown_ids_and_broken_bytes_decode_to_the_replacement_character():
     # Ids made up to be wrong: out of range, null, and half of a two-byte character.
     ids = pa.array([[1, -4, None, 99_999, MODEL.piece_to_id("<0xC3>"), 2]], pa.list_(pa.int32()))
@@ -95,3 +101,12 @@ def test_unknown_ids_and_broken_bytes_decode_to_the_replacement_character():
 def test_the_query_gives_every_document_back(spark, archive):
     result = queries.sentence_pieces(spark, archive)
     assert result.where("round_trip").count() == queries.load(spark, archive, "documents").count()
+
+
+def test_the_query_follows_a_plain_agenda(spark, archive):
+    # The plain agenda takes quadratic time, so it is held against the short documents.
+    short = queries.load(spark, archive, "documents").where("length(text) < 150")
+    keyed = short.withColumn("key", F.xxhash64(F.lit(0).cast("long"), "doc_id"))
+    rows = queries.sentence_pieces(spark, archive).join(keyed, "doc_id").collect()
+    assert len(rows) > 20
+    assert all(row.piece_ids == list(plain_agenda(row.text, 0.1, row.key)) for row in rows)
