@@ -33,7 +33,7 @@ def fit_models(
 ) -> list[CharacterModel]:
     """Estimate the models from all rows of ``language`` (a number from 0) and ``text``.
 
-    If there are over ``max_grams`` n-grams, the rarest give their probability to the backoff.
+    Every n-gram is kept. If there are over ``max_grams``, that is an error.
     """
     limit_arrow_batches(texts.sparkSession)
 
@@ -47,7 +47,9 @@ def fit_models(
         partial = texts.mapInArrow(count, "language int, gram array<int>, seen long")
         counts = work.store(partial.groupBy("language", "gram").agg(F.sum("seen").alias("seen")))
         estimates = work.store(_discounted(counts, order))
-        kept = estimates.where(F.col("rarity") <= _max_rarity(estimates, max_grams)).toArrow()
+        if (grams := estimates.count()) > max_grams:
+            raise ValueError(f"The texts have {grams} n-grams, more than {max_grams}; learn from fewer")
+        kept = estimates.toArrow()
     lengths = range(1, order + 1)
     return [[_tables(kept, language, size) for size in lengths] for language in range(languages)]
 
@@ -112,17 +114,15 @@ def _count_grams(
 
 
 def _discounted(counts: DataFrame, order: int) -> DataFrame:
-    """The ``probability`` that each n-gram of any length keeps for itself, and its ``rarity``."""
-    levels = [counts.withColumn("count", F.col("seen"))]
+    """The ``probability`` that each n-gram of any length keeps for itself."""
+    levels = [counts.withColumnRenamed("seen", "count")]
     for length in range(order - 1, 0, -1):
         # A shorter n-gram counts by the number of different characters that come before it.
         shorter = levels[-1].groupBy("language", F.slice("gram", 2, length).alias("gram"))
-        levels.append(shorter.agg(F.sum("seen").alias("seen"), F.count("*").alias("count")))
+        levels.append(shorter.count())
     grams = reduce(DataFrame.union, levels).withColumn("length", F.size("gram"))
     once, twice = F.count_if(F.col("count") == 1) + 3, F.count_if(F.col("count") == 2) + 0.5
-    per_level = grams.groupBy("language", "length").agg(
-        (once / (once + 2 * twice)).alias("discount"), F.sum("seen").alias("characters")
-    )
+    per_level = grams.groupBy("language", "length").agg((once / (once + 2 * twice)).alias("discount"))
     # A context has no more n-grams than there are characters.
     context = Window.partitionBy("language", F.expr("slice(gram, 1, length - 1)"))
     return grams.join(F.broadcast(per_level), ["language", "length"]).select(
@@ -130,17 +130,9 @@ def _discounted(counts: DataFrame, order: int) -> DataFrame:
         "length",
         "gram",
         (F.expr("count - discount") / F.sum("count").over(context)).alias("probability"),
-        F.ceil(4 * F.log2(F.col("characters") / F.col("seen"))).alias("rarity"),
     )
 
 
-def _max_rarity(estimates: DataFrame, max_grams: int) -> int:
-    # Rarity is a rounded logarithm, so it takes at most 256 values.
-    bands = sorted(estimates.groupBy("rarity").count().collect())
-    totals = np.cumsum([band["count"] for band in bands])
-    return max((band.rarity for band, total in zip(bands, totals) if total <= max_grams), default=-1)
-
-
 def _tables(estimates: pa.Table, language: int, length: int) -> tuple[Table, Table]:
     level = estimates.filter((pc.field("language") == language) & (pc.field("length") == length))
     grams = pc.list_flatten(level["gram"]).to_numpy().astype(np.uint64).reshape(-1, length)

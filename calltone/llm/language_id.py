@@ -22,8 +22,9 @@ from calltone.sources.scratch import Workspace
 
 UNDETERMINED = "und"
 ORDER = 4
+SAMPLE_PER_LANGUAGE = 20_000
 # The bounds on what is broadcast: at most 32 bytes per n-gram.
-MAX_GRAMS = 1_000_000
+MAX_GRAMS = 4_000_000
 MAX_LANGUAGES = 1_000
 # The share of texts in a known language that may be rejected.
 FALSE_REJECTION = 0.005
@@ -119,8 +120,12 @@ def train_identifier(
     order: int = ORDER,
     max_grams: int = MAX_GRAMS,
     false_rejection: float = FALSE_REJECTION,
+    sample_per_language: int = SAMPLE_PER_LANGUAGE,
 ) -> LanguageIdentifier:
-    """Learn from the whole ``text`` of every row with a ``lang``; rows with a null are left out.
+    """Learn from the whole ``text`` of rows with a ``lang``; rows with a null are left out.
+
+    About ``sample_per_language`` rows of each language are drawn by a hash of the text, and all
+    their n-grams are kept. More than ``max_grams`` are too many to broadcast, which is an error.
 
     A repeated row counts each time. Without rows no language is learned. With too few spare texts
     to measure ``false_rejection``, nothing is rejected.
@@ -132,8 +137,10 @@ def train_identifier(
     if not sizes:
         return LanguageIdentifier([], [], [])
     languages = sorted(sizes)
+    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
+    rows = rows.where(F.pmod(F.xxhash64("lang", "text"), size) < sample_per_language)
     number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int").alias("language")
-    plentiful = [name for name in languages if sizes[name] >= _MIN_TEXTS_TO_SPARE]
+    plentiful = [name for name in languages if min(sizes[name], sample_per_language) >= _MIN_TEXTS_TO_SPARE]
     # Choosing by the text keeps all copies of it on one side.
     is_spare = F.col("lang").isin(plentiful) & (F.pmod(F.xxhash64("text"), F.lit(10)) == 0)
     seen = rows.where(~is_spare).select(number, "text")

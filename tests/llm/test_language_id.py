@@ -18,9 +18,9 @@ def labelled(spark, rows):
     return spark.createDataFrame(rows, "lang string, text string")
 
 
-def trigrams(text):
-    padded = f"  {text.lower()}   "
-    return [padded[i : i + 3] for i in range(len(padded) - 2)]
+def grams(text, order=3):
+    padded = " " * (order - 1) + text.lower() + " " * order
+    return [padded[i : i + order] for i in range(len(padded) - order + 1)]
 
 
 def textbook(counts, gram):
@@ -39,15 +39,36 @@ def test_cross_entropies_follow_the_textbook_formula(spark):
     models = fit_models(spark.createDataFrame(TRAINING, "language int, text string"), 2, 3, 1000)
     texts = ["the hat", "Die Bären", "😀", ""]
     for language, actual in enumerate(cross_entropies(models, pa.array(texts)).T):
-        counts = Counter(g for own, text in TRAINING if own == language for g in trigrams(text))
-        bits = [[-math.log2(textbook(counts, gram)) for gram in trigrams(text)] for text in texts]
+        counts = Counter(g for own, text in TRAINING if own == language for g in grams(text))
+        bits = [[-math.log2(textbook(counts, gram)) for gram in grams(text)] for text in texts]
         assert actual.tolist() == pytest.approx([sum(own) / len(own) for own in bits])
 
 
-def test_a_model_keeps_to_its_bound(spark):
-    models = fit_models(spark.createDataFrame(TRAINING, "language int, text string"), 2, 3, 30)
-    assert 0 < sum(len(grams[0]) for model in models for grams, _ in model) <= 30
-    assert cross_entropies(models, pa.array(["that cat"])).argmin() == 0
+def test_too_many_ngrams_are_an_error_and_never_dropped(spark):
+    with pytest.raises(ValueError, match="more than 30"):
+        fit_models(spark.createDataFrame(TRAINING, "language int, text string"), 2, 3, 30)
+
+
+def test_the_sample_bounds_the_rows_of_a_plentiful_language_only(spark):
+    rows = [("big", chr(0x4E00 + n)) for n in range(2000)] + [("small", chr(0x430 + n)) for n in range(20)]
+    identifier = train_identifier(labelled(spark, rows), order=1, sample_per_language=40)
+    big, small = (len(model[0][0][0]) - 1 for model in identifier.models)
+    assert 20 < big < 60 and small == 20
+
+
+def test_the_best_language_is_the_textbook_one(spark, archive):
+    short = queries.load(spark, archive, "documents").where("length(text) BETWEEN 20 AND 90")
+    rows = short.orderBy("doc_id").select("lang", "text").dropna().take(24)
+    training, texts = rows[:12], [text for _, text in rows[12:]]
+    counts = {lang: Counter() for lang, _ in training}
+    for lang, text in training:
+        counts[lang].update(grams(text, 4))
+    result = train_identifier(labelled(spark, training)).identify(documents(spark, list(enumerate(texts))))
+    for row in result.where("best_language != 'und'").collect():
+        own = grams(row.text, 4)
+        bits = {lang: -sum(math.log2(textbook(seen, g)) for g in own) for lang, seen in counts.items()}
+        assert row.best_language == min(sorted(bits), key=bits.get)
+        assert row.cross_entropy == pytest.approx(min(bits.values()) / len(own))
 
 
 def test_odd_rows_and_ties(spark):
