@@ -56,11 +56,9 @@ def audit_archive(spark: SparkSession, path: str) -> DataFrame:
     Returns ``page_id``, ``payload_bytes``, ``payload_digest``, ``record_type`` and ``refers_to``.
     A revisit has the figures and the page id of its response, or nulls if that is missing.
     """
-    page_id = F.col("page_id").cast("long")
+    shared, page_id = ["record_type", "page_id"], F.col("page_id").cast("long")
     responses = stored(
-        read_warc(spark, path, ["record_type", "record_id", "page_id", "payload"])
-        .where("record_type = 'response'")
-        .select(
+        read_warc(spark, path, [*shared, "record_id", "payload"], "record_type = 'response'").select(
             "record_id",
             page_id,
             F.length("payload").cast("long").alias("payload_bytes"),
@@ -68,10 +66,8 @@ def audit_archive(spark: SparkSession, path: str) -> DataFrame:
             "record_type",
         )
     )
-    revisits = (
-        read_warc(spark, path, ["record_type", "refers_to", "page_id"])
-        .where("record_type = 'revisit'")
-        .select(F.col("refers_to").alias("record_id"), page_id, "record_type")
+    revisits = read_warc(spark, path, [*shared, "refers_to"], "record_type = 'revisit'").select(
+        F.col("refers_to").alias("record_id"), page_id, "record_type"
     )
     originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
     resolved = join_summary(revisits, originals, ["record_id"], "left")

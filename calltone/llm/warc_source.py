@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as source
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -69,29 +69,31 @@ def read_warc(
     spark: SparkSession,
     path: str,
     columns: Sequence[str] = tuple(COLUMNS),
+    where: Column | str = "true",
     partition_bytes: int = PARTITION_BYTES,
     split_files: bool = True,
 ) -> DataFrame:
     """The records of a file, or of all ``.warc`` and ``.warc.gz`` files below a folder.
 
     A column that is not in ``COLUMNS`` names a header: ``warc_ip_address`` is WARC-IP-Address.
-    Filters on header columns are tested before a record's block is touched, and without any of
-    ``BLOCK_COLUMNS`` no block is. The ``payload`` is the body of an HTTP message, else the block.
+    What ``where`` asks of header columns is pushed down, and tested before a record's block is
+    touched; without any of ``BLOCK_COLUMNS`` no block is. Later filters are left to Spark. The
+    ``payload`` is the body of an HTTP message, else the block, and is read whole however long.
 
     With ``split_files``, several tasks share a file of twice ``partition_bytes`` or more. A cut
     that falls into a payload which is itself an archive is detected, and is an error.
 
     An absent header is null and an empty folder has no rows. A broken or cut-off file is an error.
-    Spark keeps pushed filters with the source, so call this anew for each scan within one query.
     """
     _register(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    schema = ", ".join(f"`{name}` {COLUMNS.get(name, 'string')}" for name in {*columns, "offset"})
+    schema = ", ".join(f"`{name}` {COLUMNS.get(name, 'string')}" for name in columns)
     tasks = spark.sparkContext.defaultParallelism
     options = {"partition_bytes": partition_bytes, "split_files": split_files, "min_tasks": tasks}
-    records = spark.read.load(Location(spark, path).uri, "warc", schema, **options)
-    # With a filter to push, Spark plans each query afresh instead of reusing the last one's filters.
-    return records.where("offset >= 0").select(*columns)
+    records = spark.read.load(Location(spark, path).uri, "warc", schema, fixed_filters=True, **options)
+    # Spark lets all scans of a source share the filters that were pushed last. It moves no filter
+    # below one that is not deterministic, so all scans of this source get the same.
+    return records.where(where).where("monotonically_increasing_id() >= 0")
 
 
 def write_warc(
@@ -116,7 +118,7 @@ def _register(spark: SparkSession) -> None:
 
 
 class WarcSource(source.DataSource):
-    """The format ``warc``."""
+    """The format ``warc``. The option ``record_types`` lists the only types to read, with commas."""
 
     @classmethod
     def name(cls) -> str:
@@ -126,7 +128,8 @@ class WarcSource(source.DataSource):
         return ", ".join(f"{name} {kind}" for name, kind in COLUMNS.items())
 
     def reader(self, schema: StructType) -> WarcReader:
-        return WarcReader(self.options, schema)
+        is_fixed = self.options.get("fixed_filters", "false").lower() == "true"
+        return (FilteringWarcReader if is_fixed else WarcReader)(self.options, schema)
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         if overwrite:
@@ -153,15 +156,8 @@ class WarcReader(source.DataSourceReader):
     def __init__(self, options: dict, schema: StructType):
         self._options, self._schema = options, schema
         self._tests: list[tuple[str, Callable]] = []
-
-    def pushFilters(self, filters: list[source.Filter]) -> Iterable[source.Filter]:
-        remaining = []
-        for condition in filters:
-            if test := _header_test(condition):
-                self._tests.append(test)
-            else:
-                remaining.append(condition)
-        return remaining
+        if types := options.get("record_types"):
+            self._tests.append(_header_test(source.In(("record_type",), types.replace(",", " ").split())))
 
     def partitions(self) -> list[source.InputPartition]:
         files = _list_archives(self._options["path"])
@@ -201,7 +197,7 @@ class WarcReader(source.DataSourceReader):
         wants_block = not BLOCK_COLUMNS.keys().isdisjoint(self._schema.names)
         fields = {
             name: HEADER_COLUMNS.get(name, name.replace("_", "-")).lower()
-            for name in self._schema.names
+            for name in ("record_type", *self._schema.names)
             if name in HEADER_COLUMNS or name not in COLUMNS
         }
         files, _ = _locate(self._options["path"])
@@ -214,19 +210,33 @@ class WarcReader(source.DataSourceReader):
                     yield row | _open_block(headers, read_block()) if wants_block else row
 
 
+class FilteringWarcReader(WarcReader):
+    """Takes over the filters on headers. That is safe only if every scan of the source has the same."""
+
+    def pushFilters(self, filters: list[source.Filter]) -> Iterable[source.Filter]:
+        remaining = []
+        for condition in filters:
+            if test := _header_test(condition):
+                self._tests.append(test)
+            else:
+                remaining.append(condition)
+        return remaining
+
+
 @dataclass
 class _WrittenFiles(source.WriterCommitMessage):
     names: list[str]
 
 
 class WarcWriter(source.DataSourceArrowWriter):
-    """Tasks write hidden files. Only those of the attempts that Spark accepts are given names."""
+    """Tasks write hidden files. Those of the attempts that Spark accepts are shown, the rest removed."""
 
     def __init__(self, options: dict):
         self._path = options["path"]
         self._compress = options.get("compress", "true").lower() == "true"
         self._file_bytes = int(options.get("file_bytes", PARTITION_BYTES))
         self._date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+        self._prefix = f"part-{uuid.uuid4().hex}-"
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _WrittenFiles:
         files, folder = _locate(self._path)
@@ -234,7 +244,7 @@ class WarcWriter(source.DataSourceArrowWriter):
         records = (self._pack(row) for batch in iterator for row in batch.to_pylist())
         names = []
         for first in records:
-            names.append(f"part-{uuid.uuid4().hex}.warc" + ".gz" * self._compress)
+            names.append(f"{self._prefix}{uuid.uuid4().hex}.warc" + ".gz" * self._compress)
             with files.open_output_stream(f"{folder}/.{names[-1]}", None, 2**20) as file:
                 for record in chain([first], records):
                     file.write(record)
@@ -247,6 +257,14 @@ class WarcWriter(source.DataSourceArrowWriter):
         files.create_dir(folder)
         for name in (name for message in messages if message for name in message.names):
             files.move(f"{folder}/.{name}", f"{folder}/{name}")
+        self.abort([])
+
+    def abort(self, messages: list[_WrittenFiles | None]) -> None:
+        """Remove the hidden files of this very write, which no other has the prefix of."""
+        files, folder = _locate(self._path)
+        for file in files.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+            if file.base_name.startswith(f".{self._prefix}"):
+                files.delete_file(file.path)
 
     def _pack(self, row: dict) -> bytes:
         headers = {"WARC-Type": "resource", "WARC-Date": self._date}

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from calltone.llm import queries, warc_records, warc_source
 from calltone.llm.page_archive import archive_pages, audit_archive
 from calltone.llm.warc_records import pack_record
-from calltone.llm.warc_source import WarcReader, read_warc, write_warc
+from calltone.llm.warc_source import FilteringWarcReader, WarcReader, read_warc, write_warc
 from tests.compare import assert_same_rows
 from tests.llm.samples import assert_query_matches_sql, prose
 
@@ -45,17 +45,41 @@ def test_unwanted_payloads_are_never_inflated(spark, tmp_path):
     wanted = pack_record({"WARC-Type": "resource"}, b"fine", True)
     (tmp_path / "a.warc.gz").write_bytes(damaged + wanted)
     records = read_warc(spark, str(tmp_path), ["record_type", "payload"])
-    assert records.where("record_type = 'resource'").collect() == [("resource", b"fine")]
+    pushed = read_warc(spark, str(tmp_path), records.columns, where="record_type = 'resource'")
+    chosen = spark.read.load(str(tmp_path), "warc", record_types="resource, revisit").select(records.columns)
+    assert pushed.collect() == chosen.collect() == [("resource", b"fine")]
     assert read_warc(spark, str(tmp_path), ["record_type"]).count() == 2
     with pytest.raises(PythonException, match="a.warc.gz is broken"):
         records.collect()
 
 
+@pytest.mark.parametrize("entry", ["function", "format"])
+def test_scans_of_one_source_never_share_their_filters(spark, tmp_path, entry):
+    kinds = ["response"] * 5 + ["request"] * 2 + ["metadata"]
+    heads = [{"WARC-Type": kind, "WARC-Target-URI": f"urn:{n % 5}"} for n, kind in enumerate(kinds)]
+    (tmp_path / "a.warc").write_bytes(b"".join(pack_record(head, b"", False) for head in heads))
+    records = read_warc(spark, str(tmp_path), where="record_type LIKE 're%'")
+    if entry == "format":
+        records = spark.read.load(str(tmp_path), "warc").where("record_type LIKE 're%'")
+    responses, requests = (records.where(f"record_type = '{kind}'") for kind in ("response", "request"))
+    assert sorted(row.record_type for row in responses.union(requests).collect()) == sorted(kinds[:7])
+    assert responses.join(requests, "target_uri").count() == 2
+    assert [rows.count() for rows in (requests, records, responses)] == [2, 7, 5]
+
+
+def test_a_failed_write_leaves_no_file_of_its_own(spark, tmp_path):
+    (tmp_path / ".part-of-another-write.warc").write_bytes(b"")
+    payload = "binary(if(id < 25000, 'x', raise_error('stopped for the test'))) AS payload"
+    with pytest.raises(Exception, match="stopped for the test"):
+        write_warc(spark.range(0, 30_000, 1, 1).selectExpr(payload), str(tmp_path), compress=False)
+    assert [file.name for file in tmp_path.iterdir()] == [".part-of-another-write.warc"]
+
+
 def test_files_are_packed_into_partitions_and_cut_ones_refused(tmp_path):
     for name, size in zip("abcde", (90, 50, 40, 30, 20)):
         (tmp_path / f"{name}.warc").write_bytes(FOREIGN[1][:size])
     options = {"path": str(tmp_path), "partition_bytes": "100"}
-    reader = WarcReader(options, StructType().add("record_type", "string"))
+    reader = FilteringWarcReader(options, StructType().add("record_type", "string"))
     partitions = reader.partitions()
     assert [[piece.length for piece in part.value] for part in partitions] == [[90], [50, 40], [30, 20]]
     on_payload = datasource.IsNotNull(("payload",))
