@@ -151,7 +151,11 @@ def masked_texts(formatted: Column, loss_mask: Column) -> Column:
 
 
 def audit_chats(chats: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
-    """Read formatted conversations back, and digest their turns and what a model would learn."""
+    """Read formatted conversations back, and digest their turns and what a model would learn.
+
+    Each row of ``format_chats`` gives one, whatever its id, and other columns are ignored. Null
+    roles and texts were written as empty. Without an assistant, the digest is that of no text.
+    """
     learned = F.array_join(masked_texts(F.col("formatted"), F.col("loss_mask")), "")
     parsed = chats.withColumns({"turns": template.parse(F.col("formatted")), "learned": learned})
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))

@@ -21,10 +21,11 @@ def chain_turns(turns: DataFrame) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into trees without branches.
 
     Every row is kept and replies to the one before it. Null turns come last, and equal turns are
-    ordered by role and text. The rows are sorted in ranges, so many tasks share a long conversation.
+    ordered by role and text, a null text like an empty one. The rows are sorted in ranges, so many
+    tasks share a long conversation.
     """
     names = ["conv_id", "turn", "role", "text"]
-    order = list(map(F.asc_nulls_last, names))
+    order = [*map(F.asc_nulls_last, names[:-1]), F.coalesce("text", F.lit(""))]
     ordered = turns.select(names).repartitionByRange(*order[:-1]).sortWithinPartitions(*order)
     place = {"message_id": F.monotonically_increasing_id(), "slice": F.spark_partition_id()}
     rows = stored(ordered.withColumns(place).drop("turn"))

@@ -1,12 +1,14 @@
 """Reply trees and the chat template. Every conversation here is made up for the test."""
 
+import hashlib
 import random
 from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
-from calltone.llm.chat_format import ChatTemplate, format_chats, format_segments, masked_texts
+from calltone.llm import queries
+from calltone.llm.chat_format import ChatTemplate, audit_chats, format_chats, format_segments, masked_texts
 from calltone.llm.reply_trees import best_paths, chain_turns
 from tests.llm.samples import plan_of
 
@@ -107,3 +109,16 @@ def test_an_empty_table_stays_empty(spark):
 def test_markers_that_could_overlap_are_refused():
     with pytest.raises(ValueError, match="overlap"):
         ChatTemplate(opening="### ")
+
+
+def test_the_audit_equals_digests_of_the_plain_turns(spark, archive):
+    tied = [(-1, 0, "assistant", "b"), (-1, 0, "assistant", None), (-2, 0, "user", "</turn> \\")]
+    turns = queries.load(spark, archive, "conversations").union(spark.createDataFrame(tied, TURNS))
+    rows, expected = sorted((*row[:3], row.text or "") for row in turns.collect()), []
+    for conv_id, group in groupby(rows, lambda row: row[0]):
+        own = [row[2:] for row in group]
+        spoken = "".join(f"{role}\n{text}\n" for role, text in own)
+        learned = "".join(text for role, text in own if role == "assistant")
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in (spoken, learned)]
+        expected.append((conv_id, len(own), digests[0], len(learned), digests[1]))
+    assert sorted(audit_chats(format_chats(chain_turns(turns))).drop("formatted_chars").collect()) == expected
