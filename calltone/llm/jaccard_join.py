@@ -6,6 +6,8 @@
 3. A shingle's *home* is the first document that has it. Each set goes to the homes of its prefix,
    which are few, since neighbouring shingles mostly have the same one.
 4. Homes are packed or cut into *tiles* of bounded size, which ``adaptive_prefix`` joins.
+5. The guests of a crowded home may be strangers that quote different parts of one long page. So
+   before they are crossed, they move to the first set of similar size that shares their prefix.
 
 Shingles are compared by 64-bit fingerprints, and no text is shuffled after step 1.
 """
@@ -24,7 +26,7 @@ from calltone.llm.adaptive_prefix import ShingleSet, join_sets
 from calltone.llm.documents import run_kernel, struct_of, text_hash, with_findings, without
 from calltone.llm.hashing import Words, mix
 from calltone.llm.repeats import find_repeats
-from calltone.operators.balance import as_lookup, join_summary
+from calltone.operators.balance import as_lookup, as_shuffled_lookup, join_summary
 from calltone.operators.graph import connected_components
 from calltone.sources.scratch import Workspace, stored
 
@@ -56,7 +58,8 @@ def group_near_duplicates(
 
     Every row is returned, so an empty table gives an empty one. A null or wordless text has no
     shingles and links with nothing. A row with a null id links with nothing and has a null
-    component. Rows that share an id, repeated ones too, are in one component.
+    component. Rows that share an id, repeated ones too, are in one component. A text of any
+    length counts whole.
     """
     findings = _Join(documents, threshold, shingle_words).components()
     return with_findings(documents, findings, lambda found: found.dropFields("doc_id", "text_hash"))
@@ -107,7 +110,7 @@ class _Join:
             census = self._census(work)
             sets = self._sets(census, work)
             quiet, crowded = _guests(sets, work)
-            tiles = _packed_tiles(quiet).union(_crossing_tiles(crowded, work))
+            tiles = _packed_tiles(quiet).union(self._rehomed_tiles(crowded, sets, work))
             links = self._links(tiles, sets, spanning=False).where("doc_id != other_id")
             members = census.select("doc_id", F.col("first.doc_id").alias("representative_id"))
             return SimilarPairs(stored(links.distinct()), stored(members.dropna()))
@@ -127,7 +130,7 @@ class _Join:
             if not crowded.isEmpty():
                 cluster = F.coalesce("component_id", "doc_id")
                 clustered = crowded.join(known, "doc_id", "left").withColumn("cluster", cluster)
-                links = connect(_crossing_tiles(clustered, work))
+                links = connect(self._rehomed_tiles(clustered, sets, work))
                 if not links.isEmpty():
                     known = connected_components(links.union(known)).toDF(*known.columns)
             component = F.coalesce("component_id", "doc_id").alias("component_id")
@@ -182,7 +185,7 @@ class _Join:
                 .repartition("doc_id", "part")
                 .groupBy("doc_id", "part")
                 .agg(F.collect_list(shingle).alias("shingles"))
-                .join(sizes.hint("shuffle_hash"), ["doc_id", "part"])
+                .join(as_shuffled_lookup(sizes), ["doc_id", "part"])
                 .withColumn("prefix", (F.size("shingles") - overlap + 1).cast("int"))
                 .where("prefix > 0")
                 .withColumn("shingles", rarest_first)
@@ -192,10 +195,29 @@ class _Join:
                     "n_shingles AS size",
                     "shingles.fingerprint AS shared",
                     "size(shingles) AS n_shared",
+                    "prefix",
                     "array_distinct(slice(shingles.first_doc_id, 1, prefix)) AS homes",
                 )
             )
 
+    def _rehomed_tiles(self, crowded: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
+        """Tiles for all guests of similar size that share a prefix shingle, but not their cluster."""
+        members = crowded.select("doc_id", "part", "load", "cluster").distinct()
+        # A set is in its own band of sizes, and in those of its smaller partners.
+        smallest = F.greatest(F.floor(F.col("size") * float(self._threshold)), F.lit(1))
+        bands = F.sequence(*[F.floor(F.log2(size) / 2) for size in (smallest, "size")])
+        keys = (
+            sets.join(as_lookup(work.store(members)), ["doc_id", "part"])
+            .withColumn("band", F.explode(bands))
+            .select(*members.columns, "band", F.explode(F.slice("shared", 1, "prefix")).alias("shingle"))
+        )
+        is_contested = F.min("cluster") != F.max("cluster")
+        home = F.when(is_contested, F.xxhash64(F.min("doc_id"), "band")).alias("home")
+        homes = work.store(keys.groupBy("shingle", "band").agg(home).dropna())
+        guests = keys.join(homes, ["shingle", "band"]).select(*members.columns, "home").distinct()
+        quiet, still_crowded = _by_home_load(work.store(guests), work)
+        return _packed_tiles(quiet).union(_crossing_tiles(still_crowded, work))
+
     def _links(self, tiles: DataFrame, sets: DataFrame, spanning: bool) -> DataFrame:
         threshold = self._threshold
 
@@ -217,10 +239,13 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 def _guests(sets: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
     """One row per set and home: those of homes that fit into one lot, and those of the others."""
     load = F.greatest(F.col("n_shared") / LOT_SHINGLES, F.lit(1 / LOT_SETS)).alias("load")
-    guests = sets.select("doc_id", "part", load, F.explode("homes").alias("home"))
+    cluster = F.col("doc_id").alias("cluster")
+    return _by_home_load(sets.select("doc_id", "part", load, cluster, F.explode("homes").alias("home")), work)
+
+
+def _by_home_load(guests: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
     homes = guests.groupBy("home").agg(F.sum("load").alias("home_load"), F.count("*").alias("n"))
     guests = work.store(join_summary(guests, homes.where("n > 1").drop("n"), ["home"]))
-    guests = guests.withColumn("cluster", F.col("doc_id"))
     return guests.where("home_load <= 1"), guests.where("home_load > 1")
 
 

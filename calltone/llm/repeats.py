@@ -31,6 +31,7 @@ TEXT_BYTES_PER_BUCKET = 4 * 2**20
 # More buckets than this are reached in several shuffles, so that parcels never become tiny.
 MAX_FAN_OUT = 2048
 
+_BUCKETS_PER_TASK = 8
 _PARCELS = "bucket long, tag long, fingerprints binary, details binary"
 _ANSWERS = (
     "fingerprint long, doc_id long, part int, weight int, is_waiting boolean, "
@@ -51,7 +52,8 @@ def find_repeats(documents: DataFrame, fingerprinter: Fingerprinter, work: Works
     spark = documents.sparkSession
     limit_arrow_batches(spark)
     text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(2, spark.sparkContext.defaultParallelism, text_bytes / TEXT_BYTES_PER_BUCKET)
+    tasks = max(2, spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    buckets = max(tasks, text_bytes / TEXT_BYTES_PER_BUCKET)
     shuffles = math.ceil(math.log(buckets, MAX_FAN_OUT))
     fan_out = math.ceil(buckets ** (1 / shuffles))
 
@@ -63,7 +65,8 @@ def find_repeats(documents: DataFrame, fingerprinter: Fingerprinter, work: Works
     parcels = documents.sortWithinPartitions("doc_id", "text").mapInArrow(send, _PARCELS)
     for done in range(1, shuffles):
         parcels = _forward(parcels, fan_out ** (shuffles - done), fan_out ** (done + 1))
-    answers = work.store(parcels.groupBy("bucket").applyInArrow(_answer, _ANSWERS))
+    dealt = parcels.repartition(max(tasks, math.ceil(buckets / _BUCKETS_PER_TASK)), "bucket")
+    answers = work.store(dealt.groupBy("bucket").applyInArrow(_answer, _ANSWERS))
 
     place, first = ["doc_id", "part"], ["first_doc_id", "first_part"]
     sent = answers.where("NOT is_waiting")

@@ -89,6 +89,23 @@ def test_pairs_are_complete_and_copies_become_members(spark, crowd):
     assert dict(pairs.members.collect()) == {doc_id: doc_id for doc_id, _ in crowd} | {900: 3}
 
 
+def test_quotes_of_one_long_page_are_not_crossed_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "LOT_SETS", 8)
+    seats, links = [], jaccard_join._Join._links
+
+    def counted(join, tiles, *arguments, **options):
+        seats.append(tiles.distinct().count())
+        return links(join, tiles, *arguments, **options)
+
+    monkeypatch.setattr(jaccard_join._Join, "_links", counted)
+    page = prose(1, 16_000).split()
+    quotes = [(n + 1, " ".join(page[n // 2 * 40 :][: 40 - n % 2])) for n in range(800)]
+    result = group_near_duplicates(documents(spark, [(0, " ".join(page)), *quotes])).collect()
+    assert all(row.component_id == max(row.doc_id - 1 | 1, 0) for row in result)
+    # Crossing 100 lots of 8 would take 80,000 seats.
+    assert sum(seats) < 4 * len(quotes)
+
+
 def test_odd_rows(spark):
     long_text = prose(1, 60_000)
     cases = [

@@ -49,6 +49,14 @@ def test_each_later_stage_passes_null_and_empty_texts_on(spark, tmp_path):
     write_corpus(spark, tmp_path, rows)
     for _, stage in corpus_pipeline.STAGES[1:-1]:
         assert_same_rows(stage(spark, documents(spark, rows, EXTRA), str(tmp_path)).collect(), rows)
+    encoded = corpus_pipeline.sentence_pieces(spark, documents(spark, rows, EXTRA), str(tmp_path))
+    assert encoded.select("piece_ids", "n_pieces").collect() == [(None, None), ([], 0), (None, None)]
+
+
+def test_of_tied_documents_the_smaller_id_stays_and_no_column_is_added(spark, tmp_path):
+    twins = documents(spark, [(2, article(1)), (1, article(1))])
+    for stage in (corpus_pipeline.line_dedup, corpus_pipeline.near_duplicates):
+        assert stage(spark, twins, str(tmp_path)).collect() == [(1, article(1))]
 
 
 def test_a_stopped_run_goes_on_with_its_open_stage_unless_the_input_has_changed(spark, tmp_path):
