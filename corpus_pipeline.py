@@ -28,8 +28,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs of lines, drop documents of which nothing is left, and recount."""
-    return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Delete repeated runs of lines, drop documents of which nothing is left, recount any ``n_chars``."""
+    kept = drop_repeated_lines(docs)
+    return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +44,10 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def sentence_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its ``piece_ids``, from which ``decode_pieces`` gives it back."""
+    """Replace each text by its ``piece_ids``, from which ``decode_pieces`` gives it back.
+
+    ``n_pieces`` is their number. Both are null for a null text, and replace columns of their names.
+    """
     encoded = encode_pieces(docs).drop("text")
     return encoded.withColumn("n_pieces", F.array_size("piece_ids").cast("long"))
 
