@@ -83,12 +83,17 @@ def with_standing(
 def sliced_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The exact ``median`` of a non-null column per group, however many values a group has."""
     histogram = rows.groupBy(*keys, value).agg(F.count("*").alias("members"))
+    return histogram_medians(histogram, keys, value, "members").drop("members")
+
+
+def histogram_medians(histogram: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
+    """Each group's total ``count`` and exact ``median``, from one row per group and distinct value."""
     # Range boundaries come from a sample. The checkpoint fixes them for retries and both readers.
     ranges = histogram.repartitionByRange(*keys, value).withColumn("_range", F.spark_partition_id())
-    ranked = running_totals(materialize(ranges), keys, value, F.col("_range"), ["members"])
-    through, total = F.col("running_members"), F.col("total_members")
-    middle = ranked.where((2 * through >= total) & (2 * (through - F.col("members")) <= total))
-    return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
+    ranked = running_totals(materialize(ranges), keys, value, F.col("_range"), [count])
+    through, total = F.col(f"running_{count}"), F.col(f"total_{count}")
+    middle = ranked.where((2 * through >= total) & (2 * (through - F.col(count)) <= total))
+    return middle.groupBy(*keys).agg(F.max(total).alias(count), F.avg(value).alias("median"))
 
 
 def top_per_group(

@@ -51,9 +51,8 @@ _ROW_ID = struct(row_id=LongType())
 SERIALISED_CALL = struct(CALL, structured_content=StringType())
 NESTED_CALL = struct(CALL, structured_content=ArrayType(TURN))
 TRANSCRIPTS = struct(_TRANSCRIPT_ID, SERIALISED_CALL)
-TRANSCRIPT_FEED = struct(
-    _TRANSCRIPT_ID, NESTED_CALL, headline=StringType(), dataset_split=StringType()
-)
+NESTED_TRANSCRIPTS = struct(_TRANSCRIPT_ID, NESTED_CALL)
+TRANSCRIPT_FEED = struct(NESTED_TRANSCRIPTS, headline=StringType(), dataset_split=StringType())
 CLEAN_BLOCKS = struct(_ROW_ID, BLOCK)
 LEXICON_SCORED = struct(BLOCK, LEXICON_SCORE)
 CLASSIFIER_SCORED = struct(BLOCK, CLASSIFIER_SCORE)
@@ -85,6 +84,15 @@ ROLE_SECTION_METRICS = struct(
 )
 CALL_METRICS = struct(CALL, _CALL_MEASURES, _doubles(*STORED_ROLE_GAPS))
 CALL_METRICS_V2 = struct(CALL, _CALL_MEASURES, _doubles(*RELABELLED_GAPS))
+SCORE_HISTOGRAMS = struct(
+    CALL,
+    speaker_role_v2=StringType(),
+    section=StringType(),
+    sentiment_vader=DoubleType(),
+    **dict.fromkeys(["blocks", "blocks_with_length", "length_sum"], LongType()),
+    **dict.fromkeys(["negative", "neutral", "positive"], LongType()),
+    confidence_sum=DoubleType(),
+)
 
 WORD_FORMS = struct(token=StringType(), lemma=StringType(), is_stop=BooleanType())
 TONE_LEXICON = struct(token=StringType(), kind=StringType(), valence=DoubleType())
