@@ -3,9 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import closing
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# The file that Spark writes last into a folder.
+COMPLETE = "_SUCCESS"
+
+
+def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path under which a task reaches a URI through Arrow."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
 
 class Location:
     """A file or folder, addressed by any path or URI that Spark can read."""
@@ -30,6 +42,10 @@ class Location:
         """The bytes of this file, or of all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def modified(self) -> int:
+        """When this file was last changed, in milliseconds."""
+        return self._files.getFileStatus(self._path).getModificationTime()
+
     def holds(self, other: Location) -> bool:
         """Whether ``other`` is this location or lies somewhere below it."""
         return f"{other.uri}/".startswith(f"{self.uri.rstrip('/')}/")
@@ -68,5 +84,23 @@ class Location:
         """Create an empty marker file, and its parent folders, unless it exists."""
         self._files.createNewFile(self._path)
 
+    def write_text(self, text: str) -> None:
+        """Create a small new file, which appears whole or not at all."""
+        draft = Location(self._spark, "/.".join(self.uri.rsplit("/", 1)))
+        with closing(self._files.create(draft._path, True)) as file:
+            file.write(text.encode())
+        draft.move_to(self)
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._path)) as file:
+            return file.readAllBytes().decode()
+
+    def move_to(self, target: Location) -> None:
+        """Give this file or folder a path at which nothing lies yet."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"Cannot move {self.uri} to {target.uri}")
+
     def _matches(self, pattern: str) -> Sequence:
         return self._files.globStatus(self._path.suffix(f"/{pattern}")) or []
