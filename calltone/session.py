@@ -51,4 +51,7 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
         yield
     finally:
         for key, value in usual.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
