@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType, StructType
 from calltone.functions.text import has_words
 from calltone.operators import payloads
 from calltone.schemas import CALL_FIELDS
-from calltone.sources.tables import require_columns
+from calltone.sources.checks import require_columns
 from calltone.vocabulary import UNKNOWN_SPEAKER
 
 CONTENT = "structured_content"

@@ -5,9 +5,8 @@ A table is a file or a folder of files. Its format follows from the end of its n
 """
 
 import logging
-import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 
@@ -23,28 +22,25 @@ from pyspark.sql.types import (
 )
 
 from calltone.functions.csv_text import parse_field
-from calltone.sources.csv_layouts import DIALECT, STRICT, Layout, find_layouts
+from calltone.sources.checks import InputError, require_columns
+from calltone.sources.csv_files import DIALECT, RECORD_NO, land_csv
 from calltone.sources.editions import begin_edition
-from calltone.sources.filesystem import Location
+from calltone.sources.filesystem import COMPLETE, Location
+from calltone.sources.listings import as_pattern, file_names
+from calltone.sources.parquet_footers import FOOTERS_WITHOUT_JOB, Layout, find_layouts, merged_schema
+from calltone.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
 # The partition column of tables that grow commit by commit. It is bookkeeping, not data.
 COMMIT_ID = "commit_id"
-# The file that Spark writes last into a folder.
-COMPLETE = "_SUCCESS"
-# The partition column of tables in which calls get replaced, and the marks around each commit.
-CALL_BUCKET = "call_bucket"
+# The partition columns of tables in which calls get replaced, and the marks around each commit.
+PERIOD, CALL_RANGE = "fiscal_period", "call_range"
 BEGUN, FINISHED = "_begun-", "_finished-"
 
-_READ_OPTIONS = {"csv": STRICT, "json": {"mode": "FAILFAST"}}
 _FORMATS = {"csv": "csv", "json": "json", "jsonl": "json"}
 
 
-class InputError(ValueError):
-    """An input is absent or lacks something that the job needs."""
-
-
 @dataclass(frozen=True)
 class WrittenTable:
     """A table that a job has written: its size, and its content as read back from storage."""
@@ -62,14 +58,6 @@ class WrittenTable:
         return f"{self.rows} rows, {self.columns} columns in {self.path}"
 
 
-def require_columns(present: Iterable[str], required: Iterable[str], source: str) -> None:
-    """Raise ``InputError`` naming each required column that ``source`` lacks."""
-    present = set(present)
-    missing = [name for name in required if name not in present]
-    if missing:
-        raise InputError(f"{source} lacks the required column(s): {', '.join(missing)}")
-
-
 def require_apart(spark: SparkSession, output: str, *others: str) -> None:
     """Refuse an output that overlaps an input or another output, which writing would damage."""
     target = Location(spark, output)
@@ -107,39 +95,54 @@ def read_table(
 ) -> DataFrame:
     """Read a table, giving the columns of ``schema`` their declared types and keeping the rest.
 
-    Raises ``InputError`` at once if the table or a declared column is missing. Spark alone would
-    fill such a column with nulls. CSV files are matched by header name, each for itself, and an
-    empty field is null; with ``keep_empty_text``, a quoted one is ''. A broken record is an error.
+    Raises ``InputError`` at once if the table is missing, or if any one of its Parquet or CSV files
+    lacks a declared column. Spark alone would fill such a column with nulls. Files may differ in
+    the order and types of their columns, and a column that only some have is null in the others.
+
+    CSV files are parsed here and now, by ``land_csv``, so a broken record is an error at once too.
+    An empty field is null; with ``keep_empty_text``, a quoted one is ''.
     """
-    kind = _complete_format(spark, path)
-    if kind != "csv":
-        stored = _scan_schema(spark, path, kind, schema)
-        return _conform(spark.read.load(path, kind, stored, **_READ_OPTIONS.get(kind, {})), schema)
-    options = {**STRICT, "nullValue": uuid.uuid4().hex if keep_empty_text else ""}
-    parts = [
-        layout.tidy(spark.read.load(layout.files, kind, layout.stored, **options))
-        for layout in _checked_layouts(spark, path, schema)
-    ]
-    return _conform(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts), schema)
-
-
-def stream_table(spark: SparkSession, path: str, schema: StructType, **limits: int) -> DataFrame:
-    """Like ``read_table``, as a stream of arriving files, under Spark's limits per trigger."""
-    kind, layout = _complete_format(spark, path), None
+    kind = complete_format(spark, path)
     if kind == "csv":
-        layout, *others = _checked_layouts(spark, path, schema)
-        if others:
-            raise InputError(f"The files of the stream {path} differ in their header lines")
-    stored = layout.stored if layout else _scan_schema(spark, path, kind, schema)
+        fields = land_csv(spark, [path], schema.names, scratch_folder(spark, "csv"), keep_empty_text)
+        return _conform(fields.drop(RECORD_NO), schema)
+    scans = _checked_scans(spark, path, kind, schema)
+    options = {"basePath": path} if len(scans) > 1 else {}
+    parts = [spark.read.load(paths, kind, stored, mode="FAILFAST", **options) for paths, stored in scans]
+    conformed = [_conform(part, schema) for part in parts]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), conformed)
+
+
+def stream_table(
+    spark: SparkSession, path: str, schema: StructType, taken: Callable[[], Collection[str]], **limits: int
+) -> DataFrame:
+    """Like ``read_table``, as a stream of arriving Parquet or JSON files, under Spark's limits per trigger.
+
+    ``taken`` gives the files that earlier runs have read, and that need not be checked again.
+    """
+    kind = complete_format(spark, path)
+    (_, stored), *others = _checked_scans(spark, path, kind, schema, taken)
+    if others:
+        raise InputError(f"{others[0][0][0]} differs in a column's type from other files of the stream")
     source = Location(spark, path)
     if source.is_file():
         # A file stream wants a folder or a pattern; this pattern matches just the one file.
         folder, _, name = source.uri.rpartition("/")
-        path = folder + "/{" + re.sub(r"([\\*?\[\]{},])", r"\\\1", name) + "}"
+        path = f"{folder}/{{{as_pattern(name)}}}"
     # By default Spark would skip a file that is dated a week before the newest one.
-    options = {**_READ_OPTIONS.get(kind, {}), **limits, "maxFileAge": "36500d"}
-    arrivals = spark.readStream.load(path, kind, stored, **options)
-    return _conform(layout.tidy(arrivals) if layout else arrivals, schema)
+    options = {**limits, "mode": "FAILFAST", "maxFileAge": "36500d"}
+    return _conform(spark.readStream.load(path, kind, stored, **options), schema)
+
+
+def complete_format(spark: SparkSession, path: str) -> str:
+    """The format of a table, which has to exist and be in no commit's middle."""
+    table = Location(spark, path)
+    if table.is_empty():
+        raise InputError(f"The input {path} is missing")
+    begun = table.count(f"{{{COMMIT_ID}=,{BEGUN}}}*")
+    if begun and begun > table.count(f"{COMMIT_ID}=*/{COMPLETE}") + table.count(f"{FINISHED}*"):
+        raise InputError(f"The input {path} has an unfinished commit; finish its stage first")
+    return _format_of(path)
 
 
 def write_table(rows: DataFrame, path: str) -> WrittenTable:
@@ -194,38 +197,56 @@ def _format_of(path: str) -> str:
     return _FORMATS.get(path.rstrip("/").rpartition(".")[2].lower(), "parquet")
 
 
-def _complete_format(spark: SparkSession, path: str) -> str:
-    """The format of a table, which has to exist and be in no commit's middle."""
-    table = Location(spark, path)
-    if table.is_empty():
-        raise InputError(f"The input {path} is missing")
-    begun = table.count(f"{{{COMMIT_ID}=,{BEGUN}}}*")
-    if begun and begun > table.count(f"{COMMIT_ID}=*/{COMPLETE}") + table.count(f"{FINISHED}*"):
-        raise InputError(f"The input {path} has an unfinished commit; finish its stage first")
-    return _format_of(path)
+def _checked_scans(
+    spark: SparkSession, path: str, kind: str, schema: StructType, taken: Callable[[], Collection[str]] = set
+) -> list[tuple[list[str], StructType]]:
+    """Check a table against ``schema``, and return the paths to scan, each with its schema.
 
+    That is one scan of the whole table, unless its files disagree on the type of a column.
+    """
+    if kind == "json" or Location(spark, path).is_file():
+        # JSON has neither header nor footer, so this takes a pass over all its files.
+        stored = spark.read.load(path, kind, mode="FAILFAST").schema
+        require_columns(stored.names, schema.names, path)
+        return [([path], _scan_schema(stored, schema))]
+    layouts = _readable_layouts(spark, path, taken)
+    # Spark adds the columns that stand in the names of folders to whatever schema it is given.
+    in_folders = spark.read.schema(StructType()).parquet(path).schema
+
+    def scanned(stored: StructType) -> StructType:
+        outside = [column for column in in_folders if column.name not in stored.names]
+        return _scan_schema(StructType([*stored, *outside]), schema)
 
-def _checked_layouts(spark: SparkSession, path: str, schema: StructType) -> list[Layout]:
-    layouts = find_layouts(spark, path, schema.names)
-    if not layouts:
-        raise InputError(f"The input {path} has no file with a header")
     for layout in layouts:
-        require_columns(layout.names, schema.names, layout.files[0])
+        more = f" (like {len(layout.files) - 1} more)" * (len(layout.files) > 1)
+        require_columns(scanned(layout.schema).names, schema.names, layout.files[0] + more)
+    if (merged := merged_schema(layouts)) is not None:
+        return [([path], scanned(merged))]
+    return [(list(map(as_pattern, layout.files)), scanned(layout.schema)) for layout in layouts]
+
+
+def _readable_layouts(spark: SparkSession, path: str, taken: Callable[[], Collection[str]]) -> list[Layout]:
+    files = file_names(spark, path)
+    if not files:
+        raise InputError(f"The input {path} has no data file")
+    if len(files) > FOOTERS_WITHOUT_JOB:
+        files = sorted(set(files).difference(taken())) or files[-1:]
+    layouts = find_layouts(spark, files)
+    for layout in layouts:
+        if layout.schema is None:
+            raise InputError(f"{layout.files[0]} is not a readable Parquet file")
     return layouts
 
 
-def _scan_schema(spark: SparkSession, path: str, kind: str, schema: StructType) -> StructType:
-    """Check a table against ``schema``, and return the schema to scan it with."""
-    # JSON has neither header nor footer, so this takes a pass over all its files.
-    stored = spark.read.load(path, kind, **_READ_OPTIONS.get(kind, {})).schema
-    require_columns(stored.names, schema.names, path)
+def _scan_schema(stored: StructType, schema: StructType) -> StructType:
     # Nested columns are scanned as declared, which matches their inner fields by name and fills
     # absent ones with null. So are timestamps, which keeps the session's time zone out of them.
     # All else is scanned as stored and converted afterwards.
     as_declared = {
         column.name: column
         for column in schema
-        if isinstance(column.dataType, ArrayType) or stored[column.name].dataType == TimestampType()
+        if column.name in stored.names
+        and (isinstance(column.dataType, ArrayType) or stored[column.name].dataType == TimestampType())
     }
     return StructType([as_declared.get(column.name, column) for column in stored])
 
@@ -244,5 +265,5 @@ def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
             converted[column.name] = value.cast(wanted)
     if converted:
         rows = rows.withColumns(converted)
-    bookkeeping = {COMMIT_ID, CALL_BUCKET}.intersection(rows.columns)
+    bookkeeping = {COMMIT_ID, PERIOD, CALL_RANGE}.intersection(rows.columns)
     return rows.drop(*bookkeeping) if bookkeeping else rows

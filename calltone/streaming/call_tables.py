@@ -1,60 +1,64 @@
-"""Plain Parquet tables in which the rows of single calls get replaced."""
+"""Plain Parquet tables in which the rows of single calls get replaced.
 
-from collections.abc import Sequence
+    <table>/fiscal_period=2024Q3/call_range=<id>_<first day>_<last day>_<first symbol>_<last symbol>
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+The calls that are new in a commit are sorted by period, day and symbol, and cut into *ranges* of
+bounded size, which are simply added. A call then stays in its range for good. To find stored calls,
+ranges are skipped by their names, and of the others only the key columns are read. Only a range
+that holds a replaced call is read whole and rewritten. So a delivery costs about its own size,
+however long the history is.
+"""
 
-from calltone.operators.balance import join_summary
-from calltone.schemas import CALL_FIELDS
-from calltone.sources.filesystem import Location
-from calltone.sources.tables import BEGUN, CALL_BUCKET, FINISHED, save
+from __future__ import annotations
 
-# A commit rewrites the buckets that it touches, so a large table should have many.
-BUCKETS = 256
+from collections.abc import Callable, Sequence
+from itertools import groupby
 
+import numpy as np
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-class CallBuckets:
-    """How a table spreads calls over buckets. Once ``fix`` has recorded their number, it stays."""
+from calltone.operators.balance import MAX_BROADCAST_BYTES
+from calltone.schemas import CALL_FIELDS, struct
+from calltone.sources.filesystem import Location
+from calltone.sources.scratch import materialize
+from calltone.sources.tables import BEGUN, CALL_RANGE, FINISHED, PERIOD, InputError, save
 
-    def __init__(self, spark: SparkSession, path: str, count: int, keys: Sequence[str] = CALL_FIELDS):
-        self._root, self._keys = Location(spark, path), keys
-        fixed = self._root.glob("_buckets-*")
-        self._count = int(fixed[0].rpartition("-")[2]) if fixed else count
+# Replacing one call rewrites about this many.
+RANGE_CALLS = 10_000
 
-    def column(self) -> Column:
-        """The bucket of a row's call."""
-        return F.pmod(F.xxhash64(*self._keys), F.lit(self._count)).alias(CALL_BUCKET)
+Revision = Callable[[DataFrame], DataFrame]
 
-    def fix(self) -> None:
-        """Record the number of buckets in the table."""
-        (self._root / f"_buckets-{self._count}").touch()
+_CALL = "_call"
+_PLACE = [PERIOD, CALL_RANGE]
+# The keys by which ranges are sorted and skipped, as text that may stand in the name of a folder.
+_MARKS = {
+    "date": "translate(string(date(date)), '+-', '')",
+    "symbol": "hex(substring(binary(symbol), 1, 12))",
+}
 
 
 class CallTable:
-    """A table partitioned by a hash of the call. Any reader sees just its current rows.
+    """A table partitioned by fiscal period and range of calls. Any reader sees just its current rows.
 
-    A commit first stages the new content of the buckets that it touches, and then lets Spark
-    overwrite these. Either step can be repeated after a stop. The first commit fixes the number
-    of buckets. Other ``keys``, such as a company's quarter, can take the place of the call.
+    A commit first stages its ranges, and then puts them in place. Either step can be repeated after
+    a stop. Other ``keys``, such as a company's quarter, can take the place of the call.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, buckets: int = BUCKETS, keys: Sequence[str] = CALL_FIELDS
+        self,
+        spark: SparkSession,
+        path: str,
+        range_calls: int = RANGE_CALLS,
+        keys: Sequence[str] = CALL_FIELDS,
     ):
-        self._spark, self._keys = spark, keys
+        self._spark, self._range_calls, self._keys = spark, range_calls, list(keys)
         self._root, self._staged = Location(spark, path), Location(spark, f"{path}-staged")
-        self._buckets = CallBuckets(spark, path, buckets, keys)
+        self._marks = [F.expr(f"coalesce({mark}, '')") for key, mark in _MARKS.items() if key in keys]
         self.rows_added = 0
-
-    def bucket(self) -> Column:
-        """The bucket of a row's call."""
-        return self._buckets.column()
-
-    def buckets_of(self, calls: DataFrame) -> list[int]:
-        """The buckets in which these rows' calls lie."""
-        return sorted(row[0] for row in calls.select(self.bucket()).distinct().collect())
+        if self._root.count("*=*") > self._root.count(f"{PERIOD}=*"):
+            raise InputError(f"{path} is not laid out in ranges of calls; name a new output to rebuild it")
 
     def commits(self) -> list[int]:
         """The ids of the finished commits, ascending."""
@@ -64,44 +68,158 @@ class CallTable:
         """Whether this commit is finished."""
         return (self._root / f"{FINISHED}{commit}").exists()
 
-    def has_staged(self, commit: int) -> bool:
-        """Whether this commit's rows are settled, so that the buckets may already hold them."""
-        return (self._root / f"{BEGUN}{commit}").exists()
-
     def read(self) -> DataFrame:
         """All current rows."""
-        return self._spark.read.parquet(self._root.uri).drop(CALL_BUCKET)
+        return self._spark.read.parquet(self._root.uri).drop(*_PLACE)
 
-    def scan(self, buckets: list[int], schema: StructType) -> DataFrame:
-        """The current rows of some buckets."""
-        present = _folders(buckets) & set(self._root.glob(f"{CALL_BUCKET}=*"))
-        if not present:
-            return self._spark.createDataFrame([], schema).limit(0)
-        return self._spark.read.schema(schema).parquet(*[(self._root / name).uri for name in present])
+    def scan(self, schema: StructType, years: Sequence[int] = (), quarters: Sequence[int] = ()) -> DataFrame:
+        """The current rows of some fiscal years and quarters, by default all. No other is even listed."""
+        periods = self._root.glob(f"{PERIOD}={_any_of(years)}Q{_any_of(quarters)}")
+        return self._rows(periods, schema).drop(*_PLACE)
+
+    def scan_written(self, commit: int, schema: StructType) -> DataFrame:
+        """The current rows of the ranges that a commit has added or rewritten."""
+        return self._rows(self._written_by(commit), schema).drop(*_PLACE)
+
+    def scan_near(self, calls: DataFrame, schema: StructType) -> DataFrame:
+        """The current rows of the ranges that hold one of these calls; here null equals null."""
+        sought = _Sought(calls.select(self._keys), self._marks)
+        return self._rows(_folders(self._homes(sought)), schema).drop(*_PLACE)
+
+    def add(self, rows: DataFrame, commit: int) -> None:
+        """Add rows in new ranges, beside any earlier ones of their calls. Use it instead of ``replace``."""
+        self._commit(rows, rows.schema, lambda earlier: rows, commit, replaces=False)
 
     def replace(self, calls: DataFrame, rows: DataFrame, commit: int) -> None:
-        """Remove all rows of ``calls`` and add ``rows``, which must belong to these calls.
+        """Remove all rows of ``calls`` and add ``rows``, which must belong to these calls."""
+        self.update(calls, rows.schema, lambda earlier: rows, commit)
+
+    def update(self, calls: DataFrame, schema: StructType, revise: Revision, commit: int) -> None:
+        """Replace the stored rows of ``calls`` by what ``revise`` makes of them, exactly once.
 
         A call with a null field matches no stored row, so its rows are only ever added.
         """
+        self._commit(calls, schema, revise, commit, replaces=True)
+
+    def _commit(
+        self, calls: DataFrame, schema: StructType, revise: Revision, commit: int, replaces: bool
+    ) -> None:
         if self.has(commit):
             return
-        touched = self.buckets_of(calls) or [0]
-        gone = calls.select(*self._keys).distinct()
-        kept = join_summary(self.scan(touched, rows.schema), gone, self._keys, "left_anti")
-        content = rows.unionByName(kept).withColumn(CALL_BUCKET, self.bucket())
-        if not self.has_staged(commit):
-            dealt = content.hint("rebalance", CALL_BUCKET)
-            self.rows_added += save(dealt, self._staged.uri, "parquet", "overwrite", partitionBy=CALL_BUCKET)
-            self._buckets.fix()
-            (self._root / f"{BEGUN}{commit}").touch()
-        staged = self._spark.read.schema(content.schema).parquet(self._staged.uri)
-        writer = staged.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._root.uri, "overwrite", CALL_BUCKET)
-        for emptied in _folders(touched) - set(self._staged.glob(f"{CALL_BUCKET}=*")):
-            staged.drop(CALL_BUCKET).limit(0).write.parquet((self._root / emptied).uri, "overwrite")
+        begun = self._root / f"{BEGUN}{commit}"
+        if not begun.exists():
+            sought = _Sought(calls.select(self._keys), self._marks)
+            homes = self._homes(sought, complete_only=True) if replaces else None
+            places = materialize(self._places(sought, homes, commit))
+            touched = [] if homes is None else _folders(places.where("is_stored"))
+            places = sought.as_lookup(places)
+            stored = self._rows(touched, schema).withColumn(_CALL, F.struct(*self._keys))
+            earlier, kept = (stored.join(places.where("is_stored"), _CALL, how) for how in ("semi", "anti"))
+            rows = revise(earlier.select(schema.names)).select(schema.names)
+            placed = rows.withColumn(_CALL, F.struct(*self._keys)).join(places.drop("is_stored"), _CALL)
+            self._stage(placed.unionByName(kept).drop(_CALL))
+            staged = self._staged.glob(f"{PERIOD}=*/{CALL_RANGE}=*")
+            # A table without rows keeps its columns in an empty range.
+            spare = [] if staged or self._root.count(f"{PERIOD}=*") else [f"{PERIOD}=none/{CALL_RANGE}=none"]
+            begun.write_text("\n".join(sorted({*touched, *staged, *spare})))
+        self._put_in_place(commit, schema)
         (self._root / f"{FINISHED}{commit}").touch()
 
+    def _homes(self, sought: _Sought, complete_only: bool = False) -> DataFrame | None:
+        """Each sought call that is stored, with its place; None if no range has to be looked into."""
+        suspects = sought.suspects(self._root)
+        if not suspects:
+            return None
+        keys = self._rows(suspects, sought.calls.schema)
+        keys = keys.dropna() if complete_only else keys
+        wanted = sought.as_lookup(sought.calls.select(F.struct("*").alias(_CALL)))
+        return keys.select(F.struct(*self._keys).alias(_CALL), *_PLACE).join(wanted, _CALL, "semi").distinct()
+
+    def _places(self, sought: _Sought, homes: DataFrame | None, commit: int) -> DataFrame:
+        """The place of each sought call, which is a new range unless the call ``is_stored``."""
+        calls = sought.calls.withColumns({_CALL: F.struct("*"), PERIOD: _period()})
+        if homes is None:
+            calls = calls.withColumn(CALL_RANGE, F.lit(None).cast("string"))
+        else:
+            calls = calls.join(sought.as_lookup(homes.drop(PERIOD)), _CALL, "left")
+        is_stored, whole = F.isnotnull(CALL_RANGE), Window.partitionBy(PERIOD, "_number")
+        new_marks = [F.when(~is_stored, mark) for mark in self._marks]
+        bounds = [edge(mark).over(whole) for mark in new_marks for edge in (F.min, F.max)]
+        name = F.coalesce(CALL_RANGE, F.concat_ws("_", F.format_string(f"c{commit}r%d", "_number"), *bounds))
+        return (
+            calls.repartitionByRange(sought.count // self._range_calls + 1, PERIOD, *self._marks, _CALL)
+            .withColumn("_number", F.spark_partition_id())
+            .select(_CALL, PERIOD, name.alias(CALL_RANGE), is_stored.alias("is_stored"))
+        )
+
+    def _stage(self, content: DataFrame) -> None:
+        dealt = content.hint("rebalance", *_PLACE).sortWithinPartitions(*_PLACE, *self._keys)
+        options = {"partitionBy": _PLACE, "partitionOverwriteMode": "static"}
+        self.rows_added += save(dealt, self._staged.uri, "parquet", "overwrite", **options)
+
+    def _put_in_place(self, commit: int, schema: StructType) -> None:
+        """New ranges are moved, and so written only once. Spark overwrites the others."""
+        staged, rewritten = set(self._staged.glob(f"{PERIOD}=*/{CALL_RANGE}=*")), []
+        for folder in self._written_by(commit):
+            if f"{CALL_RANGE}=c{commit}r" in folder:
+                if folder in staged:
+                    (self._staged / folder).move_to(self._root / folder)
+            elif folder in staged:
+                rewritten.append(folder)
+            else:
+                self._rows([], schema).drop(*_PLACE).write.parquet((self._root / folder).uri, "overwrite")
+        if rewritten:
+            writer = self._rows(rewritten, schema, self._staged).write
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self._root.uri, "overwrite", _PLACE)
+
+    def _written_by(self, commit: int) -> list[str]:
+        return (self._root / f"{BEGUN}{commit}").read_text().split()
+
+    def _rows(self, folders: Sequence[str], schema: StructType, below: Location | None = None) -> DataFrame:
+        base, schema = (below or self._root).uri, struct(schema, **dict.fromkeys(_PLACE, StringType()))
+        if not folders:
+            return self._spark.createDataFrame([], schema).limit(0)
+        reader = self._spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*[f"{base}/{folder}" for folder in folders])
+
+
+class _Sought:
+    """The distinct calls of a delivery, and for each period and day the bounds of their marks."""
+
+    def __init__(self, calls: DataFrame, marks: list[Column]):
+        self.calls = materialize(calls.distinct())
+        bounds = F.array(*[edge(mark) for mark in marks for edge in (F.min, F.max)]).alias("bounds")
+        size = F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("bytes")
+        zones = self.calls.groupBy(_period().alias("period"), *marks[:-1])
+        # These rows grow with the calendar, not with the calls.
+        self._zones: list[Row] = sorted(zones.agg(bounds, F.count("*").alias("calls"), size).collect())
+        self.count = sum(zone.calls for zone in self._zones)
+
+    def as_lookup(self, per_call: DataFrame) -> DataFrame:
+        """A table with at most one narrow row per call, to be broadcast if the calls measure small."""
+        is_small = sum(zone.bytes for zone in self._zones) <= MAX_BROADCAST_BYTES // 2
+        return F.broadcast(per_call) if is_small else per_call
+
+    def suspects(self, table: Location) -> list[str]:
+        """The ranges whose names do not rule out all of the calls."""
+        suspects = []
+        for period, zones in groupby(self._zones, lambda zone: zone.period):
+            own = np.array([zone.bounds for zone in zones])
+            for folder in table.glob(f"{PERIOD}={period}/{CALL_RANGE}=*"):
+                stored = np.array(folder.rpartition("=")[2].split("_")[1:])
+                if ((own[:, ::2] <= stored[1::2]) & (own[:, 1::2] >= stored[::2])).all(axis=1).any():
+                    suspects.append(folder)
+        return suspects
+
+
+def _period() -> Column:
+    return F.concat_ws("", "year", F.lit("Q"), "quarter")
+
+
+def _any_of(numbers: Sequence[int]) -> str:
+    return "{" + ",".join(map(str, set(numbers))) + "}" if numbers else "*"
+
 
-def _folders(buckets: list[int]) -> set[str]:
-    return {f"{CALL_BUCKET}={bucket}" for bucket in buckets}
+def _folders(places: DataFrame | None) -> list[str]:
+    found = [] if places is None else places.select(_PLACE).distinct().collect()
+    return [f"{PERIOD}={period}/{CALL_RANGE}={name}" for period, name in found]

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from calltone.schemas import struct
@@ -16,10 +15,9 @@ _MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 class AppendTable:
     """A table with one folder ``commit_id=N`` per micro-batch. Readers see complete ones only."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._root = Location(spark, path)
-        self._partition_by = partition_by
         self._schema: StructType | None = None
         self.rows_added = 0
 
@@ -35,17 +33,11 @@ class AppendTable:
         """Store the rows as this commit, unless it is complete; then they are not computed."""
         self._schema = rows.schema
         if not self.has(commit):
-            folder = self._folder(commit).uri
-            options = {"partitionBy": self._partition_by, **_MARK_COMPLETE}
-            self.rows_added += save(rows, folder, "parquet", "overwrite", **options)
+            self.rows_added += save(rows, self._folder(commit).uri, "parquet", "overwrite", **_MARK_COMPLETE)
 
     def scan(self, commits: Sequence[int], schema: StructType | None = None) -> DataFrame:
-        """The rows of these commits, with their ``commit_id``.
-
-        The schema defaults to that of the rows last appended, and failing that to the stored one.
-        """
-        reader = self._spark.read.option("basePath", self._root.uri)
-        schema = schema or self._schema
+        """The rows of these commits, with their ``commit_id``; by default with all stored columns."""
+        reader = self._spark.read.options(basePath=self._root.uri, mergeSchema=True)
         if schema is not None:
             schema = struct(schema, **{COMMIT_ID: LongType()})
             if not commits:
@@ -55,15 +47,10 @@ class AppendTable:
             raise InputError(f"{self._root.uri} has no finished commit")
         return reader.parquet(*[f"{self._root.uri}/{COMMIT_ID}={commit}" for commit in commits])
 
-    def scan_near(self, commit: int) -> DataFrame:
-        """The rows of all commits, but only from the partitions in which this one has rows."""
-        folders = self._folder(commit).glob(f"{self._partition_by}=*")
-        touched = [folder.partition("=")[2] for folder in folders]
-        return self.scan(self.commits()).where(F.col(self._partition_by).cast("string").isin(touched))
-
     def read(self) -> DataFrame:
-        """All committed rows."""
-        return self.scan(self.commits()).drop(COMMIT_ID)
+        """All committed rows. A column that only later commits have is null in the earlier ones."""
+        commits = self.commits()
+        return self.scan(commits, self._schema if len(commits) == 1 else None).drop(COMMIT_ID)
 
     def _folder(self, commit: int) -> Location:
         return self._root / f"{COMMIT_ID}={commit}"

@@ -18,8 +18,8 @@ from calltone.reports.tallies import roll_up, tally_blocks
 from calltone.schemas import CALL_FIELDS, COMPANY_QUARTER
 from calltone.sources.filesystem import Location
 from calltone.sources.scratch import materialize
-from calltone.sources.tables import CALL_BUCKET, COMMIT_ID, InputError
-from calltone.streaming.call_tables import BUCKETS, CallBuckets, CallTable
+from calltone.sources.tables import COMMIT_ID, InputError
+from calltone.streaming.call_tables import RANGE_CALLS, CallTable
 from calltone.streaming.commits import AppendTable
 from calltone.streaming.runner import StreamJob, StreamRun, Target
 from calltone.vocabulary import NEGATIVE
@@ -45,25 +45,25 @@ def merge_arriving_scores(
     """Append to ``<output>/merged`` each pair of rows of the two sides, once both have arrived.
 
     A later copy of a block pairs with all earlier ones, so every row is kept: once, in Parquet,
-    and the classifier's without its text. The kept rows lie in buckets of calls. A delivery reads
-    only the buckets that it touches, and shuffles only the rows that it matches.
+    and the classifier's without its text. The kept rows lie in ranges of calls. A delivery reads
+    only the ranges that hold one of its calls, and shuffles only the rows that it matches.
     """
     job = StreamJob(spark, target)
-    buckets = CallBuckets(spark, f"{target.output}/arrived", target.buckets)
     left, right = [BLOCK_ID, *schemas.LEXICON_SCORED.names], [BLOCK_ID, *schemas.CLASSIFIER_SCORE.names]
     blocks = with_block_id(job.read(lexicon_source, schemas.LEXICON_SCORED))
     labels = with_block_id(job.read(classifier_source, schemas.CLASSIFIER_SCORED))
-    arrivals = blocks.select(*left, F.lit("blocks").alias("side"), buckets.column()).unionByName(
-        labels.select(*right, F.lit("labels").alias("side"), buckets.column()), allowMissingColumns=True
+    arrivals = blocks.select(*left, F.lit("blocks").alias("side")).unionByName(
+        labels.select(*right, *CALL_FIELDS, F.lit("labels").alias("side")), allowMissingColumns=True
     )
-    arrived = AppendTable(spark, f"{target.output}/arrived", partition_by=CALL_BUCKET)
+    arrived = CallTable(spark, f"{target.output}/arrived", target.range_calls)
     merged = AppendTable(spark, f"{target.output}/merged")
 
     def store(batch: DataFrame, commit: int) -> None:
-        buckets.fix()
-        arrived.append(batch.hint("rebalance", CALL_BUCKET), commit)
-        rows = restrict_to(arrived.scan_near(commit), arrived.scan([commit]).select(BLOCK_ID))
-        is_new = F.col(COMMIT_ID) == commit
+        batch = batch.withColumn("arrived_in", F.lit(commit).cast("long"))
+        arrived.add(batch, commit)
+        new = arrived.scan_written(commit, batch.schema)
+        rows = restrict_to(arrived.scan_near(new, batch.schema), new.select(BLOCK_ID))
+        is_new = F.col("arrived_in") == commit
         # A new label meets all blocks, and an earlier one only the new blocks.
         wanted = F.explode(F.array_distinct(F.array(F.lit(True), ~is_new)))
         pairs = join_in_cells(
@@ -76,10 +76,12 @@ def merge_arriving_scores(
     return job.run(arrivals, merged, store)
 
 
-def trend_table(spark: SparkSession, output: str, buckets: int = BUCKETS) -> CallTable:
+def trend_table(spark: SparkSession, output: str, range_calls: int = RANGE_CALLS) -> CallTable:
     """The table that ``track_sentiment_trend`` keeps in ``<output>/trend``."""
-    _refuse_change_log(spark, output)
-    return CallTable(spark, f"{output}/trend", buckets, COMPANY_QUARTER)
+    if Location(spark, output).count(f"{COMMIT_ID}=*"):
+        # Going on beside these rows would silently leave them out.
+        raise InputError(f"{output} is not laid out in ranges of calls; name a new output to rebuild it")
+    return CallTable(spark, f"{output}/trend", range_calls, COMPANY_QUARTER)
 
 
 def track_sentiment_trend(spark: SparkSession, source: str, target: Target) -> StreamRun:
@@ -89,7 +91,7 @@ def track_sentiment_trend(spark: SparkSession, source: str, target: Target) -> S
     quarters = roll_up(tallies, COMPANY_QUARTER, F.max("date").alias("last_call_date"))
     measures = ["blocks", "vader_mean", "finbert_mean", "finbert_avg_conf", "last_call_date"]
     figures = quarters.select(*COMPANY_QUARTER, *measures)
-    table = trend_table(spark, target.output, target.buckets)
+    table = trend_table(spark, target.output, target.range_calls)
 
     def store(batch: DataFrame, commit: int) -> None:
         changed = materialize(batch)
@@ -119,33 +121,26 @@ def alert_on_negative_calls(
         .withColumns({"blocks_seen": F.lit(1).cast("long"), "negative_blocks": is_negative})
         .select(*CALL_FIELDS, "row_id", "blocks_seen", "negative_blocks")
     )
-    _refuse_change_log(spark, f"{target.output}/calls")
-    states = CallTable(spark, f"{target.output}/calls", target.buckets)
+    states = CallTable(spark, f"{target.output}/calls", target.range_calls)
     alerts = AppendTable(spark, f"{target.output}/alerts")
 
     def store(batch: DataFrame, commit: int) -> None:
-        touched = states.buckets_of(batch)
-        if not states.has(commit):
-            earlier = materialize(restrict_to(states.scan(touched, _CALL_STATE), batch.select(*CALL_FIELDS)))
-            if not states.has_staged(commit):
-                _require_rising_ids(earlier, batch)
+        def count_on(stored: DataFrame) -> DataFrame:
+            earlier = materialize(stored)
+            _require_rising_ids(earlier, batch)
             counted = _count_on(earlier, batch, min_blocks, negative_share)
             alerted_in = F.when(F.col("fires"), commit).cast("long").alias("alerted_in")
             closed = earlier.where(F.isnotnull("alerted_in"))
-            states.replace(batch, counted.select(*batch.columns, alerted_in).unionByName(closed), commit)
-        raised = states.scan(touched, _CALL_STATE).where(F.col("alerted_in") == commit)
+            return counted.select(*batch.columns, alerted_in).unionByName(closed)
+
+        states.update(batch, _CALL_STATE, count_on, commit)
+        raised = states.scan_written(commit, _CALL_STATE).where(F.col("alerted_in") == commit)
         new_alerts = raised.select(*batch.columns).withColumnRenamed("row_id", "alert_row_id")
         alerts.append(new_alerts, commit)
 
     return job.run(arrivals, alerts, store)
 
 
-def _refuse_change_log(spark: SparkSession, path: str) -> None:
-    """Going on beside rows that lie in folders of commits would silently leave them out."""
-    if Location(spark, path).count(f"{COMMIT_ID}=*"):
-        raise InputError(f"{path} holds commits instead of buckets; name a new output to rebuild it")
-
-
 def _require_rising_ids(earlier: DataFrame, blocks: DataFrame) -> None:
     firsts = blocks.groupBy(*CALL_FIELDS).agg(F.min("row_id").alias("new_id"))
     if late := firsts.join(earlier, list(CALL_FIELDS)).where("new_id <= row_id").first():

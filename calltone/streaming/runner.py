@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from enum import StrEnum
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from calltone.session import changed_settings
+from calltone.sources import csv_files
 from calltone.sources.editions import begin_edition, current_edition, editions
 from calltone.sources.filesystem import Location
-from calltone.sources.tables import InputError, require_apart, stream_table
-from calltone.streaming.call_tables import BUCKETS, CallTable
+from calltone.sources.listings import as_pattern
+from calltone.sources.tables import COMMIT_ID, InputError, complete_format, require_apart, stream_table
+from calltone.streaming.call_tables import RANGE_CALLS, CallTable
 from calltone.streaming.commits import AppendTable
+from calltone.streaming.coverage import Coverage
 
 log = logging.getLogger(__name__)
 
@@ -49,8 +53,11 @@ class Target:
 
     ``partitions`` replaces the session's number of shuffle partitions. Spark fixes that number at
     a stream's first run and never adapts it for state, so it should suit the cluster for good.
-    ``files_per_commit``, if given, limits a commit instead of ``bytes_per_commit``. ``buckets`` is
-    for tables in which calls get replaced. After ``max_commits``, a run stops with work left.
+    ``files_per_commit``, if given, limits a commit instead of ``bytes_per_commit``. ``range_calls``
+    is for tables in which calls get replaced. After ``max_commits``, a run stops with work left.
+
+    CSV input is first landed beside the progress, in files of at most ``records_per_file`` if that
+    is given. A record with a wrong field count is an error, unless there is a ``quarantine`` for it.
     """
 
     output: str
@@ -58,23 +65,29 @@ class Target:
     files_per_commit: int | None = None
     partitions: int | None = None
     bytes_per_commit: int | None = BYTES_PER_COMMIT
-    buckets: int = BUCKETS
+    range_calls: int = RANGE_CALLS
     max_commits: int | None = None
+    records_per_file: int | None = None
+    quarantine: str | None = None
 
     @classmethod
-    def under(cls, folder: str, name: str, **sizes: int) -> Self:
+    def under(cls, folder: str, name: str, **options: int | str) -> Self:
         """The usual layout of a stage in a working folder."""
-        return cls(f"{folder}/{name}", f"{folder}/progress/{name}", **sizes)
+        return cls(f"{folder}/{name}", f"{folder}/progress/{name}", **options)
 
 
 @dataclass(frozen=True)
 class StreamRun:
-    """The outcome of one run. ``version`` changes whenever the output does."""
+    """The outcome of one run. ``version`` changes whenever the output does.
+
+    ``csv_records`` counts the sound records of all CSV input so far, if there is such input.
+    """
 
     action: Action
     rows_added: int
     version: str
     table: AppendTable | CallTable
+    csv_records: int = 0
 
     @property
     def data(self) -> DataFrame:
@@ -89,15 +102,23 @@ class StreamJob:
         self._spark = spark
         self._target = target
         self._input_editions: list[str] = []
+        self._csv_records = 0
 
-    def read(self, source: str, schema: StructType) -> DataFrame:
-        """Check an input and open it as a stream."""
+    def read(self, source: str, schema: StructType, record_no: str | None = None) -> DataFrame:
+        """Check an input and open it as a stream. ``record_no`` names a column for CSV positions."""
         require_apart(self._spark, self._target.output, source, self._target.progress)
         require_apart(self._spark, self._target.progress, source)
+        if complete_format(self._spark, source) == "csv":
+            records = csv_files.records(self.read(self._landed(source, schema), schema))
+            numbered = records.withColumn(record_no, records[csv_files.RECORD_NO]) if record_no else records
+            return numbered.drop(csv_files.RECORD_NO)
+        if record_no:
+            raise InputError(f"{source} is not named like a CSV table, so its records have no positions")
         self._input_editions.append(current_edition(Location(self._spark, source)))
         files, size = self._target.files_per_commit, self._target.bytes_per_commit
         limit = {"maxFilesPerTrigger": files} if files else {"maxBytesPerTrigger": size}
-        return stream_table(self._spark, source, schema, **(limit if files or size else {}))
+        limit = limit if files or size else {}
+        return stream_table(self._spark, source, schema, self._taken_files, **limit)
 
     def run(
         self,
@@ -147,7 +168,38 @@ class StreamJob:
             query.stop()
         log.info("Added %d rows to %s (%s)", table.rows_added, self._target.output, action)
         version = f"{edition}-{max(table.commits(), default='')}"
-        return StreamRun(action, table.rows_added, version, table)
+        return StreamRun(action, table.rows_added, version, table, self._csv_records)
+
+    def _landed(self, source: str, schema: StructType) -> str:
+        """Parse the CSV files that are new, with many tasks each, into a table that can be streamed."""
+        spark, target = self._spark, self._target
+        parent = f"{target.progress}-landed/input-{len(self._input_editions)}"
+        for written in filter(None, (parent, target.quarantine)):
+            require_apart(spark, written, source, target.output)
+        coverage = Coverage(spark, source, parent)
+        table, commit = Location(spark, f"{coverage.folder}/records"), f"{COMMIT_ID}={coverage.commit}"
+        if not coverage.is_current:
+            files = [as_pattern(row.file) for row in coverage.arrivals.collect()] or [source]
+            options = {
+                "quarantine": target.quarantine and f"{target.quarantine}/{commit}",
+                "records_per_file": target.records_per_file or 0,
+            }
+            csv_files.land_csv(spark, files, schema.names, (table / commit).uri, **options)
+            if not current_edition(table):
+                begin_edition(table)
+            coverage.record()
+        self._csv_records += csv_files.records(spark.read.parquet(table.uri)).count()
+        log.info("Read %d CSV records so far", self._csv_records)
+        return table.uri
+
+    def _taken_files(self) -> set[str]:
+        """The input files that the saved progress lists. A running stream holds the same set."""
+        edition = current_edition(Location(self._spark, self._target.output))
+        logs = Location(self._spark, f"{self._target.progress}/{edition}/sources")
+        if not edition or not logs.count("*/[0-9]*"):
+            return set()
+        entries = self._spark.read.json(f"{logs.uri}/*", "path string").dropna().distinct()
+        return {unquote(entry.path) for entry in entries.collect()}
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         if self._target.partitions is None:

@@ -13,7 +13,7 @@ from calltone.operators.cleaning import MIN_BLOCK_WORDS, Lemmatizer, speaker_blo
 from calltone.operators.lexicon import Lexicon
 from calltone.sources.editions import begin_edition, current_edition
 from calltone.sources.filesystem import Location
-from calltone.sources.tables import read_table, require_apart, save
+from calltone.sources.tables import complete_format, read_table, require_apart, save
 from calltone.streaming.commits import AppendTable
 from calltone.streaming.runner import StreamJob, StreamRun, Target
 
@@ -36,6 +36,22 @@ def extract_blocks(
     )
 
 
+def extract_blocks_from_csv(
+    spark: SparkSession, source: str, target: Target, lemmatizer: Lemmatizer, min_words: int = MIN_BLOCK_WORDS
+) -> StreamRun:
+    """Turn one raw CSV file without ids into blocks, each with the ``record_no`` of its transcript.
+
+    Many tasks share the file. It is landed in parts, so a stopped run goes on from inside it.
+    """
+    if not Location(spark, source).is_file():
+        raise InputError(f"The input {source} is missing, or is not a single file")
+
+    def extract(calls: DataFrame) -> DataFrame:
+        return speaker_blocks(calls, lemmatizer, min_words).withColumnRenamed("transcript_id", "record_no")
+
+    return run_stage(spark, source, schemas.SERIALISED_CALL, target, extract, record_no="transcript_id")
+
+
 def score_with_lexicon(
     spark: SparkSession, source: str, target: Target, lexicon: Lexicon
 ) -> StreamRun:
@@ -64,11 +80,12 @@ def classify_in_parts(
     """
     require_apart(spark, target.output, source)
     rows_per_file = min(rows_per_commit, _MAX_ROWS_PER_PART)
-    blocks = read_table(spark, source, schemas.BLOCK)
+    complete_format(spark, source)
     origin = Location(spark, source)
     version = f"{current_edition(origin)}-{origin.size()}-{rows_per_file}"
     parts = Location(spark, f"{target.progress}-parts/of{version}")
     if not current_edition(parts):
+        blocks = read_table(spark, source, schemas.BLOCK)
         save(blocks.hint("rebalance"), parts.uri, "parquet", "overwrite", maxRecordsPerFile=rows_per_file)
         begin_edition(parts)
     in_parts = replace(target, files_per_commit=rows_per_commit // rows_per_file)
@@ -90,10 +107,11 @@ def run_stage(
     schema: StructType,
     target: Target,
     transform: Callable[[DataFrame], DataFrame],
+    record_no: str | None = None,
 ) -> StreamRun:
     """Append to the target what ``transform`` makes of the files that are new in ``source``."""
     job = StreamJob(spark, target)
-    arrivals = job.read(source, schema)
+    arrivals = job.read(source, schema, record_no)
     table = AppendTable(spark, target.output)
 
     def store(batch: DataFrame, commit: int) -> None:

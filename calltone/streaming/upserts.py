@@ -1,10 +1,14 @@
 """Tables whose earlier rows are replaced when late blocks or corrected transcripts arrive."""
 
+from collections.abc import Callable, Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calltone import schemas
 from calltone.functions.keys import is_complete_call
+from calltone.operators import histograms
 from calltone.operators.balance import restrict_to
 from calltone.operators.classifier import TextModel, classify_blocks
 from calltone.operators.cleaning import Lemmatizer, speaker_blocks
@@ -17,7 +21,7 @@ from calltone.operators.metrics import (
 )
 from calltone.schemas import CALL_FIELDS
 from calltone.sources.scratch import materialize
-from calltone.sources.tables import CALL_BUCKET
+from calltone.sources.tables import read_table
 from calltone.streaming.call_tables import CallTable
 from calltone.streaming.commits import AppendTable
 from calltone.streaming.runner import StreamJob, StreamRun, Target
@@ -28,21 +32,21 @@ _ID = "transcript_id"
 def upsert_role_section_metrics(spark: SparkSession, source: str, target: Target) -> StreamRun:
     """Refresh, in ``<output>/metrics``, the rows of just the calls that new scored blocks touch.
 
-    Medians cannot be updated from sums, so the scores of all blocks are kept too, without their
-    text. They lie in buckets of calls, and a delivery reads only the buckets that it touches.
+    Medians cannot be updated from sums, so ``<output>/histograms`` keeps the score histograms. A
+    delivery is added to those of its calls, and no earlier block is ever read again.
     """
-    job = StreamJob(spark, target)
-    arrivals = block_facts(job.read(source, schemas.SCORED_BLOCK))
-    scores = AppendTable(spark, f"{target.output}/scores", partition_by=CALL_BUCKET)
-    metrics = _table(spark, target, "metrics")
+    return _upsert_metrics(spark, source, target, {"metrics": histograms.role_section_metrics})
 
-    def store(batch: DataFrame, commit: int) -> None:
-        scores.append(batch.select("*", metrics.bucket()).hint("rebalance", CALL_BUCKET), commit)
-        touched = scores.scan([commit]).select(*CALL_FIELDS)
-        history = restrict_to(scores.scan_near(commit), touched)
-        metrics.replace(touched, role_section_metrics(history), commit)
 
-    return job.run(arrivals.select(*FACT_COLUMNS), metrics, store)
+def upsert_report_tables(spark: SparkSession, source: str, target: Target) -> StreamRun:
+    """Like ``upsert_role_section_metrics``, for both ``role_section_metrics`` and ``call_metrics_v2``."""
+    builders = (histograms.role_section_metrics, histograms.call_metrics_v2)
+    return _upsert_metrics(spark, source, target, {build.__name__: build for build in builders})
+
+
+def stored_histograms(spark: SparkSession, output: str) -> DataFrame:
+    """The histograms of all blocks that either of the two jobs above has seen."""
+    return read_table(spark, f"{output}/histograms", schemas.SCORE_HISTOGRAMS)
 
 
 def upsert_corrected_transcripts(
@@ -87,25 +91,48 @@ def keep_report_tables(
     def store(batch: DataFrame, commit: int) -> None:
         current = _current_transcripts(batch, ledger, commit)
         scored = lexicon.score(classify_blocks(speaker_blocks(current, lemmatizer), model))
-        scores.append(block_facts(scored).select(*FACT_COLUMNS), commit)
-        roles.replace(current, role_section_metrics(scores.scan([commit])), commit)
-        calls.replace(current, call_metrics_v2(scores.scan([commit])), commit)
+        facts = block_facts(scored).select(*FACT_COLUMNS)
+        scores.append(facts, commit)
+        facts = scores.scan([commit], facts.schema)
+        roles.replace(current, role_section_metrics(facts), commit)
+        calls.replace(current, call_metrics_v2(facts), commit)
 
     return job.run(arrivals, calls, store)
 
 
+def _upsert_metrics(
+    spark: SparkSession, source: str, target: Target, builders: Mapping[str, Callable[[DataFrame], DataFrame]]
+) -> StreamRun:
+    """Merge new blocks into the stored histograms, and rebuild the touched calls of each table."""
+    job = StreamJob(spark, target)
+    arrivals = block_facts(job.read(source, schemas.SCORED_BLOCK))
+    summaries = _table(spark, target, "histograms")
+    tables = [(_table(spark, target, name), build) for name, build in builders.items()]
+
+    def store(batch: DataFrame, commit: int) -> None:
+        new = materialize(histograms.score_histograms(batch))
+        summaries.update(new, schemas.SCORE_HISTOGRAMS, partial(histograms.merge_histograms, new), commit)
+        merged = summaries.scan_written(commit, schemas.SCORE_HISTOGRAMS)
+        touched = restrict_to(merged, new.select(*CALL_FIELDS))
+        for table, build in tables:
+            table.replace(new, build(touched), commit)
+
+    return job.run(arrivals.select(*FACT_COLUMNS), tables[-1][0], store)
+
+
 def _table(spark: SparkSession, target: Target, name: str) -> CallTable:
-    return CallTable(spark, f"{target.output}/{name}", target.buckets)
+    return CallTable(spark, f"{target.output}/{name}", target.range_calls)
 
 
 def _current_transcripts(batch: DataFrame, ledger: CallTable, commit: int) -> DataFrame:
     """Enter a delivery in the ledger of each call's highest id, and return what is not outdated."""
     claims = batch.where(is_complete_call()).select(*CALL_FIELDS, _ID)
-    buckets = ledger.buckets_of(claims)
-    contestants = ledger.scan(buckets, claims.schema).union(claims)
-    holders = contestants.groupBy(*CALL_FIELDS).agg(F.max(_ID).alias(_ID))
-    ledger.replace(holders, holders, commit)
-    held = ledger.scan(buckets, claims.schema).select(_ID, F.lit(True).alias("_is_held"))
+
+    def highest(earlier: DataFrame) -> DataFrame:
+        return earlier.union(claims).groupBy(*CALL_FIELDS).agg(F.max(_ID).alias(_ID))
+
+    ledger.update(claims, claims.schema, highest, commit)
+    held = ledger.scan_written(commit, claims.schema).select(_ID, F.lit(True).alias("_is_held"))
     tasks = max(batch.sparkSession.sparkContext.defaultParallelism, batch.rdd.getNumPartitions())
     distinct = batch.repartition(tasks, _ID).dropDuplicates([_ID])
     current = distinct.join(held, _ID, "left").where(F.col("_is_held") | ~is_complete_call())

@@ -58,7 +58,8 @@ def stop_after_write(monkeypatch):
 
         with monkeypatch.context() as patch:
             patch.setattr(AppendTable, "append", then_stop(AppendTable.append))
-            patch.setattr(CallTable, "replace", then_stop(CallTable.replace))
+            patch.setattr(CallTable, "update", then_stop(CallTable.update))
+            patch.setattr(CallTable, "add", then_stop(CallTable.add))
             with pytest.raises(StreamingQueryException, match="stopped for the test"):
                 job()
 
@@ -183,18 +184,18 @@ def test_a_bad_input_fails_before_anything_is_written(spark, tmp_path, target):
 
 
 def test_a_keyed_table_holds_only_its_current_rows(spark, tmp_path):
-    table = CallTable(spark, str(tmp_path / "table"), buckets=2, keys=["key"])
+    table = CallTable(spark, str(tmp_path / "table"), range_calls=2, keys=schemas.COMPANY_QUARTER)
     changes = [[("a", 1), ("a", 2), ("b", 3)], [("a", 4)], [("c", 5)], [("c", 6), ("c", 7)]]
     for commit, rows in enumerate(changes):
-        changed = frame(spark, "key string, value int", rows)
+        changed = frame(spark, "symbol string, value int", rows).selectExpr("*", "2024 year", "1 quarter")
         table.replace(changed, changed, commit)
-    assert_same_rows(table.read().collect(), [("a", 4), ("b", 3), ("c", 6), ("c", 7)])
+    assert_same_rows(values(table.read(), "symbol", "value"), [("a", 4), ("b", 3), ("c", 6), ("c", 7)])
     assert spark.read.parquet(str(tmp_path / "table")).count() == 4
 
 
 @pytest.mark.parametrize("writes", [1, 2])
 def test_late_blocks_refresh_only_their_calls(spark, tmp_path, target, stop_after_write, writes):
-    early = [block(sentiment_vader=0.1), block(sentiment_vader=0.9), block(symbol="CALM")]
+    early = [block(sentiment_vader=0.1), block(sentiment_vader=0.9), block(symbol="CALM", quarter=1)]
     late = [block(sentiment_vader=0.2), block(symbol="NEW", year=2020), block(date=None)]
     source = deliver(tmp_path / "in", schemas.SCORED_BLOCK, early)
 
@@ -202,9 +203,9 @@ def test_late_blocks_refresh_only_their_calls(spark, tmp_path, target, stop_afte
         return upserts.upsert_role_section_metrics(spark, source, target)
 
     calm_file = job().data.where("symbol = 'CALM'").select(F.input_file_name()).first()[0]
-    # Scores made unreadable for the test: a call in another bucket must not be read again.
-    for scores in Path(target.output).glob(f"scores/*/{Path(calm_file).parent.name}/*.parquet"):
-        scores.write_bytes(b"unreadable")
+    # Scores made unreadable for the test: a call in another range must not be read again.
+    (calm_scores,) = Path(target.output).glob("histograms/fiscal_period=2024Q1/*/*.parquet")
+    calm_scores.write_bytes(b"unreadable")
     deliver(tmp_path / "in", schemas.SCORED_BLOCK, late)
     stop_after_write(job, writes)
     job()
@@ -253,18 +254,18 @@ def test_pairs_meet_across_restarts_from_either_side(spark, tmp_path, target, st
     assert_same_table(merged, merge_scores(*[spark.read.parquet(source) for source in sources]))
 
 
-def test_a_late_label_rereads_only_the_bucket_of_its_call(spark, tmp_path):
+def test_a_late_label_rereads_only_the_range_of_its_call(spark, tmp_path):
     calm, waiting = block(symbol="CALM"), block(year=None)
     blocks = deliver(tmp_path / "lexicon", schemas.LEXICON_SCORED, [calm, waiting])
     labels = deliver(tmp_path / "labels", schemas.CLASSIFIER_SCORED, [calm])
     live.merge_arriving_scores(spark, blocks, labels, Target.under(str(tmp_path), "out"))
     kept = spark.read.parquet(str(tmp_path / "out/arrived"))
     calm_file = kept.where("symbol = 'CALM'").select(F.input_file_name()).first()[0]
-    # Rows made unreadable for the test: a call in another bucket must not be read again.
+    # Rows made unreadable for the test: a call in another range must not be read again.
     Path(calm_file.removeprefix("file:")).write_bytes(b"unreadable")
     deliver(tmp_path / "labels", schemas.CLASSIFIER_SCORED, [waiting])
-    with_other_buckets = Target.under(str(tmp_path), "out", buckets=3)
-    merged = live.merge_arriving_scores(spark, blocks, labels, with_other_buckets).data
+    with_other_ranges = Target.under(str(tmp_path), "out", range_calls=3)
+    merged = live.merge_arriving_scores(spark, blocks, labels, with_other_ranges).data
     assert_same_rows(values(merged, "symbol", "year"), [("CALM", 2024), ("ACME", None)])
 
 
@@ -285,7 +286,7 @@ def test_the_trend_counts_late_blocks_once(spark, tmp_path, target, stop_after_w
 )
 def test_current_rows_in_folders_of_commits_are_refused(spark, tmp_path, target, job, table):
     Path(target.output, table, "commit_id=0").mkdir(parents=True)
-    with pytest.raises(InputError, match="instead of buckets"):
+    with pytest.raises(InputError, match="not laid out in ranges"):
         job(spark, deliver(tmp_path / "in", schemas.SCORED_BLOCKS, [block(row_id=1)]), target)
 
 
@@ -346,7 +347,7 @@ def test_alerts_ignore_the_file_limit_and_refuse_blocks_out_of_order(spark, tmp_
 
 
 def test_a_replacement_that_was_cut_short_is_refused_and_then_finished(spark, tmp_path, monkeypatch):
-    table, touch = CallTable(spark, str(tmp_path / "calls"), buckets=1), Location.touch
+    table, touch = CallTable(spark, str(tmp_path / "calls")), Location.touch
     old, new = scored(spark, [block(), block(symbol="CALM")]), scored(spark, [block(symbol=None)])
     table.replace(old, old, 0)
     with monkeypatch.context() as patch:

@@ -123,9 +123,8 @@ def test_csv_files_may_differ_in_order_line_ends_and_number_form(spark, tmp_path
 @pytest.mark.parametrize("record", ["A,2024,0,73", "B,2024"])
 def test_a_csv_record_with_a_wrong_field_count_is_refused(spark, tmp_path, record):
     (tmp_path / "in.csv").write_text(f"name,year,score\n{record}\n")
-    table = read_table(spark, str(tmp_path / "in.csv"), frame(spark, "year int", []).schema)
-    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
-        table.select("year").collect()
+    with pytest.raises(InputError, match="Record 0 in .*in.csv has a wrong field count"):
+        read_table(spark, str(tmp_path / "in.csv"), frame(spark, "year int", []).schema)
 
 
 @pytest.mark.parametrize("labels", [0, 3])
