@@ -14,7 +14,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from calltone import schemas
-from calltone.jobs.exports import METRIC_TABLES, export_path, publish_metrics, report_from_exports
+from calltone.jobs.exports import (
+    METRIC_TABLES,
+    export_path,
+    origin_mark,
+    publish_metrics,
+    report_from_exports,
+)
 from calltone.jobs.landing import ingest_transcripts
 from calltone.operators.balance import spread
 from calltone.operators.classifier import TextModel, classify_blocks
@@ -54,12 +60,12 @@ def process_transcripts(
     block_stage, score_stage = (Target.under(folder, name) for name in ("blocks", "scored_blocks"))
     blocks = extract_blocks(spark, source, block_stage, assets.lemmatizer, nested)
     log_size(blocks.data, block_stage.output)
-    scoring = score_with_both(spark, block_stage.output, score_stage, assets.lexicon, assets.model)
+    score_with_both(spark, block_stage.output, score_stage, assets.lexicon, assets.model)
+    up_to_date = origin_mark(spark, score_stage.output)
     scored = read_table(spark, score_stage.output, schemas.SCORED_BLOCK)
     log_size(scored, score_stage.output)
 
     exports = {name: Location(spark, export_path(folder, name)) for name in METRIC_TABLES}
-    up_to_date = f"_from-{scoring.version}"
     stale = [name for name, export in exports.items() if not (export / up_to_date).exists()]
     if stale:
         # All tables start from the same narrow facts, so the text is read and labelled once.
@@ -92,7 +98,9 @@ def process_feed(spark: SparkSession, feed: str, folder: str, assets: Assets) ->
     both_scores = assets.lexicon.score(classify_blocks(blocks, assets.model))
     scored = write_table(both_scores, f"{folder}/scored_blocks")
     name = "role_section_metrics"
-    return publish_metrics(block_facts(scored.data), export_path(folder, name), name)
+    export = publish_metrics(block_facts(scored.data), export_path(folder, name), name)
+    (Location(spark, export.path) / origin_mark(spark, scored.path)).touch()
+    return export
 
 
 def report_on_transcripts(spark: SparkSession, source: str, folder: str, assets: Assets) -> DataFrame:

@@ -14,10 +14,14 @@ from calltone.operators.roles import ROLE, SECTION
 from calltone.reports.company import company_report
 from calltone.reports.overview import slicer_totals
 from calltone.reports.tallies import blocks_where, tally_blocks, tally_metrics
+from calltone.sources.archive import table_path
+from calltone.sources.filesystem import Location
+from calltone.sources.listings import fingerprint
 from calltone.sources.scratch import materialize
 from calltone.sources.tables import (
     CountedInputs,
     WrittenTable,
+    complete_format,
     read_table,
     require_apart,
     write_csv,
@@ -52,9 +56,28 @@ METRIC_TABLES = {
 def export_metrics(spark: SparkSession, source: str, output: str, name: str) -> WrittenTable:
     """Aggregate stored scored blocks into one of ``METRIC_TABLES`` and export it."""
     require_apart(spark, output, source)
-    inputs = CountedInputs(spark)
-    facts = metrics.block_facts(inputs.read(source, schemas.SCORED_BLOCK))
-    return inputs.report(publish_metrics(facts, output, name))
+    inputs, origin = CountedInputs(spark), origin_mark(spark, source)
+    written = publish_metrics(metrics.block_facts(inputs.read(source, schemas.SCORED_BLOCK)), output, name)
+    (Location(spark, output) / origin).touch()
+    return inputs.report(written)
+
+
+def origin_mark(spark: SparkSession, blocks: str) -> str:
+    """The name of the marker for an export of these blocks as they are now. Take it before reading."""
+    complete_format(spark, blocks)
+    return f"_from-{fingerprint(spark, blocks)}"
+
+
+def blocks_path(spark: SparkSession, folder: str) -> str:
+    """Where a working folder, or else an archive, keeps its scored blocks."""
+    staged = f"{folder}/scored_blocks"
+    return staged if Location(spark, staged).exists() else table_path(folder, "scored_blocks")
+
+
+def is_stale(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the folder has scored blocks that are not the ones from which its export was made."""
+    blocks, export = blocks_path(spark, folder), Location(spark, export_path(folder, name))
+    return Location(spark, blocks).exists() and not (export / origin_mark(spark, blocks)).exists()
 
 
 def export_path(folder: str, name: str) -> str:
@@ -63,9 +86,16 @@ def export_path(folder: str, name: str) -> str:
 
 
 def exported_tallies(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The tallies of an exported table; raises ``InputError`` if it or a column is missing."""
-    path, schema = export_path(folder, name), METRIC_TABLES[name].schema
-    return tally_metrics(read_table(spark, path, schema, keep_empty_text=True))
+    """The tallies of an exported table; raises ``InputError`` if it or a column is missing.
+
+    If the export is stale, the table is built from the blocks instead.
+    """
+    path, table = export_path(folder, name), METRIC_TABLES[name]
+    if Location(spark, path).exists() and is_stale(spark, folder, name):
+        log.warning("%s is behind the scored blocks, so these are read instead", path)
+        blocks = read_table(spark, blocks_path(spark, folder), schemas.SCORED_BLOCK)
+        return tally_metrics(table.build(metrics.block_facts(blocks)))
+    return tally_metrics(read_table(spark, path, table.schema, keep_empty_text=True))
 
 
 def report_from_exports(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from calltone.jobs.end_to_end import Assets
-from calltone.jobs.exports import export_path, exported_tallies
+from calltone.jobs.exports import blocks_path, export_path, exported_tallies
 from calltone.models.linear import LinearModel
 from calltone.operators.balance import spread
 from calltone.operators.cleaning import TableLemmatizer
@@ -12,7 +12,7 @@ from calltone.operators.metrics import block_facts
 from calltone.operators.turns import extract_turns
 from calltone.reports.tallies import tally_blocks
 from calltone.schemas import SCORED_BLOCK
-from calltone.sources.archive import load, table_path
+from calltone.sources.archive import load
 from calltone.sources.filesystem import Location
 from calltone.sources.tables import read_table
 from calltone.vocabulary import LABELS
@@ -30,9 +30,7 @@ def feed_turns(spark: SparkSession, archive: str) -> DataFrame:
 
 def scored(spark: SparkSession, archive: str) -> DataFrame:
     """The scored blocks of an archive or of a working folder. They need no ``row_id``."""
-    staged = f"{archive}/scored_blocks"
-    path = staged if Location(spark, staged).exists() else table_path(archive, "scored_blocks")
-    return read_table(spark, path, SCORED_BLOCK)
+    return read_table(spark, blocks_path(spark, archive), SCORED_BLOCK)
 
 
 def facts(spark: SparkSession, archive: str) -> DataFrame:
@@ -46,7 +44,7 @@ def tallies(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def cells(spark: SparkSession, archive: str) -> DataFrame:
-    """Tallies for a report that needs no single block: from the small export, if there is one."""
+    """Tallies for a report that needs no single block: from the small export, if that is current."""
     name = "role_section_metrics"
     if Location(spark, export_path(archive, name)).exists():
         return exported_tallies(spark, archive, name)

@@ -4,13 +4,19 @@ A selection has a ``selection_id`` and one pick list per slicer. A null or empty
 everything, and null entries match nothing.
 """
 
-from collections.abc import Collection
+from __future__ import annotations
+
+from collections.abc import Collection, Sequence
+from dataclasses import astuple, dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from calltone.functions.scores import confidence_badge
-from calltone.operators.balance import fits_broadcast, join_summary
+from calltone.operators import balance
+from calltone.operators.balance import join_summary
 from calltone.operators.metrics import ROLE_SECTION_KEYS
 from calltone.operators.ranking import standings, with_standing
 from calltone.operators.roles import ROLE, SECTION
@@ -28,6 +34,9 @@ _PICK_LISTS = {
     SECTION: "pick_sections",
     ROLE: "pick_roles",
 }
+_SLICERS = {"symbol": "pick_symbols", **_PICK_LISTS}
+# A slicer with more picks than this, over all selections, is not made a filter of the scan.
+_MAX_PUSHED_PICKS = 1_000
 # The means of the baseline panel, with the names of their level and of their difference.
 _BASELINE_NAMES = {
     "finbert_pos": ("pos_share", "pos_delta"),
@@ -37,6 +46,28 @@ _BASELINE_NAMES = {
 }
 
 
+@dataclass(frozen=True)
+class Selection:
+    """One setting of the slicers. As a plain condition, it reaches the scan and prunes partitions."""
+
+    symbols: Sequence[str | None] | None = ()
+    years: Sequence[int | None] | None = ()
+    quarters: Sequence[int | None] | None = ()
+    sections: Sequence[str | None] | None = ()
+    roles: Sequence[str | None] | None = ()
+
+    @classmethod
+    def covering(cls, selections: DataFrame) -> Selection:
+        """A selection that lets through whatever passes any of the saved ones."""
+        return _survey(selections)[0]
+
+    def passes(self, slicers: Collection[str] = tuple(_SLICERS)) -> Column:
+        """Whether a row passes the slicers on these columns."""
+        picked = [(slicer, picks) for slicer, picks in zip(_SLICERS, astuple(self)) if picks]
+        tests = [F.col(slicer).isin(list(picks)) for slicer, picks in picked if slicer in slicers]
+        return reduce(and_, tests, F.lit(True))
+
+
 def apply_selections(
     cells: DataFrame, selections: DataFrame, ignore: Collection[str] = ()
 ) -> DataFrame:
@@ -45,13 +76,14 @@ def apply_selections(
     This is an equi-join: a row meets only the selections that name its company or name none.
     Selections are broadcast if they measure small. Else those that name none are dealt to many
     lanes, so that they make no hot key. Slicers in ``ignore`` (year, quarter, section or role)
-    drop no row; ``passes_all`` tells whether it meets them too.
+    drop no row; ``passes_all`` tells whether it meets them too. What no selection picks is not read.
     """
 
     def company(symbol: Column) -> Column:
         return F.concat(F.lit("="), symbol)
 
-    is_small = fits_broadcast(selections)
+    covering, is_small = _survey(selections)
+    cells = cells.where(covering.passes(_SLICERS.keys() - set(ignore)))
     lanes = 1 if is_small else _LANES
     wanted = F.when(_allows_all("pick_symbols"), F.lit(list(map(str, range(lanes))))).otherwise(
         F.transform(F.array_distinct("pick_symbols"), company)
@@ -98,6 +130,12 @@ def kpi_summary(tallies: DataFrame, selections: DataFrame) -> DataFrame:
     return _for_every(selections, figures.select(SELECTION, *HEADLINE), ["calls", "blocks"])
 
 
+def compare_companies(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each company's headline figures, and a badge for how far they can be trusted."""
+    badge = confidence_badge(F.col("blocks"), F.col("finbert_avg_conf")).alias("badge")
+    return roll_up_calls(tallies, [*by, "symbol"]).select(*by, "symbol", *HEADLINE, badge)
+
+
 def role_gap_diagnostics(tallies: DataFrame, selections: DataFrame) -> DataFrame:
     """Per selection, its pooled role gaps, their place among all calls' gaps, and a badge.
 
@@ -152,6 +190,19 @@ def _stored_cells(tallies: DataFrame) -> DataFrame:
     return materialize(roll_up(tallies, ROLE_SECTION_KEYS).select(*ROLE_SECTION_KEYS, *SUMS))
 
 
+def _survey(selections: DataFrame) -> tuple[Selection, bool]:
+    """A selection that covers all of these, and whether they measure small enough to broadcast."""
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    size, *are_open = selections.agg(size, *[F.bool_or(_allows_all(p)) for p in _SLICERS.values()]).first()
+
+    def all_picks(picks: str) -> list:
+        found = selections.select(F.explode(picks)).distinct().take(_MAX_PUSHED_PICKS + 1)
+        return [row[0] for row in found] if len(found) <= _MAX_PUSHED_PICKS else []
+
+    unions = [() if is_open else all_picks(picks) for picks, is_open in zip(_SLICERS.values(), are_open)]
+    return Selection(*unions), (size or 0) <= balance.MAX_BROADCAST_BYTES
+
+
 def _allows_all(picks: str) -> Column:
     return F.expr(f"coalesce(array_size({picks}), 0) = 0")
 
