@@ -14,6 +14,7 @@ from calltone.reports import (
     overview,
     selections,
     trends,
+    uncertainty,
 )
 from calltone.schemas import COMPANY_QUARTER, QUARTER
 from calltone.sources.archive import load, table_path
@@ -126,6 +127,11 @@ def confidence_badge(spark: SparkSession, archive: str) -> DataFrame:
     return overview.badges(cells(spark, archive), ["symbol"])
 
 
+def tone_confidence_intervals(spark: SparkSession, archive: str) -> DataFrame:
+    """Each company's and each fiscal quarter's tone, with 95% intervals from resampling whole calls."""
+    return uncertainty.company_and_quarter_intervals(cells(spark, archive))
+
+
 def approx_score_quantiles(spark: SparkSession, archive: str) -> DataFrame:
     """The estimated median and spread of the lexicon score per fiscal quarter and role."""
     return estimates.score_quantiles(facts(spark, archive), [*QUARTER, ROLE])
