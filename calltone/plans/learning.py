@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from calltone.jobs import training
+from calltone.jobs import repairs, training
 from calltone.models import topics
 from calltone.models.clusters import company_clusters
 from calltone.operators.balance import spread
@@ -29,6 +29,13 @@ def learn_domain_lexicon(spark: SparkSession, archive: str) -> DataFrame:
     return domain_lexicon(blocks, load(spark, archive, "tone_lexicon"))
 
 
+def learn_lemma_rules(spark: SparkSession, archive: str) -> DataFrame:
+    """A lemma for every spoken word of the feed, by endings learned from the listed forms."""
+    feed, forms = (table_path(archive, name) for name in ("transcript_feed", "word_forms"))
+    folder = scratch_folder(spark, "lemmas")
+    return repairs.extend_word_forms(spark, feed, forms, folder, nested=True).table.data
+
+
 def company_tone_clusters(spark: SparkSession, archive: str) -> DataFrame:
     """The companies in four groups of similar tone profile."""
     return company_clusters(tallies(spark, archive))

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from calltone.jobs import end_to_end
+from calltone.jobs import end_to_end, repairs
 from calltone.jobs.exports import export_metrics
-from calltone.operators import metrics
+from calltone.operators import histograms, metrics
+from calltone.operators.roles import ROLE
 from calltone.plans import inputs
-from calltone.schemas import CALL_FIELDS, RELABELLED_GAPS
+from calltone.schemas import CALL_FIELDS, QUARTER, RELABELLED_GAPS
 from calltone.sources.archive import table_path
 from calltone.sources.scratch import scratch_folder
 
@@ -55,6 +56,18 @@ def transcripts_to_company_report(spark: SparkSession, archive: str) -> DataFram
     return end_to_end.report_on_transcripts(spark, source, folder, inputs.assets(spark, archive))
 
 
+def transcripts_to_repaired_metrics(spark: SparkSession, archive: str) -> DataFrame:
+    """All stages with linked speakers and whole Q&A sections: each call's gaps and off-script shifts."""
+    source, folder = table_path(archive, "transcripts"), scratch_folder(spark, "repaired")
+    return repairs.repair_metrics(spark, source, folder, inputs.assets(spark, archive)).table.data
+
+
+def median_trend(spark: SparkSession, archive: str) -> DataFrame:
+    """The exact median lexicon score per fiscal quarter and role, merged from the calls' histograms."""
+    per_call = histograms.score_histograms(inputs.facts(spark, archive))
+    return histograms.medians(per_call, [*QUARTER, ROLE])
+
+
 def feed_to_role_section_metrics(spark: SparkSession, archive: str) -> DataFrame:
     """All stages from the nested feed to the role-and-section table."""
     feed, folder = table_path(archive, "transcript_feed"), scratch_folder(spark, "feed")

@@ -11,6 +11,9 @@ UNKNOWN_SPEAKER = "Unknown"
 # Speaker lines that stand for nobody in particular.
 PLACEHOLDER_SPEAKERS = (UNKNOWN_SPEAKER, "Unidentified Analyst")
 
+# Words that make any name in which they occur a placeholder.
+NAMELESS_WORDS = ("unknown", "unidentified")
+
 # Keys under which a payload object may hold its list of turns, in order of preference.
 CONTAINER_KEYS = ("segments", "blocks", "content", "dialogue")
 
