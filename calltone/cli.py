@@ -8,18 +8,25 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 
 from calltone import schemas
-from calltone.jobs import end_to_end, exports, landing, merging, training
+from calltone.jobs import end_to_end, exports, landing, merging, repairs, training
+from calltone.jobs.serving import PublishedTables
 from calltone.models import pretrained
 from calltone.models.linear import INPUT_WORDS, LinearModel
+from calltone.operators import histograms
 from calltone.operators.classifier import TextModel
 from calltone.operators.cleaning import MIN_BLOCK_WORDS, Lemmatizer, TableLemmatizer
 from calltone.operators.lexicon import Lexicon
+from calltone.operators.metrics import ROLE_SECTION_KEYS
 from calltone.plans.catalog import QUERIES
+from calltone.reports.selections import Selection
 from calltone.session import build_session
-from calltone.sources.tables import InputError, read_table, require_apart, write_table
+from calltone.sources.archive import TABLES
+from calltone.sources.parquet_footers import audit_files
+from calltone.sources.tables import InputError, complete_format, read_table, require_apart, write_table
 from calltone.streaming import live, stages, upserts
-from calltone.streaming.call_tables import BUCKETS
+from calltone.streaming.call_tables import RANGE_CALLS
 from calltone.streaming.runner import BYTES_PER_COMMIT, Target, UntrackedOutputError
+from calltone.vocabulary import ROLES, SECTIONS
 
 log = logging.getLogger(__name__)
 
@@ -36,8 +43,17 @@ _OPTIONS = {
     "--bytes-per-commit": dict(type=int, default=BYTES_PER_COMMIT, help="input bytes per commit"),
     "--rows-per-commit": dict(type=int, help="cut one finished input into commits of this size"),
     "--max-commits": dict(type=int, help="stop after this many commits; the next run goes on"),
-    "--buckets": dict(type=int, default=BUCKETS, help="buckets of calls, fixed at the first run"),
+    "--range-calls": dict(type=int, default=RANGE_CALLS, help="calls that are rewritten together"),
     "--partitions": dict(type=int, help="shuffle and state partitions, fixed at the first run"),
+    "--records-per-file": dict(type=int, help="land CSV input in files of at most so many records"),
+    "--set-aside": dict(dest="quarantine", help="folder for broken CSV records, which are else refused"),
+    "--schema": dict(required=True, choices=TABLES, help="the standard table that the files should match"),
+    "--symbols": dict(nargs="+", help="the companies to keep; all by default, as for each slicer"),
+    "--years": dict(nargs="+", type=int, help="the fiscal years to keep"),
+    "--quarters": dict(nargs="+", type=int, help="the fiscal quarters to keep"),
+    "--sections": dict(nargs="+", choices=SECTIONS),
+    "--roles": dict(nargs="+", choices=ROLES),
+    "--by": dict(required=True, nargs="+", choices=ROLE_SECTION_KEYS, help="the columns to group by"),
     "--split": dict(default="train", help="the split of the data set to land"),
     "--nested": dict(action="store_true", help="the turns are nested, not serialised"),
     "--min-words": dict(type=int, default=MIN_BLOCK_WORDS, help="shortest block to keep"),
@@ -98,7 +114,14 @@ def blocks(spark: SparkSession, args: Namespace) -> None:
     stages.extract_blocks(spark, args.source, target, lemmatizer, args.nested, args.min_words)
 
 
-@command("--source", *_TARGET, "--buckets", *_LEMMAS)
+@command("--source", *_TARGET, *_LEMMAS, "--min-words", "--records-per-file", "--set-aside")
+def csv_blocks(spark: SparkSession, args: Namespace) -> None:
+    """Turn one large raw CSV file without ids into blocks, each traceable to its record."""
+    target, lemmatizer = _target(args), _lemmatizer(spark, args)
+    stages.extract_blocks_from_csv(spark, args.source, target, lemmatizer, args.min_words)
+
+
+@command("--source", *_TARGET, "--range-calls", *_LEMMAS)
 def latest_blocks(spark: SparkSession, args: Namespace) -> None:
     """Keep the blocks of only the latest delivery of each call."""
     lemmatizer = _lemmatizer(spark, args)
@@ -146,6 +169,14 @@ def validate_csv(spark: SparkSession, args: Namespace) -> None:
     _emit(landing.validate_scored_files(spark, args.source, args.strict), args.save, args.source)
 
 
+@command("--source", "--schema", "--save")
+def audit(spark: SparkSession, args: Namespace) -> None:
+    """List the layouts of a Parquet table's files, and how each departs from a standard table."""
+    if complete_format(spark, args.source) != "parquet":
+        raise InputError(f"{args.source} is not a Parquet table")
+    _emit(audit_files(spark, args.source, TABLES[args.schema]), args.save, args.source)
+
+
 @command("--source", "--output", "--table")
 def metrics(spark: SparkSession, args: Namespace) -> None:
     """Aggregate scored blocks into a metric table and export it as CSV."""
@@ -171,31 +202,70 @@ def run_feed(spark: SparkSession, args: Namespace) -> None:
     end_to_end.process_feed(spark, args.source, args.folder, _assets(spark, args))
 
 
-@command(*_SCORED, *_TARGET, "--buckets")
+@command("--source", "--folder", *_LEMMAS, "--lexicon", *_MODEL, "--nested")
+def run_repaired(spark: SparkSession, args: Namespace) -> None:
+    """Export each call's gaps and shifts, with linked speakers and answers counted as Q&A."""
+    repairs.repair_metrics(spark, args.source, args.folder, _assets(spark, args), args.nested)
+
+
+@command("--source", "--output")
+def link_speakers(spark: SparkSession, args: Namespace) -> None:
+    """Give each speaker of a block table one identity, and bare names the role of their titled form."""
+    repairs.link_speakers(spark, args.source, args.output)
+
+
+@command("--source", "--output", "--nested")
+def qa_boundaries(spark: SparkSession, args: Namespace) -> None:
+    """Find where the Q&A of each transcript begins."""
+    repairs.find_qa_boundaries(spark, args.source, args.output, args.nested)
+
+
+@command("--source", ("--word-forms",), "--folder", "--nested")
+def learn_lemmas(spark: SparkSession, args: Namespace) -> None:
+    """Extend the word forms to every word of the transcripts, by learned endings."""
+    repairs.extend_word_forms(spark, args.source, args.word_forms, args.folder, args.nested)
+
+
+@command("--source", "--folder", "--range-calls")
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish the report's two tables by fiscal period, or bring them up to date."""
+    tables = PublishedTables(spark, args.source, args.folder, args.range_calls)
+    log.info("The tables are in %s", tables.refresh())
+
+
+@command("--source", "--folder", "--symbols", "--years", "--quarters", "--sections", "--roles", "--save")
+def compare(spark: SparkSession, args: Namespace) -> None:
+    """Compare companies under one filter, from published tables that first catch up if they must."""
+    selection = Selection(**{f.name: getattr(args, f.name) for f in fields(Selection)})
+    tables = PublishedTables(spark, args.source, args.folder)
+    _emit(tables.compare_companies(selection), args.save, args.source, args.folder)
+
+
+@command(*_SCORED, *_TARGET, "--range-calls")
 def live_merge(spark: SparkSession, args: Namespace) -> None:
     """Merge the two scorers' results while both are still arriving."""
     live.merge_arriving_scores(spark, args.lexicon_scored, args.classifier_scored, _target(args))
 
 
-@command("--source", *_TARGET, "--buckets")
+@command("--source", *_TARGET, "--range-calls")
 def live_metrics(spark: SparkSession, args: Namespace) -> None:
     """Refresh the role-and-section metrics of the calls that new blocks touch."""
     upserts.upsert_role_section_metrics(spark, args.source, _target(args))
 
 
-@command("--source", *_TARGET, "--buckets")
+@command("--source", *_TARGET, "--range-calls")
 def live_trend(spark: SparkSession, args: Namespace) -> None:
     """Update the tone per company and fiscal quarter with new blocks."""
     live.track_sentiment_trend(spark, args.source, _target(args))
 
 
-@command("--source", *_TARGET, "--buckets")
+@command("--source", *_TARGET, "--range-calls")
 def live_alerts(spark: SparkSession, args: Namespace) -> None:
     """Raise an alert for each call that new blocks turn mostly negative."""
     live.alert_on_negative_calls(spark, args.source, _target(args))
 
 
-@command("--source", *_TARGET, "--buckets", *_LEMMAS, "--lexicon", *_MODEL)
+@command("--source", *_TARGET, "--range-calls", *_LEMMAS, "--lexicon", *_MODEL)
 def live_report(spark: SparkSession, args: Namespace) -> None:
     """Keep the report's two tables current from arriving raw transcripts."""
     resources = _lemmatizer(spark, args), _lexicon(spark, args), _model(spark, args)
@@ -208,6 +278,12 @@ def snapshot(spark: SparkSession, args: Namespace) -> None:
     _emit(live.trend_table(spark, args.source).read(), args.output, args.source)
 
 
+@command("--source", "--by", "--save")
+def medians(spark: SparkSession, args: Namespace) -> None:
+    """Give exact median scores of any groups, from the histograms in the output of live-metrics."""
+    _emit(histograms.medians(upserts.stored_histograms(spark, args.source), args.by), args.save, args.source)
+
+
 @command("--folder", "--save")
 def report(spark: SparkSession, args: Namespace) -> None:
     """Report on each company quarter from the exports of a working folder."""
@@ -291,9 +367,9 @@ def _assets(spark: SparkSession, args: Namespace) -> end_to_end.Assets:
     return end_to_end.Assets(_lemmatizer(spark, args), _lexicon(spark, args), _model(spark, args))
 
 
-def _emit(result: DataFrame, path: str | None, source: str) -> None:
+def _emit(result: DataFrame, path: str | None, *sources: str) -> None:
     if path is None:
         result.show(truncate=40)
     else:
-        require_apart(result.sparkSession, path, source)
+        require_apart(result.sparkSession, path, *sources)
         write_table(result, path)

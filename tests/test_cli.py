@@ -92,3 +92,32 @@ def test_a_refusal_is_a_message_and_an_exit_status(tmp_path, run, caplog):
     assert run("metrics --source @raw --output @out --table call_metrics") == 1
     assert "sentiment_vader" in caplog.text
     assert not (tmp_path / "out").exists()
+
+
+def test_from_one_raw_file_to_a_filtered_comparison(spark, tmp_path, run):
+    assert run("export-transcripts --source @raw --output @raw.csv") == 0
+    (file,) = (tmp_path / "raw.csv").glob("*.csv")
+    for line in (
+        f"csv-blocks --source {file} --output @blocks --progress @p1 --word-forms @forms --set-aside @aside",
+        "score-lexicon --source @blocks --output @a --progress @p2 --lexicon @lexicon",
+        f"score-classifier --source @a --output @b --progress @p3 {MODEL}",
+        "audit --source @b --schema scored_blocks --save @audit",
+        "compare --source @b --folder @published --years 2024 --roles analyst --save @answer",
+        "medians --source @published/generation-0/tables --by symbol --save @medians",
+    ):
+        assert run(line) == 0, line
+    saved = ("audit", "answer", "medians")
+    audit, answer, medians = (spark.read.parquet(f"{tmp_path}/{name}") for name in saved)
+    assert values(audit, "rows", "missing_columns", "extra_columns") == [(2, "row_id", "record_no")]
+    assert values(answer, "symbol", "blocks", "finbert_mean") == [("ACME", 1, -1.0)]
+    assert values(medians, "symbol", "blocks") == [("ACME", 2)]
+
+
+def test_the_repairs_log_what_they_gain(run, caplog):
+    for line, figure in (
+        ("learn-lemmas --source @raw --word-forms @forms --folder @lemmas", "listed_tokens: 0"),
+        ("qa-boundaries --source @raw --output @boundaries", "with_qa_by_boundary: 1"),
+        (RUN_ALL.replace("run-all", "run-repaired"), "with_qa: 1, with_gap_before: 1, with_qa_before: 0"),
+        ("link-speakers --source @work/turns --output @speakers", "with_both_by_linked_role: 1"),
+    ):
+        assert run(line) == 0 and figure in caplog.text, line
