@@ -31,7 +31,8 @@ def remove_repeated_lines(
     interrupt a run. Earlier means in a document with a smaller ``doc_id``, or higher up in the
     same one, so the first copy of every line survives. ``text`` is replaced by what is left.
     ``n_removed_lines`` is added, and ``repeated_runs``: for each maximal run its first ``line``
-    (from 0), its ``n_lines``, and the ``source_doc_id`` where it first occurs.
+    (from 0), its ``n_lines``, and the ``source_doc_id`` where it first occurs. A run reaches as far
+    as all copies of its first two lines agree, so a long passage may come as overlapping runs.
 
     Every row is returned, so an empty table gives an empty one. Null and empty texts stay as they
     are. A row with a null id neither loses lines nor causes a loss. Repeated rows get the same

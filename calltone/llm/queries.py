@@ -33,9 +33,9 @@ def load(spark: SparkSession, corpus: str, name: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, corpus: str) -> DataFrame:
-    """Each document without the runs of lines that have occurred earlier."""
+    """Each document without the runs of lines that have occurred earlier, and where these were."""
     cleaned = remove_repeated_lines(load(spark, corpus, "documents"))
-    return cleaned.select("doc_id", "text", "n_removed_lines")
+    return cleaned.select("doc_id", "text", "n_removed_lines", "repeated_runs")
 
 
 def sentence_pieces(spark: SparkSession, corpus: str) -> DataFrame:

@@ -36,7 +36,8 @@ def assert_matches_statement(result: DataFrame, statement: str, corpus: str) ->
             connection.read_parquet(table_path(corpus, name)).create_view(name)
         expected = connection.sql(statement)
         assert result.columns == list(expected.columns)
-        assert_same_rows(result.collect(), expected.fetchall())
+        rows = [tuple(row.asDict(recursive=True).values()) for row in result.collect()]
+        assert_same_rows(rows, expected.fetchall())
 
 
 def assert_query_matches_sql(query, spark: SparkSession, corpus: str) -> None:
