@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from calltone.llm.documents import limit_arrow_batches
 from calltone.llm.warc_records import WarcError, pack_record, scan_records, split_http
-from calltone.sources.filesystem import Location
+from calltone.sources.filesystem import Location, arrow_location
 
 # The columns that are WARC header fields.
 HEADER_COLUMNS = {
@@ -200,7 +200,7 @@ class WarcReader(source.DataSourceReader):
             for name in ("record_type", *self._schema.names)
             if name in HEADER_COLUMNS or name not in COLUMNS
         }
-        files, _ = _locate(self._options["path"])
+        files, _ = arrow_location(self._options["path"])
         with io.BufferedReader(files.open_input_file(path), 2**16) as file:
             for offset, headers, read_block in scan_records(file, size, start, end):
                 row = {name: headers.get(field) for name, field in fields.items()}
@@ -239,7 +239,7 @@ class WarcWriter(source.DataSourceArrowWriter):
         self._prefix = f"part-{uuid.uuid4().hex}-"
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _WrittenFiles:
-        files, folder = _locate(self._path)
+        files, folder = arrow_location(self._path)
         files.create_dir(folder)
         records = (self._pack(row) for batch in iterator for row in batch.to_pylist())
         names = []
@@ -253,7 +253,7 @@ class WarcWriter(source.DataSourceArrowWriter):
         return _WrittenFiles(names)
 
     def commit(self, messages: list[_WrittenFiles | None]) -> None:
-        files, folder = _locate(self._path)
+        files, folder = arrow_location(self._path)
         files.create_dir(folder)
         for name in (name for message in messages if message for name in message.names):
             files.move(f"{folder}/.{name}", f"{folder}/{name}")
@@ -261,7 +261,7 @@ class WarcWriter(source.DataSourceArrowWriter):
 
     def abort(self, messages: list[_WrittenFiles | None]) -> None:
         """Remove the hidden files of this very write, which no other has the prefix of."""
-        files, folder = _locate(self._path)
+        files, folder = arrow_location(self._path)
         for file in files.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
             if file.base_name.startswith(f".{self._prefix}"):
                 files.delete_file(file.path)
@@ -309,14 +309,8 @@ def _open_block(headers: dict[str, str], block: bytes) -> dict:
     return {"payload": block}
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
-
-
 def _list_archives(path: str) -> list[tuple[str, int]]:
-    files, root = _locate(path)
+    files, root = arrow_location(path)
     if (single := files.get_file_info(root)).is_file:
         return [(single.path, single.size)]
     return sorted(

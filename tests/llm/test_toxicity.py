@@ -108,10 +108,10 @@ def test_a_large_vocabulary_is_learned_whole_or_refused(spark, monkeypatch):
 
 def test_the_query_is_accurate_on_held_out_documents(spark, archive):
     corpus = archive.replace("sf0.01", "sf0.1")
+    labels = queries.load(spark, corpus, "labels")
+    held_out = queries.toxicity(spark, corpus).where("held_out").join(labels, "doc_id").collect()
     # Junk texts of the sample keep a toxic label even when no rude word is left in them.
-    sound = queries.load(spark, corpus, "labels").where("quality = 1")
-    labels = dict(sound.select("doc_id", "toxic").collect())
-    held_out = queries.toxicity(spark, corpus).where("held_out").collect()
-    pairs = [(row.predicted, labels[row.doc_id]) for row in held_out if row.doc_id in labels]
-    caught, missed, false_alarms = map(pairs.count, [(1, 1), (0, 1), (1, 0)])
-    assert missed <= 0.05 * caught and false_alarms <= 0.05 * caught
+    for rows, may_miss in ((held_out, 0.1), ([row for row in held_out if row.quality == 1], 0.05)):
+        pairs = [(row.predicted, row.toxic) for row in rows]
+        caught, missed, false_alarms = map(pairs.count, [(1, 1), (0, 1), (1, 0)])
+        assert missed <= may_miss * caught and false_alarms <= 0.05 * caught
