@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calltone.sources.scratch import materialize
@@ -27,6 +27,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < 0.75 * cores else scan
 
 
+def task_count(spark: SparkSession) -> int:
+    """The partitions for work that multiplies its input, which Spark would judge too small to divide."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -93,7 +98,7 @@ def join_in_cells(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     if grids.isEmpty():
         return left.join(right, keys)
     grids = as_lookup(grids)
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = task_count(spark)
 
     def in_cells(rows: DataFrame, side: int) -> DataFrame:
         own, other = (F.coalesce(F.col("_bands")[axis], F.lit(1)) for axis in (side, 1 - side))

@@ -132,6 +132,11 @@ def tone_confidence_intervals(spark: SparkSession, archive: str) -> DataFrame:
     return uncertainty.company_and_quarter_intervals(cells(spark, archive))
 
 
+def gap_confidence_intervals(spark: SparkSession, archive: str) -> DataFrame:
+    """Each company's management-analyst gaps with 95% intervals, and whether they are beyond chance."""
+    return uncertainty.gap_intervals(cells(spark, archive), ["symbol"])
+
+
 def approx_score_quantiles(spark: SparkSession, archive: str) -> DataFrame:
     """The estimated median and spread of the lexicon score per fiscal quarter and role."""
     return estimates.score_quantiles(facts(spark, archive), [*QUARTER, ROLE])

@@ -10,15 +10,17 @@ reruns, row order and partitioning change no digit.
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from calltone.functions.scores import settled
+from calltone.operators.balance import task_count
+from calltone.operators.roles import ROLE
 from calltone.schemas import CALL_FIELDS, QUARTER
-
-RESAMPLES = 1_000
-LEVEL = 0.95
+from calltone.vocabulary import ANALYST, MANAGEMENT
 
 # A lexicon score is so many coarse units, and the remainder so many fine ones.
 _COARSE_PER_ONE, _FINE_PER_COARSE = 10**4, 10**8
@@ -31,44 +33,56 @@ _MEANS = {
 _MAX_COUNT = 12
 
 
-def tone_intervals(
-    tallies: DataFrame, by: Sequence[str], level: float = LEVEL, resamples: int = RESAMPLES, seed: int = 0
-) -> DataFrame:
+@dataclass(frozen=True)
+class Bootstrap:
+    """How many resamples are drawn, and the share ``level`` of them that two bounds enclose."""
+
+    level: float = 0.95
+    resamples: int = 1_000
+    seed: int = 0
+
+    def means(self, tallies: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Per group and ``resample`` in which it is not empty: its means ``vader`` and ``finbert``.
+
+        Resample 0 is the data as they are. A call counts equally often in every group that it is in.
+        """
+        spark, units = tallies.sparkSession, F.col("vader_sum") * _COARSE_PER_ONE
+        parts = {"coarse": F.rint(units), "fine": F.rint((units - F.rint(units)) * _FINE_PER_COARSE)}
+        calls = (
+            tallies.withColumns(parts)
+            .groupBy(*dict.fromkeys([*by, *CALL_FIELDS]))
+            .agg(*[F.sum(name).alias(name) for name in _SUMS])
+            .select(*by, *_SUMS, F.xxhash64(F.lit(self.seed), *CALL_FIELDS).alias("_call"))
+        )
+        return (
+            # Ranges cut a large group, and keep a small one together to be summed before the shuffle.
+            calls.repartitionByRange(task_count(spark), *by, "_call")
+            .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(self.resamples))))
+            .withColumn("_draw", F.xxhash64("_call", "resample"))
+            .withColumn("_count", F.when(F.col("resample") == 0, 1).otherwise(_poisson(F.col("_draw"))))
+            .groupBy(*by, "resample")
+            .agg(F.count("*").alias("calls"), *[F.expr(f"sum(_count * {name}) AS {name}") for name in _SUMS])
+            .where("blocks > 0")
+            .withColumns({scorer: F.expr(mean) for scorer, mean in _MEANS.items()})
+        )
+
+    def bounded(self, resampled: DataFrame, by: Sequence[str], figure: str) -> DataFrame:
+        """Per group: its actual size and figure for each scorer, and bounds unless ``calls`` is 1."""
+        is_actual, tails = F.col("resample") == 0, [(1 - self.level) / 2, (1 + self.level) / 2]
+        columns = [F.max("calls").alias("calls"), F.max(F.when(is_actual, F.col("blocks"))).alias("blocks")]
+        for scorer in _MEANS:
+            bounds = F.when(F.max("calls") > 1, F.percentile(F.when(~is_actual, F.col(scorer)), tails))
+            columns.append(F.max(F.when(is_actual, F.col(scorer))).alias(f"{scorer}_{figure}"))
+            columns += [bounds[0].alias(f"{scorer}_low"), bounds[1].alias(f"{scorer}_high")]
+        return resampled.groupBy(*by).agg(*columns)
+
+
+def tone_intervals(tallies: DataFrame, by: Sequence[str], bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
     """Per group: its ``calls`` and ``blocks``, and for each scorer its mean with a low and a high bound.
 
-    The bounds are the quantiles of the resampled means that enclose the share ``level`` of them.
     Resamples without any call are left out. A single call gives null bounds.
     """
-    units = F.col("vader_sum") * _COARSE_PER_ONE
-    parts = {"coarse": F.rint(units), "fine": F.rint((units - F.rint(units)) * _FINE_PER_COARSE)}
-    spark = tallies.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    calls = (
-        tallies.withColumns(parts)
-        .groupBy(*dict.fromkeys([*by, *CALL_FIELDS]))
-        .agg(*[F.sum(name).alias(name) for name in _SUMS])
-        .select(*by, *_SUMS, F.xxhash64(F.lit(seed), *CALL_FIELDS).alias("_call"))
-        # Ranges keep a small group together, so that it is summed before the shuffle, and cut a large one.
-        .repartitionByRange(tasks, *by, "_call")
-    )
-    # Resample 0 is the data as they are.
-    is_actual = F.col("_resample") == 0
-    count = F.when(is_actual, 1).otherwise(_poisson(F.col("_draw")))
-    means = (
-        calls.withColumn("_resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("_draw", F.xxhash64("_call", "_resample"))
-        .withColumn("_count", count)
-        .groupBy(*by, "_resample")
-        .agg(F.count("*").alias("calls"), *[F.expr(f"sum(_count * {name}) AS {name}") for name in _SUMS])
-        .where("blocks > 0")
-    )
-    figures = [F.max("calls").alias("calls"), F.max(F.when(is_actual, F.col("blocks"))).alias("blocks")]
-    for scorer, mean in _MEANS.items():
-        bounds = F.percentile(F.when(~is_actual, F.expr(mean)), [(1 - level) / 2, (1 + level) / 2])
-        bounds = F.when(F.max("calls") > 1, bounds)
-        figures.append(F.max(F.when(is_actual, F.expr(mean))).alias(f"{scorer}_mean"))
-        figures += [bounds[0].alias(f"{scorer}_low"), bounds[1].alias(f"{scorer}_high")]
-    return means.groupBy(*by).agg(*figures)
+    return bootstrap.bounded(bootstrap.means(tallies, by), by, "mean")
 
 
 def company_and_quarter_intervals(tallies: DataFrame) -> DataFrame:
@@ -77,6 +91,32 @@ def company_and_quarter_intervals(tallies: DataFrame) -> DataFrame:
     return tone_intervals(tallies.select("*", F.explode(scopes).alias("scope", "item")), ["scope", "item"])
 
 
+def gap_intervals(tallies: DataFrame, by: Sequence[str], bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+    """Per group with both roles: each scorer's pooled management-minus-analyst gap, with its bounds.
+
+    Both roles of a call are resampled together, so a mood that they share does not widen the bounds.
+    ``calls`` counts those of the rarer role, and ``is_clear`` says whether both scorers' bounds lie
+    on the same side of zero.
+    """
+
+    def of_role(role: str, name: str) -> Column:
+        return F.max(F.when(F.col(ROLE) == role, F.col(name)))
+
+    gaps = (
+        bootstrap.means(tallies.where(F.col(ROLE).isin(MANAGEMENT, ANALYST)), [*by, ROLE])
+        .groupBy(*by, "resample")
+        .agg(
+            F.min("calls").alias("calls"),
+            F.sum("blocks").alias("blocks"),
+            *[(of_role(MANAGEMENT, scorer) - of_role(ANALYST, scorer)).alias(scorer) for scorer in _MEANS],
+        )
+        .where(F.isnotnull("finbert"))
+    )
+    lowest, highest = F.least("vader_low", "finbert_low"), F.greatest("vader_high", "finbert_high")
+    is_clear = (settled(lowest) > 0) | (settled(highest) < 0)
+    return bootstrap.bounded(gaps, by, "gap").withColumn("is_clear", is_clear.eqNullSafe(True))
+
+
 def _poisson(draw: Column) -> Column:
     """A Poisson number with mean 1, from a draw that is uniform over all 64-bit integers."""
     shares = accumulate(math.exp(-1) / math.factorial(count) for count in range(_MAX_COUNT))

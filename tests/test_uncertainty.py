@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from calltone.operators.metrics import role_section_metrics
 from calltone.plans import dashboard, inputs
+from calltone.reports.gaps import context_role_gap
 from calltone.reports.tallies import roll_up, tally_metrics
-from calltone.reports.uncertainty import company_and_quarter_intervals, tone_intervals
+from calltone.reports.uncertainty import company_and_quarter_intervals, gap_intervals, tone_intervals
 from calltone.schemas import CALL_FIELDS
-from tests.builders import block, labelled, tallies, values
+from tests.builders import BROKER, CEO, block, labelled, tallies, values
 from tests.compare import assert_same_rows, assert_same_table
 
 
@@ -60,3 +61,24 @@ def test_one_call_has_no_bounds_and_two_span_both(spark):
         [("ONE", 1, 2, 1.0, None, None), ("ACME", 2, 4, 0.5, -1.0, 1.0)],
     )
     assert tone_intervals(tallies(spark, []), ["symbol"]).collect() == []
+
+
+def test_a_mood_that_both_roles_share_leaves_their_gap_certain(spark):
+    def calls(symbol, gaps, label):
+        for year, gap in enumerate(gaps):
+            call, mood = {"symbol": symbol, "year": year}, year % 3 / 4
+            yield block(**call, speaker=CEO, sentiment_vader=mood + gap)
+            yield block(**call, speaker=BROKER, sentiment_vader=mood, finbert_sentiment=label)
+
+    blocks = [*calls("SURE", [0.1] * 9, "neutral"), *calls("MIXED", [0.3, -0.3] * 4, "neutral")]
+    blocks += [*calls("ONCE", [0.5], "negative"), block(symbol="ONCE"), block(symbol="NO ANALYST")]
+    mixed, once, sure = sorted(gap_intervals(tallies(spark, blocks), ["symbol"]).collect())
+    assert_same_rows([sure], [("SURE", 9, 18, 0.1, 0.1, 0.1, 1.0, 1.0, 1.0, True)])
+    assert_same_rows([once], [("ONCE", 1, 3, 0.5, None, None, 2.0, None, None, False)])
+    assert mixed.vader_low < -0.1 < 0.1 < mixed.vader_high and not mixed.is_clear
+
+
+def test_the_gaps_inside_the_bounds_are_the_pooled_ones(spark, archive):
+    columns = ["symbol", "vader_gap", "finbert_gap"]
+    pooled = context_role_gap(inputs.tallies(spark, archive), ["symbol"]).select(columns).dropna()
+    assert_same_table(dashboard.gap_confidence_intervals(spark, archive).select(columns), pooled)
