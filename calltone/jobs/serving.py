@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from calltone import schemas
 from calltone.reports.selections import SELECTION, Selection, apply_selections, compare_companies
 from calltone.reports.tallies import tally_metrics
+from calltone.sources.filesystem import Location
 from calltone.sources.tables import complete_format, require_apart
 from calltone.streaming.call_tables import RANGE_CALLS, CallTable
 from calltone.streaming.coverage import Coverage
@@ -38,10 +39,13 @@ class PublishedTables:
         complete_format(self._spark, self._blocks)
         coverage = Coverage(self._spark, self._blocks, self._folder)
         target = Target.under(coverage.folder, "tables", range_calls=self._range_calls)
-        if not coverage.is_current:
+        # Files are recorded before they are read, so that even after a stop their removal is noticed.
+        coverage.record()
+        caught_up = Location(self._spark, f"{coverage.folder}/_caught-up-{coverage.commit}")
+        if not caught_up.exists():
             log.info("The tables in %s are behind %s", coverage.folder, self._blocks)
             upsert_report_tables(self._spark, self._blocks, target)
-            coverage.record()
+            caught_up.touch()
         return target.output
 
     def roles(self, selection: Selection = Selection()) -> DataFrame:

@@ -16,8 +16,10 @@ def file_names(spark: SparkSession, path: str) -> list[str]:
 
 def file_versions(spark: SparkSession, path: str) -> DataFrame:
     """Each ``file`` that is not empty, with its size in ``bytes`` and when it was last ``modified``."""
-    listed = _listing(spark, path).coalesce(spark.sparkContext.defaultParallelism)
-    return listed.selectExpr("path AS file", "length AS bytes", "unix_micros(modificationTime) AS modified")
+    # The metadata are those of the listing, so every use of the result sees the same versions.
+    modified = F.unix_micros("_metadata.file_modification_time")
+    versions = _listing(spark, path).select("path", "_metadata.file_size", modified)
+    return versions.toDF("file", "bytes", "modified").coalesce(spark.sparkContext.defaultParallelism)
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

@@ -34,6 +34,8 @@ class Coverage:
         self.folder, self.commit = f"{parent}/generation-{generation}", len(commits)
 
     def record(self) -> None:
-        """Note that what lies in ``folder`` now covers the arrivals too."""
-        files = AppendTable(self.arrivals.sparkSession, f"{self.folder}/files")
-        files.append(self.arrivals.hint("rebalance"), self.commit)
+        """Note any arrivals as ``commit``, which then moves on to the next number."""
+        if not self.is_current:
+            files = AppendTable(self.arrivals.sparkSession, f"{self.folder}/files")
+            files.append(self.arrivals.hint("rebalance"), self.commit)
+            self.is_current, self.commit = True, self.commit + 1

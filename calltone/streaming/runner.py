@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 BYTES_PER_COMMIT = 64 * 2**30
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_RECORDS = "_records-"
 
 
 class Action(StrEnum):
@@ -184,11 +185,12 @@ class StreamJob:
                 "quarantine": target.quarantine and f"{target.quarantine}/{commit}",
                 "records_per_file": target.records_per_file or 0,
             }
-            csv_files.land_csv(spark, files, schema.names, (table / commit).uri, **options)
+            records = csv_files.land_csv(spark, files, schema.names, (table / commit).uri, **options)
+            (table / commit / f"{_RECORDS}{records.count()}").touch()
             if not current_edition(table):
                 begin_edition(table)
             coverage.record()
-        self._csv_records += csv_files.records(spark.read.parquet(table.uri)).count()
+        self._csv_records += sum(int(mark.rpartition(_RECORDS)[2]) for mark in table.glob(f"*/{_RECORDS}*"))
         log.info("Read %d CSV records so far", self._csv_records)
         return table.uri
 

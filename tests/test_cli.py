@@ -108,7 +108,7 @@ def test_from_one_raw_file_to_a_filtered_comparison(spark, tmp_path, run):
         assert run(line) == 0, line
     saved = ("audit", "answer", "medians")
     audit, answer, medians = (spark.read.parquet(f"{tmp_path}/{name}") for name in saved)
-    assert values(audit, "rows", "missing_columns", "extra_columns") == [(2, "row_id", "record_no")]
+    assert values(audit, "rows", "missing_columns", "extra_columns") == [(2, "row_id", "record_no,block_idx")]
     assert values(answer, "symbol", "blocks", "finbert_mean") == [("ACME", 1, -1.0)]
     assert values(medians, "symbol", "blocks") == [("ACME", 2)]
 
