@@ -35,6 +35,9 @@ _NO_HUB = -1
 _MIN_HUB_MEMBERS = 8
 _HUB_SAMPLE = 4096
 _MIN_WORDS, _MAX_WORDS = 4, 2048
+# A tile is so small that its usual visitors fit one band; its residents are then sent only once.
+_VISITS_PER_RESIDENT = 4
+_BLOCK_COSINES = 2**22
 _BAND = ("group", "tile", "host_hub", "resident_band", "visitor_band")
 
 
@@ -44,14 +47,14 @@ class IndexSettings:
 
     ``recall`` is the share of pairs at exactly the threshold that are to be found; closer pairs
     are found more often. The codebooks are fitted to at most ``sample_values`` components and
-    get as many words as leave about ``cell_rows`` vectors of one group in a cell. A task compares
-    about ``band_rows`` visitors with as many residents at a time.
+    get as many words as leave about ``cell_rows`` vectors of one group in a cell. A task holds
+    about ``band_rows`` visitors and at most as many residents at a time.
     """
 
     recall: float = 0.995
     sample_values: int = 2**21
     cell_rows: int = 64
-    band_rows: int = 2048
+    band_rows: int = 16_384
 
 
 def group_similar_vectors(
@@ -197,7 +200,7 @@ def _placed(vectors: DataFrame, threshold: float, settings: IndexSettings) -> Da
             parts.append(struct_of(hub=hub, cells=lists_of(*grid.traverse(units))))
         return pa.concat_arrays(parts).take(np.argsort(np.concatenate(rows)))
 
-    span = max(1, settings.band_rows // settings.cell_rows)
+    span = max(1, settings.band_rows // (_VISITS_PER_RESIDENT * settings.cell_rows))
     located = with_fields(vectors, run_kernel(place, "hub long, cells array<long>", F.col("embedding")))
     tiles = F.array_distinct(F.transform("cells", lambda cell: F.floor(cell / span)))
     return located.withColumn("tiles", tiles).withColumn("tile", F.col("tiles")[0])
@@ -313,10 +316,11 @@ def _close_pairs(
     calling, staying = _unit_vectors(visitors["embedding"]), _unit_vectors(residents["embedding"])
     (owner, visited, _), (_, _, homes) = _visits(visitors), _visits(residents)
     for cell in np.unique(homes):
-        guests, hosts = owner[visited == cell], np.flatnonzero(homes == cell)
-        guest, host = np.nonzero(calling[guests] @ staying[hosts].T >= threshold)
-        if len(guest):
-            yield guests[guest], hosts[host]
+        callers, hosts = owner[visited == cell], np.flatnonzero(homes == cell)
+        for guests in np.array_split(callers, len(callers) * len(hosts) // _BLOCK_COSINES + 1):
+            guest, host = np.nonzero(calling[guests] @ staying[hosts].T >= threshold)
+            if len(guest):
+                yield guests[guest], hosts[host]
 
 
 def _visits(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
