@@ -1,6 +1,7 @@
 """Folding, matching, scoring and learning. The rude sentences are made up for these tests."""
 
 import math
+import random
 import re
 from itertools import product
 
@@ -64,6 +65,18 @@ def test_hits_are_those_of_a_search_per_term(text):
     assert sorted(start for _, start, _ in hits(text)) == sorted(expected)
 
 
+def test_scores_equal_a_count_of_the_words(spark):
+    chance = random.Random(1)
+    weights = {"idiotic": 3, "1D10T": 3, "loser": 3, "closer": 0, "trash": 2, "can": 0, "fine": 0}
+    texts = [chance.choices(list(weights), [1, 1, 1, 2, 3, 9, 30], k=length) for length in range(120)]
+    rows = documents(spark, [(number, " ".join(words)) for number, words in enumerate(texts)])
+    for row in score_toxicity(rows, LEXICON).collect():
+        words = texts[row.doc_id]
+        load = sum(weights[word] for n, word in enumerate(words) if words[n : n + 2] != ["trash", "can"])
+        expected = 1 / (1 + math.exp(2 - 100 * load / (len(words) + 50)))
+        assert (row.toxicity, row.is_toxic) == (pytest.approx(expected), expected >= 0.7)
+
+
 def test_scores_fall_with_length_and_odd_rows_score_the_bias(spark):
     texts = [f"loser {prose(1, 49)}"] * 2 + [f"{prose(1, 99_949)} loser", None, ""]
     table = documents(spark, [(None, text, "x", 7) for text in texts], ", toxicity string, hits int")
