@@ -23,12 +23,14 @@ from calltone.sources.scratch import scratch_folder
 
 def slice_metrics(spark: SparkSession, archive: str) -> DataFrame:
     """The calls that pass each saved filter."""
-    return selections.selected_calls(cells(spark, archive), _saved_filters(spark, archive))
+    saved = _saved_filters(spark, archive)
+    return selections.selected_calls(cells(spark, archive, saved), saved)
 
 
 def kpi_summary(spark: SparkSession, archive: str) -> DataFrame:
     """The headline figures for each saved filter."""
-    return selections.kpi_summary(cells(spark, archive), _saved_filters(spark, archive))
+    saved = _saved_filters(spark, archive)
+    return selections.kpi_summary(cells(spark, archive, saved), saved)
 
 
 def overview_charts(spark: SparkSession, archive: str) -> DataFrame:
@@ -48,7 +50,8 @@ def baseline_diagnostics(spark: SparkSession, archive: str) -> DataFrame:
 
 def selection_extremes(spark: SparkSession, archive: str) -> DataFrame:
     """The best and the worst call that pass each saved filter."""
-    return selections.selected_extremes(cells(spark, archive), _saved_filters(spark, archive))
+    saved = _saved_filters(spark, archive)
+    return selections.selected_extremes(cells(spark, archive, saved), saved)
 
 
 def slicer_totals(spark: SparkSession, archive: str) -> DataFrame:

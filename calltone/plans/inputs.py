@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from calltone.jobs.end_to_end import Assets
 from calltone.jobs.exports import blocks_path, export_path, exported_tallies
+from calltone.jobs.serving import PublishedTables
 from calltone.models.linear import LinearModel
 from calltone.operators.balance import spread
 from calltone.operators.cleaning import TableLemmatizer
 from calltone.operators.lexicon import Lexicon
 from calltone.operators.metrics import block_facts
 from calltone.operators.turns import extract_turns
-from calltone.reports.tallies import tally_blocks
+from calltone.reports.selections import Selection
+from calltone.reports.tallies import tally_blocks, tally_metrics
 from calltone.schemas import SCORED_BLOCK
 from calltone.sources.archive import load
 from calltone.sources.filesystem import Location
@@ -43,9 +45,17 @@ def tallies(spark: SparkSession, archive: str) -> DataFrame:
     return tally_blocks(scored(spark, archive))
 
 
-def cells(spark: SparkSession, archive: str) -> DataFrame:
-    """Tallies for a report that needs no single block: from the small export, if that is current."""
-    name = "role_section_metrics"
+def cells(spark: SparkSession, archive: str, selections: DataFrame | None = None) -> DataFrame:
+    """Tallies for a report that needs no single block, from the smallest table that is current.
+
+    That is the one in ``<archive>/published``, or else the export. Of the former, only the periods
+    that one of the ``selections`` picks are opened.
+    """
+    name, published = "role_section_metrics", f"{archive}/published"
+    if Location(spark, published).exists():
+        picked = Selection() if selections is None else Selection.covering(selections)
+        tables = PublishedTables(spark, blocks_path(spark, archive), published)
+        return tally_metrics(tables.roles(Selection(years=picked.years, quarters=picked.quarters)))
     if Location(spark, export_path(archive, name)).exists():
         return exported_tallies(spark, archive, name)
     return tallies(spark, archive)

@@ -11,6 +11,7 @@ from pyspark.sql.types import LongType
 
 from calltone import schemas
 from calltone.sources.filesystem import Location
+from calltone.streaming import call_tables
 from calltone.streaming.call_tables import CallTable
 from tests.builders import CALL, frame, values
 from tests.compare import assert_same_rows
@@ -65,7 +66,12 @@ def test_ranges_of_other_periods_days_or_symbols_are_never_opened(spark, tmp_pat
     assert values(table.scan_written(4, COUNTS), "symbol", "count") == [("M", 2)] * 2
 
 
-def test_any_series_of_replacements_equals_a_dictionary(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
+def test_any_series_of_replacements_equals_a_dictionary(
+    spark, tmp_path, monkeypatch, configure, broadcast_bytes
+):
+    monkeypatch.setattr(call_tables, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     table = CallTable(spark, str(tmp_path / "my calls"), range_calls=3)
     chance, expected = random.Random(2), {}
     symbols = ["", "a/b=c", "é" * 40 + "x", "é" * 40 + "y", "_ %*", "Z"]

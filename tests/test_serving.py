@@ -31,13 +31,17 @@ def spoil(files):
 
 
 @pytest.fixture(scope="module")
-def published(spark, tmp_path_factory):
+def folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("serving")
+
+
+@pytest.fixture(scope="module")
+def published(spark, folder):
     """Tables that were published before the late blocks came, and have answered one request since."""
-    folder = tmp_path_factory.mktemp("serving")
-    source = deliver(folder / "blocks", schemas.SCORED_BLOCK, EARLY)
+    source = deliver(folder / "scored_blocks", schemas.SCORED_BLOCK, EARLY)
     tables = PublishedTables(spark, source, str(folder / "published"))
     tables.refresh()
-    deliver(folder / "blocks", schemas.SCORED_BLOCK, LATE)
+    deliver(folder / "scored_blocks", schemas.SCORED_BLOCK, LATE)
     tables.compare_companies()
     spoil(Path(source).iterdir())
     return tables
@@ -72,6 +76,14 @@ def test_a_year_opens_only_its_own_files(spark, published):
     assert values(with_analysts, "total_blocks") == [(4,)]
 
 
+def test_the_dashboard_of_a_folder_reads_the_picked_periods_of_its_published_tables(spark, folder, published):
+    picks = [{"selection_id": 1, "pick_years": [2023], "pick_roles": ["analyst"]}]
+    deliver(folder / "report_selections.parquet", schemas.REPORT_SELECTIONS, picks)
+    calls = dashboard.slice_metrics(spark, str(folder))
+    assert not any("fiscal_period=2024" in file for file in calls.inputFiles())
+    assert values(calls, "selected_blocks", "total_blocks") == [(1, 4)]
+
+
 def test_blocks_that_were_rewritten_are_published_anew(spark, tmp_path):
     tables = PublishedTables(spark, str(tmp_path / "blocks"), str(tmp_path / "published"))
     for signs in ("+++", "-"):
