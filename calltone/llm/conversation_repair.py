@@ -1,18 +1,22 @@
 """Repairing conversations so that their roles alternate, with the fewest and cheapest edits.
 
 Rows are packed into *segments* of bounded length, which ``turn_edits`` repairs. Nearly every
-conversation is one segment. A longer one is divided and conquered twice: each of its segments is
-summed up as one step, the search over these steps fixes the state at every seam, and then all
-segments are repaired side by side. So no task ever holds the rows of a long conversation.
+conversation is one segment. Of a longer one, each segment is summed up as a single step, and so
+are runs of such steps, until few are left. The search over these fixes the states at their seams,
+level by level back down, and then all segments are repaired side by side. So no task ever holds
+more than a bounded number of rows or steps.
 """
 
-from collections.abc import Callable
-from functools import cache
+import hashlib
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache, partial, reduce
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from calltone.llm import turn_edits as edits
@@ -23,9 +27,12 @@ from calltone.sources.scratch import Workspace, stored
 SEGMENT_ROWS = 256
 FAULTS = {"blank": edits.BLANK, "duplicate": edits.DUPLICATE, "truncated": edits.TRUNCATED}
 
+_SEGMENT = ["conversation", "segment"]
+_LETTERS = ("initials", "faults", "audit")
 _WHITE_SPACE = " \t\n\v\f\r"
 _SENTENCE_ENDS = list(".!?")
 _STEP = "array<array<array<long>>>"
+_STATES = "array<struct<first:long,last:long,closes:boolean>>"
 _REPAIR = "struct<cost:long,audit:string,turns:array<struct<row:int,role:string>>>"
 
 
@@ -46,18 +53,7 @@ def repair_segments(turns: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataF
     empty, rows with a null id are one conversation, and a repeated row is a duplicate. Texts of any
     length are taken whole, and an empty table gives an empty one.
     """
-    rows = turns.select(
-        F.struct("conv_id").alias("conversation"),
-        "turn",
-        *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")],
-    )
-    lengths = rows.groupBy("conversation").count()
-    long_ones = stored(lengths.where(F.col("count") > segment_rows).drop("count"))
-    if long_ones.isEmpty():
-        return _repaired(_whole_segments(rows))
-    long_ones = as_lookup(long_ones)
-    short, long = (rows.join(long_ones, "conversation", how) for how in ("left_anti", "left_semi"))
-    return _repaired(_whole_segments(short).unionByName(_cut_segments(long, segment_rows)))
+    return reduce(DataFrame.union, _short_and_long(turns, segment_rows))
 
 
 def repair_conversations(turns: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
@@ -78,29 +74,22 @@ def audit_repairs(turns: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFra
     ``gaps`` counts the missing turn numbers, ``blank``, ``duplicate`` and ``truncated`` the rows
     with that fault, and ``illegal`` the neighbours whose roles may not follow each other. The
     ``cost`` and ``audit`` are followed by ``repaired_sha256``, the digest of all 'role:text' joined
-    by line feeds. For these two, the segments of a long conversation come together in one row.
+    by line feeds. A digest cannot be divided, so a long conversation streams through one task for it.
     """
-    spoken = F.array_join(F.transform("repaired", lambda turn: F.concat_ws(":", turn.role, turn.text)), "\n")
-    # Only a long conversation's text enters the shuffle; all others are digested where they lie.
-    spoken_part = F.when(~F.col("is_whole") & (F.size("repaired") > 0), spoken)
-    part = F.struct("segment", "initials", "faults", "audit", spoken_part.alias("spoken"))
-    conversations = (
-        repair_segments(turns, segment_rows)
-        .groupBy("conv_id")
-        .agg(
-            F.sort_array(F.collect_list(part)).alias("parts"),
-            F.sum("cost").alias("cost"),
-            F.max(F.when(F.col("is_whole"), F.sha2(spoken, 256))).alias("digest"),
-        )
-    )
+    lines = F.transform("repaired", lambda turn: F.concat_ws(":", turn.role, turn.text))
+    spoken = F.array_join(lines, "\n").alias("spoken")
+    short, *long = _short_and_long(turns, segment_rows)
+    conversations = short.select("conv_id", "cost", *_LETTERS, F.sha2(spoken, 256).alias("repaired_sha256"))
+    if long:
+        parts = long[0].select("conv_id", "segment", "cost", *_LETTERS, spoken)
+        in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+        fold = partial(_folded, schema=to_arrow_schema(conversations.schema))
+        conversations = conversations.union(in_order.mapInArrow(fold, conversations.schema))
     missing = F.zeroifnull(F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn"))
     gaps = turns.groupBy(F.col("conv_id").alias("own_id")).agg(missing.alias("gaps"))
 
-    def joined(field: str, separator: str = "") -> Column:
-        return F.array_join(F.col("parts")[field], separator)
-
-    def count(field: str, pattern: str) -> Column:
-        return F.regexp_count(joined(field), F.lit(pattern)).cast("long")
+    def count(letters: str, pattern: str) -> Column:
+        return F.regexp_count(letters, F.lit(pattern)).cast("long")
 
     return conversations.join(gaps, F.col("conv_id").eqNullSafe(F.col("own_id"))).select(
         "conv_id",
@@ -108,16 +97,35 @@ def audit_repairs(turns: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFra
         *[count("faults", letter).alias(name) for name, letter in FAULTS.items()],
         count("initials", "(?!su|ua|au).(?=.)").alias("illegal"),
         "cost",
-        joined("audit").alias("audit"),
-        F.coalesce("digest", F.sha2(joined("spoken", "\n"), 256)).alias("repaired_sha256"),
+        "audit",
+        "repaired_sha256",
     )
 
 
+def _short_and_long(turns: DataFrame, segment_rows: int) -> list[DataFrame]:
+    """The repaired conversations that are one segment, and the segments of the others if there are any."""
+    rows = turns.select(
+        F.struct("conv_id").alias("conversation"),
+        "turn",
+        *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")],
+    )
+    lengths = rows.groupBy("conversation").count()
+    long_ones = stored(lengths.where(F.col("count") > segment_rows).drop("count"))
+    if long_ones.isEmpty():
+        return [_repaired(_whole_segments(rows))]
+    long_ones = as_lookup(long_ones)
+    short, long = (rows.join(long_ones, "conversation", how) for how in ("left_anti", "left_semi"))
+    return [_repaired(_whole_segments(short)), _repaired(_cut_segments(long, segment_rows))]
+
+
 def _whole_segments(rows: DataFrame) -> DataFrame:
     """Each conversation as one segment, which begins and ends in the automaton's start."""
     packed = _packed(rows.withColumns({"segment": F.lit(0).cast("long"), "is_repeat": F.lit(False)}))
-    start, is_whole = F.lit(edits.START).cast("long"), F.lit(True)
-    return packed.withColumns({"first": start, "last": start, "closes": is_whole, "is_whole": is_whole})
+    return _from_start_to_end(packed)
+
+
+def _from_start_to_end(runs: DataFrame) -> DataFrame:
+    return runs.withColumns({"first": F.lit(edits.START), "last": F.lit(edits.START), "closes": F.lit(True)})
 
 
 def _cut_segments(rows: DataFrame, segment_rows: int) -> DataFrame:
@@ -136,20 +144,30 @@ def _cut_segments(rows: DataFrame, segment_rows: int) -> DataFrame:
             }
         )
         segments = stored(_packed(marked))
-    step = _per_row(_summary, _STEP, F.col("initials"), F.col("faults"))
-    chains = (
-        segments.select("conversation", F.struct("segment", step.alias("step")).alias("link"))
-        .groupBy("conversation")
-        .agg(F.sort_array(F.collect_list("link")).alias("links"))
-    )
-    states = _per_row(_seams, "array<struct<first:long,last:long,closes:boolean>>", F.col("links.step"))
-    seams = (
-        chains.select("conversation", "links.segment", states.alias("states"))
-        .select("conversation", F.posexplode(F.arrays_zip("segment", "states")))
-        .select("conversation", "pos", "col.segment", "col.states.*")
+        step = _per_row(_summary, _STEP, F.col("initials"), F.col("faults")).alias("step")
+        seams = stored(_seams(work.store(segments.select(*_SEGMENT, step)), max(segment_rows, 16), work))
+    return segments.join(seams, _SEGMENT)
+
+
+def _seams(steps: DataFrame, fan_in: int, work: Workspace) -> DataFrame:
+    """For each segment's ``step``: its ``first`` and ``last`` state, and whether it ``closes``."""
+
+    def runs_by(number: Column) -> DataFrame:
+        members = F.sort_array(F.collect_list(F.struct(F.col("segment").alias("member"), "step")))
+        return steps.groupBy("conversation", number.alias("segment")).agg(members.alias("members"))
+
+    if steps.groupBy("conversation").count().where(F.col("count") > fan_in).isEmpty():
+        runs = _from_start_to_end(runs_by(F.lit(0).cast("long")))
+    else:
+        runs = work.store(runs_by(F.expr(f"segment div {fan_in}")))
+        step = _per_row(edits.as_one_step, _STEP, F.col("members.step")).alias("step")
+        runs = runs.join(_seams(work.store(runs.select(*_SEGMENT, step)), fan_in, work), _SEGMENT)
+    states = _per_row(_states_inside, _STATES, *map(F.col, ("members.step", "closes", "first", "last")))
+    return (
+        runs.select("conversation", F.col("members.member").alias("segment"), states.alias("states"))
+        .select("conversation", F.inline(F.arrays_zip("segment", "states")))
+        .select(*_SEGMENT, "states.*")
     )
-    entered = segments.join(seams, ["conversation", "segment"])
-    return entered.withColumns({"segment": F.col("pos").cast("long"), "is_whole": F.lit(False)}).drop("pos")
 
 
 def _packed(rows: DataFrame) -> DataFrame:
@@ -199,7 +217,6 @@ def _repaired(segments: DataFrame) -> DataFrame:
     return segments.withColumn("repair", repair).select(
         "conversation.conv_id",
         "segment",
-        "is_whole",
         "initials",
         "faults",
         "repair.cost",
@@ -212,11 +229,25 @@ def _summary(initials: str, faults: str) -> edits.Step:
     return edits.as_one_step(edits.steps_of(initials, faults, closes=False))
 
 
-def _seams(steps: list[edits.Step]) -> list[tuple[int, int, bool]]:
-    """The closing step is searched by itself, and then left to the last segment."""
-    between = edits.best_states(steps + edits.steps_of("", "", closes=True))[: len(steps) - 1]
-    closes = [False] * len(between) + [True]
-    return list(zip([edits.START, *between], [*between, edits.START], closes))
+def _states_inside(steps: list[edits.Step], closes: bool, first: int, last: int) -> list[tuple]:
+    """A closing step is searched by itself, and then left to the last of the others."""
+    between = edits.best_states(steps + edits.steps_of("", "", closes), first, last)[: len(steps) - 1]
+    return list(zip([first, *between], [*between, last], [False] * len(between) + [closes]))
+
+
+def _folded(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """One row per conversation from its segments in order, whose texts are digested as they pass."""
+    segments = (segment for batch in batches for segment in batch.to_pylist())
+    for conv_id, own in groupby(segments, itemgetter("conv_id")):
+        cost, letters, digest, separator = 0, [], hashlib.sha256(), ""
+        for segment in own:
+            cost += segment["cost"]
+            letters.append([segment[name] for name in _LETTERS])
+            if segment["spoken"]:
+                digest.update((separator + segment["spoken"]).encode())
+                separator = "\n"
+        values = conv_id, cost, *map("".join, zip(*letters)), digest.hexdigest()
+        yield pa.record_batch([[value] for value in values], schema)
 
 
 def _repair(initials: str, faults: str, closes: bool, first: int, last: int) -> tuple:

@@ -111,8 +111,9 @@ def test_a_repair_by_hand(spark):
     assert audit_repairs(table.limit(0)).collect() == []
 
 
-def test_many_tasks_share_a_long_conversation(spark):
+def test_many_tasks_share_a_long_conversation(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     role = "if(id % 2 = 0 OR id = 40001, 'user', 'assistant') AS role"
     turns = spark.range(60_000).selectExpr("1L AS conv_id", "id AS turn", role, "id || '.' AS text")
-    result = audit_repairs(turns).first()
+    result = audit_repairs(turns, segment_rows=64).first()
     assert (result.cost, result.illegal, result.audit) == (1, 2, "K" * 40_001 + "R" + "K" * 19_998)
