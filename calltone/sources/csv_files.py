@@ -86,7 +86,7 @@ def land_csv(
     written. So does a record with a wrong field count, before the table is marked as complete,
     unless such records are to be written to the table ``quarantine``.
     """
-    text = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=len(paths) > 1)
+    text = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
     lines = text.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary"))
     with _steady_ranges(spark):
         survey = _Survey.of(lines, required)
@@ -196,7 +196,8 @@ class _Parser:
                 (is_open, number), has_header = survey.entries[file, start], start == 0
                 for texts, are_whole in join_lines(own_lines, is_open):
                     texts, has_header = texts[has_header:], False
-                    numbers = np.arange(number, number := number + len(texts))
+                    numbers = number + np.arange(len(texts))
+                    number += len(texts)
                     if are_whole:
                         yield from survey.parsed(file, numbers, texts, keep_empty_text).to_batches()
                     else:
@@ -222,11 +223,10 @@ def _unparsed(landed: DataFrame) -> DataFrame:
 
 def _summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for (file, start), lines in _by_range(batches):
-        header, seen = None, []
-        if start == 0:
-            opening = join_lines((seen.append(batch) or batch for batch in lines), is_open=False)
-            header = next((texts[0].as_py() for texts, are_whole in opening if are_whole), None)
-        figures = file, start, header, *count_records(chain(seen, lines))
+        first = next(lines)
+        opening = join_lines([first] * (start == 0), is_open=False)
+        header = next((texts[0].as_py() for texts, are_whole in opening if are_whole), None)
+        figures = file, start, header, *count_records(chain([first], lines))
         yield pa.record_batch([[figure] for figure in figures], _SUMMARY)
 
 

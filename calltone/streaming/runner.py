@@ -195,12 +195,13 @@ class StreamJob:
         return table.uri
 
     def _taken_files(self) -> set[str]:
-        """The input files that the saved progress lists. A running stream holds the same set."""
+        """The input files of all commits, unless the last one is open. A running stream holds these too."""
         edition = current_edition(Location(self._spark, self._target.output))
-        logs = Location(self._spark, f"{self._target.progress}/{edition}/sources")
-        if not edition or not logs.count("*/[0-9]*"):
+        saved = Location(self._spark, f"{self._target.progress}/{edition}")
+        begun, ended = ({*(saved / name).glob("[0-9]*")} for name in ("offsets", "commits"))
+        if not (edition and saved.count("sources/*/[0-9]*") and begun <= ended):
             return set()
-        entries = self._spark.read.json(f"{logs.uri}/*", "path string").dropna().distinct()
+        entries = self._spark.read.json(f"{saved.uri}/sources/*", "path string").dropna().distinct()
         return {unquote(entry.path) for entry in entries.collect()}
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
