@@ -149,8 +149,11 @@ class _Survey:
             if header is None and number > first_number:
                 raise InputError(f"{unquote(file)} does not begin with a header")
             if header and header not in known:
-                require_columns(header_names(header), required, unquote(file))
-                known[header] = [spellings.setdefault(name.lower(), name) for name in header_names(header)]
+                names = header_names(header)
+                require_columns(names, required, unquote(file))
+                if not has_fields(pa.array([header]), len(names)).all():
+                    raise InputError(f"{unquote(file)} ends its lines in neither LF nor CRLF")
+                known[header] = [spellings.setdefault(name.lower(), name) for name in names]
             headers[file] = known.get(header, [])
         if not known:
             raise InputError(f"No file has a header with the column(s): {', '.join(required)}")

@@ -5,6 +5,7 @@ start of a line there are just two states: a quoted field is *open*, or a new re
 """
 
 import csv
+import io
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -65,8 +66,8 @@ def join_lines(batches: Iterable[pa.Array], is_open: bool) -> Iterator[tuple[pa.
 
 def header_names(record: bytes) -> list[str]:
     """The names in a header. As in Spark, an empty or repeated one gets its position."""
-    names: list[str] = []
-    for place, name in enumerate(next(csv.reader([record.decode(errors="replace")]))):
+    names, text = [], io.StringIO(record.decode(errors="replace"), newline="")
+    for place, name in enumerate(next(csv.reader(text))):
         is_taken = name.lower() in map(str.lower, names)
         names.append(f"{name or '_c'}{place}" if is_taken or not name else name)
     return names

@@ -5,20 +5,25 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from calltone.sources.filesystem import Location
 
 
-def file_names(spark: SparkSession, path: str) -> list[str]:
-    """The sorted URIs of the files. Spark holds the same list in memory for any scan."""
-    return sorted(map(unquote, _listing(spark, path).inputFiles()))
+def list_table(spark: SparkSession, path: str) -> tuple[list[str], StructType]:
+    """The sorted URIs of a Parquet table's files, and the columns that stand in the names of its folders.
+
+    Spark holds the same list in memory for any scan.
+    """
+    unopened = spark.read.schema(StructType()).parquet(path)
+    return sorted(map(unquote, unopened.inputFiles())), unopened.schema
 
 
 def file_versions(spark: SparkSession, path: str) -> DataFrame:
     """Each ``file`` that is not empty, with its size in ``bytes`` and when it was last ``modified``."""
     # The metadata are those of the listing, so every use of the result sees the same versions.
     modified = F.unix_micros("_metadata.file_modification_time")
-    versions = _listing(spark, path).select("path", "_metadata.file_size", modified)
+    versions = spark.read.load(path, "binaryFile").select("path", "_metadata.file_size", modified)
     return versions.toDF("file", "bytes", "modified").coalesce(spark.sparkContext.defaultParallelism)
 
 
@@ -35,7 +40,3 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 def as_pattern(name: str) -> str:
     """A glob pattern that matches only this name; Spark takes every path for a pattern."""
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", name)
-
-
-def _listing(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.load(path, "binaryFile")

@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from calltone.sources.filesystem import arrow_location
-from calltone.sources.listings import as_pattern, file_names
+from calltone.sources.listings import as_pattern, list_table
 
 # So few footers are read sooner than a job for them has started.
 FOOTERS_WITHOUT_JOB = 32
@@ -68,10 +69,10 @@ def find_layouts(spark: SparkSession, files: Sequence[str]) -> list[Layout]:
     return sorted(layouts, key=lambda layout: layout.files[0])
 
 
-def merged_schema(layouts: Iterable[Layout]) -> StructType | None:
-    """All columns of the layouts, in the order in which they appear; None if one has two types."""
+def merged_schema(schemas: Iterable[StructType]) -> StructType | None:
+    """All columns of the schemas, in the order in which they appear; None if one has two types."""
     fields: dict[str, StructField] = {}
-    for field in (field for layout in layouts for field in layout.schema):
+    for field in chain.from_iterable(schemas):
         if fields.setdefault(field.name.lower(), field).dataType != field.dataType:
             return None
     return StructType(list(fields.values()))
@@ -79,11 +80,11 @@ def merged_schema(layouts: Iterable[Layout]) -> StructType | None:
 
 def audit_files(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """One row per layout of a table: its files and rows, and how it departs from the declared schema."""
-    findings = []
-    for layout in find_layouts(spark, file_names(spark, path)):
+    findings, (files, in_folders) = [], list_table(spark, path)
+    for layout in find_layouts(spark, files):
         stored = {field.name: field.dataType for field in layout.schema or ()}
         departures = (
-            [name for name in declared.names if name not in stored],
+            [name for name in declared.names if name not in [*stored, *in_folders.names]],
             [field.name for field in declared if stored.get(field.name, field.dataType) != field.dataType],
             [name for name in stored if name not in declared.names],
         )

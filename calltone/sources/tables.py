@@ -26,8 +26,8 @@ from calltone.sources.checks import InputError, require_columns
 from calltone.sources.csv_files import DIALECT, RECORD_NO, land_csv
 from calltone.sources.editions import begin_edition
 from calltone.sources.filesystem import COMPLETE, Location
-from calltone.sources.listings import as_pattern, file_names
-from calltone.sources.parquet_footers import FOOTERS_WITHOUT_JOB, Layout, find_layouts, merged_schema
+from calltone.sources.listings import as_pattern, list_table
+from calltone.sources.parquet_footers import FOOTERS_WITHOUT_JOB, find_layouts, merged_schema
 from calltone.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -123,7 +123,7 @@ def stream_table(
     kind = complete_format(spark, path)
     (_, stored), *others = _checked_scans(spark, path, kind, schema, taken)
     if others:
-        raise InputError(f"{others[0][0][0]} differs in a column's type from other files of the stream")
+        raise InputError(f"The files of the stream {path} disagree on the type of a column; audit them")
     source = Location(spark, path)
     if source.is_file():
         # A file stream wants a folder or a pattern; this pattern matches just the one file.
@@ -209,33 +209,21 @@ def _checked_scans(
         stored = spark.read.load(path, kind, mode="FAILFAST").schema
         require_columns(stored.names, schema.names, path)
         return [([path], _scan_schema(stored, schema))]
-    layouts = _readable_layouts(spark, path, taken)
-    # Spark adds the columns that stand in the names of folders to whatever schema it is given.
-    in_folders = spark.read.schema(StructType()).parquet(path).schema
-
-    def scanned(stored: StructType) -> StructType:
-        outside = [column for column in in_folders if column.name not in stored.names]
-        return _scan_schema(StructType([*stored, *outside]), schema)
-
-    for layout in layouts:
-        more = f" (like {len(layout.files) - 1} more)" * (len(layout.files) > 1)
-        require_columns(scanned(layout.schema).names, schema.names, layout.files[0] + more)
-    if (merged := merged_schema(layouts)) is not None:
-        return [([path], scanned(merged))]
-    return [(list(map(as_pattern, layout.files)), scanned(layout.schema)) for layout in layouts]
-
-
-def _readable_layouts(spark: SparkSession, path: str, taken: Callable[[], Collection[str]]) -> list[Layout]:
-    files = file_names(spark, path)
+    files, in_folders = list_table(spark, path)
     if not files:
         raise InputError(f"The input {path} has no data file")
     if len(files) > FOOTERS_WITHOUT_JOB:
         files = sorted(set(files).difference(taken())) or files[-1:]
-    layouts = find_layouts(spark, files)
-    for layout in layouts:
+    scans = []
+    for layout in find_layouts(spark, files):
+        example = layout.files[0] + f" (like {len(layout.files) - 1} more)" * (len(layout.files) > 1)
         if layout.schema is None:
-            raise InputError(f"{layout.files[0]} is not a readable Parquet file")
-    return layouts
+            raise InputError(f"{example} is not a readable Parquet file")
+        # Spark adds the columns of the folders to whatever schema it is given.
+        require_columns([*layout.schema.names, *in_folders.names], schema.names, example)
+        scans.append((list(map(as_pattern, layout.files)), _scan_schema(layout.schema, schema)))
+    merged = merged_schema(scanned for _, scanned in scans)
+    return scans if merged is None else [([path], merged)]
 
 
 def _scan_schema(stored: StructType, schema: StructType) -> StructType:

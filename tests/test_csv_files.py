@@ -99,6 +99,7 @@ def test_broken_records_are_refused_or_set_aside_wherever_they_are_cut(spark, tm
     [
         (RAW_HEADER + '\n,,,,,\n,,,,,"open\nfor good\n', "Record 1 .* never closed"),
         ("symbol,year\nA,1\n", "lacks the required column.*structured_content"),
+        (f"{RAW_HEADER}\r,,,,,\r", "neither LF nor CRLF"),
         ("", "No file has a header"),
     ],
 )

@@ -3,18 +3,18 @@
 from pathlib import Path
 
 import pytest
-from pyspark.sql.types import DoubleType, StringType, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
 from calltone import schemas
 from calltone.jobs.exports import export_metrics
 from calltone.jobs.landing import ingest_transcripts
 from calltone.sources import parquet_footers
-from calltone.sources.listings import file_names
+from calltone.sources.listings import list_table
 from calltone.sources.parquet_footers import FOOTERS_WITHOUT_JOB, audit_files, find_layouts
 from calltone.sources.tables import InputError, read_table
 from calltone.streaming.runner import Target
-from calltone.streaming.stages import run_stage
-from tests.builders import block, deliver, transcript, values
+from calltone.streaming.stages import extract_blocks, run_stage
+from tests.builders import assets, block, deliver, speech, transcript, values
 from tests.compare import assert_same_rows
 
 MANY = FOOTERS_WITHOUT_JOB + 8
@@ -72,7 +72,7 @@ def test_tasks_read_the_footers_unless_only_spark_can_reach_them(spark, tmp_path
     monkeypatch.setattr(parquet_footers, "_read_through_spark", lambda *file: opened.append(1) or read(*file))
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.footers.link./all", tmp_path.as_uri())
     for path, opened_by_spark in ((source, 0), ("viewfs://footers/all/blocks", MANY + 1)):
-        layouts = find_layouts(spark, file_names(spark, path))
+        layouts = find_layouts(spark, list_table(spark, path)[0])
         found = [(len(layout.files), layout.rows, layout.schema) for layout in layouts]
         assert (found, len(opened)) == ([(MANY, MANY, schemas.SCORED_BLOCK), (1, 2, NOTED)], opened_by_spark)
 
@@ -100,3 +100,18 @@ def test_a_stream_checks_its_new_files_and_only_these(spark, tmp_path):
     deliver(Path(source), without("speaker"), [block()])
     with pytest.raises(InputError, match=f"delivery-{MANY + 1}.parquet lacks .*: speaker"):
         job()
+
+
+def test_a_stream_takes_turns_with_fewer_fields_but_refuses_another_type(spark, tmp_path):
+    bare = schemas.struct(schemas.CALL, structured_content=ArrayType(without("name", schemas.TURN)))
+    for schema in (schemas.NESTED_CALL, bare):
+        source = deliver(tmp_path / "in", schema, [transcript(1, [speech("gain")])])
+
+    def job():
+        target = Target.under(str(tmp_path), "out")
+        return extract_blocks(spark, source, target, assets(spark).lemmatizer, nested=True)
+
+    assert job().rows_added == 2
+    deliver(tmp_path / "in", schemas.struct(without("year", bare), year=DoubleType()), [])
+    with pytest.raises(InputError, match="disagree on the type"):
+        job()
