@@ -59,6 +59,16 @@ STAGES = [
     ("decontamination", decontamination),
     ("sentence_pieces", sentence_pieces),
 ]
+# Once its shared lines are gone, a near copy or a quote may be too short to recognise, or to keep.
+# This order compares whole texts first and judges quality again, at the price of one more pass.
+THOROUGH_STAGES = [
+    ("quality_rules", quality_rules),
+    ("decontamination", decontamination),
+    ("near_duplicates", near_duplicates),
+    ("line_dedup", line_dedup),
+    ("quality_of_the_rest", quality_rules),
+    ("sentence_pieces", sentence_pieces),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -74,10 +84,12 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("folder", help="where the result of each stage is kept")
+    parser.add_argument("--thorough", action="store_true", help="delete lines last, and judge quality again")
     arguments = parser.parse_args()
+    stages = THOROUGH_STAGES if arguments.thorough else STAGES
     spark = build_session("calltone corpus")
     try:
-        for table in run_stages(spark, STAGES, arguments.corpus, arguments.folder):
+        for table in run_stages(spark, stages, arguments.corpus, arguments.folder):
             print(table, flush=True)
     except InputError as error:
         parser.error(str(error))
