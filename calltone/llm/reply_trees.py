@@ -8,6 +8,7 @@ are spelled out, by going back down through the same tables.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from calltone.operators.balance import as_shuffled_lookup
 from calltone.operators.ranking import top_per_group
 from calltone.sources.scratch import Workspace, stored
 
@@ -69,7 +70,7 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
         steps = stored(_descend(chosen.withColumnRenamed("position", "branch"), hops[:-1]))
     # One shuffle of the texts serves both the choice among equal ids and the join.
     texts = top_per_group(rows, _KEY, [*order, "role", "text"], 1)
-    spelled = texts.join(steps.hint("shuffle_hash"), _KEY)
+    spelled = texts.join(as_shuffled_lookup(steps), _KEY)
     return spelled.select(*PATH, "turn", "message_id", "role", "text")
 
 

@@ -27,7 +27,7 @@ from calltone.llm.documents import run_kernel, struct_of, text_hash, with_findin
 from calltone.llm.hashing import Words, places_within
 from calltone.llm.repeats import find_repeats
 from calltone.llm.suffix_automaton import SuffixAutomaton
-from calltone.operators.balance import join_summary
+from calltone.operators.balance import as_shuffled_lookup, join_summary
 from calltone.sources.scratch import Workspace, stored
 
 MIN_WORDS = 20
@@ -118,7 +118,7 @@ def _passages(texts: DataFrame, visits: DataFrame, min_words: int) -> DataFrame:
         words_of(F.col("text")),
         lambda words: F.transform("visits", lambda visit: with_words(visit, words)),
     )
-    visiting = texts.join(visits.hint("shuffle_hash"), "doc_id")
+    visiting = texts.join(as_shuffled_lookup(visits), "doc_id")
     passages = visiting.select("doc_id", text_hash(), blocks.alias("blocks"))
     return passages.select("doc_id", "text_hash", F.inline_outer("blocks")).withColumn(
         "n_bytes", F.length("passage")

@@ -44,6 +44,17 @@ def test_a_quoted_item_is_dropped_even_after_losing_its_inner_lines(spark, tmp_p
     assert [row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()] == [3]
 
 
+def test_the_thorough_order_leaves_no_remnants(spark, tmp_path):
+    item = "\n".join(prose(seed, 12) for seed in (20, 21, 22))
+    quoting = [(doc_id, f"{article(doc_id)} {item} {article(doc_id + 10)}") for doc_id in (1, 2)]
+    original = "\n".join(map(article, range(30, 40)))
+    rows = [*quoting, (3, original), (4, f"{original}\n{article(4)}"), (5, f"{article(30)}\nRead more")]
+    write_corpus(spark, tmp_path / "corpus", [(*row, None, None, "x") for row in rows], item)
+    tables = run_stages(spark, corpus_pipeline.THOROUGH_STAGES, f"{tmp_path}/corpus", f"{tmp_path}/out")
+    kept = [sorted(row.doc_id for row in table.data.collect()) for table in tables]
+    assert kept == [[1, 2, 3, 4, 5], [3, 4, 5], [3, 5], [3, 5], [3], [3]]
+
+
 def test_each_later_stage_passes_null_and_empty_texts_on(spark, tmp_path):
     rows = [(1, None, None, None, None), (2, "", "en", 0, "x"), (None, None, None, None, None)]
     write_corpus(spark, tmp_path, rows)
