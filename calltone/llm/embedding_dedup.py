@@ -38,7 +38,7 @@ _MIN_WORDS, _MAX_WORDS = 4, 2048
 # A tile is so small that its usual visitors fit one band; its residents are then sent only once.
 _VISITS_PER_RESIDENT = 4
 _BLOCK_COSINES = 2**22
-_BAND = ("group", "tile", "host_hub", "resident_band", "visitor_band")
+_BAND = ("group", "tile", "host_hub", "bands")
 
 
 @dataclass(frozen=True)
@@ -77,9 +77,10 @@ def group_similar_vectors(
     if not (0 < threshold < 1 and 0 < settings.recall <= 1):
         raise ValueError("The threshold must lie in (0, 1), and the recall in (0, 1]")
     with Workspace() as work:
-        vectors = work.store(_distinct_vectors(embeddings, within))
-        placed = work.store(_placed(vectors, threshold, settings))
-        verified = _verified(_meetings(placed, settings.band_rows, work), threshold)
+        with Workspace() as fitting:
+            vectors = fitting.store(_distinct_vectors(embeddings, within))
+            placed = work.store(_placed(vectors, threshold, settings))
+        verified = _verified(_meetings(placed, F.lit(True), settings.band_rows, work), threshold)
         links = work.store(verified.union(_around_hubs(placed)))
         degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
         components = connected_components(links.select("node", "root"))
@@ -123,9 +124,8 @@ def measure_recall(
     with Workspace() as work:
         vectors = _distinct_vectors(grouped, within).join(asked, F.col("node.key") == F.col("key"), "left")
         # In a grid of one cell, a visitor meets everyone.
-        everywhere = {"hub": F.lit(_NO_HUB), "tile": F.lit(0), "cells": F.lit([0])}
-        visits = F.when(F.isnotnull("count"), F.lit([0]))
-        placed = work.store(vectors.withColumns({**everywhere, "tiles": visits}))
+        everywhere = {"hub": F.lit(_NO_HUB), "tiles": F.lit([0]), "cells": F.lit([0])}
+        placed = work.store(vectors.withColumns(everywhere))
 
         def count_links(band: pa.Table) -> pa.Table:
             residents, visitors = _sides(band)
@@ -134,7 +134,7 @@ def measure_recall(
                 links += visitors["count"].to_numpy()[guests] @ residents["copies"].to_numpy()[hosts]
             return pa.table({"links": [int(links)]})
 
-        bands = _meetings(placed, settings.band_rows, work).groupBy(*_BAND)
+        bands = _meetings(placed, F.isnotnull("count"), settings.band_rows, work).groupBy(*_BAND)
         met = bands.applyInArrow(count_links, "links long").agg(F.sum("links")).first()[0] or 0
         true_links = met - (placed.agg(F.sum("count")).first()[0] or 0)
     return grouped.where(is_query).agg(F.sum("n_links")).first()[0] / true_links if true_links else 1.0
@@ -172,7 +172,7 @@ def _distinct_vectors(embeddings: DataFrame, within: str | None) -> DataFrame:
 
 
 def _placed(vectors: DataFrame, threshold: float, settings: IndexSettings) -> DataFrame:
-    """Add each vector's ``hub``, the ``cells`` and ``tiles`` that it visits, and its own ``tile``."""
+    """Add each vector's ``hub``, and the ``cells`` and ``tiles`` that it visits, its own first."""
     size = F.col("count").cast("double")
     total, usual_group, width = (
         vectors.groupBy("group", F.array_size("embedding").alias("width"))
@@ -203,7 +203,7 @@ def _placed(vectors: DataFrame, threshold: float, settings: IndexSettings) -> Da
     span = max(1, settings.band_rows // (_VISITS_PER_RESIDENT * settings.cell_rows))
     located = with_fields(vectors, run_kernel(place, "hub long, cells array<long>", F.col("embedding")))
     tiles = F.array_distinct(F.transform("cells", lambda cell: F.floor(cell / span)))
-    return located.withColumn("tiles", tiles).withColumn("tile", F.col("tiles")[0])
+    return located.withColumn("tiles", tiles)
 
 
 def _sample(vectors: DataFrame, total: float, width: int, max_values: int) -> np.ndarray:
@@ -232,20 +232,20 @@ def _hubs(sample: np.ndarray, threshold: float) -> np.ndarray:
     return unit_rows(np.reshape(centres, (-1, sample.shape[1])))
 
 
-def _meetings(placed: DataFrame, band_rows: int, work: Workspace) -> DataFrame:
-    """Each vector once for every pair of bands in which it resides or visits.
+def _meetings(placed: DataFrame, travels: Column, band_rows: int, work: Workspace) -> DataFrame:
+    """Each vector once for every pair of bands in which it ``resides`` or ``visits``, or does both.
 
-    The residents of a tile are divided by hub, and no vector visits those of its own hub.
+    Only a vector that ``travels`` visits. The residents of a tile are divided by hub, and no vector
+    visits those of its own hub.
     """
     tile = ["group", "tile"]
-    residents = placed.withColumn("resides", F.lit(True)).drop("tiles")
-    visitors = placed.withColumn("tile", F.explode("tiles")).withColumn("resides", F.lit(False)).drop("tiles")
+    present = placed.select("*", F.posexplode("tiles").alias("nearness", "tile")).drop("tiles")
+    is_home = F.col("nearness") == 0
     from_own_hub = F.expr(f"if(hub = {_NO_HUB}, 0, visitors)")
     strangers = F.sum("visitors").over(Window.partitionBy(*tile)) - from_own_hub
     hosts = work.store(
-        residents.union(visitors)
-        .groupBy(*tile, "hub")
-        .agg(F.count_if("resides").alias("residents"), F.count_if(~F.col("resides")).alias("visitors"))
+        present.groupBy(*tile, "hub")
+        .agg(F.count_if(is_home).alias("residents"), F.count_if(travels).alias("visitors"))
         .select(
             *tile,
             F.col("hub").alias("host_hub"),
@@ -254,19 +254,21 @@ def _meetings(placed: DataFrame, band_rows: int, work: Workspace) -> DataFrame:
         )
         .where("resident_bands > 0 AND visitor_bands > 0")
     )
-
-    def in_bands(rows: DataFrame, is_wanted: str, own: str, other: str) -> DataFrame:
-        return (
-            rows.join(hosts, tile)
-            .where(is_wanted)
-            .withColumn(own, F.pmod("node.key.high", F.col(f"{own}s")))
-            .withColumn(other, F.explode(F.expr(f"sequence(0, {other}s - 1)")))
-            .drop(f"{own}s", f"{other}s")
-        )
-
-    staying = in_bands(residents, "hub = host_hub", "resident_band", "visitor_band")
-    calling = in_bands(visitors, f"hub != host_hub OR hub = {_NO_HUB}", "visitor_band", "resident_band")
-    return staying.unionByName(calling)
+    # The pairs of bands form a grid. A resident is sent along its row, and a visitor down its column.
+    rows, columns = F.col("resident_bands"), F.col("visitor_bands")
+    row_start, column = F.pmod("node.key.high", rows) * columns, F.pmod("node.key.high", columns)
+    shares_hub = F.col("hub") == F.col("host_hub")
+    along = F.when(is_home & shares_hub, F.sequence(row_start, row_start + columns - 1))
+    is_stranger = travels & (~shares_hub | (F.col("hub") == _NO_HUB))
+    down = F.when(is_stranger, F.sequence(column, rows * columns - 1, columns))
+    pairs = F.array_union(along.otherwise(F.array()), down.otherwise(F.array()))
+    resides = is_home & shares_hub & F.col("bands").between(row_start, row_start + columns - 1)
+    return (
+        present.join(hosts, tile)
+        .withColumn("bands", F.explode(pairs))
+        .withColumns({"resides": resides, "visits": is_stranger & (F.col("bands") % columns == column)})
+        .drop("nearness", "hub", "resident_bands", "visitor_bands")
+    )
 
 
 def _verified(meetings: DataFrame, threshold: float) -> DataFrame:
@@ -304,7 +306,7 @@ def _around_hubs(placed: DataFrame) -> DataFrame:
 
 
 def _sides(band: pa.Table) -> tuple[pa.Table, pa.Table]:
-    return band.filter(band["resides"]), band.filter(pc.invert(band["resides"]))
+    return band.filter(band["resides"]), band.filter(band["visits"])
 
 
 def _close_pairs(

@@ -89,7 +89,7 @@ def test_the_work_for_a_group_of_near_copies_grows_with_its_size(spark):
         distinct = embedding_dedup._distinct_vectors(embeddings(spark, vectors, [0] * len(vectors)), None)
         placed = embedding_dedup._placed(distinct, 0.93, IndexSettings(band_rows=32))
         with Workspace() as work:
-            return embedding_dedup._meetings(work.store(placed), 32, work).count()
+            return embedding_dedup._meetings(work.store(placed), F.lit(True), 32, work).count()
 
     # Bands of all against all would hold 2 x 4000 x 4000 / 32 = 1,000,000 vectors.
     assert shuffled_vectors(4000) < 100_000
@@ -125,9 +125,14 @@ def test_a_cosine_at_the_threshold_links(spark):
     assert (links.tolist(), components.tolist()) == ([1, 1, 0], [0, 0, 2])
 
 
-def test_the_query_against_all_pairs(spark, archive):
-    table = queries.load(spark, archive, "embeddings").orderBy("vec_id").toArrow()
-    true_links, lowest = all_pairs(table["embedding"].to_pylist(), table["label"].to_numpy())
-    links, components = outcome(queries.embedding_dedup(spark, archive))
-    assert (links <= true_links).all() and links.sum() >= 0.98 * true_links.sum()
-    assert (components == table["vec_id"].to_numpy()[lowest]).mean() >= 0.99
+def test_the_query_finds_near_copies_planted_in_the_sample(spark, archive, tmp_path):
+    sample, chance = queries.load(spark, archive, "embeddings").toArrow(), np.random.default_rng(5)
+    originals = np.array(sample["embedding"].to_pylist())
+    vectors = np.vstack([around(originals, 1, noise, chance) for noise in (0, 0.2, 0.38)]).astype(np.float32)
+    labels = np.tile(sample["label"], 3)
+    planted = embeddings(spark, vectors, labels).withColumn("embedding", F.expr("embedding::array<float>"))
+    planted.write.parquet(f"{tmp_path}/embeddings.parquet")
+    links, components = outcome(queries.embedding_dedup(spark, str(tmp_path)))
+    true_links, lowest = all_pairs(vectors, labels)
+    assert (links <= true_links).all() and links.sum() >= 0.98 * true_links.sum() > 1000
+    assert (components == lowest).mean() >= 0.98
