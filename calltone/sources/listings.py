@@ -1,5 +1,6 @@
 """The data files of a table, as Spark would read them. No file is opened here."""
 
+import hashlib
 import re
 from urllib.parse import unquote
 
@@ -9,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from calltone.sources.filesystem import Location
 
+# So few files are looked at sooner than a job for them has started.
+FILES_WITHOUT_JOB = 32
+
 
 def list_table(spark: SparkSession, path: str) -> tuple[list[str], StructType]:
     """The sorted URIs of a Parquet table's files, and the columns that stand in the names of its folders.
@@ -29,12 +33,14 @@ def file_versions(spark: SparkSession, path: str) -> DataFrame:
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A name for the present state of a table, which changes if a file is added, altered or removed."""
-    table = Location(spark, path)
-    if table.is_file():
-        return f"{table.size()}-{table.modified()}"
-    version = F.xxhash64(F.substring_index("file", "/", -1), "bytes", "modified").cast("decimal(38)")
-    count, total = file_versions(spark, path).agg(F.count("*"), F.sum(version)).first()
-    return f"{count}-{int(total or 0) % 2**64:016x}"
+    names = [path] if Location(spark, path).is_file() else list_table(spark, path)[0]
+    if len(names) <= FILES_WITHOUT_JOB:
+        files = (Location(spark, name) for name in names)
+        state = [(file.uri.rpartition("/")[2], file.size(), file.modified()) for file in files]
+    else:
+        version = F.xxhash64(F.substring_index("file", "/", -1), "bytes", "modified")
+        state = file_versions(spark, path).agg(F.sum(version.cast("decimal(38)"))).first()[0]
+    return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
 
 
 def as_pattern(name: str) -> str:

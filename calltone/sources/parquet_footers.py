@@ -23,10 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from calltone.sources.filesystem import arrow_location
-from calltone.sources.listings import as_pattern, list_table
-
-# So few footers are read sooner than a job for them has started.
-FOOTERS_WITHOUT_JOB = 32
+from calltone.sources.listings import FILES_WITHOUT_JOB, as_pattern, list_table
 
 _FOOTERS_PER_TASK = 1_000
 _FINDINGS = (
@@ -53,9 +50,9 @@ def find_layouts(spark: SparkSession, files: Sequence[str]) -> list[Layout]:
     Tasks open files through Arrow. Those that it cannot reach are opened through Spark's own file
     system, so the result does not depend on the kind of store.
     """
-    groups = _read_in_tasks(spark, files) if len(files) > FOOTERS_WITHOUT_JOB else [(None, list(files), 0)]
+    groups = _read_in_tasks(spark, files) if len(files) > FILES_WITHOUT_JOB else [(None, list(files), 0)]
     unread = [file for columns, members, _ in groups if columns is None for file in members]
-    with ThreadPoolExecutor(FOOTERS_WITHOUT_JOB) as pool:
+    with ThreadPoolExecutor(FILES_WITHOUT_JOB) as pool:
         retried = list(pool.map(partial(_read_through_spark, spark), unread))
     schemas: dict[str | None, StructType | None] = {None: None}
     members, rows = defaultdict(list), defaultdict(int)

@@ -26,8 +26,8 @@ from calltone.sources.checks import InputError, require_columns
 from calltone.sources.csv_files import DIALECT, RECORD_NO, land_csv
 from calltone.sources.editions import begin_edition
 from calltone.sources.filesystem import COMPLETE, Location
-from calltone.sources.listings import as_pattern, list_table
-from calltone.sources.parquet_footers import FOOTERS_WITHOUT_JOB, find_layouts, merged_schema
+from calltone.sources.listings import FILES_WITHOUT_JOB, as_pattern, list_table
+from calltone.sources.parquet_footers import find_layouts, merged_schema
 from calltone.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -212,7 +212,7 @@ def _checked_scans(
     files, in_folders = list_table(spark, path)
     if not files:
         raise InputError(f"The input {path} has no data file")
-    if len(files) > FOOTERS_WITHOUT_JOB:
+    if len(files) > FILES_WITHOUT_JOB:
         files = sorted(set(files).difference(taken())) or files[-1:]
     scans = []
     for layout in find_layouts(spark, files):

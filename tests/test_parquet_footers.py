@@ -1,5 +1,6 @@
 """Tables whose Parquet files disagree. The broken files are made up for these tests."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -9,15 +10,15 @@ from calltone import schemas
 from calltone.jobs.exports import export_metrics
 from calltone.jobs.landing import ingest_transcripts
 from calltone.sources import parquet_footers
-from calltone.sources.listings import list_table
-from calltone.sources.parquet_footers import FOOTERS_WITHOUT_JOB, audit_files, find_layouts
+from calltone.sources.listings import FILES_WITHOUT_JOB, fingerprint, list_table
+from calltone.sources.parquet_footers import audit_files, find_layouts
 from calltone.sources.tables import InputError, read_table
 from calltone.streaming.runner import Target
 from calltone.streaming.stages import extract_blocks, run_stage
 from tests.builders import assets, block, deliver, speech, transcript, values
 from tests.compare import assert_same_rows
 
-MANY = FOOTERS_WITHOUT_JOB + 8
+MANY = FILES_WITHOUT_JOB + 8
 NOTED = schemas.struct(schemas.SCORED_BLOCK, note=StringType())
 
 
@@ -115,3 +116,14 @@ def test_a_stream_takes_turns_with_fewer_fields_but_refuses_another_type(spark,
     deliver(tmp_path / "in", schemas.struct(without("year", bare), year=DoubleType()), [])
     with pytest.raises(InputError, match="disagree on the type"):
         job()
+
+
+@pytest.mark.parametrize("files", [1, MANY])
+def test_a_fingerprint_changes_with_the_data_files_only(spark, tmp_path, files):
+    source = sound_files(tmp_path / "blocks", files)
+    first = fingerprint(spark, source)
+    Path(source, "_marker").touch()
+    assert fingerprint(spark, source) == first
+    os.utime(Path(source, "delivery-0.parquet"), (1e9, 1e9))
+    altered = fingerprint(spark, source)
+    assert len({first, altered, fingerprint(spark, sound_files(Path(source), 1))}) == 3
