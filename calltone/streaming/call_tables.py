@@ -21,6 +21,7 @@ from pyspark.sql.types import StringType, StructType
 
 from calltone.operators.balance import MAX_BROADCAST_BYTES
 from calltone.schemas import CALL_FIELDS, struct
+from calltone.session import changed_settings
 from calltone.sources.filesystem import Location
 from calltone.sources.scratch import materialize
 from calltone.sources.tables import BEGUN, CALL_RANGE, FINISHED, PERIOD, InputError, save
@@ -32,6 +33,8 @@ Revision = Callable[[DataFrame], DataFrame]
 
 _CALL = "_call"
 _PLACE = [PERIOD, CALL_RANGE]
+# A small commit has few bytes but many files, which one task would write one after the other.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 # The keys by which ranges are sorted and skipped, as text that may stand in the name of a folder.
 _MARKS = {
     "date": "translate(string(date(date)), '+-', '')",
@@ -155,7 +158,8 @@ class CallTable:
     def _stage(self, content: DataFrame) -> None:
         dealt = content.hint("rebalance", *_PLACE).sortWithinPartitions(*_PLACE, *self._keys)
         options = {"partitionBy": _PLACE, "partitionOverwriteMode": "static"}
-        self.rows_added += save(dealt, self._staged.uri, "parquet", "overwrite", **options)
+        with changed_settings(content.sparkSession, _SMALL_TASKS):
+            self.rows_added += save(dealt, self._staged.uri, "parquet", "overwrite", **options)
 
     def _put_in_place(self, commit: int, schema: StructType) -> None:
         """New ranges are moved, and so written only once. Spark overwrites the others."""
