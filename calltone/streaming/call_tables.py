@@ -1,45 +1,34 @@
 """Plain Parquet tables in which the rows of single calls get replaced.
 
-    <table>/fiscal_period=2024Q3/call_range=<id>_<first day>_<last day>_<first symbol>_<last symbol>
+    <table>/fiscal_period=2024Q3/call_range=<name>
 
-The calls that are new in a commit are sorted by period, day and symbol, and cut into *ranges* of
-bounded size, which are simply added. A call then stays in its range for good. To find stored calls,
-ranges are skipped by their names, and of the others only the key columns are read. Only a range
-that holds a replaced call is read whole and rewritten. So a delivery costs about its own size,
-however long the history is.
+The calls that are new in a commit are simply added, in the ranges that ``placements`` cuts for them.
+Only a range that holds a replaced call is read and rewritten. So a delivery costs about its own
+size, however long the history is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import groupby
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from calltone.operators.balance import MAX_BROADCAST_BYTES
 from calltone.schemas import CALL_FIELDS, struct
 from calltone.session import changed_settings
 from calltone.sources.filesystem import Location
-from calltone.sources.scratch import materialize
 from calltone.sources.tables import BEGUN, CALL_RANGE, FINISHED, PERIOD, InputError, save
+from calltone.streaming.placements import CALL, Placer, made_by
 
 # Replacing one call rewrites about this many.
 RANGE_CALLS = 10_000
 
 Revision = Callable[[DataFrame], DataFrame]
 
-_CALL = "_call"
 _PLACE = [PERIOD, CALL_RANGE]
 # A small commit has few bytes but many files, which one task would write one after the other.
 _SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-# The keys by which ranges are sorted and skipped, as text that may stand in the name of a folder.
-_MARKS = {
-    "date": "translate(string(date(date)), '+-', '')",
-    "symbol": "hex(substring(binary(symbol), 1, 12))",
-}
 
 
 class CallTable:
@@ -56,13 +45,22 @@ class CallTable:
         range_calls: int = RANGE_CALLS,
         keys: Sequence[str] = CALL_FIELDS,
     ):
-        self._spark, self._range_calls, self._keys = spark, range_calls, list(keys)
+        self._spark, self._keys, self._placer = spark, list(keys), Placer(spark, path, range_calls, keys)
         self._root, self._staged = Location(spark, path), Location(spark, f"{path}-staged")
-        self._marks = [F.expr(f"coalesce({mark}, '')") for key, mark in _MARKS.items() if key in keys]
         self.rows_added = 0
         if self._root.count("*=*") > self._root.count(f"{PERIOD}=*"):
             raise InputError(f"{path} is not laid out in ranges of calls; name a new output to rebuild it")
 
+    def companion(self, path: str) -> CallTable:
+        """A table that shares the ranges of this one, and so never has to look for a call itself.
+
+        Each of its commits must follow the same commit of this table and name the same calls. It may
+        hold only calls that have rows here too.
+        """
+        table = CallTable(self._spark, path, keys=self._keys)
+        table._placer = self._placer
+        return table
+
     def commits(self) -> list[int]:
         """The ids of the finished commits, ascending."""
         return sorted(int(name.removeprefix(FINISHED)) for name in self._root.glob(f"{FINISHED}*"))
@@ -86,8 +84,7 @@ class CallTable:
 
     def scan_near(self, calls: DataFrame, schema: StructType) -> DataFrame:
         """The current rows of the ranges that hold one of these calls; here null equals null."""
-        sought = _Sought(calls.select(self._keys), self._marks)
-        return self._rows(_folders(self._homes(sought)), schema).drop(*_PLACE)
+        return self._rows(self._placer.folders_with(calls), schema).drop(*_PLACE)
 
     def add(self, rows: DataFrame, commit: int) -> None:
         """Add rows in new ranges, beside any earlier ones of their calls. Use it instead of ``replace``."""
@@ -111,16 +108,13 @@ class CallTable:
             return
         begun = self._root / f"{BEGUN}{commit}"
         if not begun.exists():
-            sought = _Sought(calls.select(self._keys), self._marks)
-            homes = self._homes(sought, complete_only=True) if replaces else None
-            places = materialize(self._places(sought, homes, commit))
-            touched = [] if homes is None else _folders(places.where("is_stored"))
-            places = sought.as_lookup(places)
-            stored = self._rows(touched, schema).withColumn(_CALL, F.struct(*self._keys))
-            earlier, kept = (stored.join(places.where("is_stored"), _CALL, how) for how in ("semi", "anti"))
+            placement = self._placer.place(calls, commit, returning=replaces)
+            places, touched = placement.places, [f for f in placement.touched if (self._root / f).exists()]
+            stored = self._rows(touched, schema).withColumn(CALL, F.struct(*self._keys))
+            earlier, kept = (stored.join(places.where("is_stored"), CALL, how) for how in ("semi", "anti"))
             rows = revise(earlier.select(schema.names)).select(schema.names)
-            placed = rows.withColumn(_CALL, F.struct(*self._keys)).join(places.drop("is_stored"), _CALL)
-            self._stage(placed.unionByName(kept).drop(_CALL))
+            placed = rows.withColumn(CALL, F.struct(*self._keys)).join(places.drop("is_stored"), CALL)
+            self._stage(placed.unionByName(kept).drop(CALL))
             staged = self._staged.glob(f"{PERIOD}=*/{CALL_RANGE}=*")
             # A table without rows keeps its columns in an empty range.
             spare = [] if staged or self._root.count(f"{PERIOD}=*") else [f"{PERIOD}=none/{CALL_RANGE}=none"]
@@ -128,33 +122,6 @@ class CallTable:
         self._put_in_place(commit, schema)
         (self._root / f"{FINISHED}{commit}").touch()
 
-    def _homes(self, sought: _Sought, complete_only: bool = False) -> DataFrame | None:
-        """Each sought call that is stored, with its place; None if no range has to be looked into."""
-        suspects = sought.suspects(self._root)
-        if not suspects:
-            return None
-        keys = self._rows(suspects, sought.calls.schema)
-        keys = keys.dropna() if complete_only else keys
-        wanted = sought.as_lookup(sought.calls.select(F.struct("*").alias(_CALL)))
-        return keys.select(F.struct(*self._keys).alias(_CALL), *_PLACE).join(wanted, _CALL, "semi").distinct()
-
-    def _places(self, sought: _Sought, homes: DataFrame | None, commit: int) -> DataFrame:
-        """The place of each sought call, which is a new range unless the call ``is_stored``."""
-        calls = sought.calls.withColumns({_CALL: F.struct("*"), PERIOD: _period()})
-        if homes is None:
-            calls = calls.withColumn(CALL_RANGE, F.lit(None).cast("string"))
-        else:
-            calls = calls.join(sought.as_lookup(homes.drop(PERIOD)), _CALL, "left")
-        is_stored, whole = F.isnotnull(CALL_RANGE), Window.partitionBy(PERIOD, "_number")
-        new_marks = [F.when(~is_stored, mark) for mark in self._marks]
-        bounds = [edge(mark).over(whole) for mark in new_marks for edge in (F.min, F.max)]
-        name = F.coalesce(CALL_RANGE, F.concat_ws("_", F.format_string(f"c{commit}r%d", "_number"), *bounds))
-        return (
-            calls.repartitionByRange(sought.count // self._range_calls + 1, PERIOD, *self._marks, _CALL)
-            .withColumn("_number", F.spark_partition_id())
-            .select(_CALL, PERIOD, name.alias(CALL_RANGE), is_stored.alias("is_stored"))
-        )
-
     def _stage(self, content: DataFrame) -> None:
         dealt = content.hint("rebalance", *_PLACE).sortWithinPartitions(*_PLACE, *self._keys)
         options = {"partitionBy": _PLACE, "partitionOverwriteMode": "static"}
@@ -165,7 +132,7 @@ class CallTable:
         """New ranges are moved, and so written only once. Spark overwrites the others."""
         staged, rewritten = set(self._staged.glob(f"{PERIOD}=*/{CALL_RANGE}=*")), []
         for folder in self._written_by(commit):
-            if f"{CALL_RANGE}=c{commit}r" in folder:
+            if made_by(folder) == commit:
                 if folder in staged:
                     (self._staged / folder).move_to(self._root / folder)
             elif folder in staged:
@@ -187,43 +154,5 @@ class CallTable:
         return reader.parquet(*[f"{base}/{folder}" for folder in folders])
 
 
-class _Sought:
-    """The distinct calls of a delivery, and for each period and day the bounds of their marks."""
-
-    def __init__(self, calls: DataFrame, marks: list[Column]):
-        self.calls = materialize(calls.distinct())
-        bounds = F.array(*[edge(mark) for mark in marks for edge in (F.min, F.max)]).alias("bounds")
-        size = F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("bytes")
-        zones = self.calls.groupBy(_period().alias("period"), *marks[:-1])
-        # These rows grow with the calendar, not with the calls.
-        self._zones: list[Row] = sorted(zones.agg(bounds, F.count("*").alias("calls"), size).collect())
-        self.count = sum(zone.calls for zone in self._zones)
-
-    def as_lookup(self, per_call: DataFrame) -> DataFrame:
-        """A table with at most one narrow row per call, to be broadcast if the calls measure small."""
-        is_small = sum(zone.bytes for zone in self._zones) <= MAX_BROADCAST_BYTES // 2
-        return F.broadcast(per_call) if is_small else per_call
-
-    def suspects(self, table: Location) -> list[str]:
-        """The ranges whose names do not rule out all of the calls."""
-        suspects = []
-        for period, zones in groupby(self._zones, lambda zone: zone.period):
-            own = np.array([zone.bounds for zone in zones])
-            for folder in table.glob(f"{PERIOD}={period}/{CALL_RANGE}=*"):
-                stored = np.array(folder.rpartition("=")[2].split("_")[1:])
-                if ((own[:, ::2] <= stored[1::2]) & (own[:, 1::2] >= stored[::2])).all(axis=1).any():
-                    suspects.append(folder)
-        return suspects
-
-
-def _period() -> Column:
-    return F.concat_ws("", "year", F.lit("Q"), "quarter")
-
-
 def _any_of(numbers: Sequence[int]) -> str:
     return "{" + ",".join(map(str, set(numbers))) + "}" if numbers else "*"
-
-
-def _folders(places: DataFrame | None) -> list[str]:
-    found = [] if places is None else places.select(_PLACE).distinct().collect()
-    return [f"{PERIOD}={period}/{CALL_RANGE}={name}" for period, name in found]

@@ -83,9 +83,8 @@ def keep_report_tables(
     """
     job = StreamJob(spark, target)
     arrivals = job.read(source, schemas.TRANSCRIPTS).where(is_complete_call())
-    ledger, roles, calls = (
-        _table(spark, target, name) for name in ("ledger", "role_section_metrics", "call_metrics_v2")
-    )
+    ledger, roles = _table(spark, target, "ledger"), _table(spark, target, "role_section_metrics")
+    calls = roles.companion(f"{target.output}/call_metrics_v2")
     scores = AppendTable(spark, f"{target.output}/scores")
 
     def store(batch: DataFrame, commit: int) -> None:
@@ -107,7 +106,7 @@ def _upsert_metrics(
     job = StreamJob(spark, target)
     arrivals = block_facts(job.read(source, schemas.SCORED_BLOCK))
     summaries = _table(spark, target, "histograms")
-    tables = [(_table(spark, target, name), build) for name, build in builders.items()]
+    tables = [(summaries.companion(f"{target.output}/{name}"), build) for name, build in builders.items()]
 
     def store(batch: DataFrame, commit: int) -> None:
         new = materialize(histograms.score_histograms(batch))

@@ -11,7 +11,7 @@ from pyspark.sql.types import LongType
 
 from calltone import schemas
 from calltone.sources.filesystem import Location
-from calltone.streaming import call_tables
+from calltone.streaming import placements
 from calltone.streaming.call_tables import CallTable
 from tests.builders import CALL, frame, values
 from tests.compare import assert_same_rows
@@ -33,7 +33,7 @@ def count_up(table, new, commit):
 
 
 def data_files(folder):
-    return {path: path.read_bytes() for path in Path(folder).rglob("*.parquet")}
+    return {path: path.read_bytes() for path in Path(folder).glob("fiscal_period=*/*/*.parquet")}
 
 
 def test_new_calls_rewrite_no_file_and_a_replaced_one_only_its_range(spark, tmp_path):
@@ -59,18 +59,67 @@ def test_ranges_of_other_periods_days_or_symbols_are_never_opened(spark, tmp_pat
     for commit, rows in enumerate(strangers):
         count_up(table, rows, commit)
     # Files made unreadable for the test.
-    for path in data_files(tmp_path / "calls"):
+    for path in (tmp_path / "calls").rglob("*.parquet"):
         path.write_bytes(b"unreadable")
     for commit in (3, 4):
         count_up(table, counts(spark, ("M", 10), ("M", 20)), commit)
     assert values(table.scan_written(4, COUNTS), "symbol", "count") == [("M", 2)] * 2
 
 
+def test_a_range_that_merely_surrounds_a_call_is_never_opened(spark, tmp_path):
+    table = CallTable(spark, str(tmp_path / "calls"))
+    for commit in (0, 1):
+        count_up(table, counts(spark, (f"A{commit}", 1), (f"Z{commit}", 28)), commit)
+    # Files made unreadable for the test.
+    for path in data_files(tmp_path / "calls"):
+        path.write_bytes(b"unreadable")
+    for commit in (2, 3):
+        count_up(table, counts(spark, ("M", 10)), commit)
+    assert values(table.scan_near(counts(spark, ("M", 10)), COUNTS), "symbol", "count") == [("M", 2)]
+
+
+def test_a_call_with_a_null_key_is_found_but_never_replaced(spark, tmp_path):
+    table = CallTable(spark, str(tmp_path / "calls"))
+    nameless, unlisted = (
+        frame(spark, COUNTS, [{**CALL, "symbol": symbol, "company_name": name, "count": 1}])
+        for symbol, name in (("", None), (None, ""))
+    )
+    for commit, rows in enumerate([nameless, unlisted, nameless]):
+        table.replace(rows, rows, commit)
+    assert table.read().count() == 3
+    assert values(table.scan_near(nameless, COUNTS), "symbol", "company_name") == [("", None)] * 2
+
+
+def test_a_call_that_first_came_without_rows_gets_one_home(spark, tmp_path):
+    table, late = CallTable(spark, str(tmp_path / "calls")), counts(spark, ("M", 10))
+    elsewhere = late.withColumn("year", F.lit(2023))
+    table.replace(late.union(elsewhere), elsewhere, 0)
+    for commit in (1, 2):
+        count_up(table, late.union(elsewhere), commit)
+    assert_same_rows(values(table.read(), "year", "count"), [(2023, 3), (2024, 2)])
+
+
+def test_a_companion_keeps_to_the_same_ranges_across_a_restart(spark, tmp_path):
+    def opened():
+        table = CallTable(spark, str(tmp_path / "calls"), range_calls=2)
+        return table, table.companion(str(tmp_path / "repeated"))
+
+    for commit, symbols in enumerate(["ABCD", "BDEF", "ABG"]):
+        new = counts(spark, *[(symbol, 1) for symbol in symbols])
+        count_up(opened()[0], new, commit)
+        table, repeated = opened()
+        current = table.scan_written(commit, COUNTS).join(new, "symbol", "semi")
+        repeated.replace(new, current.where("count > 1"), commit)
+    assert_same_rows(values(repeated.read(), "symbol", "count"), [("A", 2), ("B", 3), ("D", 2)])
+    own, shared = (spark.read.parquet(str(tmp_path / name)) for name in ("repeated", "calls"))
+    assert set(values(own, "symbol", "call_range")) < set(values(shared, "symbol", "call_range"))
+
+
 @pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
 def test_any_series_of_replacements_equals_a_dictionary(
     spark, tmp_path, monkeypatch, configure, broadcast_bytes
 ):
-    monkeypatch.setattr(call_tables, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(placements, "MAX_BROADCAST_BYTES", broadcast_bytes)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     table = CallTable(spark, str(tmp_path / "my calls"), range_calls=3)
     chance, expected = random.Random(2), {}
@@ -88,6 +137,8 @@ def test_any_series_of_replacements_equals_a_dictionary(
 @pytest.mark.parametrize(
     "owner, step, survived",
     [
+        (DataFrameWriter, "save", 0),
+        (DataFrameWriter, "save", 1),
         (Location, "write_text", 0),
         (Location, "move_to", 1),
         (DataFrameWriter, "parquet", 0),
@@ -99,11 +150,11 @@ def test_a_stop_at_any_step_of_an_update_counts_it_once(spark, tmp_path, monkeyp
     count_up(table, counts(spark, ("OLD", 1), ("CALM", 1)), 0)
     usual, calls = getattr(owner, step), []
 
-    def stop(*arguments):
+    def stop(*arguments, **options):
         calls.append(step)
         if len(calls) > survived:
             raise InterruptedError("stopped for the test")
-        usual(*arguments)
+        usual(*arguments, **options)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(owner, step, stop)
