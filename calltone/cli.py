@@ -21,8 +21,8 @@ from calltone.plans.catalog import QUERIES
 from calltone.reports.selections import Selection
 from calltone.session import build_session
 from calltone.sources.archive import TABLES
-from calltone.sources.parquet_footers import audit_files
-from calltone.sources.tables import InputError, complete_format, read_table, require_apart, write_table
+from calltone.sources.audit import audit_files
+from calltone.sources.tables import InputError, read_table, require_apart, write_table
 from calltone.streaming import live, stages, upserts
 from calltone.streaming.call_tables import RANGE_CALLS
 from calltone.streaming.runner import BYTES_PER_COMMIT, Target, UntrackedOutputError
@@ -171,9 +171,7 @@ def validate_csv(spark: SparkSession, args: Namespace) -> None:
 
 @command("--source", "--schema", "--save")
 def audit(spark: SparkSession, args: Namespace) -> None:
-    """List the layouts of a Parquet table's files, and how each departs from a standard table."""
-    if complete_format(spark, args.source) != "parquet":
-        raise InputError(f"{args.source} is not a Parquet table")
+    """List the layouts of a table's files, and how each departs from a standard table."""
     _emit(audit_files(spark, args.source, TABLES[args.schema]), args.save, args.source)
 
 

@@ -12,9 +12,11 @@ record. Here a file is cut into *ranges* of lines like any text, and read in two
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cache
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from threading import Lock
@@ -31,6 +33,7 @@ from calltone.session import changed_settings
 from calltone.sources.checks import InputError, require_columns
 from calltone.sources.csv_records import count_records, has_fields, header_names, join_lines, read_fields
 from calltone.sources.filesystem import COMPLETE, Location
+from calltone.sources.listings import Layout
 
 # RFC 4180 with a header: inner quotes are doubled, padding is data, null is an empty field.
 DIALECT = {
@@ -86,8 +89,7 @@ def land_csv(
     written. So does a record with a wrong field count, before the table is marked as complete,
     unless such records are to be written to the table ``quarantine``.
     """
-    text = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
-    lines = text.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary"))
+    lines = _lines(spark, paths)
     with _steady_ranges(spark):
         survey = _Survey.of(lines, required)
         parser = _Parser(survey, keep_empty_text, spark)
@@ -112,6 +114,27 @@ def records(landed: DataFrame) -> DataFrame:
     return landed.where(F.isnull(_UNPARSED)).drop(_UNPARSED)
 
 
+def find_layouts(spark: SparkSession, paths: Sequence[str]) -> list[Layout]:
+    """Group the files by their headers, in the order of each group's first file. No field is parsed.
+
+    A file is unreadable if it has no header, ends its lines in neither LF nor CRLF or leaves a quote
+    open. One without any record is left out.
+    """
+    groups = defaultdict(list)
+    for file in _scanned_files(_lines(spark, paths)):
+        if file.problem or file.names:
+            groups[None if file.problem else file.names].append(file)
+    return [
+        Layout.of_text((unquote(file.uri) for file in files), sum(file.records for file in files), names)
+        for names, files in groups.items()
+    ]
+
+
+def _lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    text = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
+    return text.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary"))
+
+
 @contextmanager
 def _steady_ranges(spark: SparkSession) -> Iterator[None]:
     """Have both passes cut the same ranges, although executors may come and go between them."""
@@ -121,6 +144,47 @@ def _steady_ranges(spark: SparkSession) -> Iterator[None]:
             yield
 
 
+@dataclass(frozen=True)
+class _File:
+    """What the first pass tells of a file. Its ``entries`` are those of a ``_Survey``."""
+
+    uri: str
+    names: tuple[str, ...]
+    records: int
+    entries: dict[tuple[str, int], tuple[bool, int]]
+    problem: str | None
+
+
+def _scanned_files(lines: DataFrame) -> Iterator[_File]:
+    """The first pass, and the prefix scan over its summaries, in the order of the files' names."""
+    summaries = lines.mapInArrow(_summarize, from_arrow_schema(_SUMMARY)).toArrow()
+    if len(summaries) > MAX_RANGES:
+        raise InputError(f"Over {MAX_RANGES} ranges of CSV; raise spark.sql.files.maxPartitionBytes")
+    in_order = summaries.sort_by([("file", "ascending"), ("start", "ascending")]).to_pylist()
+    names_in, number = cache(_names_in), 0
+    for file, ranges in groupby(in_order, itemgetter("file")):
+        is_open, header, first_number, entries, problem = False, None, number, {}, None
+        for summary in ranges:
+            header = header or summary["header"]
+            entries[file, summary["start"]] = is_open, number
+            number += summary["records"][is_open] - bool(summary["header"])
+            is_open = summary["leaves_open"][is_open]
+        names = names_in(header) if header else ()
+        if is_open:
+            problem = f"Record {number} in {unquote(file)} has a quote that is never closed"
+        elif header is None and number > first_number:
+            problem = f"{unquote(file)} does not begin with a header"
+        elif header and not names:
+            problem = f"{unquote(file)} ends its lines in neither LF nor CRLF"
+        yield _File(file, names, number - first_number, entries, problem)
+
+
+def _names_in(header: bytes) -> tuple[str, ...]:
+    """The names in a first line; none if that is more than one record."""
+    names = header_names(header)
+    return tuple(names) if has_fields(pa.array([header]), len(names)).all() else ()
+
+
 @dataclass(frozen=True)
 class _Survey:
     """Each file's ``headers``, and per range whether a field is open and which record is under way."""
@@ -131,30 +195,16 @@ class _Survey:
 
     @classmethod
     def of(cls, lines: DataFrame, required: Sequence[str]) -> _Survey:
-        summaries = lines.mapInArrow(_summarize, from_arrow_schema(_SUMMARY)).toArrow()
-        if len(summaries) > MAX_RANGES:
-            raise InputError(f"Over {MAX_RANGES} ranges of CSV; raise spark.sql.files.maxPartitionBytes")
-        headers, entries, known, number = {}, {}, {}, 0
+        headers, entries, known = {}, {}, {}
         spellings = {name.lower(): name for name in required}
-        in_order = summaries.sort_by([("file", "ascending"), ("start", "ascending")]).to_pylist()
-        for file, ranges in groupby(in_order, itemgetter("file")):
-            is_open, header, first_number = False, None, number
-            for summary in ranges:
-                header = header or summary["header"]
-                entries[file, summary["start"]] = is_open, number
-                number += summary["records"][is_open] - bool(summary["header"])
-                is_open = summary["leaves_open"][is_open]
-            if is_open:
-                raise InputError(f"Record {number} in {unquote(file)} has a quote that is never closed")
-            if header is None and number > first_number:
-                raise InputError(f"{unquote(file)} does not begin with a header")
-            if header and header not in known:
-                names = header_names(header)
-                require_columns(names, required, unquote(file))
-                if not has_fields(pa.array([header]), len(names)).all():
-                    raise InputError(f"{unquote(file)} ends its lines in neither LF nor CRLF")
-                known[header] = [spellings.setdefault(name.lower(), name) for name in names]
-            headers[file] = known.get(header, [])
+        for file in _scanned_files(lines):
+            if file.problem:
+                raise InputError(file.problem)
+            if file.names and file.names not in known:
+                require_columns(file.names, required, unquote(file.uri))
+                known[file.names] = [spellings.setdefault(name.lower(), name) for name in file.names]
+            headers[file.uri] = known.get(file.names, [])
+            entries |= file.entries
         if not known:
             raise InputError(f"No file has a header with the column(s): {', '.join(required)}")
         fields = dict.fromkeys(chain(*known.values()), pa.string())

@@ -1,12 +1,16 @@
 """The data files of a table, as Spark would read them. No file is opened here."""
 
+from __future__ import annotations
+
 import hashlib
 import re
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from calltone.sources.filesystem import Location
 
@@ -14,8 +18,26 @@ from calltone.sources.filesystem import Location
 FILES_WITHOUT_JOB = 32
 
 
+@dataclass(frozen=True, order=True)
+class Layout:
+    """The sorted files with the same columns and types. Those that cannot be read have no schema."""
+
+    files: list[str]
+    rows: int
+    schema: StructType | None
+
+    @classmethod
+    def of_text(cls, files: Iterable[str], rows: int, names: Sequence[str] | None) -> Layout:
+        """The layout of files that name their columns, but state no types."""
+        schema = None if names is None else StructType([StructField(name, StringType()) for name in names])
+        return cls(sorted(files), rows, schema)
+
+    def __str__(self) -> str:
+        return self.files[0] + f" (like {len(self.files) - 1} more)" * (len(self.files) > 1)
+
+
 def list_table(spark: SparkSession, path: str) -> tuple[list[str], StructType]:
-    """The sorted URIs of a Parquet table's files, and the columns that stand in the names of its folders.
+    """The sorted URIs of a table's files, and the columns that stand in the names of its folders.
 
     Spark holds the same list in memory for any scan.
     """

@@ -11,39 +11,32 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
-from dataclasses import dataclass
 from functools import partial
 from itertools import chain
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from calltone.sources.filesystem import arrow_location
-from calltone.sources.listings import FILES_WITHOUT_JOB, as_pattern, list_table
+from calltone.sources.listings import FILES_WITHOUT_JOB, Layout, as_pattern
 
 _FOOTERS_PER_TASK = 1_000
-_FINDINGS = (
-    "first_file string, files long, rows long, is_readable boolean, "
-    "missing_columns string, retyped_columns string, extra_columns string"
-)
+# Spark's reader gives a stored type as any later one of its row, without loss.
+_WIDENINGS = [
+    ["tinyint", "smallint", "int", "bigint"],
+    ["tinyint", "smallint", "int", "double"],
+    ["float", "double"],
+    ["date", "timestamp_ntz"],
+]
 
 # The description of the columns, which is None if unknown; the files that have it; and their rows.
 _Group = tuple[str | None, list[str], int]
 
 
-@dataclass(frozen=True)
-class Layout:
-    """The files with the same columns and types. Those without a readable footer have no schema."""
-
-    files: list[str]
-    rows: int
-    schema: StructType | None
-
-
 def find_layouts(spark: SparkSession, files: Sequence[str]) -> list[Layout]:
     """Group the files by what they hold, in the order of each group's first file.
 
@@ -67,27 +60,22 @@ def find_layouts(spark: SparkSession, files: Sequence[str]) -> list[Layout]:
 
 
 def merged_schema(schemas: Iterable[StructType]) -> StructType | None:
-    """All columns of the schemas, in the order in which they appear; None if one has two types."""
-    fields: dict[str, StructField] = {}
+    """All columns of the schemas in the order in which they appear, each with its widest type.
+
+    None if a column has types that cannot be read in one scan.
+    """
+    columns: dict[str, list[StructField]] = defaultdict(list)
     for field in chain.from_iterable(schemas):
-        if fields.setdefault(field.name.lower(), field).dataType != field.dataType:
-            return None
-    return StructType(list(fields.values()))
-
-
-def audit_files(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    """One row per layout of a table: its files and rows, and how it departs from the declared schema."""
-    findings, (files, in_folders) = [], list_table(spark, path)
-    for layout in find_layouts(spark, files):
-        stored = {field.name: field.dataType for field in layout.schema or ()}
-        departures = (
-            [name for name in declared.names if name not in [*stored, *in_folders.names]],
-            [field.name for field in declared if stored.get(field.name, field.dataType) != field.dataType],
-            [name for name in stored if name not in declared.names],
-        )
-        sizes = len(layout.files), layout.rows
-        findings.append((layout.files[0], *sizes, layout.schema is not None, *map(",".join, departures)))
-    return spark.createDataFrame(findings, _FINDINGS)
+        columns[field.name.lower()].append(field)
+    widest = {fields[0].name: _widest({field.dataType for field in fields}) for fields in columns.values()}
+    return None if None in widest.values() else StructType([StructField(*field) for field in widest.items()])
+
+
+def _widest(kinds: set[DataType]) -> DataType | None:
+    if len(kinds) == 1:
+        return kinds.pop()
+    named = {kind.simpleString(): kind for kind in kinds}
+    return next((named[max(named, key=row.index)] for row in _WIDENINGS if named.keys() <= set(row)), None)
 
 
 def _read_in_tasks(spark: SparkSession, files: Sequence[str]) -> list[_Group]:

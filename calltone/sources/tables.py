@@ -22,11 +22,12 @@ from pyspark.sql.types import (
 )
 
 from calltone.functions.csv_text import parse_field
+from calltone.sources import json_files
 from calltone.sources.checks import InputError, require_columns
 from calltone.sources.csv_files import DIALECT, RECORD_NO, land_csv
 from calltone.sources.editions import begin_edition
 from calltone.sources.filesystem import COMPLETE, Location
-from calltone.sources.listings import FILES_WITHOUT_JOB, as_pattern, list_table
+from calltone.sources.listings import FILES_WITHOUT_JOB, Layout, as_pattern, list_table
 from calltone.sources.parquet_footers import find_layouts, merged_schema
 from calltone.sources.scratch import scratch_folder
 
@@ -95,9 +96,9 @@ def read_table(
 ) -> DataFrame:
     """Read a table, giving the columns of ``schema`` their declared types and keeping the rest.
 
-    Raises ``InputError`` at once if the table is missing, or if any one of its Parquet or CSV files
-    lacks a declared column. Spark alone would fill such a column with nulls. Files may differ in
-    the order and types of their columns, and a column that only some have is null in the others.
+    Raises ``InputError`` at once if the table is missing, or if any one of its files lacks a
+    declared column. Spark alone would fill such a column with nulls. Files may differ in the order
+    and types of their columns, and a further column that only some have is null in the others.
 
     CSV files are parsed here and now, by ``land_csv``, so a broken record is an error at once too.
     An empty field is null; with ``keep_empty_text``, a quoted one is ''.
@@ -202,30 +203,44 @@ def _checked_scans(
 ) -> list[tuple[list[str], StructType]]:
     """Check a table against ``schema``, and return the paths to scan, each with its schema.
 
-    That is one scan of the whole table, unless its files disagree on the type of a column.
+    That is one scan of the whole table, unless no one type can take a column's values from all files.
     """
-    if kind == "json" or Location(spark, path).is_file():
-        # JSON has neither header nor footer, so this takes a pass over all its files.
+    if Location(spark, path).is_file():
         stored = spark.read.load(path, kind, mode="FAILFAST").schema
         require_columns(stored.names, schema.names, path)
         return [([path], _scan_schema(stored, schema))]
-    files, in_folders = list_table(spark, path)
-    if not files:
+    listed, in_folders = list_table(spark, path)
+    if not listed:
         raise InputError(f"The input {path} has no data file")
-    if len(files) > FILES_WITHOUT_JOB:
-        files = sorted(set(files).difference(taken())) or files[-1:]
-    scans = []
-    for layout in find_layouts(spark, files):
-        example = layout.files[0] + f" (like {len(layout.files) - 1} more)" * (len(layout.files) > 1)
-        if layout.schema is None:
-            raise InputError(f"{example} is not a readable Parquet file")
-        # Spark adds the columns of the folders to whatever schema it is given.
-        require_columns([*layout.schema.names, *in_folders.names], schema.names, example)
-        scans.append((list(map(as_pattern, layout.files)), _scan_schema(layout.schema, schema)))
+    # JSON has neither header nor footer, so even a few files are costly to check again.
+    known = taken() if kind == "json" or len(listed) > FILES_WITHOUT_JOB else ()
+    files = sorted(set(listed).difference(known))
+    # Spark adds the columns of the folders to whatever schema it is given.
+    required = StructType([column for column in schema if column.name not in in_folders.names])
+    if kind == "json":
+        paths = [path] if files == listed else list(map(as_pattern, files))
+        return [([path], _scan_schema(_json_schema(spark, paths, required), schema))]
+    layouts = find_layouts(spark, files or listed[-1:])
+    _require_sound(layouts, required, "Parquet")
+    scans = [(list(map(as_pattern, layout.files)), _scan_schema(layout.schema, schema)) for layout in layouts]
     merged = merged_schema(scanned for _, scanned in scans)
     return scans if merged is None else [([path], merged)]
 
 
+def _json_schema(spark: SparkSession, paths: list[str], required: StructType) -> StructType:
+    """Check each file, and infer the types from all records. Without a record, they are the required ones."""
+    layouts = json_files.find_layouts(spark, paths) if paths else []
+    _require_sound(layouts, required, "JSON Lines")
+    return spark.read.json(paths, mode="FAILFAST", recursiveFileLookup=True).schema if layouts else required
+
+
+def _require_sound(layouts: list[Layout], required: StructType, format_name: str) -> None:
+    for layout in layouts:
+        if layout.schema is None:
+            raise InputError(f"{layout} is not a readable {format_name} file")
+        require_columns(layout.schema.names, required.names, str(layout))
+
+
 def _scan_schema(stored: StructType, schema: StructType) -> StructType:
     # Nested columns are scanned as declared, which matches their inner fields by name and fills
     # absent ones with null. So are timestamps, which keeps the session's time zone out of them.

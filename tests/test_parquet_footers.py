@@ -1,17 +1,19 @@
 """Tables whose Parquet files disagree. The broken files are made up for these tests."""
 
 import os
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
+from pyspark.sql.types import ArrayType, DateType, DoubleType, FloatType, LongType, StringType, StructType
 
 from calltone import schemas
 from calltone.jobs.exports import export_metrics
 from calltone.jobs.landing import ingest_transcripts
 from calltone.sources import parquet_footers
+from calltone.sources.audit import audit_files
 from calltone.sources.listings import FILES_WITHOUT_JOB, fingerprint, list_table
-from calltone.sources.parquet_footers import audit_files, find_layouts
+from calltone.sources.parquet_footers import find_layouts
 from calltone.sources.tables import InputError, read_table
 from calltone.streaming.runner import Target
 from calltone.streaming.stages import extract_blocks, run_stage
@@ -56,11 +58,12 @@ def test_a_late_column_survives_the_landing(spark, tmp_path):
     assert_same_rows(values(landed, "transcript_id", "audio"), [(1, None), (2, "call.ogg")])
 
 
-def test_files_may_differ_in_types_and_keep_a_column_in_their_folders(spark, tmp_path):
+@pytest.mark.parametrize("kind, two", [(DoubleType(), 2.0), (StringType(), "2")])
+def test_files_may_differ_in_types_and_keep_a_column_in_their_folders(spark, tmp_path, kind, two):
     root, inside = tmp_path / "my blocks", without("year")
     deliver(root / "year=2023", inside, [block()])
-    retyped = schemas.struct(without("quarter", inside), quarter=DoubleType(), note=StringType())
-    deliver(root / "year=2024", retyped, [block(quarter=2.0, note="late")])
+    retyped = schemas.struct(without("quarter", inside), quarter=kind, note=StringType())
+    deliver(root / "year=2024", retyped, [block(quarter=two, note="late")])
     table = read_table(spark, str(root), schemas.SCORED_BLOCK)
     assert_same_rows(values(table, "year", "quarter", "note"), [(2023, 4, None), (2024, 2, "late")])
     assert dict(table.dtypes)["quarter"] == "int"
@@ -103,6 +106,18 @@ def test_a_stream_checks_its_new_files_and_only_these(spark, tmp_path):
         job()
 
 
+def test_a_stream_reads_files_of_narrower_and_wider_types_together(spark, tmp_path):
+    source, drifted = sound_files(tmp_path / "in", 1), schemas.SCORED_BLOCK
+    kinds = dict(year=DoubleType(), block_length=LongType(), sentiment_vader=FloatType(), date=DateType())
+    for name, kind in kinds.items():
+        drifted = without(name, drifted).add(name, kind)
+    deliver(Path(source), drifted, [block(year=2023.0, sentiment_vader=0.25, date=date(2024, 2, 1))])
+    run = run_stage(spark, source, schemas.SCORED_BLOCK, Target.under(str(tmp_path), "out"), lambda rows: rows)
+    expected = [(2024, 2, 0.5, block()["date"]), (2023, 2, 0.25, datetime(2024, 2, 1))]
+    assert_same_rows(values(run.data, *kinds), expected)
+    assert run.data.schema == schemas.SCORED_BLOCK
+
+
 def test_a_stream_takes_turns_with_fewer_fields_but_refuses_another_type(spark, tmp_path):
     bare = schemas.struct(schemas.CALL, structured_content=ArrayType(without("name", schemas.TURN)))
     for schema in (schemas.NESTED_CALL, bare):
@@ -113,7 +128,7 @@ def test_a_stream_takes_turns_with_fewer_fields_but_refuses_another_type(spark,
         return extract_blocks(spark, source, target, assets(spark).lemmatizer, nested=True)
 
     assert job().rows_added == 2
-    deliver(tmp_path / "in", schemas.struct(without("year", bare), year=DoubleType()), [])
+    deliver(tmp_path / "in", schemas.struct(without("year", bare), year=StringType()), [])
     with pytest.raises(InputError, match="disagree on the type"):
         job()
 
