@@ -48,13 +48,15 @@ class IndexSettings:
     ``recall`` is the share of pairs at exactly the threshold that are to be found; closer pairs
     are found more often. The codebooks are fitted to at most ``sample_values`` components and
     get as many words as leave about ``cell_rows`` vectors of one group in a cell. A task holds
-    about ``band_rows`` visitors and at most as many residents at a time.
+    one band of visitors and one of residents at a time. A band has about ``band_rows`` vectors, or
+    fewer if these would have more than ``band_values`` components.
     """
 
     recall: float = 0.995
     sample_values: int = 2**21
     cell_rows: int = 64
-    band_rows: int = 16_384
+    band_rows: int = 65_536
+    band_values: int = 2**22
 
 
 def group_similar_vectors(
@@ -80,7 +82,7 @@ def group_similar_vectors(
         with Workspace() as fitting:
             vectors = fitting.store(_distinct_vectors(embeddings, within))
             placed = work.store(_placed(vectors, threshold, settings))
-        verified = _verified(_meetings(placed, F.lit(True), settings.band_rows, work), threshold)
+        verified = _verified(_meetings(placed, F.lit(True), settings, work), threshold)
         links = work.store(verified.union(_around_hubs(placed)))
         degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
         components = connected_components(links.select("node", "root"))
@@ -134,14 +136,14 @@ def measure_recall(
                 links += visitors["count"].to_numpy()[guests] @ residents["copies"].to_numpy()[hosts]
             return pa.table({"links": [int(links)]})
 
-        bands = _meetings(placed, F.isnotnull("count"), settings.band_rows, work).groupBy(*_BAND)
+        bands = _meetings(placed, F.isnotnull("count"), settings, work).groupBy(*_BAND)
         met = bands.applyInArrow(count_links, "links long").agg(F.sum("links")).first()[0] or 0
         true_links = met - (placed.agg(F.sum("count")).first()[0] or 0)
     return grouped.where(is_query).agg(F.sum("n_links")).first()[0] / true_links if true_links else 1.0
 
 
 def _group(within: str | None) -> Column:
-    return F.struct(F.lit(0) if within is None else F.col(within), F.array_size("embedding"))
+    return F.struct(F.lit(0) if within is None else F.col(within), F.array_size("embedding").alias("width"))
 
 
 def _key(within: str | None) -> Column:
@@ -175,9 +177,9 @@ def _placed(vectors: DataFrame, threshold: float, settings: IndexSettings) -> Da
     """Add each vector's ``hub``, and the ``cells`` and ``tiles`` that it visits, its own first."""
     size = F.col("count").cast("double")
     total, usual_group, width = (
-        vectors.groupBy("group", F.array_size("embedding").alias("width"))
+        vectors.groupBy("group")
         .count()
-        .agg(F.sum(size), F.sum(size * size) / F.sum(size), F.max(F.struct(size, "width"))["width"])
+        .agg(F.sum(size), F.sum(size * size) / F.sum(size), F.max(F.struct(size, "group.width"))["width"])
         .first()
     )
     sample = _sample(vectors, total, width, settings.sample_values) if total else np.ones((1, 1))
@@ -200,7 +202,10 @@ def _placed(vectors: DataFrame, threshold: float, settings: IndexSettings) -> Da
             parts.append(struct_of(hub=hub, cells=lists_of(*grid.traverse(units))))
         return pa.concat_arrays(parts).take(np.argsort(np.concatenate(rows)))
 
-    span = max(1, settings.band_rows // (_VISITS_PER_RESIDENT * settings.cell_rows))
+    band_rows = min(settings.band_rows, settings.band_values / (width or 1))
+    # Nor does a tile house more than one core's share, so a dominant group is divided at any size.
+    share = (total or 0) / vectors.sparkSession.sparkContext.defaultParallelism
+    span = max(1, int(min(band_rows / _VISITS_PER_RESIDENT, share) / settings.cell_rows))
     located = with_fields(vectors, run_kernel(place, "hub long, cells array<long>", F.col("embedding")))
     tiles = F.array_distinct(F.transform("cells", lambda cell: F.floor(cell / span)))
     return located.withColumn("tiles", tiles)
@@ -232,13 +237,14 @@ def _hubs(sample: np.ndarray, threshold: float) -> np.ndarray:
     return unit_rows(np.reshape(centres, (-1, sample.shape[1])))
 
 
-def _meetings(placed: DataFrame, travels: Column, band_rows: int, work: Workspace) -> DataFrame:
+def _meetings(placed: DataFrame, travels: Column, settings: IndexSettings, work: Workspace) -> DataFrame:
     """Each vector once for every pair of bands in which it ``resides`` or ``visits``, or does both.
 
     Only a vector that ``travels`` visits. The residents of a tile are divided by hub, and no vector
     visits those of its own hub.
     """
     tile = ["group", "tile"]
+    band_rows = F.least(F.lit(settings.band_rows), F.ceil(settings.band_values / F.col("group.width")))
     present = placed.select("*", F.posexplode("tiles").alias("nearness", "tile")).drop("tiles")
     is_home = F.col("nearness") == 0
     from_own_hub = F.expr(f"if(hub = {_NO_HUB}, 0, visitors)")

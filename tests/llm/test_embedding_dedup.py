@@ -81,18 +81,31 @@ def test_bands_hubs_and_partitions_change_no_result(spark):
     assert np.array_equal(outcome(banded), (links, components))
 
 
-def test_the_work_for_a_group_of_near_copies_grows_with_its_size(spark):
-    def shuffled_vectors(copies):
-        chance = np.random.default_rng(4)
-        others = chance.standard_normal((30, 16))
-        vectors = np.vstack([others, around(others[:1], copies, 0.1, chance)])
-        distinct = embedding_dedup._distinct_vectors(embeddings(spark, vectors, [0] * len(vectors)), None)
-        placed = embedding_dedup._placed(distinct, 0.93, IndexSettings(band_rows=32))
-        with Workspace() as work:
-            return embedding_dedup._meetings(work.store(placed), F.lit(True), 32, work).count()
+def meetings(spark, vectors, settings):
+    """The rows that are shuffled for verification, if all vectors are of one group."""
+    distinct = embedding_dedup._distinct_vectors(embeddings(spark, vectors, [0] * len(vectors)), None)
+    with Workspace() as work:
+        placed = work.store(embedding_dedup._placed(distinct, 0.93, settings))
+        return embedding_dedup._meetings(placed, F.lit(True), settings, work).drop("embedding").toArrow()
+
+
+def test_wide_vectors_get_shorter_bands(spark):
+    vectors = np.random.default_rng(6).standard_normal((600, 256))
+    sent = meetings(spark, vectors, IndexSettings(band_values=50 * 256)).to_pandas()
+    assert sent.groupby(["tile", "bands"])[["resides", "visits"]].sum().max(axis=None) < 80
+
 
+def test_a_dominant_group_is_divided_even_if_it_fits_one_band(spark):
+    sent = meetings(spark, np.random.default_rng(7).standard_normal((4000, 16)), IndexSettings())
+    assert len(sent["tile"].unique()) >= spark.sparkContext.defaultParallelism
+
+
+def test_the_work_for_a_group_of_near_copies_grows_with_its_size(spark):
+    chance = np.random.default_rng(4)
+    others = chance.standard_normal((30, 16))
+    vectors = np.vstack([others, around(others[:1], 4000, 0.1, chance)])
     # Bands of all against all would hold 2 x 4000 x 4000 / 32 = 1,000,000 vectors.
-    assert shuffled_vectors(4000) < 100_000
+    assert len(meetings(spark, vectors, IndexSettings(band_rows=32))) < 100_000
 
 
 def test_odd_rows(spark):
