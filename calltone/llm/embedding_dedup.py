@@ -174,7 +174,7 @@ def _distinct_vectors(embeddings: DataFrame, within: str | None) -> DataFrame:
 
 
 def _placed(vectors: DataFrame, threshold: float, settings: IndexSettings) -> DataFrame:
-    """Add each vector's ``hub``, and the ``cells`` and ``tiles`` that it visits, its own first."""
+    """Add each vector's ``hub``, the ``cells`` that it visits, its own first, and the ``tiles`` of these."""
     size = F.col("count").cast("double")
     total, usual_group, width = (
         vectors.groupBy("group")
@@ -207,8 +207,7 @@ def _placed(vectors: DataFrame, threshold: float, settings: IndexSettings) -> Da
     share = (total or 0) / vectors.sparkSession.sparkContext.defaultParallelism
     span = max(1, int(min(band_rows / _VISITS_PER_RESIDENT, share) / settings.cell_rows))
     located = with_fields(vectors, run_kernel(place, "hub long, cells array<long>", F.col("embedding")))
-    tiles = F.array_distinct(F.transform("cells", lambda cell: F.floor(cell / span)))
-    return located.withColumn("tiles", tiles)
+    return located.withColumn("tiles", F.transform("cells", lambda cell: F.floor(cell / span)))
 
 
 def _sample(vectors: DataFrame, total: float, width: int, max_values: int) -> np.ndarray:
@@ -241,12 +240,17 @@ def _meetings(placed: DataFrame, travels: Column, settings: IndexSettings, work:
     """Each vector once for every pair of bands in which it ``resides`` or ``visits``, or does both.
 
     Only a vector that ``travels`` visits. The residents of a tile are divided by hub, and no vector
-    visits those of its own hub.
+    visits those of its own hub. Away from home it takes along only its own cell and those of the tile.
     """
     tile = ["group", "tile"]
     band_rows = F.least(F.lit(settings.band_rows), F.ceil(settings.band_values / F.col("group.width")))
-    present = placed.select("*", F.posexplode("tiles").alias("nearness", "tile")).drop("tiles")
     is_home = F.col("nearness") == 0
+    needed = F.filter("cells", lambda _, place: (place == 0) | (F.get("tiles", place) == F.col("tile")))
+    present = (
+        placed.select("*", F.posexplode(F.array_distinct("tiles")).alias("nearness", "tile"))
+        .withColumn("cells", F.when(is_home, F.col("cells")).otherwise(needed))
+        .drop("tiles")
+    )
     from_own_hub = F.expr(f"if(hub = {_NO_HUB}, 0, visitors)")
     strangers = F.sum("visitors").over(Window.partitionBy(*tile)) - from_own_hub
     hosts = work.store(
@@ -286,12 +290,13 @@ def _verified(meetings: DataFrame, threshold: float) -> DataFrame:
         copies, (owner, cell, own_cell) = members["copies"].to_numpy(), _visits(members)
         key = pc.struct_field(members["node"], ["key", "low"]).to_numpy()
         stride = cell.max() + 1
-        visited = owner * stride + cell
+        visited = np.sort(owner * stride + cell)
         links, roots = np.zeros(len(members), np.int64), np.arange(len(members))
         for guests, hosts in _close_pairs(visitors, residents, threshold):
             guests = guests + len(residents)
             # If each visits the other's cell, the pair meets twice. The smaller key's visit counts.
-            is_mutual = np.isin(hosts * stride + own_cell[guests], visited)
+            return_visit = hosts * stride + own_cell[guests]
+            is_mutual = visited.take(np.searchsorted(visited, return_visit), mode="clip") == return_visit
             counts = ~is_mutual | (key[guests] < key[hosts])
             guests, hosts = guests[counts], hosts[counts]
             np.add.at(links, guests, copies[hosts])
@@ -323,14 +328,22 @@ def _close_pairs(
         return
     calling, staying = _unit_vectors(visitors["embedding"]), _unit_vectors(residents["embedding"])
     (owner, visited, _), (_, _, homes) = _visits(visitors), _visits(residents)
-    for cell in np.unique(homes):
-        callers, hosts = owner[visited == cell], np.flatnonzero(homes == cell)
+    cells = np.intersect1d(homes, visited)
+    for visits, hosts in zip(_places_of(cells, visited), _places_of(cells, homes)):
+        callers = owner[visits]
         for guests in np.array_split(callers, len(callers) * len(hosts) // _BLOCK_COSINES + 1):
             guest, host = np.nonzero(calling[guests] @ staying[hosts].T >= threshold)
             if len(guest):
                 yield guests[guest], hosts[host]
 
 
+def _places_of(wanted: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
+    """For each wanted value, the places at which it stands."""
+    order = np.argsort(values, kind="stable")
+    starts, ends = (np.searchsorted(values, wanted, side, order) for side in ("left", "right"))
+    return [order[start:end] for start, end in zip(starts, ends)]
+
+
 def _visits(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row and the cell of every visit, and the cell in which each row resides."""
     sizes, cells = pc.list_value_length(rows["cells"]).to_numpy(), pc.list_flatten(rows["cells"]).to_numpy()

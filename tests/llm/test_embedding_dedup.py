@@ -100,6 +100,14 @@ def test_a_dominant_group_is_divided_even_if_it_fits_one_band(spark):
     assert len(sent["tile"].unique()) >= spark.sparkContext.defaultParallelism
 
 
+def test_a_visitor_carries_only_the_cells_that_its_tile_needs(spark):
+    settings = IndexSettings(cell_rows=8, band_rows=128)
+    sent = meetings(spark, np.random.default_rng(8).standard_normal((1000, 32)), settings).to_pylist()
+    # These settings give four cells to a tile.
+    away = [row for row in sent if row["cells"][0] // 4 != row["tile"]]
+    assert away and all({cell // 4 for cell in row["cells"][1:]} == {row["tile"]} for row in away)
+
+
 def test_the_work_for_a_group_of_near_copies_grows_with_its_size(spark):
     chance = np.random.default_rng(4)
     others = chance.standard_normal((30, 16))
