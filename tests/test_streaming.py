@@ -50,6 +50,9 @@ def stop_after_write(monkeypatch):
         def then_stop(write):
             def write_then_stop(*arguments):
                 write(*arguments)
+                if arguments[0]._root.uri.endswith("/_places"):
+                    # Noting the places of calls is only the first step of a write.
+                    return
                 done.append(write)
                 if len(done) == writes:
                     raise InterruptedError("stopped for the test")
