@@ -140,6 +140,11 @@ def gap_confidence_intervals(spark: SparkSession, archive: str) -> DataFrame:
     return uncertainty.gap_intervals(cells(spark, archive), ["symbol"])
 
 
+def momentum_confidence_intervals(spark: SparkSession, archive: str) -> DataFrame:
+    """Each fiscal quarter's change in market tone with 95% intervals, and whether it is beyond chance."""
+    return uncertainty.momentum_intervals(tallies(spark, archive))
+
+
 def approx_score_quantiles(spark: SparkSession, archive: str) -> DataFrame:
     """The estimated median and spread of the lexicon score per fiscal quarter and role."""
     return estimates.score_quantiles(facts(spark, archive), [*QUARTER, ROLE])

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from calltone.functions.scores import settled
 from calltone.operators.balance import task_count
 from calltone.operators.roles import ROLE
+from calltone.reports.trends import quarter_change
 from calltone.schemas import CALL_FIELDS, QUARTER
 from calltone.vocabulary import ANALYST, MANAGEMENT
 
@@ -112,9 +113,32 @@ def gap_intervals(tallies: DataFrame, by: Sequence[str], bootstrap: Bootstrap =
         )
         .where(F.isnotnull("finbert"))
     )
+    return _with_verdict(bootstrap.bounded(gaps, by, "gap"))
+
+
+def momentum_intervals(
+    tallies: DataFrame, by: Sequence[str] = (), bootstrap: Bootstrap = Bootstrap()
+) -> DataFrame:
+    """Per group and fiscal quarter: each scorer's change from the quarter before, with its bounds.
+
+    A quarter whose predecessor is missing has no row. ``calls`` counts those of the thinner of the
+    two quarters, and ``blocks`` the quarter's own. ``is_clear`` is as in ``gap_intervals``.
+    """
+    series = [*by, "resample"]
+    earlier_calls = F.col("calls") - quarter_change("calls", series)
+    changes = {scorer: quarter_change(scorer, series) for scorer in _MEANS}
+    swings = (
+        bootstrap.means(tallies, [*by, *QUARTER])
+        .withColumns({**changes, "calls": F.least("calls", earlier_calls)})
+        .where(F.isnotnull("finbert"))
+    )
+    return _with_verdict(bootstrap.bounded(swings, [*by, *QUARTER], "qoq"))
+
+
+def _with_verdict(differences: DataFrame) -> DataFrame:
     lowest, highest = F.least("vader_low", "finbert_low"), F.greatest("vader_high", "finbert_high")
     is_clear = (settled(lowest) > 0) | (settled(highest) < 0)
-    return bootstrap.bounded(gaps, by, "gap").withColumn("is_clear", is_clear.eqNullSafe(True))
+    return differences.withColumn("is_clear", is_clear.eqNullSafe(True))
 
 
 def _poisson(draw: Column) -> Column:

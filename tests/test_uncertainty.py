@@ -8,7 +8,13 @@ from calltone.operators.metrics import role_section_metrics
 from calltone.plans import dashboard, inputs
 from calltone.reports.gaps import context_role_gap
 from calltone.reports.tallies import roll_up, tally_metrics
-from calltone.reports.uncertainty import company_and_quarter_intervals, gap_intervals, tone_intervals
+from calltone.reports.trends import momentum
+from calltone.reports.uncertainty import (
+    company_and_quarter_intervals,
+    gap_intervals,
+    momentum_intervals,
+    tone_intervals,
+)
 from calltone.schemas import CALL_FIELDS
 from tests.builders import BROKER, CEO, block, labelled, tallies, values
 from tests.compare import assert_same_rows, assert_same_table
@@ -82,3 +88,39 @@ def test_the_gaps_inside_the_bounds_are_the_pooled_ones(spark, archive):
     columns = ["symbol", "vader_gap", "finbert_gap"]
     pooled = context_role_gap(inputs.tallies(spark, archive), ["symbol"]).select(columns).dropna()
     assert_same_table(dashboard.gap_confidence_intervals(spark, archive).select(columns), pooled)
+
+
+def test_a_swing_is_clear_only_if_the_calls_of_both_quarters_agree(spark):
+    quarters = {(2023, 4): "++++", (2024, 1): "----", (2024, 2): "+-", (2024, 3): "+", (2025, 1): "--"}
+    blocks = [
+        labelled(sign, symbol=f"S{n}", year=year, quarter=quarter, sentiment_vader=float(f"{sign}0.5"))[0]
+        for (year, quarter), signs in quarters.items()
+        for n, sign in enumerate(signs)
+    ]
+    expected = [
+        (2024, 1, 4, 4, -1.0, -1.0, -1.0, -2.0, -2.0, -2.0, True),
+        (2024, 2, 2, 2, 0.5, 0.0, 1.0, 1.0, 0.0, 2.0, False),
+        (2024, 3, 1, 1, 0.5, None, None, 1.0, None, None, False),
+    ]
+    assert_same_rows(momentum_intervals(tallies(spark, blocks)).collect(), expected)
+
+
+def test_swings_are_the_reported_ones_and_their_bounds_those_of_far_more_resamples(spark, archive):
+    blocks, result = inputs.tallies(spark, archive), dashboard.momentum_confidence_intervals(spark, archive)
+    columns = ["year", "quarter", "blocks", "vader_qoq", "finbert_qoq"]
+    assert_same_table(result.select(columns), momentum(blocks, by=[]).select(columns).dropna())
+    calls, chance = roll_up(blocks, CALL_FIELDS).toPandas(), np.random.default_rng(2)
+
+    def resampled(period):
+        own = calls[calls.year * 4 + calls.quarter == period]
+        counts = chance.poisson(1, (60_000, len(own)))
+        counts = counts[counts.any(axis=1)][:40_000]
+        return counts @ own.vader_sum / (counts @ own.blocks)
+
+    bounded = result.where("calls > 1").collect()
+    assert bounded
+    for row in bounded:
+        period = row.year * 4 + row.quarter
+        limits = np.quantile(resampled(period) - resampled(period - 1), [0.005, 0.06, 0.94, 0.995])
+        assert limits[0] - 1e-9 <= row.vader_low <= limits[1] + 1e-9
+        assert limits[2] - 1e-9 <= row.vader_high <= limits[3] + 1e-9
