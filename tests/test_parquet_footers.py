@@ -112,7 +112,8 @@ def test_a_stream_reads_files_of_narrower_and_wider_types_together(spark, tmp_pa
     for name, kind in kinds.items():
         drifted = without(name, drifted).add(name, kind)
     deliver(Path(source), drifted, [block(year=2023.0, sentiment_vader=0.25, date=date(2024, 2, 1))])
-    run = run_stage(spark, source, schemas.SCORED_BLOCK, Target.under(str(tmp_path), "out"), lambda rows: rows)
+    target = Target.under(str(tmp_path), "out")
+    run = run_stage(spark, source, schemas.SCORED_BLOCK, target, lambda rows: rows)
     expected = [(2024, 2, 0.5, block()["date"]), (2023, 2, 0.25, datetime(2024, 2, 1))]
     assert_same_rows(values(run.data, *kinds), expected)
     assert run.data.schema == schemas.SCORED_BLOCK

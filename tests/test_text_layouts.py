@@ -34,7 +34,10 @@ def audited(spark, source):
 
 @pytest.mark.parametrize(
     "body, problem",
-    [(record("sentiment_vader"), "lacks .*: sentiment_vader"), (f"{record()}\n{record()[:-9]}", "is not a read")],
+    [
+        (record("sentiment_vader"), "lacks .*: sentiment_vader"),
+        (f"{record()}\n{record()[:-9]}", "is not a readable"),
+    ],
 )
 def test_a_faulty_json_file_is_named_before_any_write(spark, tmp_path, body, problem):
     source = write(tmp_path / "my blocks.jsonl", {"a": record(), "b [1]": body, "c": record()})
@@ -69,7 +72,7 @@ def test_a_json_stream_checks_its_new_files_and_only_these(spark, tmp_path):
 
 
 def test_the_audit_lists_every_layout_of_json_files(spark, tmp_path):
-    files = {"0": '{"a": 1}\n\n{"b": ""}', "1": '{"b": 1, "a": 2}', "2": '{"a": 1, "c": 2}', "3": "7", "4": ""}
+    files = {"0": '{"a": 1}\n\n{"b": ""}', "1": '{"b":1,"a":2}', "2": '{"a": 1, "c": 2}', "3": "7", "4": ""}
     assert audited(spark, write(tmp_path / "in.jsonl", files)) == [
         ("0", 2, 3, True, "", "", ""),
         ("2", 1, 1, True, "b", "", "c"),
