@@ -14,7 +14,7 @@ from calltone.functions.keys import is_complete_call
 from calltone.operators.balance import join_in_cells, restrict_to
 from calltone.operators.merge import BLOCK_ID, with_block_id
 from calltone.operators.ranking import running_totals
-from calltone.reports.tallies import roll_up, tally_blocks
+from calltone.reports.tallies import SUMS, summed, tally_blocks, with_means
 from calltone.schemas import CALL_FIELDS, COMPANY_QUARTER
 from calltone.sources.filesystem import Location
 from calltone.sources.scratch import materialize
@@ -37,6 +37,8 @@ _CALL_STATE = schemas.struct(
 )
 # Ids are unique, so one task counts at most two to this power of a call's blocks.
 _ID_SLICE_BITS = 14
+_LAST_CALL = "last_call_date"
+_TREND_MEASURES = ("blocks", "vader_mean", "finbert_mean", "finbert_avg_conf", _LAST_CALL)
 
 
 def merge_arriving_scores(
@@ -85,19 +87,26 @@ def trend_table(spark: SparkSession, output: str, range_calls: int = RANGE_CALLS
 
 
 def track_sentiment_trend(spark: SparkSession, source: str, target: Target) -> StreamRun:
-    """Keep the tone of each company and fiscal quarter current, as running sums."""
+    """Keep the tone of each company and fiscal quarter current in ``<output>/trend``.
+
+    The sums behind it lie in ``<output>/sums``, and a delivery is added to those of its own quarters.
+    The stream itself has no state, all of which Spark would load again at every restart.
+    """
     job = StreamJob(spark, target)
     tallies = tally_blocks(job.read(source, schemas.SCORED_BLOCK))
-    quarters = roll_up(tallies, COMPANY_QUARTER, F.max("date").alias("last_call_date"))
-    measures = ["blocks", "vader_mean", "finbert_mean", "finbert_avg_conf", "last_call_date"]
-    figures = quarters.select(*COMPANY_QUARTER, *measures)
-    table = trend_table(spark, target.output, target.range_calls)
+    arrivals = tallies.select(*COMPANY_QUARTER, *SUMS, F.col("date").alias(_LAST_CALL))
+    sums = CallTable(spark, f"{target.output}/sums", target.range_calls, COMPANY_QUARTER)
+    if trend_table(spark, target.output).has(0) and not sums.has(0):
+        raise InputError(f"{target.output} lacks the sums behind its trend; name a new output to rebuild it")
+    trend = sums.companion(f"{target.output}/trend")
 
     def store(batch: DataFrame, commit: int) -> None:
-        changed = materialize(batch)
-        table.replace(changed, changed, commit)
+        new = materialize(_quarter_sums(batch))
+        sums.update(new, new.schema, lambda earlier: _quarter_sums(earlier.union(new)), commit)
+        touched = restrict_to(sums.scan_written(commit, new.schema), new.select(*COMPANY_QUARTER))
+        trend.replace(new, with_means(touched).select(*COMPANY_QUARTER, *_TREND_MEASURES), commit)
 
-    return job.run(figures, table, store, output_mode="update")
+    return job.run(arrivals, trend, store)
 
 
 def alert_on_negative_calls(
@@ -141,6 +150,10 @@ def alert_on_negative_calls(
     return job.run(arrivals, alerts, store)
 
 
+def _quarter_sums(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy(*COMPANY_QUARTER).agg(*summed(), F.max(_LAST_CALL).alias(_LAST_CALL))
+
+
 def _require_rising_ids(earlier: DataFrame, blocks: DataFrame) -> None:
     firsts = blocks.groupBy(*CALL_FIELDS).agg(F.min("row_id").alias("new_id"))
     if late := firsts.join(earlier, list(CALL_FIELDS)).where("new_id <= row_id").first():

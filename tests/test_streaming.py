@@ -3,6 +3,7 @@
 import os
 import random
 from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -19,7 +20,7 @@ from calltone.sources.tables import InputError, read_table, write_table
 from calltone.streaming import live, stages, upserts
 from calltone.streaming.call_tables import CallTable
 from calltone.streaming.commits import AppendTable
-from calltone.streaming.runner import Action, Target, UntrackedOutputError
+from calltone.streaming.runner import Action, StreamJob, Target, UntrackedOutputError
 from tests.builders import (
     assets,
     block,
@@ -284,6 +285,35 @@ def test_the_trend_counts_late_blocks_once(spark, tmp_path, target, stop_after_w
     assert_same_rows(values(plain, "year", "blocks", "finbert_mean"), trend)
 
 
+@pytest.mark.parametrize("writes", [1, 2])
+def test_the_trend_restarts_from_the_sums_of_the_touched_quarters_alone(
+    spark, tmp_path, target, stop_after_write, writes
+):
+    def job():
+        return live.track_sentiment_trend(spark, source, target)
+
+    first, last = datetime(2025, 1, 2), datetime(2025, 1, 30)
+    source = deliver(tmp_path / "in", schemas.SCORED_BLOCK, labelled("++", date=last) + [block(quarter=1)])
+    job()
+    # Sums made unreadable for the test: another quarter must not be read again.
+    (calm_sums,) = Path(target.output).glob("sums/fiscal_period=2024Q1/*/*.parquet")
+    calm_sums.write_bytes(b"unreadable")
+    late = labelled("-0", date=first, sentiment_vader=None) + labelled("-", symbol="NEW", date=first)
+    deliver(tmp_path / "in", schemas.SCORED_BLOCK, late)
+    stop_after_write(job, writes)
+    trend = job().data
+    figures = values(trend.where("quarter = 4"), "symbol", "blocks", "vader_mean", "last_call_date")
+    assert_same_rows(figures, [("ACME", 4, 0.25, last), ("NEW", 1, 0.5, first)])
+    assert trend.count() == 3 and not list(Path(target.progress).glob("*/state"))
+
+
+def test_a_trend_without_its_sums_is_refused(spark, tmp_path, target):
+    figures = scored(spark, [block()]).select(*schemas.COMPANY_QUARTER)
+    live.trend_table(spark, target.output).replace(figures, figures, 0)
+    with pytest.raises(InputError, match="lacks the sums"):
+        live.track_sentiment_trend(spark, deliver(tmp_path / "in", schemas.SCORED_BLOCK, [block()]), target)
+
+
 @pytest.mark.parametrize(
     ("job", "table"), [(live.track_sentiment_trend, ""), (live.alert_on_negative_calls, "calls")]
 )
@@ -297,7 +327,8 @@ def test_state_has_the_partitions_asked_for_and_the_session_keeps_its_own(spark,
     usual = spark.conf.get("spark.sql.shuffle.partitions")
     target = Target.under(str(tmp_path), "out", partitions=2)
     source = deliver(tmp_path / "in", schemas.SCORED_BLOCK, [block()])
-    live.track_sentiment_trend(spark, source, target)
+    job, table = StreamJob(spark, target), AppendTable(spark, target.output)
+    job.run(job.read(source, schemas.SCORED_BLOCK).groupBy("symbol").count(), table, table.append, "update")
     assert len(list(Path(target.progress).glob("*/state/0/[0-9]*"))) == 2
     assert spark.conf.get("spark.sql.shuffle.partitions") == usual
 
