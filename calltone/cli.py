@@ -22,6 +22,7 @@ from calltone.reports.selections import Selection
 from calltone.session import build_session
 from calltone.sources.archive import TABLES
 from calltone.sources.audit import audit_files
+from calltone.sources.null_counts import count_nulls, hollow_columns
 from calltone.sources.tables import InputError, read_table, require_apart, write_table
 from calltone.streaming import live, stages, upserts
 from calltone.streaming.call_tables import RANGE_CALLS
@@ -54,6 +55,7 @@ _OPTIONS = {
     "--sections": dict(nargs="+", choices=SECTIONS),
     "--roles": dict(nargs="+", choices=ROLES),
     "--by": dict(required=True, nargs="+", choices=ROLE_SECTION_KEYS, help="the columns to group by"),
+    "--per": dict(nargs="+", default=[], choices=ROLE_SECTION_KEYS, help="one row for each of these"),
     "--split": dict(default="train", help="the split of the data set to land"),
     "--nested": dict(action="store_true", help="the turns are nested, not serialised"),
     "--min-words": dict(type=int, default=MIN_BLOCK_WORDS, help="shortest block to keep"),
@@ -80,6 +82,7 @@ _COMMITS = ["--files-per-commit", "--bytes-per-commit", "--max-commits"]
 _TARGET = ["--output", "--progress", "--partitions", *_COMMITS]
 _LEMMAS = [("--word-forms", "--spacy")]
 _MODEL = [("--weights", "--onnx"), "--labels", "--max-length"]
+_SLICERS = ["--symbols", "--years", "--quarters", "--sections", "--roles"]
 _SCORED = ["--lexicon-scored", "--classifier-scored"]
 
 _COMMANDS: dict[Handler, Sequence[str | tuple[str, ...]]] = {}
@@ -224,6 +227,13 @@ def learn_lemmas(spark: SparkSession, args: Namespace) -> None:
     repairs.extend_word_forms(spark, args.source, args.word_forms, args.folder, args.nested)
 
 
+@command("--source", "--schema", "--save")
+def audit_nulls(spark: SparkSession, args: Namespace) -> None:
+    """Name the Parquet files in which a column is all null, or far more often than in the others."""
+    counts = count_nulls(spark, args.source, TABLES[args.schema].names)
+    _emit(hollow_columns(counts), args.save, args.source)
+
+
 @command("--source", "--folder", "--range-calls")
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish the report's two tables by fiscal period, or bring them up to date."""
@@ -231,12 +241,18 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     log.info("The tables are in %s", tables.refresh())
 
 
-@command("--source", "--folder", "--symbols", "--years", "--quarters", "--sections", "--roles", "--save")
+@command("--source", "--folder", *_SLICERS, "--save")
 def compare(spark: SparkSession, args: Namespace) -> None:
     """Compare companies under one filter, from published tables that first catch up if they must."""
-    selection = Selection(**{f.name: getattr(args, f.name) for f in fields(Selection)})
     tables = PublishedTables(spark, args.source, args.folder)
-    _emit(tables.compare_companies(selection), args.save, args.source, args.folder)
+    _emit(tables.compare_companies(_selection(args)), args.save, args.source, args.folder)
+
+
+@command("--source", "--folder", *_SLICERS, "--per", "--save")
+def quartiles(spark: SparkSession, args: Namespace) -> None:
+    """Give the exact quartiles of the lexicon score under one filter, from the published histograms."""
+    passing = PublishedTables(spark, args.source, args.folder).histograms(_selection(args))
+    _emit(histograms.quantiles(passing, args.per), args.save, args.source, args.folder)
 
 
 @command(*_SCORED, *_TARGET, "--range-calls")
@@ -344,6 +360,10 @@ def _target(args: Namespace) -> Target:
     return Target(**{f.name: getattr(args, f.name) for f in fields(Target) if f.name in args})
 
 
+def _selection(args: Namespace) -> Selection:
+    return Selection(**{f.name: getattr(args, f.name) for f in fields(Selection)})
+
+
 def _lemmatizer(spark: SparkSession, args: Namespace) -> Lemmatizer:
     if args.spacy:
         return pretrained.spacy_lemmatizer(args.spacy)
@@ -367,7 +387,8 @@ def _assets(spark: SparkSession, args: Namespace) -> end_to_end.Assets:
 
 def _emit(result: DataFrame, path: str | None, *sources: str) -> None:
     if path is None:
-        result.show(truncate=40)
+        # A file's name stands at the end of its path, which must therefore not be cut.
+        result.show(truncate=0 if {"file", "first_file"} & set(result.columns) else 40)
     else:
         require_apart(result.sparkSession, path, *sources)
         write_table(result, path)

@@ -63,6 +63,11 @@ class PublishedTables:
         roles = self._scan(tables, "role_section_metrics", schemas.ROLE_SECTION_METRICS, selection)
         return calls.join(roles.where(selection.passes()), list(schemas.CALL_FIELDS), "left_semi")
 
+    def histograms(self, selection: Selection = Selection()) -> DataFrame:
+        """The score histograms of the blocks that pass. Only the chosen periods are opened."""
+        rows = self._scan(self.refresh(), "histograms", schemas.SCORE_HISTOGRAMS, selection)
+        return rows.where(selection.passes())
+
     def compare_companies(self, selection: Selection = Selection()) -> DataFrame:
         """Each company's headline figures and badge under one filter."""
         return compare_companies(tally_metrics(self.roles(selection)))

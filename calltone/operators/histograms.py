@@ -5,14 +5,14 @@ and sums of the blocks that have it. Scores have four decimals, so a group has a
 however many blocks it has. Histograms add up over deliveries, and from any grain to a coarser one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from calltone.operators.metrics import ROLE_SECTION_KEYS, mean_of_sections
-from calltone.operators.ranking import histogram_medians
+from calltone.operators.ranking import histogram_medians, histogram_quantiles
 from calltone.operators.roles import ROLE, SECTION
 from calltone.schemas import (
     CALL_FIELDS,
@@ -23,6 +23,8 @@ from calltone.schemas import (
 )
 from calltone.vocabulary import ANALYST, LABELS, MANAGEMENT, NEGATIVE, NEUTRAL, POSITIVE, SECTIONS
 
+QUARTILES = {"vader_q1": 0.25, "vader_median": 0.5, "vader_q3": 0.75}
+
 _BIN = (*ROLE_SECTION_KEYS, "sentiment_vader")
 # Each mean of the metric tables, and what a row adds to its numerator.
 _AMOUNTS = {
@@ -78,12 +80,22 @@ def medians(histograms: DataFrame, by: Sequence[str], sliced: bool = False) -> D
 
     Unrounded scores can fill any number of rows; ``sliced`` then spreads a group over many tasks.
     """
-    merged = histograms.groupBy(*by, "sentiment_vader").agg(F.sum("blocks").alias("blocks"))
+    merged = _blocks_per_score(histograms, by)
     if sliced:
         return histogram_medians(merged, by, "sentiment_vader", "blocks").toDF(*by, "blocks", "vader_median")
     return merged.groupBy(*by).agg(F.sum("blocks").alias("blocks"), _median().alias("vader_median"))
 
 
+def quantiles(histograms: DataFrame, by: Sequence[str], shares: Mapping[str, float] = QUARTILES) -> DataFrame:
+    """The ``blocks`` and exact quantiles of the lexicon score of any groups, each spread over many tasks."""
+    figures = histogram_quantiles(_blocks_per_score(histograms, by), by, "sentiment_vader", "blocks", shares)
+    return figures.fillna(0, ["blocks"])
+
+
+def _blocks_per_score(histograms: DataFrame, by: Sequence[str]) -> DataFrame:
+    return histograms.groupBy(*by, "sentiment_vader").agg(F.sum("blocks").alias("blocks"))
+
+
 def _median() -> Column:
     return F.percentile("sentiment_vader", 0.5, F.col("blocks"))
 

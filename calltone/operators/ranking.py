@@ -4,7 +4,7 @@ A plain window sends a whole group to one task. These operators cut each group i
 slices, run the window inside the slices, and add what the earlier slices sum to.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,14 +88,34 @@ def sliced_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFram
 
 def histogram_medians(histogram: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
     """Each group's total ``count`` and exact ``median``, from one row per group and distinct value."""
-    # Range boundaries come from a sample. The checkpoint fixes them for retries and both readers.
-    ranges = histogram.repartitionByRange(*keys, value).withColumn("_range", F.spark_partition_id())
-    ranked = running_totals(materialize(ranges), keys, value, F.col("_range"), [count])
+    ranked = _counted_up(histogram, keys, value, count)
     through, total = F.col(f"running_{count}"), F.col(f"total_{count}")
     middle = ranked.where((2 * through >= total) & (2 * (through - F.col(count)) <= total))
     return middle.groupBy(*keys).agg(F.max(total).alias(count), F.avg(value).alias("median"))
 
 
+def histogram_quantiles(
+    histogram: DataFrame, keys: Sequence[str], value: str, count: str, shares: Mapping[str, float]
+) -> DataFrame:
+    """Like ``histogram_medians``, with one exact quantile under each name of ``shares``.
+
+    A quantile that falls between two members is interpolated linearly.
+    """
+    if not all(0 <= share <= 1 for share in shares.values()):
+        raise ValueError("The share of a quantile must lie in [0, 1]")
+    through, total = F.col(f"running_{count}"), F.col(f"total_{count}")
+
+    def member_at(place: Column) -> Column:
+        return F.min(F.when(through > place, F.col(value)))
+
+    def quantile(share: float) -> Column:
+        low, high = (member_at(rounded(share * (total - 1))) for rounded in (F.floor, F.ceil))
+        return low + (share * (F.max(total) - 1)) % 1 * (high - low)
+
+    figures = [quantile(share).alias(name) for name, share in shares.items()]
+    return _counted_up(histogram, keys, value, count).groupBy(*keys).agg(F.max(total).alias(count), *figures)
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:
@@ -105,3 +125,9 @@ def top_per_group(
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("position", position).where(F.col("position") <= count)
+
+
+def _counted_up(histogram: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
+    # Range boundaries come from a sample. The checkpoint fixes them for retries and both readers.
+    ranges = histogram.repartitionByRange(*keys, value).withColumn("_range", F.spark_partition_id())
+    return running_totals(materialize(ranges), keys, value, F.col("_range"), [count])

@@ -8,6 +8,7 @@ from calltone.jobs.serving import PublishedTables
 from calltone.models.linear import LinearModel
 from calltone.operators.balance import spread
 from calltone.operators.cleaning import TableLemmatizer
+from calltone.operators.histograms import score_histograms
 from calltone.operators.lexicon import Lexicon
 from calltone.operators.metrics import block_facts
 from calltone.operators.turns import extract_turns
@@ -51,16 +52,22 @@ def cells(spark: SparkSession, archive: str, selections: DataFrame | None = None
     That is the one in ``<archive>/published``, or else the export. Of the former, only the periods
     that one of the ``selections`` picks are opened.
     """
-    name, published = "role_section_metrics", f"{archive}/published"
-    if Location(spark, published).exists():
+    name = "role_section_metrics"
+    if tables := _published(spark, archive):
         picked = Selection() if selections is None else Selection.covering(selections)
-        tables = PublishedTables(spark, blocks_path(spark, archive), published)
         return tally_metrics(tables.roles(Selection(years=picked.years, quarters=picked.quarters)))
     if Location(spark, export_path(archive, name)).exists():
         return exported_tallies(spark, archive, name)
     return tallies(spark, archive)
 
 
+def histograms(spark: SparkSession, archive: str, selections: DataFrame) -> DataFrame:
+    """Score histograms for these selections: the published ones that they pick, or else from the blocks."""
+    if tables := _published(spark, archive):
+        return tables.histograms(Selection.covering(selections))
+    return score_histograms(facts(spark, archive))
+
+
 def lemmatizer(spark: SparkSession, archive: str) -> TableLemmatizer:
     """The archive's stop words and lemmas."""
     return TableLemmatizer(load(spark, archive, "word_forms"))
@@ -79,3 +86,10 @@ def classifier(spark: SparkSession, archive: str) -> LinearModel:
 def assets(spark: SparkSession, archive: str) -> Assets:
     """All three language resources."""
     return Assets(lemmatizer(spark, archive), lexicon(spark, archive), classifier(spark, archive))
+
+
+def _published(spark: SparkSession, archive: str) -> PublishedTables | None:
+    folder = f"{archive}/published"
+    if not Location(spark, folder).exists():
+        return None
+    return PublishedTables(spark, blocks_path(spark, archive), folder)

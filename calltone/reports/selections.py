@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from calltone.functions.scores import confidence_badge
 from calltone.operators import balance
 from calltone.operators.balance import join_summary
+from calltone.operators.histograms import quantiles
 from calltone.operators.metrics import ROLE_SECTION_KEYS
 from calltone.operators.ranking import standings, with_standing
 from calltone.operators.roles import ROLE, SECTION
@@ -130,6 +131,12 @@ def kpi_summary(tallies: DataFrame, selections: DataFrame) -> DataFrame:
     return _for_every(selections, figures.select(SELECTION, *HEADLINE), ["calls", "blocks"])
 
 
+def score_quartiles(histograms: DataFrame, selections: DataFrame) -> DataFrame:
+    """The exact quartiles of each selection's lexicon scores; no blocks and nulls if nothing passes."""
+    figures = quantiles(apply_selections(histograms, selections), [SELECTION])
+    return _for_every(selections, figures, ["blocks"])
+
+
 def compare_companies(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each company's headline figures, and a badge for how far they can be trusted."""
     badge = confidence_badge(F.col("blocks"), F.col("finbert_avg_conf")).alias("badge")

@@ -17,7 +17,7 @@ from itertools import chain
 import pyarrow as pa
 import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -59,6 +59,12 @@ def find_layouts(spark: SparkSession, files: Sequence[str]) -> list[Layout]:
     return sorted(layouts, key=lambda layout: layout.files[0])
 
 
+def dealt_to_tasks(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """One row per ``file``, in as many partitions as reading their footers takes."""
+    tasks = max(spark.sparkContext.defaultParallelism, len(files) // _FOOTERS_PER_TASK)
+    return spark.createDataFrame(pa.table({"file": pa.array(files, pa.string())})).repartition(tasks, "file")
+
+
 def merged_schema(schemas: Iterable[StructType]) -> StructType | None:
     """All columns of the schemas in the order in which they appear, each with its widest type.
 
@@ -85,12 +91,7 @@ def _read_in_tasks(spark: SparkSession, files: Sequence[str]) -> list[_Group]:
             described = {"file": batch["file"], "columns": pa.array(columns, pa.string()), "rows": rows}
             yield pa.record_batch(described)
 
-    tasks = max(spark.sparkContext.defaultParallelism, len(files) // _FOOTERS_PER_TASK)
-    footers = (
-        spark.createDataFrame(pa.table({"file": files}))
-        .repartition(tasks, "file")
-        .mapInArrow(read, "file string, columns string, rows long")
-    )
+    footers = dealt_to_tasks(spark, files).mapInArrow(read, "file string, columns string, rows long")
     return footers.groupBy("columns").agg(F.collect_list("file"), F.sum("rows")).collect()
 
 

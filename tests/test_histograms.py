@@ -3,6 +3,7 @@
 import random
 import statistics
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,3 +42,16 @@ def test_medians_merge_across_calls(spark, sliced):
     summary = histograms.score_histograms(metrics.block_facts(scored(spark, blocks)))
     expected = [(symbol, len(own), statistics.median(own)) for symbol, own in scores.items()]
     assert_same_rows(histograms.medians(summary, ["symbol"], sliced).collect(), expected)
+
+
+def test_quantiles_equal_those_of_the_sorted_scores_across_slices(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    chance, shares = random.Random(7), {"least": 0.0, "tenth": 0.1, "third": 1 / 3, "half": 0.5, "most": 1.0}
+    scores = {f"S{size}": [round(chance.uniform(-1, 1), 1) for _ in range(size)] for size in range(1, 14)}
+    scores["HOT"] = [chance.uniform(-1, 1) for _ in range(500)] + [0.0] * 200
+    blocks = [block(symbol=symbol, sentiment_vader=score) for symbol, own in scores.items() for score in own]
+    summary = histograms.score_histograms(metrics.block_facts(scored(spark, blocks)))
+    levels = list(shares.values())
+    expected = [(symbol, len(own), *np.quantile(own, levels).tolist()) for symbol, own in scores.items()]
+    assert_same_rows(histograms.quantiles(summary, ["symbol"], shares).collect(), expected)
+    assert histograms.quantiles(summary.limit(0), []).collect() == [(0, None, None, None)]

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from calltone import schemas
+from calltone import cli, schemas
 from calltone.jobs.exports import export_metrics, export_path, is_stale, report_from_exports
 from calltone.jobs.serving import PublishedTables
 from calltone.operators.metrics import block_facts, call_metrics_v2, role_section_metrics
@@ -68,6 +68,16 @@ def test_one_filter_is_answered_without_any_block(published, selection, expected
     assert_same_rows(values(answer, "symbol", "calls", "blocks", "finbert_mean", "badge"), expected)
 
 
+def test_quartiles_under_a_filter_come_from_the_histograms_of_its_year(spark, published, folder, tmp_path):
+    opened = published.histograms(Selection(years=[2023])).inputFiles()
+    assert {Path(file).parts[-3] for file in opened} == {"fiscal_period=2023Q4"}
+    tables = ["--source", str(folder / "scored_blocks"), "--folder", str(folder / "published")]
+    request = ["--years", "2023", "--per", "speaker_role_v2", "--save", str(tmp_path / "answer")]
+    assert cli.main(["quartiles", *tables, *request]) == 0
+    expected = [("management", 3, 0.5, 0.5, 0.5), ("analyst", 1, 0.5, 0.5, 0.5)]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "answer")).collect(), expected)
+
+
 def test_a_year_opens_only_its_own_files(spark, published):
     saved = frame(spark, schemas.REPORT_SELECTIONS, [{"selection_id": 1, "pick_years": [2023]}])
     with_analysts = published.calls(Selection(years=[2023], roles=["analyst"]))
