@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from calltone.jobs.exports import export_slicer_totals
 from calltone.operators.roles import ROLE, SECTION
-from calltone.plans.inputs import cells, facts, tallies
+from calltone.plans.inputs import cells, facts, histograms, tallies
 from calltone.reports import (
     baselines,
     charts,
@@ -12,6 +12,7 @@ from calltone.reports import (
     extremes,
     gaps,
     overview,
+    precision,
     selections,
     trends,
     uncertainty,
@@ -33,6 +34,12 @@ def kpi_summary(spark: SparkSession, archive: str) -> DataFrame:
     return selections.kpi_summary(cells(spark, archive, saved), saved)
 
 
+def selection_score_quartiles(spark: SparkSession, archive: str) -> DataFrame:
+    """The exact median and quartiles of the lexicon score for each saved filter."""
+    saved = _saved_filters(spark, archive)
+    return selections.score_quartiles(histograms(spark, archive, saved), saved)
+
+
 def overview_charts(spark: SparkSession, archive: str) -> DataFrame:
     """The trend, role and section charts for each saved filter and sentiment bucket."""
     return charts.overview_charts(cells(spark, archive), _saved_filters(spark, archive))
@@ -130,6 +137,16 @@ def confidence_badge(spark: SparkSession, archive: str) -> DataFrame:
     return overview.badges(cells(spark, archive), ["symbol"])
 
 
+def measured_confidence_badge(spark: SparkSession, archive: str) -> DataFrame:
+    """Each company's badge by how far its tone could be off, and the calls that the best one takes."""
+    return precision.measured_badges(tallies(spark, archive), ["symbol"])
+
+
+def badge_thresholds(spark: SparkSession, archive: str) -> DataFrame:
+    """For each badge, the blocks with which nine in ten companies would be precise enough for it."""
+    return precision.badge_thresholds(tallies(spark, archive), ["symbol"])
+
+
 def tone_confidence_intervals(spark: SparkSession, archive: str) -> DataFrame:
     """Each company's and each fiscal quarter's tone, with 95% intervals from resampling whole calls."""
     return uncertainty.company_and_quarter_intervals(cells(spark, archive))
