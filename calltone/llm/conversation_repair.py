@@ -36,13 +36,15 @@ _STATES = "array<struct<first:long,last:long,closes:boolean>>"
 _REPAIR = "struct<cost:long,audit:string,turns:array<struct<row:int,role:string>>>"
 
 
-def repair_segments(turns: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
+def repair_segments(
+    turns: DataFrame, segment_rows: int = SEGMENT_ROWS, costs: edits.EditCosts = edits.COSTS
+) -> DataFrame:
     """Repair rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
     A row's first fault counts: it is blank without a word, a duplicate if its role and text came
     earlier in the conversation, and truncated unless it ends in '.', '!' or '?'. Blank and duplicate
     rows are deleted. Then rows are kept, given another role, deleted or inserted at the least
-    total of ``turn_edits.COSTS``, until an optional system turn is followed by pairs of a user and
+    total of their ``costs``, until an optional system turn is followed by pairs of a user and
     an assistant turn, or nothing is left. Roles count by their initial. Of equally cheap repairs,
     that whose audit comes first in the alphabet is chosen, wherever the segments are cut.
 
@@ -53,22 +55,27 @@ def repair_segments(turns: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataF
     empty, rows with a null id are one conversation, and a repeated row is a duplicate. Texts of any
     length are taken whole, and an empty table gives an empty one.
     """
-    return reduce(DataFrame.union, _short_and_long(turns, segment_rows))
+    return reduce(DataFrame.union, _short_and_long(turns, segment_rows, costs))
 
 
-def repair_conversations(turns: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
+def repair_conversations(
+    turns: DataFrame, segment_rows: int = SEGMENT_ROWS, costs: edits.EditCosts = edits.COSTS
+) -> DataFrame:
     """The turns that ``repair_segments`` leaves, in the form in which they came.
 
     ``turn`` rises along a conversation: from 0 without gaps, unless that has several segments.
     ``source_turn`` is the one that a row had, and ``edit`` is K if it is kept, R if it has a new
     role and I if it is inserted, with an empty text.
     """
-    repaired = repair_segments(turns, segment_rows).select("conv_id", "segment", F.posexplode("repaired"))
+    segments = repair_segments(turns, segment_rows, costs)
+    repaired = segments.select("conv_id", "segment", F.posexplode("repaired"))
     turn = F.col("segment") * (2 * segment_rows + 2) + F.col("pos")
     return repaired.select("conv_id", turn.alias("turn"), "col.*")
 
 
-def audit_repairs(turns: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
+def audit_repairs(
+    turns: DataFrame, segment_rows: int = SEGMENT_ROWS, costs: edits.EditCosts = edits.COSTS
+) -> DataFrame:
     """Per conversation, what was wrong with it and how ``repair_segments`` has mended it.
 
     ``gaps`` counts the missing turn numbers, ``blank``, ``duplicate`` and ``truncated`` the rows
@@ -78,7 +85,7 @@ def audit_repairs(turns: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFra
     """
     lines = F.transform("repaired", lambda turn: F.concat_ws(":", turn.role, turn.text))
     spoken = F.array_join(lines, "\n").alias("spoken")
-    short, *long = _short_and_long(turns, segment_rows)
+    short, *long = _short_and_long(turns, segment_rows, costs)
     conversations = short.select("conv_id", "cost", *_LETTERS, F.sha2(spoken, 256).alias("repaired_sha256"))
     if long:
         parts = long[0].select("conv_id", "segment", "cost", *_LETTERS, spoken)
@@ -102,7 +109,7 @@ def audit_repairs(turns: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFra
     )
 
 
-def _short_and_long(turns: DataFrame, segment_rows: int) -> list[DataFrame]:
+def _short_and_long(turns: DataFrame, segment_rows: int, costs: edits.EditCosts) -> list[DataFrame]:
     """The repaired conversations that are one segment, and the segments of the others if there are any."""
     rows = turns.select(
         F.struct("conv_id").alias("conversation"),
@@ -112,10 +119,11 @@ def _short_and_long(turns: DataFrame, segment_rows: int) -> list[DataFrame]:
     lengths = rows.groupBy("conversation").count()
     long_ones = stored(lengths.where(F.col("count") > segment_rows).drop("count"))
     if long_ones.isEmpty():
-        return [_repaired(_whole_segments(rows))]
+        return [_repaired(_whole_segments(rows), costs)]
     long_ones = as_lookup(long_ones)
     short, long = (rows.join(long_ones, "conversation", how) for how in ("left_anti", "left_semi"))
-    return [_repaired(_whole_segments(short)), _repaired(_cut_segments(long, segment_rows))]
+    parts = _whole_segments(short), _cut_segments(long, segment_rows, costs)
+    return [_repaired(segments, costs) for segments in parts]
 
 
 def _whole_segments(rows: DataFrame) -> DataFrame:
@@ -128,7 +136,7 @@ def _from_start_to_end(runs: DataFrame) -> DataFrame:
     return runs.withColumns({"first": F.lit(edits.START), "last": F.lit(edits.START), "closes": F.lit(True)})
 
 
-def _cut_segments(rows: DataFrame, segment_rows: int) -> DataFrame:
+def _cut_segments(rows: DataFrame, segment_rows: int, costs: edits.EditCosts) -> DataFrame:
     """Long conversations in segments, each with the states in which the best repair enters and leaves."""
     order = ["conversation", "turn", "role"]
     # The bounds of the ranges are sampled values, so only the beginning of a text goes into them.
@@ -144,7 +152,7 @@ def _cut_segments(rows: DataFrame, segment_rows: int) -> DataFrame:
             }
         )
         segments = stored(_packed(marked))
-        step = _per_row(_summary, _STEP, F.col("initials"), F.col("faults")).alias("step")
+        step = _per_row(partial(_summary, costs), _STEP, F.col("initials"), F.col("faults")).alias("step")
         seams = stored(_seams(work.store(segments.select(*_SEGMENT, step)), max(segment_rows, 16), work))
     return segments.join(seams, _SEGMENT)
 
@@ -202,7 +210,7 @@ def _packed(rows: DataFrame) -> DataFrame:
     )
 
 
-def _repaired(segments: DataFrame) -> DataFrame:
+def _repaired(segments: DataFrame, costs: edits.EditCosts) -> DataFrame:
     def rebuilt(change: Column) -> Column:
         source = F.get("turns", change.row)
         edit = F.when(change.row.isNull(), edits.INSERT).when(change.role.isNull(), edits.KEEP)
@@ -213,7 +221,8 @@ def _repaired(segments: DataFrame) -> DataFrame:
             edit.otherwise(edits.REROLE).alias("edit"),
         )
 
-    repair = _per_row(_repair, _REPAIR, *map(F.col, ("initials", "faults", "closes", "first", "last")))
+    givens = map(F.col, ("initials", "faults", "closes", "first", "last"))
+    repair = _per_row(partial(_repair, costs), _REPAIR, *givens)
     return segments.withColumn("repair", repair).select(
         "conversation.conv_id",
         "segment",
@@ -225,8 +234,8 @@ def _repaired(segments: DataFrame) -> DataFrame:
     )
 
 
-def _summary(initials: str, faults: str) -> edits.Step:
-    return edits.as_one_step(edits.steps_of(initials, faults, closes=False))
+def _summary(costs: edits.EditCosts, initials: str, faults: str) -> edits.Step:
+    return edits.as_one_step(edits.steps_of(initials, faults, closes=False, costs=costs))
 
 
 def _states_inside(steps: list[edits.Step], closes: bool, first: int, last: int) -> list[tuple]:
@@ -250,8 +259,8 @@ def _folded(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa
         yield pa.record_batch([[value] for value in values], schema)
 
 
-def _repair(initials: str, faults: str, closes: bool, first: int, last: int) -> tuple:
-    return edits.best_edits(edits.steps_of(initials, faults, closes), first, last)
+def _repair(costs: edits.EditCosts, initials: str, faults: str, closes: bool, first: int, last: int) -> tuple:
+    return edits.best_edits(edits.steps_of(initials, faults, closes, costs), first, last)
 
 
 def _per_row(function: Callable, result_type: str, *columns: Column) -> Column:

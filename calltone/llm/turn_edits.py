@@ -15,9 +15,6 @@ from itertools import product
 
 START, AFTER_SYSTEM, AFTER_USER, AFTER_ASSISTANT = STATES = range(4)
 DELETE, INSERT, KEEP, REROLE = "DIKR"
-COSTS = {KEEP: 0, REROLE: 1, DELETE: 2, INSERT: 5}
-# What it costs on top to leave a truncated row in.
-TRUNCATION_COST = 5
 
 # A row is given by the initial of its role and a letter for its fault.
 INITIALS = "sua"
@@ -33,9 +30,48 @@ _DUE = (AFTER_USER, AFTER_USER, AFTER_ASSISTANT, AFTER_USER)
 _ROLES = {AFTER_USER: "user", AFTER_ASSISTANT: "assistant"}
 
 
-def steps_of(initials: str, faults: str, closes: bool) -> list[Step]:
+class EditCosts:
+    """What each edit costs, and what it costs on top to leave a ``truncated`` row in. Keeping is free.
+
+    Costs are whole numbers, so that ties are exact. A free insert would leave no least audit.
+    """
+
+    def __init__(self, rerole: int = 1, delete: int = 2, insert: int = 5, truncated: int = 5):
+        if not all(isinstance(cost, int) and cost >= 0 for cost in (rerole, delete, insert - 1, truncated)):
+            raise ValueError("Costs must be whole numbers from 0, and that of an insert from 1")
+        self._of_edit = {KEEP: 0, REROLE: rerole, DELETE: delete, INSERT: insert}
+        self._truncated = truncated
+        self.row_steps = {
+            row: [self._row_moves(state, *row) for state in STATES]
+            for row in product(INITIALS + OTHER_INITIAL, SOUND + BLANK + DUPLICATE + TRUNCATED)
+        }
+        self.closing_step = [[(START, missing * insert, INSERT * missing)] for missing in (0, 2, 1, 0)]
+
+    def _row_moves(self, state: int, initial: str, fault: str) -> list[Move]:
+        best: dict[int, tuple[int, str]] = {}
+        # A third insert would lead to the same state as the first.
+        for inserts in ("", INSERT, INSERT * 2):
+            targets = {DELETE: state}
+            if fault not in (BLANK, DUPLICATE):
+                targets[REROLE] = _DUE[state]
+                if initial == _ROLES[_DUE[state]][0]:
+                    targets[KEEP] = _DUE[state]
+                elif (state, initial) == (START, "s"):
+                    targets[KEEP] = AFTER_SYSTEM
+            for edit, target in targets.items():
+                surcharge = self._truncated * (fault == TRUNCATED and edit != DELETE)
+                move = (sum(map(self._of_edit.get, inserts + edit)) + surcharge, inserts + edit)
+                best[target] = min(move, best.get(target, move))
+            state = _DUE[state]
+        return [(target, *move) for target, move in best.items()]
+
+
+COSTS = EditCosts()
+
+
+def steps_of(initials: str, faults: str, closes: bool, costs: EditCosts = COSTS) -> list[Step]:
     """The steps of some rows. If they close their conversation, a last one leads back to the start."""
-    return [_ROW_STEPS[row] for row in zip(initials, faults)] + [_CLOSING_STEP] * closes
+    return [costs.row_steps[row] for row in zip(initials, faults)] + [costs.closing_step] * closes
 
 
 def as_one_step(steps: Sequence[Step]) -> Step:
@@ -100,29 +136,3 @@ def _backward(steps: Sequence[Step], last: int) -> list[float]:
     for step in reversed(steps):
         costs = [min(cost + costs[target] for target, cost, _ in moves) for moves in step]
     return costs
-
-
-def _row_moves(state: int, initial: str, fault: str) -> list[Move]:
-    best: dict[int, tuple[int, str]] = {}
-    # A third insert would lead to the same state as the first.
-    for inserts in ("", INSERT, INSERT * 2):
-        targets = {DELETE: state}
-        if fault not in (BLANK, DUPLICATE):
-            targets[REROLE] = _DUE[state]
-            if initial == _ROLES[_DUE[state]][0]:
-                targets[KEEP] = _DUE[state]
-            elif (state, initial) == (START, "s"):
-                targets[KEEP] = AFTER_SYSTEM
-        for edit, target in targets.items():
-            surcharge = TRUNCATION_COST * (fault == TRUNCATED and edit != DELETE)
-            move = (sum(map(COSTS.get, inserts + edit)) + surcharge, inserts + edit)
-            best[target] = min(move, best.get(target, move))
-        state = _DUE[state]
-    return [(target, *move) for target, move in best.items()]
-
-
-_ROW_STEPS = {
-    row: [_row_moves(state, *row) for state in STATES]
-    for row in product(INITIALS + OTHER_INITIAL, SOUND + BLANK + DUPLICATE + TRUNCATED)
-}
-_CLOSING_STEP = [[(START, missing * COSTS[INSERT], INSERT * missing)] for missing in (0, 2, 1, 0)]

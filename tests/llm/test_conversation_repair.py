@@ -26,7 +26,7 @@ def faults_of(turns):
         yield "b" if not ending else "d" if (role, text) in turns[:place] else "." if ending in ".!?" else "t"
 
 
-def search(turns, faults):
+def search(turns, faults, costs=COSTS, truncated=5):
     """Try sequences of edits, the cheapest and then the least first, until one is a repair."""
     agenda, seen = [(0, "", 0, ())], set()
     while True:
@@ -41,11 +41,11 @@ def search(turns, faults):
         if done < len(turns):
             options.append(("D", 0, []))
             if faults[done] not in "bd":
-                surcharge = 5 * (faults[done] == "t")
+                surcharge = truncated * (faults[done] == "t")
                 options.append(("K", surcharge, [turns[done]]))
                 options += [("R", surcharge, [(role, turns[done][1])]) for role in ROLES]
         for edit, surcharge, added in options:
-            step = (cost + COSTS[edit] + surcharge, audit + edit, done + (edit != "I"), (*result, *added))
+            step = (cost + costs[edit] + surcharge, audit + edit, done + (edit != "I"), (*result, *added))
             heapq.heappush(agenda, step)
 
 
@@ -84,6 +84,28 @@ def test_every_short_conversation_gets_the_cheapest_and_least_repair():
         assert turn_edits.best_edits(steps)[:2] == search(turns, faults)[:2]
 
 
+def test_any_costs_give_the_repair_that_the_search_finds():
+    chance = random.Random(2)
+    for _ in range(500):
+        rerole, delete, insert, truncated = (chance.randrange(least, 5) for least in (0, 0, 1, 0))
+        roles = chance.choices(("system", *ROLES, "?"), k=chance.randrange(8))
+        faults = "".join(chance.choices("...bt", k=len(roles)))
+        costs = turn_edits.EditCosts(rerole, delete, insert, truncated)
+        steps = turn_edits.steps_of("".join(role[0] for role in roles), faults, True, costs)
+        by_letter = {"K": 0, "R": rerole, "D": delete, "I": insert}
+        expected = search([(role, "") for role in roles], faults, by_letter, truncated)
+        assert turn_edits.best_edits(steps)[:2] == expected[:2]
+    with pytest.raises(ValueError, match="insert from 1"):
+        turn_edits.EditCosts(insert=0)
+
+
+def test_a_dear_rerole_leaves_every_text_with_its_speaker(spark):
+    roles = {1: ["user"] * 2, 2: ["user"] * 3 + ["assistant"] * 3}
+    rows = [(conv_id, n, role, f"Line {n}.") for conv_id, own in roles.items() for n, role in enumerate(own)]
+    audits = audit_repairs(conversations(spark, rows), 2, turn_edits.EditCosts(rerole=100))
+    assert sorted(audits.select("conv_id", "cost", "audit").collect()) == [(1, 4, "DD"), (2, 8, "DDKDDK")]
+
+
 @pytest.mark.parametrize("segment_rows", [256, 5, 1])
 def test_audits_equal_the_search_wherever_segments_are_cut(spark, segment_rows):
     rows = untidy_rows()
