@@ -11,6 +11,7 @@ Texts are scanned once and never shuffled; their features are kept packed for co
 import math
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,13 @@ _BUCKET = np.dtype("<u2")
 _UNIT = 1000
 
 
+class Divergence(NamedTuple):
+    """How far the target's features are from those of the whole ``corpus`` and of the ``drawn`` part."""
+
+    corpus: float
+    drawn: float
+
+
 def resample_by_importance(
     documents: DataFrame,
     target: DataFrame,
@@ -74,6 +82,26 @@ def resample_by_importance(
     return with_findings(documents, findings, lambda found: found.dropFields("doc_id", "text_hash"))
 
 
+def measure_divergence(
+    resampled: DataFrame, target: DataFrame, max_words: int = MAX_WORDS, buckets: int = BUCKETS
+) -> Divergence:
+    """What a result of ``resample_by_importance`` has gained, before any model is trained on it.
+
+    Both figures are Kullback-Leibler divergences in nats, over the counts of all rows' whole texts,
+    and each bucket counts once more than it occurs. A good draw lies well below the corpus. Null
+    texts add nothing, and a side without features stands for buckets that are equally likely.
+    """
+    if not (max_words >= 1 and 1 <= buckets <= MAX_BUCKETS):
+        raise ValueError(f"Expected at least one word and 1 to {MAX_BUCKETS} buckets")
+    features, is_drawn = _features(max_words, buckets).alias("features"), F.isnotnull("rank")
+    wanted, drawn, others = (
+        np.array(_bucket_counts(texts.select(features).select("features.*"), buckets), float)
+        for texts in (target, resampled.where(is_drawn), resampled.where(~is_drawn))
+    )
+    goal, *sides = ((counts + 1) / (counts.sum() + buckets) for counts in (wanted, drawn + others, drawn))
+    return Divergence(*(float(goal @ np.log(goal / shares)) for shares in sides))
+
+
 def _features(max_words: int, buckets: int) -> Column:
     def extract(texts: pa.Array) -> pa.Array:
         checksums, sizes, words = hashed_ngrams(texts, max_words)

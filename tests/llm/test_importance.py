@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from calltone.llm import queries
-from calltone.llm.importance import resample_by_importance
+from calltone.llm.importance import measure_divergence, resample_by_importance
 from calltone.llm.word_payloads import hashed_ngrams
 from tests.llm.samples import assert_query_matches_sql, documents, prose
 
@@ -83,6 +83,22 @@ def test_documents_like_the_target_are_drawn_more_often(spark):
     assert len(drawn) == 100 and sum(row.doc_id < 100 for row in drawn) >= 70
 
 
+def test_the_divergence_equals_the_one_by_hand_and_falls_with_the_draw(spark):
+    def shares(texts):
+        counts = Counter(value % 997 for text in texts for value in checksums(text, 2))
+        return [(counts[bucket] + 1) / (counts.total() + 997) for bucket in range(997)]
+
+    rows = [(0, None), *((n, prose(n, 50, 10 if n < 50 else 5000)) for n in range(1, 500))]
+    targets = [(seed, prose(seed, 500, 10)) for seed in range(20)]
+    resampled = resample_by_importance(documents(spark, rows), documents(spark, targets), buckets=997)
+    goal, result = shares(text for _, text in targets), resampled.collect()
+    sides = shares(row.text for row in result), shares(row.text for row in result if row.rank)
+    found = measure_divergence(resampled, documents(spark, targets), buckets=997)
+    assert found == pytest.approx([sum(p * math.log(p / q) for p, q in zip(goal, side)) for side in sides])
+    assert found.drawn < found.corpus / 2
+    assert measure_divergence(resampled.limit(0), resampled.limit(0)) == (0, 0)
+
+
 def test_null_ids_clashing_columns_and_empty_tables(spark):
     rows = [(None, prose(seed, 30), "x", "y") for seed in range(4)]
     table = documents(spark, rows, ", features string, rank string")
