@@ -7,8 +7,9 @@
    the cells that it visits. A crowded tile is cut into bands on both sides, so nothing is capped.
 
 Vectors within half the threshold's angle of one point all link with each other. The sample shows
-such points, the *hubs*, inside large groups of near copies. The links around a hub are counted and
-never verified, so the work for such a group grows with its size, not with its square.
+such points, the *hubs*, inside large groups of near copies. A group that is too small a share of the
+table for that still crowds a cell, whose own sample then shows it. The links around a hub are counted
+and never verified, so the work for such a group grows with its size, not with its square.
 """
 
 import math
@@ -34,10 +35,13 @@ _NO_HUB = -1
 # A hub needs this many near copies among the first ``_HUB_SAMPLE`` sampled vectors.
 _MIN_HUB_MEMBERS = 8
 _HUB_SAMPLE = 4096
+# About so many vectors of a crowded cell are searched for hubs.
+_CROWD_SAMPLE = 128
 _MIN_WORDS, _MAX_WORDS = 4, 2048
 # A tile is so small that its usual visitors fit one band; its residents are then sent only once.
 _VISITS_PER_RESIDENT = 4
 _BLOCK_COSINES = 2**22
+_CENTRE = pa.list_(pa.float64())
 _BAND = ("group", "tile", "host_hub", "bands")
 
 
@@ -49,7 +53,8 @@ class IndexSettings:
     are found more often. The codebooks are fitted to at most ``sample_values`` components and
     get as many words as leave about ``cell_rows`` vectors of one group in a cell. A task holds
     one band of visitors and one of residents at a time. A band has about ``band_rows`` vectors, or
-    fewer if these would have more than ``band_values`` components.
+    fewer if these would have more than ``band_values`` components. A cell in which ``crowd_rows``
+    vectors have no hub is searched for one.
     """
 
     recall: float = 0.995
@@ -57,6 +62,7 @@ class IndexSettings:
     cell_rows: int = 64
     band_rows: int = 65_536
     band_values: int = 2**22
+    crowd_rows: int = 4_096
 
 
 def group_similar_vectors(
@@ -82,6 +88,7 @@ def group_similar_vectors(
         with Workspace() as fitting:
             vectors = fitting.store(_distinct_vectors(embeddings, within))
             placed = work.store(_placed(vectors, threshold, settings))
+        placed = _with_hubs_of_crowds(placed, threshold, settings, work)
         verified = _verified(_meetings(placed, F.lit(True), settings, work), threshold)
         links = work.store(verified.union(_around_hubs(placed)))
         degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
@@ -132,8 +139,9 @@ def measure_recall(
         def count_links(band: pa.Table) -> pa.Table:
             residents, visitors = _sides(band)
             links = 0
-            for guests, hosts in _close_pairs(visitors, residents, threshold):
-                links += visitors["count"].to_numpy()[guests] @ residents["copies"].to_numpy()[hosts]
+            askers, copies = visitors["count"].to_numpy(), residents["copies"].to_numpy()
+            for guests, hosts, is_close in _close_blocks(visitors, residents, threshold):
+                links += askers[guests] @ is_close @ copies[hosts]
             return pa.table({"links": [int(links)]})
 
         bands = _meetings(placed, F.isnotnull("count"), settings, work).groupBy(*_BAND)
@@ -187,7 +195,6 @@ def _placed(vectors: DataFrame, threshold: float, settings: IndexSettings) -> Da
     index = MultiIndex.fit(sample, min(max(words, _MIN_WORDS), _MAX_WORDS), threshold, settings.recall)
     # Neither is larger than the sample.
     shared = vectors.sparkSession.sparkContext.broadcast((vars(index), _hubs(sample, threshold)))
-    near_hub = math.cos(math.acos(threshold) / 2) + 1e-9
 
     def place(batch: pa.Array) -> pa.Array:
         grid, hubs = MultiIndex(**shared.value[0]), shared.value[1]
@@ -195,10 +202,7 @@ def _placed(vectors: DataFrame, threshold: float, settings: IndexSettings) -> Da
         rows = [np.flatnonzero(widths == own) for own in np.unique(widths)] or [np.arange(0)]
         parts = []
         for units in (_unit_vectors(batch.take(same_width)) for same_width in rows):
-            hub = np.full(len(units), _NO_HUB)
-            if len(hubs) and hubs.shape[1] == units.shape[1]:
-                is_near = units @ hubs.T >= near_hub
-                hub = np.where(is_near.any(axis=1), is_near.argmax(axis=1), _NO_HUB)
+            hub = _first_hub(units, hubs, threshold)
             parts.append(struct_of(hub=hub, cells=lists_of(*grid.traverse(units))))
         return pa.concat_arrays(parts).take(np.argsort(np.concatenate(rows)))
 
@@ -213,7 +217,7 @@ def _placed(vectors: DataFrame, threshold: float, settings: IndexSettings) -> Da
 def _sample(vectors: DataFrame, total: float, width: int, max_values: int) -> np.ndarray:
     """The vectors of the usual width that have the lowest hashes, in the order of these."""
     rows = max(1, max_values // width)
-    draw = F.col("node.key.low") / 2.0**64 + 0.5
+    draw = _draw()
     same_width = vectors.where(F.array_size("embedding") == width)
     for share in (2 * (rows + 64) / total, 1.0):
         sample = same_width.where(draw <= share).orderBy("node.key").limit(rows).select("embedding").toArrow()
@@ -236,6 +240,61 @@ def _hubs(sample: np.ndarray, threshold: float) -> np.ndarray:
     return unit_rows(np.reshape(centres, (-1, sample.shape[1])))
 
 
+def _first_hub(units: np.ndarray, hubs: np.ndarray, threshold: float) -> np.ndarray:
+    """For each vector, the number of the first hub within half the threshold's angle, if there is one."""
+    if not (len(hubs) and hubs.shape[1] == units.shape[1]):
+        return np.full(len(units), _NO_HUB)
+    near_hub, numbers = math.cos(math.acos(threshold) / 2) + 1e-9, []
+    for block in np.array_split(units, len(units) * len(hubs) // _BLOCK_COSINES + 1):
+        is_near = block @ hubs.T >= near_hub
+        numbers.append(np.where(is_near.any(axis=1), is_near.argmax(axis=1), _NO_HUB))
+    return np.concatenate(numbers)
+
+
+def _with_hubs_of_crowds(
+    placed: DataFrame, threshold: float, settings: IndexSettings, work: Workspace
+) -> DataFrame:
+    """Give the vectors that are still without a hub those that show in crowded cells."""
+    loose = placed.where(F.col("hub") == _NO_HUB).withColumn("cell", F.col("cells")[0])
+    crowds = loose.groupBy("group", "cell").count().where(F.col("count") >= settings.crowd_rows)
+    (width,) = crowds.agg(F.max(F.struct("count", "group.width"))["width"]).first()
+    if width is None:
+        return placed
+    members = join_summary(loose.where(F.col("group.width") == width), crowds, ["group", "cell"])
+    hubs = _hubs_of_crowds(members, threshold, min(_HUB_SAMPLE, settings.sample_values // width))
+    if not len(hubs):
+        return placed
+    shared = placed.sparkSession.sparkContext.broadcast(hubs)
+
+    def find(batch: pa.Array) -> pa.Array:
+        fits, numbers = pc.list_value_length(batch).to_numpy() == width, np.full(len(batch), _NO_HUB)
+        numbers[fits] = _first_hub(_unit_vectors(batch.filter(fits)), shared.value, threshold)
+        # The sample's own hubs have the numbers below its size.
+        return pa.array(np.where(numbers == _NO_HUB, _NO_HUB, numbers + _HUB_SAMPLE))
+
+    found = placed.withColumn("found", run_kernel(find, "long", F.col("embedding")))
+    return work.store(found.withColumn("hub", F.expr(f"if(hub = {_NO_HUB}, found, hub)")).drop("found"))
+
+
+def _hubs_of_crowds(members: DataFrame, threshold: float, max_hubs: int) -> np.ndarray:
+    """The hubs of the largest crowds. Any others merely have their links verified."""
+
+    def centres(drawn: pa.Table) -> pa.Table:
+        hubs = _hubs(_unit_vectors(drawn.sort_by("draw")["embedding"]), threshold)
+        return pa.table({"count": drawn["count"][: len(hubs)], "centre": pa.array(list(hubs), _CENTRE)})
+
+    drawn = members.withColumn("draw", _draw()).where(F.col("draw") * F.col("count") <= _CROWD_SAMPLE)
+    found = drawn.groupBy("group", "cell").applyInArrow(centres, "count long, centre array<double>")
+    hubs = _unit_vectors(found.orderBy(F.desc("count"), "centre").limit(max_hubs).toArrow()["centre"])
+    # A group that lies across several cells has shown in each of them.
+    return hubs[_first_hub(hubs, hubs, threshold) == np.arange(len(hubs))]
+
+
+def _draw() -> Column:
+    """A number between 0 and 1 that only the vector decides."""
+    return F.col("node.key.low") / 2.0**64 + 0.5
+
+
 def _meetings(placed: DataFrame, travels: Column, settings: IndexSettings, work: Workspace) -> DataFrame:
     """Each vector once for every pair of bands in which it ``resides`` or ``visits``, or does both.
 
@@ -292,16 +351,16 @@ def _verified(meetings: DataFrame, threshold: float) -> DataFrame:
         stride = cell.max() + 1
         visited = np.sort(owner * stride + cell)
         links, roots = np.zeros(len(members), np.int64), np.arange(len(members))
-        for guests, hosts in _close_pairs(visitors, residents, threshold):
+        for guests, hosts, is_close in _close_blocks(visitors, residents, threshold):
             guests = guests + len(residents)
             # If each visits the other's cell, the pair meets twice. The smaller key's visit counts.
-            return_visit = hosts * stride + own_cell[guests]
-            is_mutual = visited.take(np.searchsorted(visited, return_visit), mode="clip") == return_visit
-            counts = ~is_mutual | (key[guests] < key[hosts])
-            guests, hosts = guests[counts], hosts[counts]
-            np.add.at(links, guests, copies[hosts])
-            np.add.at(links, hosts, copies[guests])
-            _connect(roots, guests, hosts)
+            homes, home_of = np.unique(own_cell[guests], return_inverse=True)
+            return_visit = hosts * stride + homes[:, None]
+            is_one_way = visited.take(np.searchsorted(visited, return_visit), mode="clip") != return_visit
+            counts = is_close & (is_one_way[home_of] | (key[guests, None] < key[hosts]))
+            links[guests] += np.einsum("gh,h->g", counts, copies[hosts])
+            links[hosts] += np.einsum("gh,g->h", counts, copies[guests])
+            _connect_block(roots, guests, hosts, counts)
         result = {"node": members["node"], "links": links, "root": members["node"].take(roots)}
         return pa.table(result).filter(links > 0)
 
@@ -320,10 +379,10 @@ def _sides(band: pa.Table) -> tuple[pa.Table, pa.Table]:
     return band.filter(band["resides"]), band.filter(band["visits"])
 
 
-def _close_pairs(
+def _close_blocks(
     visitors: pa.Table, residents: pa.Table, threshold: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Cell by cell, the rows of the visitors and of the residents that are close enough."""
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Cell by cell: rows of visitors, rows of residents, and a matrix of which are close enough."""
     if not (len(visitors) and len(residents)):
         return
     calling, staying = _unit_vectors(visitors["embedding"]), _unit_vectors(residents["embedding"])
@@ -332,9 +391,10 @@ def _close_pairs(
     for visits, hosts in zip(_places_of(cells, visited), _places_of(cells, homes)):
         callers = owner[visits]
         for guests in np.array_split(callers, len(callers) * len(hosts) // _BLOCK_COSINES + 1):
-            guest, host = np.nonzero(calling[guests] @ staying[hosts].T >= threshold)
-            if len(guest):
-                yield guests[guest], hosts[host]
+            is_close = calling[guests] @ staying[hosts].T >= threshold
+            has_link = is_close.any(axis=1)
+            if has_link.any():
+                yield guests[has_link], hosts, is_close[has_link]
 
 
 def _places_of(wanted: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
@@ -350,6 +410,15 @@ def _visits(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(rows)), sizes), cells, cells[places_within(sizes) == 0]
 
 
+def _connect_block(roots: np.ndarray, guests: np.ndarray, hosts: np.ndarray, is_linked: np.ndarray) -> None:
+    """Unite all linked trees without listing the links. One link per member at least halves them."""
+    while (is_open := is_linked & (roots[guests, None] != roots[hosts])).any():
+        guest, host = (np.flatnonzero(is_open.any(axis=axis)) for axis in (1, 0))
+        left = np.append(guest, is_open[:, host].argmax(axis=0))
+        right = np.append(is_open[guest].argmax(axis=1), host)
+        _connect(roots, guests[left], hosts[right])
+
+
 def _connect(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Unite the trees at both ends of the edges, leaving each member pointing at its root."""
     while (is_open := roots[left] != roots[right]).any():

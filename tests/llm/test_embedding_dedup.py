@@ -116,6 +116,31 @@ def test_the_work_for_a_group_of_near_copies_grows_with_its_size(spark):
     assert len(meetings(spark, vectors, IndexSettings(band_rows=32))) < 100_000
 
 
+def test_a_group_that_the_sample_misses_gets_a_hub_from_its_crowded_cell(spark):
+    chance, settings = np.random.default_rng(9), IndexSettings(sample_values=7 * 16, crowd_rows=256)
+    groups = around(chance.standard_normal((2, 16)), 500, 0.1, chance)
+    vectors = np.vstack([groups, around(groups[:1], 100, 0.3, chance), chance.standard_normal((400, 16))])
+    table = embeddings(spark, vectors, [0] * len(vectors))
+    with Workspace() as work:
+        distinct = embedding_dedup._distinct_vectors(table, None)
+        placed = work.store(embedding_dedup._placed(distinct, 0.93, settings))
+        assert placed.where("hub >= 0").isEmpty()
+        hubs = embedding_dedup._with_hubs_of_crowds(placed, 0.93, settings, work).where("node.vec_id < 1000")
+        assert [size for _, size in hubs.where("hub >= 0").groupBy("hub").count().collect()] == [500, 500]
+    grouped = group_similar_vectors(table, settings=settings)
+    assert np.array_equal(outcome(grouped), all_pairs(vectors, np.zeros(len(vectors))))
+
+
+@pytest.mark.parametrize("density", [0.0, 0.02, 0.05, 1.0])
+def test_a_block_connects_what_the_list_of_its_links_does(density):
+    is_linked = np.random.default_rng(10).random((40, 30)) < density
+    guests, hosts, by_block, by_list = np.arange(30, 70), np.arange(30), np.arange(70), np.arange(70)
+    embedding_dedup._connect_block(by_block, guests, hosts, is_linked)
+    guest, host = np.nonzero(is_linked)
+    embedding_dedup._connect(by_list, guests[guest], hosts[host])
+    assert by_block.tolist() == by_list.tolist()
+
+
 def test_odd_rows(spark):
     one, near, huge = [1.0, 0.0], [0.99, 0.1], [1e300, 1e299]
     cases = [
