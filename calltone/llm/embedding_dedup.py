@@ -41,6 +41,7 @@ _MIN_WORDS, _MAX_WORDS = 4, 2048
 # A tile is so small that its usual visitors fit one band; its residents are then sent only once.
 _VISITS_PER_RESIDENT = 4
 _BLOCK_COSINES = 2**22
+_STOPS = "array<struct<tile:long,cells:array<long>>>"
 _CENTRE = pa.list_(pa.float64())
 _BAND = ("group", "tile", "host_hub", "bands")
 
@@ -133,7 +134,7 @@ def measure_recall(
     with Workspace() as work:
         vectors = _distinct_vectors(grouped, within).join(asked, F.col("node.key") == F.col("key"), "left")
         # In a grid of one cell, a visitor meets everyone.
-        everywhere = {"hub": F.lit(_NO_HUB), "tiles": F.lit([0]), "cells": F.lit([0])}
+        everywhere = {"hub": F.lit(_NO_HUB), "stops": F.array(F.struct(F.lit(0), F.lit([0]))).cast(_STOPS)}
         placed = work.store(vectors.withColumns(everywhere))
 
         def count_links(band: pa.Table) -> pa.Table:
@@ -182,7 +183,7 @@ def _distinct_vectors(embeddings: DataFrame, within: str | None) -> DataFrame:
 
 
 def _placed(vectors: DataFrame, threshold: float, settings: IndexSettings) -> DataFrame:
-    """Add each vector's ``hub``, the ``cells`` that it visits, its own first, and the ``tiles`` of these."""
+    """Add each vector's ``hub``, and the ``stops`` at which it finds the cells that it visits."""
     size = F.col("count").cast("double")
     total, usual_group, width = (
         vectors.groupBy("group")
@@ -195,6 +196,10 @@ def _placed(vectors: DataFrame, threshold: float, settings: IndexSettings) -> Da
     index = MultiIndex.fit(sample, min(max(words, _MIN_WORDS), _MAX_WORDS), threshold, settings.recall)
     # Neither is larger than the sample.
     shared = vectors.sparkSession.sparkContext.broadcast((vars(index), _hubs(sample, threshold)))
+    band_rows = min(settings.band_rows, settings.band_values / (width or 1))
+    # Nor does a tile house more than one core's share, so a dominant group is divided at any size.
+    share = (total or 0) / vectors.sparkSession.sparkContext.defaultParallelism
+    span = max(1, int(min(band_rows / _VISITS_PER_RESIDENT, share) / settings.cell_rows))
 
     def place(batch: pa.Array) -> pa.Array:
         grid, hubs = MultiIndex(**shared.value[0]), shared.value[1]
@@ -203,15 +208,30 @@ def _placed(vectors: DataFrame, threshold: float, settings: IndexSettings) -> Da
         parts = []
         for units in (_unit_vectors(batch.take(same_width)) for same_width in rows):
             hub = _first_hub(units, hubs, threshold)
-            parts.append(struct_of(hub=hub, cells=lists_of(*grid.traverse(units))))
+            parts.append(struct_of(hub=hub, stops=_stops(*grid.traverse(units), span)))
         return pa.concat_arrays(parts).take(np.argsort(np.concatenate(rows)))
 
-    band_rows = min(settings.band_rows, settings.band_values / (width or 1))
-    # Nor does a tile house more than one core's share, so a dominant group is divided at any size.
-    share = (total or 0) / vectors.sparkSession.sparkContext.defaultParallelism
-    span = max(1, int(min(band_rows / _VISITS_PER_RESIDENT, share) / settings.cell_rows))
-    located = with_fields(vectors, run_kernel(place, "hub long, cells array<long>", F.col("embedding")))
-    return located.withColumn("tiles", F.transform("cells", lambda cell: F.floor(cell / span)))
+    return with_fields(vectors, run_kernel(place, f"hub long, stops {_STOPS}", F.col("embedding")))
+
+
+def _stops(cells: np.ndarray, sizes: np.ndarray, span: int) -> pa.Array:
+    """Group the ``cells`` of each traversal by ``tile``, which is ``span`` cells wide.
+
+    The first stop is at home and has all cells. Any other has the vector's own cell and those of the tile.
+    """
+    owner, own_cell = np.repeat(np.arange(len(sizes)), sizes), cells[places_within(sizes) == 0]
+    tile = cells // span
+    stride, is_away = tile.max(initial=0) + 2, tile != own_cell[owner] // span
+    # A stop's number is that of its vector, followed by 0 at home and else by the tile plus one.
+    away = (owner * stride + tile + 1)[is_away]
+    arrivals = np.unique(away)
+    numbers = np.concatenate([owner * stride, arrivals, away])
+    entries = np.concatenate([cells, own_cell[arrivals // stride], cells[is_away]])
+    stops, lengths = np.unique(numbers, return_counts=True)
+    vector, place = np.divmod(stops, stride)
+    tiles = np.where(place == 0, own_cell[vector] // span, place - 1)
+    listed = struct_of(tile=tiles, cells=lists_of(entries[np.argsort(numbers, kind="stable")], lengths))
+    return lists_of(listed, np.bincount(vector, minlength=len(sizes)))
 
 
 def _sample(vectors: DataFrame, total: float, width: int, max_values: int) -> np.ndarray:
@@ -237,7 +257,10 @@ def _hubs(sample: np.ndarray, threshold: float) -> np.ndarray:
         if members.sum() >= _MIN_HUB_MEMBERS:
             centres.append(points[members].mean(axis=0))
             is_free &= ~members
-    return unit_rows(np.reshape(centres, (-1, sample.shape[1])))
+    hubs = unit_rows(np.reshape(centres, (-1, sample.shape[1])))
+    # A hub has all visitors of its tile sent once more, which does not pay in a loose group.
+    numbers, gathered = np.unique(_first_hub(points, hubs, threshold), return_counts=True)
+    return hubs[numbers[(numbers != _NO_HUB) & (gathered >= _MIN_HUB_MEMBERS)]]
 
 
 def _first_hub(units: np.ndarray, hubs: np.ndarray, threshold: float) -> np.ndarray:
@@ -255,7 +278,7 @@ def _with_hubs_of_crowds(
     placed: DataFrame, threshold: float, settings: IndexSettings, work: Workspace
 ) -> DataFrame:
     """Give the vectors that are still without a hub those that show in crowded cells."""
-    loose = placed.where(F.col("hub") == _NO_HUB).withColumn("cell", F.col("cells")[0])
+    loose = placed.where(F.col("hub") == _NO_HUB).withColumn("cell", F.col("stops")[0].cells[0])
     crowds = loose.groupBy("group", "cell").count().where(F.col("count") >= settings.crowd_rows)
     (width,) = crowds.agg(F.max(F.struct("count", "group.width"))["width"]).first()
     if width is None:
@@ -299,17 +322,13 @@ def _meetings(placed: DataFrame, travels: Column, settings: IndexSettings, work:
     """Each vector once for every pair of bands in which it ``resides`` or ``visits``, or does both.
 
     Only a vector that ``travels`` visits. The residents of a tile are divided by hub, and no vector
-    visits those of its own hub. Away from home it takes along only its own cell and those of the tile.
+    visits those of its own hub.
     """
     tile = ["group", "tile"]
     band_rows = F.least(F.lit(settings.band_rows), F.ceil(settings.band_values / F.col("group.width")))
     is_home = F.col("nearness") == 0
-    needed = F.filter("cells", lambda _, place: (place == 0) | (F.get("tiles", place) == F.col("tile")))
-    present = (
-        placed.select("*", F.posexplode(F.array_distinct("tiles")).alias("nearness", "tile"))
-        .withColumn("cells", F.when(is_home, F.col("cells")).otherwise(needed))
-        .drop("tiles")
-    )
+    stops = placed.select("*", F.posexplode("stops").alias("nearness", "stop"))
+    present = stops.select("*", "stop.*").drop("stops", "stop")
     from_own_hub = F.expr(f"if(hub = {_NO_HUB}, 0, visitors)")
     strangers = F.sum("visitors").over(Window.partitionBy(*tile)) - from_own_hub
     hosts = work.store(

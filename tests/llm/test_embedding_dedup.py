@@ -108,6 +108,18 @@ def test_a_visitor_carries_only_the_cells_that_its_tile_needs(spark):
     assert away and all({cell // 4 for cell in row["cells"][1:]} == {row["tile"]} for row in away)
 
 
+def test_a_traversal_stops_at_home_first_and_then_once_in_every_other_tile():
+    stops = embedding_dedup._stops(np.array([25, 3, 21, 47, 0, 7]), np.array([5, 1]), 10).to_pylist()
+    by_hand = [[(2, [25, 3, 21, 47, 0]), (0, [25, 3, 0]), (4, [25, 47])], [(0, [7])]]
+    assert [[(stop["tile"], stop["cells"]) for stop in own] for own in stops] == by_hand
+
+
+def test_a_group_too_loose_to_gather_round_its_centre_gets_no_hub():
+    chance = np.random.default_rng(11)
+    groups = (around(chance.standard_normal((1, 256)), 200, noise, chance) for noise in (0.1, 0.24))
+    assert [len(embedding_dedup._hubs(unit_rows(group), 0.93)) for group in groups] == [1, 0]
+
+
 def test_the_work_for_a_group_of_near_copies_grows_with_its_size(spark):
     chance = np.random.default_rng(4)
     others = chance.standard_normal((30, 16))
