@@ -1,24 +1,17 @@
 """What all operators on documents share: words, added columns and kernels over batches of text."""
 
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from calltone.batches import limit_arrow_batches, slices
 from calltone.operators.balance import as_lookup, as_shuffled_lookup
 
 # A word is a maximal run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Kernels work on this much text at a time, so that their arrays stay in the processor's cache.
-_SLICE_BYTES = 2**19
-_BATCH_BYTES = 4 * 2**20
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def words_of(text: Column) -> Column:
     """The words of a text; a null text has none."""
@@ -87,25 +80,10 @@ def run_kernel(kernel: Callable[..., pa.Array], result_type: str, *columns: Colu
     return over_slices.asNondeterministic()(*columns)
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Cut texts or lists into runs of about equal size. No value is ever divided."""
-    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    filled = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64) // _SLICE_BYTES
-    cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(values)]
-    return (slice(start, end) for start, end in pairwise(cuts))
-
-
 def struct_of(**fields: object) -> pa.StructArray:
     """Equally long arrays as the fields of one struct array."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def limit_arrow_batches(spark: SparkSession) -> None:
-    """Bound the memory of Python workers. The setting stays, since results are computed lazily."""
-    utilities = spark._jvm.org.apache.spark.network.util.JavaUtils
-    if utilities.byteStringAsBytes(spark.conf.get(_BATCH_SETTING)) > _BATCH_BYTES:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-
-
 def _is_about(found: Column, own_hash: Column) -> Column:
     return F.col("doc_id").eqNullSafe(found["doc_id"]) & (own_hash == found["text_hash"])

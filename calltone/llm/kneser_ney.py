@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from calltone.llm.documents import limit_arrow_batches, slices
+from calltone.batches import limit_arrow_batches, slices
 from calltone.llm.hashing import hash_rows, lists_of, windows
 from calltone.sources.scratch import Workspace
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from calltone.llm.documents import limit_arrow_batches, slices
+from calltone.batches import limit_arrow_batches, slices
 from calltone.llm.hashing import mix, suspected_repeats
 from calltone.sources.scratch import Workspace
 

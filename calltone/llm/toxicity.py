@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from calltone.llm.documents import limit_arrow_batches, run_kernel, struct_of, with_fields
+from calltone.batches import limit_arrow_batches
+from calltone.llm.documents import run_kernel, struct_of, with_fields
 from calltone.llm.term_matching import TermMatcher, fold, pattern_of
 from calltone.sources.scratch import Workspace
 

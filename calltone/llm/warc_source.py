@@ -24,7 +24,7 @@ from pyspark.sql import datasource as source
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from calltone.llm.documents import limit_arrow_batches
+from calltone.batches import limit_arrow_batches
 from calltone.llm.warc_records import WarcError, pack_record, scan_records, split_http
 from calltone.sources.filesystem import Location, arrow_location
 
