@@ -8,6 +8,9 @@ from calltone.jobs.end_to_end import report_on_transcripts
 from calltone.models import linear
 from calltone.operators import cleaning, lexicon, payloads
 from calltone.operators.classifier import classify_blocks
+from calltone.sources import csv_records
+from calltone.streaming.runner import Target
+from calltone.streaming.stages import extract_blocks, extract_blocks_from_csv
 from tests.builders import BROKER, assets, deliver, frame, speech, transcript, values
 
 MB = 2**20
@@ -32,6 +35,7 @@ def small_workers(monkeypatch, configure):
 
     configure({"spark.sql.execution.arrow.maxBytesPerBatch": str(64 * MB)})
     for module, name, limit in (
+        (csv_records, "open_after", 5 * MB),
         (payloads, "_rewrite_batch", 5 * MB),
         (cleaning, "_lemmatize_batch", MB),
         (lexicon, "_sum_batch", MB),
@@ -64,3 +68,18 @@ def test_texts_in_slices_score_like_texts_alone(spark, configure):
 def test_the_report_is_made_with_small_workers(spark, tmp_path, long_calls, small_workers):
     report = report_on_transcripts(spark, long_calls, str(tmp_path / "work"), assets(spark))
     assert values(report, "blocks", "vader_gap", "finbert_gap") == [(2 * CALLS, 2.0, 2.0)]
+
+
+def test_blocks_are_extracted_with_small_workers(spark, tmp_path, long_calls, small_workers):
+    run = extract_blocks(spark, long_calls, Target.under(str(tmp_path), "blocks"), assets(spark).lemmatizer)
+    expected = [(number, place, WORDS) for number in range(CALLS) for place in (0, 1)]
+    assert sorted(values(run.data, "transcript_id", "block_idx", "block_length")) == expected
+
+
+def test_a_csv_file_is_read_with_small_workers(spark, tmp_path, small_workers):
+    file, target = tmp_path / "raw.csv", Target.under(str(tmp_path), "blocks")
+    record = f'ACME,Acme,2024,4,2025-01-14 16:30:00,"{PAYLOAD}"'
+    file.write_text("\n".join([",".join(schemas.SERIALISED_CALL.names), *[record] * CALLS]))
+    run = extract_blocks_from_csv(spark, str(file), target, assets(spark).lemmatizer)
+    expected = [(number, place, WORDS) for number in range(CALLS) for place in (0, 1)]
+    assert sorted(values(run.data, "record_no", "block_idx", "block_length")) == expected
