@@ -5,6 +5,7 @@ import pytest
 
 from calltone import schemas
 from calltone.jobs.end_to_end import report_on_transcripts
+from calltone.jobs.repairs import repair_metrics
 from calltone.models import linear
 from calltone.operators import cleaning, lexicon, payloads
 from calltone.operators.classifier import classify_blocks
@@ -83,3 +84,8 @@ def test_a_csv_file_is_read_with_small_workers(spark, tmp_path, small_workers):
     run = extract_blocks_from_csv(spark, str(file), target, assets(spark).lemmatizer)
     expected = [(number, place, WORDS) for number in range(CALLS) for place in (0, 1)]
     assert sorted(values(run.data, "record_no", "block_idx", "block_length")) == expected
+
+
+def test_metrics_are_repaired_with_small_workers(spark, tmp_path, long_calls, small_workers):
+    calls = repair_metrics(spark, long_calls, str(tmp_path / "work"), assets(spark)).table.data
+    assert values(calls, "total_blocks", "vader_gap", "finbert_gap") == [(2, 2.0, 2.0)] * CALLS
