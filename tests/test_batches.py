@@ -12,6 +12,7 @@ from calltone.operators.classifier import classify_blocks
 from calltone.sources import csv_records
 from calltone.streaming.runner import Target
 from calltone.streaming.stages import extract_blocks, extract_blocks_from_csv
+from calltone.streaming.upserts import upsert_corrected_transcripts
 from tests.builders import BROKER, assets, deliver, frame, speech, transcript, values
 
 MB = 2**20
@@ -89,3 +90,13 @@ def test_a_csv_file_is_read_with_small_workers(spark, tmp_path, small_workers):
 def test_metrics_are_repaired_with_small_workers(spark, tmp_path, long_calls, small_workers):
     calls = repair_metrics(spark, long_calls, str(tmp_path / "work"), assets(spark)).table.data
     assert values(calls, "total_blocks", "vader_gap", "finbert_gap") == [(2, 2.0, 2.0)] * CALLS
+
+
+def test_corrections_are_stored_with_small_workers(spark, tmp_path, long_calls, small_workers):
+    target, lemmatizer = Target.under(str(tmp_path), "current"), assets(spark).lemmatizer
+    upsert_corrected_transcripts(spark, long_calls, target, lemmatizer)
+    correction = transcript(CALLS, PAYLOAD, company_name="Acme 0")
+    deliver(tmp_path / "transcripts", schemas.TRANSCRIPTS, [correction])
+    run = upsert_corrected_transcripts(spark, long_calls, target, lemmatizer)
+    expected = [(number, place, WORDS) for number in range(1, CALLS + 1) for place in (0, 1)]
+    assert sorted(values(run.data, "transcript_id", "block_idx", "block_length")) == expected
