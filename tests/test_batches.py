@@ -37,7 +37,7 @@ def small_workers(monkeypatch, configure):
 
     configure({"spark.sql.execution.arrow.maxBytesPerBatch": str(64 * MB)})
     for module, name, limit in (
-        (csv_records, "open_after", 5 * MB),
+        (csv_records, "open_after", MB),
         (payloads, "_rewrite_batch", 5 * MB),
         (cleaning, "_lemmatize_batch", MB),
         (lexicon, "_sum_batch", MB),
