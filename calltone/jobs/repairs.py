@@ -20,6 +20,7 @@ from calltone.operators.roles import ROLE, SECTION, keyword_role, relabel
 from calltone.operators.turns import extract_turns
 from calltone.reports.tallies import blocks_where, mean_where, tally_blocks
 from calltone.schemas import CALL_FIELDS
+from calltone.sources.scratch import Workspace
 from calltone.sources.tables import WrittenTable, read_table, require_apart, write_csv, write_table
 from calltone.streaming.runner import Target
 from calltone.streaming.stages import run_stage
@@ -82,8 +83,9 @@ def repair_metrics(
     """
     require_apart(spark, folder, source)
     schema = schemas.NESTED_TRANSCRIPTS if nested else schemas.TRANSCRIPTS
-    score = partial(_scored_turns, assets=assets)
-    turns = run_stage(spark, source, schema, Target.under(folder, "turns"), score).data
+    with Workspace() as workspace:
+        score = partial(_scored_turns, assets=assets, workspace=workspace)
+        turns = run_stage(spark, source, schema, Target.under(folder, "turns"), score).data
     directory = write_table(identities.link_speakers(turns), f"{folder}/speakers")
     role = F.when(F.col("linked_role") != OTHER, F.col("linked_role")).otherwise(F.col("role_by_text"))
     labelled = identities.with_linked_role(turns, directory.data).withColumn("role", role)
@@ -99,7 +101,7 @@ def repair_metrics(
     return _reported(export, per_call.agg(F.count("*").alias("calls"), *counts))
 
 
-def _scored_turns(transcripts: DataFrame, assets: Assets) -> DataFrame:
+def _scored_turns(transcripts: DataFrame, assets: Assets, workspace: Workspace) -> DataFrame:
     """A short turn counts for roles and sections. Its text is dropped, so the scorers pass it over."""
     turns = clean_turns(relabel(extract_turns(transcripts), "text"), assets.lemmatizer).withColumns(
         {
@@ -108,7 +110,9 @@ def _scored_turns(transcripts: DataFrame, assets: Assets) -> DataFrame:
         }
     )
     turns = turns.select(*_TURN, *schemas.BLOCK_FIELDS, F.col(ROLE).alias("role_by_text"))
-    return assets.lexicon.score(classify_blocks(turns, assets.model))
+    # In tasks of their own, the scorers take over the Python workers that have decoded and cleaned.
+    cleaned = spread(workspace.store(turns))
+    return assets.lexicon.score(classify_blocks(cleaned, assets.model))
 
 
 def _measures() -> list[Column]:

@@ -1,7 +1,11 @@
 """Python workers hold a bounded share of what a task reads. The passages are made up for these tests."""
 
+import os
+from collections import Counter
+
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from calltone import schemas
 from calltone.jobs.end_to_end import report_on_transcripts
@@ -46,6 +50,28 @@ def small_workers(monkeypatch, configure):
         monkeypatch.setattr(module, name, bounded(getattr(module, name), limit))
 
 
+@pytest.fixture
+def workers_per_task(monkeypatch, tmp_path_factory):
+    """A function that gives the numbers of Python workers that single tasks have used for text so far."""
+    folder = tmp_path_factory.mktemp("workers")
+
+    def noted(kernel):
+        def run(texts: pa.Array, *args: pa.Array, **options: pa.Array) -> pa.Array:
+            (folder / f"{TaskContext.get().taskAttemptId()}.{os.getpid()}").touch()
+            return kernel(texts, *args, **options)
+
+        return run
+
+    for module, name in (
+        (payloads, "_rewrite_batch"),
+        (cleaning, "_lemmatize_batch"),
+        (lexicon, "_sum_batch"),
+        (linear, "_logits_batch"),
+    ):
+        monkeypatch.setattr(module, name, noted(getattr(module, name)))
+    return lambda: set(Counter(note.stem for note in folder.iterdir()).values())
+
+
 @pytest.fixture
 def long_calls(tmp_path):
     calls = [transcript(number, PAYLOAD, company_name=f"Acme {number}") for number in range(CALLS)]
@@ -92,6 +118,13 @@ def test_metrics_are_repaired_with_small_workers(spark, tmp_path, long_calls, sm
     assert values(calls, "total_blocks", "vader_gap", "finbert_gap") == [(2, 2.0, 2.0)] * CALLS
 
 
+def test_metrics_are_repaired_with_two_workers_per_task(spark, tmp_path, workers_per_task):
+    source = deliver(tmp_path / "transcripts", schemas.TRANSCRIPTS, [transcript(1, PAYLOAD)])
+    calls = repair_metrics(spark, source, str(tmp_path / "work"), assets(spark)).table.data
+    assert values(calls, "total_blocks", "vader_gap", "finbert_gap") == [(2, 2.0, 2.0)]
+    assert workers_per_task() == {2}
+
+
 def test_corrections_are_stored_with_small_workers(spark, tmp_path, long_calls, small_workers):
     target, lemmatizer = Target.under(str(tmp_path), "current"), assets(spark).lemmatizer
     upsert_corrected_transcripts(spark, long_calls, target, lemmatizer)
