@@ -19,6 +19,7 @@ from calltone.operators.metrics import (
     call_metrics_v2,
     role_section_metrics,
 )
+from calltone.operators.turns import nest_turns
 from calltone.schemas import CALL_FIELDS
 from calltone.sources.scratch import materialize
 from calltone.sources.tables import read_table
@@ -124,7 +125,10 @@ def _table(spark: SparkSession, target: Target, name: str) -> CallTable:
 
 
 def _current_transcripts(batch: DataFrame, ledger: CallTable, commit: int) -> DataFrame:
-    """Enter a delivery in the ledger of each call's highest id, and return what is not outdated."""
+    """Enter a delivery in the ledger of each call's highest id, and return what is not outdated.
+
+    It is kept decoded, so cleaning runs in later tasks and takes over the decoder's Python workers.
+    """
     claims = batch.where(is_complete_call()).select(*CALL_FIELDS, _ID)
 
     def highest(earlier: DataFrame) -> DataFrame:
@@ -135,4 +139,4 @@ def _current_transcripts(batch: DataFrame, ledger: CallTable, commit: int) -> Da
     tasks = max(batch.sparkSession.sparkContext.defaultParallelism, batch.rdd.getNumPartitions())
     distinct = batch.repartition(tasks, _ID).dropDuplicates([_ID])
     current = distinct.join(held, _ID, "left").where(F.col("_is_held") | ~is_complete_call())
-    return materialize(current.select(*batch.columns))
+    return materialize(nest_turns(current.select(*schemas.TRANSCRIPTS.names)))

@@ -133,3 +133,13 @@ def test_corrections_are_stored_with_small_workers(spark, tmp_path, long_calls,
     run = upsert_corrected_transcripts(spark, long_calls, target, lemmatizer)
     expected = [(number, place, WORDS) for number in range(1, CALLS + 1) for place in (0, 1)]
     assert sorted(values(run.data, "transcript_id", "block_idx", "block_length")) == expected
+
+
+def test_corrections_are_stored_with_one_worker_per_task(spark, tmp_path, workers_per_task):
+    target, lemmatizer = Target.under(str(tmp_path), "current"), assets(spark).lemmatizer
+    for number in (1, 2):
+        source = deliver(tmp_path / "transcripts", schemas.TRANSCRIPTS, [transcript(number, PAYLOAD)])
+        run = upsert_corrected_transcripts(spark, source, target, lemmatizer)
+    blocks = values(run.data, "transcript_id", "block_idx", "block_length")
+    assert sorted(blocks) == [(2, 0, WORDS), (2, 1, WORDS)]
+    assert workers_per_task() == {1}

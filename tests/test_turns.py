@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from calltone import schemas
-from calltone.operators.turns import audit_payloads, extract_turns
+from calltone.operators.turns import audit_payloads, extract_turns, nest_turns
 from calltone.plans.text_steps import decode_payloads
 from tests.builders import deliver, frame, transcript, values
 
@@ -71,6 +71,13 @@ def test_turns_of_odd_payloads(spark):
     assert turns_of(serialised(spark, [case[0] for case in CASES])) == expected
 
 
+def test_nesting_keeps_the_turns_of_odd_payloads(spark):
+    expected = [(number, *turn) for number, case in enumerate(CASES) for turn in case[3]]
+    nested = nest_turns(serialised(spark, [case[0] for case in CASES]))
+    assert nested.count() == len(CASES)
+    assert turns_of(nested) == expected
+
+
 def test_audit_names_encoding_and_container(spark):
     audit = audit_payloads(serialised(spark, [case[0] for case in CASES])).orderBy("transcript_id")
     expected = [(encoding, container, len(turns)) for _, encoding, container, turns in CASES]
